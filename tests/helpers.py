@@ -1,14 +1,18 @@
 """Building small tables and comparing results."""
 
+import csv
+import io
+import json
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from txnrisk.sources.schemas import TABLES
+from txnrisk.sources.schemas import MEASUREMENTS, TABLES
 
 
 def records(frame):
@@ -60,3 +64,39 @@ def assert_same_rows(frame, expected):
     for got, wanted in zip(_in_order(actual), _in_order(expected)):
         different = {name: (got[name], wanted[name]) for name in got if not _is_close(got[name], wanted[name])}
         assert not different, f"{different} in {got}"
+
+
+def nearest_by_brute_force(ids, vectors, k):
+    """Per id, its k nearest others as (id, distance), by distance and then by id."""
+    ids, vectors, nearest = np.array(ids), np.array(vectors), {}
+    for own, vector in zip(ids.tolist(), vectors):
+        distances = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
+        order = [place for place in np.lexsort((ids, distances))[: k + 1] if ids[place] != own][:k]
+        nearest[own] = list(zip(ids[order].tolist(), distances[order].tolist()))
+    return nearest
+
+
+def measured_payments(data_dir):
+    """The card payments that have all their measurements, by id, with those as `vector`."""
+    rows = [
+        row | {"vector": np.array([row[name] for name in MEASUREMENTS], dtype=float)}
+        for row in read_rows(data_dir, "card_payments")
+    ]
+    return {row["txn_id"]: row for row in rows if np.isfinite(row["vector"]).all()}
+
+
+def average_precision(scored):
+    """The step sum of precision over recall, for rows with `class` and `probability`."""
+    labels, scores = np.array([(row["class"], round(row["probability"], 9)) for row in scored if row["class"] is not None]).T
+    return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
+
+
+def read_json(folder, name):
+    """A job's JSON report."""
+    return json.loads(Path(folder, f"{name}.json").read_text())
+
+
+def read_csv_rows(folder, name):
+    """The rows of a job's CSV folder as dictionaries of text."""
+    parts = sorted(Path(folder, f"{name}.csv").glob("part-*"))
+    return [row for part in parts for row in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))]

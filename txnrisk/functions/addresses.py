@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType, DoubleType, NumericType
 
 # One to four dot-separated pieces of up to three digits, with spaces allowed around a piece.
 READABLE_ADDRESS = r"\A *+[0-9]{1,3}+ *+(?:\. *+[0-9]{1,3}+ *+){0,3}+\z"
+# One number, with too many digits to be the first piece of a dotted address.
+NUMERIC_ADDRESS = r"\A[0-9]{4,}+(?:\.[0-9]++)?\z"
 HIGHEST_ADDRESS = 2**32 - 1
 
 
@@ -20,3 +22,10 @@ def address_number(address: str, data_type: DataType) -> str:
     pieces = f"IF({address} RLIKE r'{READABLE_ADDRESS}', CAST(split({address}, r'\\.') AS ARRAY<BIGINT>), NULL)"
     lower_pieces = " + ".join(f"coalesce(get({pieces}, {place}), 0) * {256 ** (3 - place)}" for place in (1, 2, 3))
     return f"(get({pieces}, 0) * {256**3} + {lower_pieces})"
+
+
+def dotted_address(text: str) -> str:
+    """Rewrite an address given as one number, such as '3232235777.0', in dotted form; other text is unchanged."""
+    number = address_number(f"IF({text} RLIKE r'{NUMERIC_ADDRESS}', double({text}), NULL)", DoubleType())
+    octets = " || '.' || ".join(f"string(({number} >> {shift}) & 255)" for shift in (24, 16, 8, 0))
+    return f"coalesce({octets}, {text})"

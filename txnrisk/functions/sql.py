@@ -57,6 +57,19 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {quote(name)}") for name, expression in expressions.items()]
 
 
+def stack(rows: DataFrame, cells: Iterable[str], *kept: str) -> DataFrame:
+    """One row (`column_no`, `value`) per row and cell expression, so that one small plan serves many columns."""
+    # Building the array first keeps the wide row out of the generated loop, and the outer variant keeps
+    # Spark from building it a second time to test it for emptiness.
+    packed = rows.selectExpr(*kept, f"{array_of(cells)} AS _cells")
+    return packed.selectExpr(*kept, "posexplode_outer(_cells) AS (column_no, value)")
+
+
+def column_name(columns: Iterable[str], number: str = "column_no") -> str:
+    """The name that belongs to a column number of `stack`."""
+    return f"get({array_of(map(literal, columns))}, {number})"
+
+
 def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace one column per keyword."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})

@@ -88,8 +88,8 @@ class ForestModel:
         """
         trees, width = self.trees, len(self.inputs.features)
 
-        @F.arrow_udf("double", F.ArrowUDFType.SCALAR)
-        def forest_probability(vectors):
+        @F.arrow_udf("double")
+        def forest_probability(vectors: pa.Array) -> pa.Array:
             return pa.array(trees.predict(to_matrix(vectors, width)))
 
         return forest_probability(F.expr(self.inputs.vector(rows)))

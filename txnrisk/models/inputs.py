@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from txnrisk.functions.sql import array_of, literal, lookup, quote
 from txnrisk.operators.profiling import predictor_columns
 from txnrisk.operators.quantiles import column_medians
-from txnrisk.operators.sampling import ClassCounts
+from txnrisk.operators.sampling import ClassCounts, class_counts
 from txnrisk.sources.schemas import require_columns
 
 
@@ -44,6 +44,14 @@ class ModelInputs:
         return f"CAST({array_of(self.values(rows))} AS ARRAY<DOUBLE>)"
 
 
+def require_both_classes(rows: DataFrame) -> ClassCounts:
+    """The class counts of training rows. Fails unless both classes occur."""
+    counts = class_counts(rows)
+    if not all(counts.values()):
+        raise ValueError(f"Training needs rows of both classes, but the counts are {counts}")
+    return counts
+
+
 def balanced_weight(counts: ClassCounts) -> str:
     """A row weight under which every class that occurs weighs the same and the weights add up to the row count."""
     present = {label: count for label, count in counts.items() if count}

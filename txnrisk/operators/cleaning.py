@@ -25,7 +25,8 @@ def is_incomplete(columns: Sequence[str]) -> str:
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Discard the rows with a gap in any of the columns, by default in any column at all."""
-    return rows.where(f"NOT {is_incomplete(rows.columns if columns is None else columns)}")
+    # One condition per column: planning a single negated disjunction of many columns takes exponential time.
+    return rows.where(" AND ".join(f"{quote(name)} IS NOT NULL" for name in columns or rows.columns))
 
 
 def column_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
@@ -41,17 +42,17 @@ def column_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
         f"'time', {'CAST(NULL AS TIMESTAMP_NTZ)' if name in texts else quote(name)})"
         for number, name in enumerate(columns)
     )
-    place = "row_number() OVER (PARTITION BY column_no ORDER BY count DESC, text, time)"
-    # Spark applies the filter on the place within each task before it shuffles for the window.
-    winners = (
+    counts = (
         rows.selectExpr(f"inline({cells})")
         .where("text IS NOT NULL OR time IS NOT NULL")
         .groupBy("column_no", "text", "time")
         .count()
-        .select("*", *named(place=place))
-        .where("place = 1")
     )
-    return {columns[row.column_no]: row.time if row.text is None else row.text for row in winners.collect()}
+    winners = {
+        name: f"min(IF(column_no = {number}, struct(-count, {'text' if name in texts else 'time'} AS value), NULL)).value"
+        for number, name in enumerate(columns)
+    }
+    return {name: value for name, value in counts.agg(*named(**winners)).first().asDict().items() if value is not None}
 
 
 def learn_fill_values(rows: DataFrame, label: str = "class", skip: Sequence[str] = IDENTIFIERS) -> dict[str, Any]:
@@ -102,6 +103,6 @@ def coerce_types(rows: DataFrame, schema: StructType) -> DataFrame:
     for field in schema:
         if field.name in rows.columns:
             value, type_name = quote(field.name), field.dataType.simpleString()
-            error = f"raise_error(concat({literal(f'{field.name} is not a {type_name}: ')}, string({value})))"
+            error = f"raise_error(concat({literal(f'{field.name} must be {type_name}, not ')}, string({value})))"
             casts[field.name] = f"IF({value} IS NULL, NULL, coalesce(try_cast({value} AS {type_name}), {error}))"
     return with_columns(rows, **casts)

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from txnrisk.functions.numeric import band, money, rounded
-from txnrisk.functions.sql import array_of, literal, named, quote, with_columns
+from txnrisk.functions.sql import array_of, column_name, literal, named, quote, with_columns
 from txnrisk.functions.times import day_name
-from txnrisk.operators.quantiles import column_name
 from txnrisk.sources.schemas import require_columns
 from txnrisk.sources.tables import small_table
 

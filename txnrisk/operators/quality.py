@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from txnrisk.functions.sql import array_of, literal, named, quote, with_columns
+from txnrisk.functions.sql import array_of, column_name, literal, named, quote, with_columns
 from txnrisk.operators.cleaning import deduplicate, handle_missing, is_incomplete
 from txnrisk.operators.geolocation import Geolocator
-from txnrisk.operators.quantiles import column_name
 
 
 def missing_value_profile(rows: DataFrame, table_name: str) -> DataFrame:

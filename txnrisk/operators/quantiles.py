@@ -17,7 +17,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.sql import array_of, literal, named, quote
+from txnrisk.functions.sql import array_of, literal, named, quote, stack
 from txnrisk.sources.tables import small_table
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
@@ -128,22 +128,16 @@ class RankedValues:
         }
 
 
-def stack_columns(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    """One row (`column_no`, `value`) per non-null cell of numeric columns, so one small plan serves them all."""
-    values = array_of(f"double({quote(name)})" for name in columns)
-    return rows.selectExpr(*kept, f"posexplode({values}) AS (column_no, value)").where("value IS NOT NULL")
-
-
-def column_name(columns: Sequence[str], number: str = "column_no") -> str:
-    """The name that belongs to a column number of `stack_columns`."""
-    return f"get({array_of(map(literal, columns))}, {number})"
+def stack_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row (`column_no`, `value`) per non-null cell of numeric columns."""
+    return stack(rows, (f"double({quote(name)})" for name in columns)).where("value IS NOT NULL")
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each numeric column that has any value, in the given order."""
     if not columns:
         return {}
-    medians = RankedValues(stack_columns(rows, columns), "column_no", "value").quantiles([Fraction(1, 2)])
+    medians = RankedValues(stack_numbers(rows, columns), "column_no", "value").quantiles([Fraction(1, 2)])
     return {name: float(medians[number][0]) for number, name in enumerate(columns) if number in medians}
 
 
@@ -153,7 +147,7 @@ def approximate_quantiles(
     """Estimate percentiles of many columns in one pass, each within 1 / accuracy in rank."""
     shares = array_of(literal(percent / 100) for percent in percents)
     sketches = (
-        stack_columns(rows, columns)
+        stack_numbers(rows, columns)
         .groupBy("column_no")
         .agg(*named(value_count="count(*)", estimates=f"approx_percentile(value, {shares}, {accuracy})"))
     )

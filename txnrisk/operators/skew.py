@@ -52,17 +52,20 @@ def slice_sample(rows: DataFrame) -> pa.Table | None:
     return rows.sample(fraction=min(SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0).toArrow()
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], keys: DataFrame | None = None
+) -> DataFrame:
     """Left-join a stored table that holds each key once, however often a key occurs in `rows`.
 
     A table that is measured to be small is broadcast. Otherwise the rows of each frequent key, null
     included, are spread over several tasks by the `spread_by` columns, and only those keys are copied.
+    The frequent keys are found in `keys`, if that offers the same keys more cheaply than `rows` does.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), "left")
 
     key_hash = f"xxhash64({', '.join(map(quote, on))})"
-    sample = slice_sample(rows.select(*named(_key_hash=key_hash)))
+    sample = slice_sample((rows if keys is None else keys).select(*named(_key_hash=key_hash)))
     counts = Counter([] if sample is None else sample["_key_hash"].to_pylist())
     frequent = [(key, math.ceil(count / SAMPLES_PER_SLICE)) for key, count in counts.items() if count > SAMPLES_PER_SLICE]
     if not frequent:

@@ -9,6 +9,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark fuses a stage into one Java method. For rows as wide as the feature table that method is too large
+# for the JVM to optimise, and scans run ten times slower than with one small method per group of columns.
+PREFERRED_SETTINGS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
+
+def prefer_settings(spark: SparkSession) -> None:
+    """Apply those of `PREFERRED_SETTINGS` that the session leaves unset. They affect speed only."""
+    for key, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. No result depends on a setting, so any other session works too."""
