@@ -3,15 +3,22 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from tests.awkward_tables import write_awkward_tables
 from txnrisk.operators import neighbors, skew
 from txnrisk.session import build_session
 
+# Every example is a Spark job, so there are a few large ones and no shrinking.
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    configuration = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
@@ -21,7 +28,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", configuration)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.helpers import records
@@ -22,7 +22,6 @@ def test_addresses_become_numbers_or_zero(spark):
     assert dict(rows.collect()) == expected
 
 
-@settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(st.sampled_from(NEAR_BLOCK_EDGES), st.sampled_from(NEAR_BLOCK_EDGES)), min_size=5, max_size=30))
 def test_the_first_containing_range_wins(spark, bounds):
     ranges = [(number, float(low), float(high), f"country {number}") for number, (low, high) in enumerate(bounds)]

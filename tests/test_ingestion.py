@@ -5,7 +5,7 @@ import io
 from datetime import datetime
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
@@ -19,15 +19,13 @@ from txnrisk.sources.schemas import EXPORT_LINES, MEASUREMENTS, PURCHASE_FIELDS
 from txnrisk.sources.tables import small_table
 
 # Made-up text from the characters that CSV code tends to get wrong.
-TRICKY = 'a ,"\\\'#\t\0é🎁﻿'
-few_large_examples = settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+TRICKY = 'a ,"\\\'#\t\0é🎁\ufeff'
 
 
 def text_pairs(alphabet):
     return st.lists(st.tuples(st.text(alphabet, max_size=6), st.text(alphabet, max_size=6)), min_size=150, max_size=200)
 
 
-@few_large_examples
 @given(text_pairs(TRICKY), st.sampled_from([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
 def test_lines_parse_to_the_text_that_was_written(spark, pairs, quoting):
     text = io.StringIO()
@@ -37,7 +35,6 @@ def test_lines_parse_to_the_text_that_was_written(spark, pairs, quoting):
     assert [(row.a, row.b) for row in parsed.collect()] == [(a or None, b or None) for a, b in pairs]
 
 
-@few_large_examples
 @given(pairs=text_pairs(TRICKY + "\r\n"))
 def test_text_survives_a_trip_through_csv_files(spark, tmp_path_factory, pairs):
     rows = small_table(spark, [(number, *pair) for number, pair in enumerate(pairs)], "id BIGINT, a STRING, b STRING")
@@ -101,7 +98,7 @@ def test_plain_files_with_numeric_addresses_can_be_imported(spark, tmp_path):
 
     (tmp_path / "broken.csv").write_text((tmp_path / "bought.csv").read_text().replace("39", "old"))
     with pytest.raises(Exception, match="age must be int, not old"):
-        import_csv(spark, data_dir, "purchases", str(tmp_path / "broken.csv"))
+        import_csv(spark, str(tmp_path / "other"), "purchases", str(tmp_path / "broken.csv"))
 
 
 def test_imported_lines_keep_their_place_when_files_are_split(spark, tmp_path):

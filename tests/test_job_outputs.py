@@ -8,7 +8,7 @@ from tests.helpers import read_csv_rows, read_json, read_rows, records
 from txnrisk import cli
 from txnrisk.operators.fraud_rates import class_balance
 from txnrisk.operators.profiling import ColumnRoles, profile_table
-from txnrisk.plans import analysis, cleaning
+from txnrisk.plans import analysis, cleaning, ingestion
 from txnrisk.sources.schemas import SchemaError
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.workspace import materialize, shared_folder
@@ -41,6 +41,13 @@ def test_missing_columns_and_wrong_types_are_refused(spark, small_dir, tmp_path)
         cleaning.preprocess_cards(spark, tmp_path / "text")
 
 
+def test_a_job_never_replaces_what_it_did_not_write(spark, awkward_dir):
+    before = read_rows(awkward_dir, "card_payments")
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        ingestion.ingest_card_files(spark, awkward_dir, output_dir=awkward_dir)
+    assert len(read_rows(awkward_dir, "card_payments")) == len(before)
+
+
 def test_problems_are_counted(spark, awkward_dir, tmp_path):
     problems = cleaning.validate_purchases(spark, awkward_dir, tmp_path)
     counts = read_json(tmp_path, "problem_counts")
@@ -58,7 +65,7 @@ def test_the_combined_analysis_is_saved_as_csv(spark, awkward_dir, tmp_path):
 
 def test_a_profile_holds_the_analyses_that_the_columns_allow(spark, awkward_dir, tmp_path):
     analysis.profile_datasets(spark, awkward_dir, tmp_path)
-    written = {dataset: {path.stem for path in (tmp_path / dataset).iterdir()} for dataset in ("purchases", "cards")}
+    written = {dataset: {path.stem for path in (tmp_path / dataset).glob("*.parquet")} for dataset in ("purchases", "cards")}
     assert written["cards"] == {"class_distribution", "amount_by_class", "label_correlations"}
     assert written["purchases"] == written["cards"] | {"fraud_by_hour", "fraud_by_weekday", "fraud_by_country"}
 

@@ -60,7 +60,15 @@ def test_huge_constant_and_duplicated_features_do_not_upset_the_fit(waves):
     awkward = waves.selectExpr("*", "x * 1e9 + 4e9 AS seconds", "(x * 1e9 + 4e9) / 60 AS minutes", "2020 AS year")
     _, plain_objective = fit_logistic(waves, WAVES)
     model, objective = fit_logistic(awkward, ModelInputs.fit(awkward))
-    assert objective < plain_objective and model.terms()["year"] == 0
+    assert objective < plain_objective and model.terms()["year"] == pytest.approx(0, abs=1e-12)
+
+
+@pytest.mark.parametrize("extreme", [1e7, 1e13])
+def test_one_extreme_fraud_on_the_right_side_does_not_stop_the_fit_early(spark, waves, extreme):
+    outlier = spark.range(1).selectExpr("-1L AS txn_id", f"{extreme}D AS x", f"{extreme}D AS y", "1 AS class")
+    _, plain_objective = fit_logistic(waves, WAVES, balanced=False)
+    _, objective = fit_logistic(waves.unionByName(outlier), WAVES, balanced=False)
+    assert objective == pytest.approx(plain_objective)
 
 
 def test_an_extracted_forest_scores_like_mllib(spark, waves):

@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, read_rows, run_sql, write_rows
 from txnrisk.plans.ingestion_sql import PARSED_PURCHASE_LINES
+from txnrisk.sources import batch_table
 from txnrisk.sources.batch_table import BatchTable
 from txnrisk.sources.tables import read_stored
 from txnrisk.streaming import monitoring, monitoring_sql, runner
@@ -39,6 +40,7 @@ class Inbox:
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_late_rows_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
     monkeypatch.setattr(runner, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr(batch_table, "SNAPSHOT_INTERVAL", 2)
     table, expected = STREAMS[job]
     inbox, output = Inbox(awkward_dir, tmp_path / "in", table), tmp_path / "out"
     inbox.deliver(0, 1)

@@ -38,7 +38,8 @@ def flatten_ranges(ranges: DataFrame) -> DataFrame:
     # Every later step groups by block, so this is the only shuffle.
     clipped = (
         numeric_ranges(ranges)
-        .select("*", *named(block=f"explode({blocks})"))
+        .select("*", *named(block=f"explode_outer({blocks})"))
+        .where("block IS NOT NULL")
         .select(
             "block",
             *named(

@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from txnrisk.functions.sql import array_of, literal, named, quote, stack
+from txnrisk.functions.sql import array_literal, array_of, literal, named, quote, stack
 from txnrisk.sources.tables import small_table
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
@@ -62,7 +61,7 @@ class Quantile(NamedTuple):
 
 
 class RankedValues:
-    """The non-null values of a few keys, such as classes or column numbers, addressable by rank.
+    """The non-null values of a few keys from 0 up, such as classes or column numbers, addressable by rank.
 
     `key`, `value` and `weight` are expressions; a row counts `weight` times. The rows are scanned once
     per pass, so they should be a stored table or cheap to compute.
@@ -71,8 +70,9 @@ class RankedValues:
     def __init__(self, rows: DataFrame, key: str, value: str, weight: str = "1L"):
         self._values = rows.select(*named(key=key, value=value, weight=weight)).where("value IS NOT NULL")
         self._buckets = defaultdict(list)
+        magnitude = f"floor(ln(abs(double(value))) * {BUCKETS_PER_FACTOR_E})"
         histogram = (
-            self._values.groupBy("key", F.expr("value > 0"), F.expr(f"floor(ln(abs(double(value))) * {BUCKETS_PER_FACTOR_E})"))
+            self._values.groupBy("key", *named(is_positive="value > 0", magnitude=magnitude))
             .agg(*named(low="min(value)", high="max(value)", size="sum(weight)"))
             .select("key", "low", "high", "size")
         )
@@ -80,7 +80,7 @@ class RankedValues:
             self._buckets[bucket.pop("key")].append(bucket)
         self.counts = {key: sum(bucket["size"] for bucket in buckets) for key, buckets in self._buckets.items()}
 
-    def _first_target(self, key: Hashable, rank: int) -> _Target:
+    def _first_target(self, key: int, rank: int) -> _Target:
         buckets = self._buckets[key]
         starts = [0, *accumulate(bucket["size"] for bucket in buckets)]
         position = bisect_right(starts, rank) - 1
@@ -88,25 +88,24 @@ class RankedValues:
 
     def _narrow(self, targets: Mapping[tuple, _Target]) -> dict[tuple, _Target]:
         """Split each target's bucket evenly and keep the part that holds its rank."""
-        types = dict(self._values.dtypes)
-        wanted = small_table(
-            self._values.sparkSession,
-            [(key, rank, target.low, target.high, target.offset) for (key, rank), target in targets.items()],
-            f"key {types['key']}, rank BIGINT, start {types['value']}, stop {types['value']}, offset BIGINT",
-        )
+        by_key = [[] for _ in range(max(self.counts) + 1)]
+        for (key, rank), target in targets.items():
+            by_key[key].append({"rank": rank, "start": target.low, "stop": target.high, "offset": target.offset})
+        value_type = dict(self._values.dtypes)["value"]
+        wanted = array_literal(by_key, f"array<struct<rank:bigint,start:{value_type},stop:{value_type},offset:bigint>>")
         part = f"floor(double(value - start) / double(stop - start) * {SPLIT_FACTOR})"
         before = "sum(size) OVER (PARTITION BY key, rank ORDER BY low ROWS UNBOUNDED PRECEDING) - size"
         parts = (
-            self._values.join(F.broadcast(wanted), "key")
+            self._values.selectExpr("*", f"inline_outer(get({wanted}, key))")
             .where("value BETWEEN start AND stop")
-            .groupBy("key", "rank", "offset", F.expr(part))
+            .groupBy("key", "rank", "offset", *named(part=part))
             .agg(*named(low="min(value)", high="max(value)", size="sum(weight)"))
             .selectExpr("key", "rank", "low", "high", "size", f"offset - ({before}) AS offset")
             .where("offset >= 0 AND offset < size")
         )
         return {(key, rank): _Target(*target) for key, rank, *target in parts.collect()}
 
-    def at(self, ranks: Iterable[tuple[Hashable, int]]) -> dict[tuple, Any]:
+    def at(self, ranks: Iterable[tuple[int, int]]) -> dict[tuple, Any]:
         """The value at each (key, rank), with ranks counted from 0 in ascending order."""
         targets = {(key, rank): self._first_target(key, rank) for key, rank in ranks}
         while unsettled := {place: target for place, target in targets.items() if not target.is_settled}:
@@ -116,7 +115,7 @@ class RankedValues:
             targets.update(narrowed)
         return {place: target.value for place, target in targets.items()}
 
-    def quantiles(self, probabilities: Sequence[Fraction]) -> dict[Hashable, list[Quantile]]:
+    def quantiles(self, probabilities: Sequence[Fraction]) -> dict[int, list[Quantile]]:
         """Per key, each quantile p, interpolated linearly at position p * (n - 1) of the sorted values."""
         places = {key: [divmod(p * (count - 1), 1) for p in probabilities] for key, count in self.counts.items()}
         values = self.at(

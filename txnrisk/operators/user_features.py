@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from txnrisk.functions.numeric import band, flag, money, sample_deviation
 from txnrisk.functions.sql import array_of, literal, named, quote, with_columns
 from txnrisk.functions.times import lifetime_days, seconds_between
+from txnrisk.operators.geolocation import Geolocator
 from txnrisk.operators.ordering import OrderedGroups
 from txnrisk.operators.quantiles import RankedValues
 from txnrisk.operators.row_features import CALENDAR_FEATURES, CYCLICAL_FEATURES, SIGNUP_FEATURES
@@ -132,8 +133,8 @@ def count_by_kind(variety: Mapping[str, str]) -> dict[str, str]:
     return {name: f"count_if(kind = {kind} AND value IS NOT NULL)" for kind, name in enumerate(variety)}
 
 
-def _profiles_with_variety(purchases: DataFrame, totals: DataFrame) -> DataFrame:
-    variety = per_user(user_values(purchases, VARIETY).distinct(), count_by_kind(VARIETY))
+def _profiles_with_variety(located: DataFrame, totals: DataFrame) -> DataFrame:
+    variety = per_user(user_values(located, VARIETY).distinct(), count_by_kind(VARIETY))
     return materialize(totals.join(variety, "user_id"), "user_profiles")
 
 
@@ -143,14 +144,14 @@ def high_value_threshold(profiles: DataFrame, quantile: Fraction = HIGH_VALUE_QU
     No total lies between the two values that the quantile interpolates, so exceeding the quantile
     means exceeding the lower one, and the comparison stays in exact decimals.
     """
-    totals = RankedValues(profiles, key="'all'", value="spent", weight="purchases")
+    totals = RankedValues(profiles, key="0", value="spent", weight="purchases")
     ranks = [(key, int(quantile * (count - 1))) for key, count in totals.counts.items()]
     return next(iter(totals.at(ranks).values()), None)
 
 
-def build_user_profiles(located: DataFrame) -> DataFrame:
-    """One row per account with its frequency and behaviour features; the purchases need a `country`."""
-    profiles = _profiles_with_variety(located, per_user(located, ACTIVITY | SPENDING | ROUTINE))
+def build_user_profiles(purchases: DataFrame, geolocator: Geolocator) -> DataFrame:
+    """One row per account with its frequency and behaviour features."""
+    profiles = _profiles_with_variety(geolocator.locate(purchases), per_user(purchases, ACTIVITY | SPENDING | ROUTINE))
     return profiles.select("user_id", *named(**FREQUENCY_FEATURES, **behavior_features(high_value_threshold(profiles))))
 
 
@@ -171,11 +172,12 @@ def with_velocity_features(purchases: DataFrame) -> DataFrame:
     return _project(timelines.attach(spaced, per_user(spaced, ACTIVITY | PACE)), purchases, VELOCITY_FEATURES)
 
 
-def with_behavior_features(located: DataFrame) -> DataFrame:
+def with_behavior_features(purchases: DataFrame, geolocator: Geolocator) -> DataFrame:
     """Add the account's variety of devices, places and times, its spending and its risk flags."""
-    profiles = _profiles_with_variety(located, per_user(located, {"purchases": "count(*)"} | SPENDING | ROUTINE))
+    totals = per_user(purchases, {"purchases": "count(*)"} | SPENDING | ROUTINE)
+    profiles = _profiles_with_variety(geolocator.locate(purchases), totals)
     features = behavior_features(high_value_threshold(profiles))
-    return _project(lookup_join(located, profiles, ["user_id"], ["txn_id"]), located, features)
+    return _project(lookup_join(purchases, profiles, ["user_id"], ["txn_id"]), purchases, features)
 
 
 def build_feature_table(located: DataFrame) -> DataFrame:
@@ -192,15 +194,15 @@ def build_feature_table(located: DataFrame) -> DataFrame:
     return _project(timelines.attach(spaced, profiles), located, features)
 
 
-def history_features(located: DataFrame) -> DataFrame:
+def history_features(purchases: DataFrame, geolocator: Geolocator) -> DataFrame:
     """Account features as they stood at each timed purchase, so later purchases never change an earlier row.
 
     A running distinct count is the running sum of first sightings, and those come from a grouping.
     """
     variety = {"devices": "device_id", "ips": "ip_address", "countries": "country"}
-    timed = located.where("user_id IS NOT NULL AND purchase_time IS NOT NULL")
+    timed = purchases.where("user_id IS NOT NULL AND purchase_time IS NOT NULL")
     first_sightings = (
-        user_values(timed, variety, "purchase_time", "txn_id")
+        user_values(geolocator.locate(timed), variety, "purchase_time", "txn_id")
         .groupBy("user_id", "kind", "value")
         .agg(*named(txn_id="min(struct(purchase_time, txn_id)).txn_id"))
         .groupBy("txn_id")

@@ -10,7 +10,7 @@ from txnrisk.functions.sql import named
 from txnrisk.operators.cleaning import STRATEGIES, clean, deduplicate, is_incomplete
 from txnrisk.operators.profiling import union_all
 from txnrisk.operators.quality import audit_strategy, missing_value_profile, purchase_problems
-from txnrisk.plans.geolocation import load_geolocator
+from txnrisk.plans.geolocation import load_geolocator, purchases_and_geolocator
 from txnrisk.session import concurrently
 from txnrisk.sources.storage import write_report, write_table
 from txnrisk.sources.tables import read_table
@@ -98,7 +98,6 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw purchases that later steps would alter or fail to place. Writes the `problems` and their counts."""
     folder = job_folder(spark, output_dir, "validate_purchases")
-    found = purchase_problems(read_table(spark, data_dir, "purchases"), load_geolocator(spark, data_dir))
-    problems = write_table(found, folder, "problems")
+    problems = write_table(purchase_problems(*purchases_and_geolocator(spark, data_dir)), folder, "problems")
     write_report(spark, dict(sorted(problems.groupBy("problem").count().collect())), folder, "problem_counts")
     return problems

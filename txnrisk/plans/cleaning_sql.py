@@ -4,7 +4,7 @@ from txnrisk.plans.geolocation_sql import PURCHASES, located, matched
 from txnrisk.sources.schemas import CARD_FIELDS, CARD_PREDICTORS, PURCHASE_FIELDS, TABLES
 
 CARDS = f"""
-SELECT txn_id, {", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in CARD_PREDICTORS)}, class
+SELECT txn_id, {", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in CARD_PREDICTORS)}, class
 FROM card_payments"""
 
 

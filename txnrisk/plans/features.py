@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.operators import row_features, user_features
 from txnrisk.operators.linking import group_linked_accounts
 from txnrisk.plans.cleaning import processed_purchases
-from txnrisk.plans.geolocation import located_purchases
+from txnrisk.plans.geolocation import purchases_and_geolocator
 from txnrisk.sources.storage import write_table
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.workspace import job_folder, materialize
@@ -47,17 +47,18 @@ def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with its account's variety of devices, places and times, its spending and its risk flags."""
-    return _derived(located_purchases(spark, data_dir), user_features.with_behavior_features)
+    purchases, geolocator = purchases_and_geolocator(spark, data_dir)
+    return _derived(purchases, lambda rows: user_features.with_behavior_features(rows, geolocator))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency and behaviour features with one row per account, for case review and lookups."""
-    return user_features.build_user_profiles(located_purchases(spark, data_dir))
+    return user_features.build_user_profiles(*purchases_and_geolocator(spark, data_dir))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account features from past purchases only, so that a model can be evaluated without seeing the future."""
-    return user_features.history_features(located_purchases(spark, data_dir))
+    return user_features.history_features(*purchases_and_geolocator(spark, data_dir))
 
 
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:

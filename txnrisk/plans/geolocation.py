@@ -15,11 +15,17 @@ def load_geolocator(spark: SparkSession, data_dir: str) -> Geolocator:
     return Geolocator(read_table(spark, data_dir, "ip_ranges"))
 
 
+def purchases_and_geolocator(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Geolocator]:
+    """The raw purchases of a data folder and its prepared location list."""
+    purchases, geolocator = concurrently(
+        spark, lambda: read_table(spark, data_dir, "purchases"), lambda: load_geolocator(spark, data_dir)
+    )
+    return purchases, geolocator
+
+
 def located_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw purchases with `ip_integer` and `country`."""
-    geolocator, purchases = concurrently(
-        spark, lambda: load_geolocator(spark, data_dir), lambda: read_table(spark, data_dir, "purchases")
-    )
+    purchases, geolocator = purchases_and_geolocator(spark, data_dir)
     return geolocator.locate(purchases)
 
 
@@ -30,7 +36,8 @@ def geolocate_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ranges of the location list are broken or hidden, and how many purchases each one places."""
-    return load_geolocator(spark, data_dir).audit(read_table(spark, data_dir, "purchases"))
+    purchases, geolocator = purchases_and_geolocator(spark, data_dir)
+    return geolocator.audit(purchases)
 
 
 def country_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the geolocation jobs return, in DuckDB SQL over views named after the input tables."""
 
-PURCHASES = "SELECT * REPLACE (if(isnan(purchase_value), NULL, purchase_value) AS purchase_value) FROM purchases"
+PURCHASES = "SELECT * REPLACE (if(isfinite(purchase_value), purchase_value, NULL) AS purchase_value) FROM purchases"
 
 
 def address_number(text: str) -> str:

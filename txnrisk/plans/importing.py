@@ -15,7 +15,7 @@ from txnrisk.operators.ordering import OrderedGroups
 from txnrisk.operators.skew import lookup_join
 from txnrisk.sources.csv_files import read_csv_as_text
 from txnrisk.sources.schemas import TABLES, require_columns
-from txnrisk.sources.storage import write_table
+from txnrisk.sources.storage import write_parquet
 from txnrisk.sources.workspace import materialize
 
 TYPED_TABLES = ("purchases", "card_payments", "ip_ranges")
@@ -56,7 +56,7 @@ def _raw_lines(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def import_csv(spark: SparkSession, data_dir: str, table: str, csv_path: str) -> DataFrame:
-    """Write an input table of the data folder from a CSV file, folder or pattern, and return it.
+    """Write a new input table of the data folder from a CSV file, folder or pattern, and return it.
 
     For `purchases`, `card_payments` and `ip_ranges` the columns are found by header, in any case and order.
     Addresses may be dotted or numeric, and a value that breaks its type fails the import. For exports that
@@ -65,4 +65,4 @@ def import_csv(spark: SparkSession, data_dir: str, table: str, csv_path: str) ->
     if table not in TYPED_TABLES + LINE_TABLES:
         raise ValueError(f"Cannot import {table!r}; choose one of {', '.join(TYPED_TABLES + LINE_TABLES)}")
     rows = _typed_rows(spark, csv_path, table) if table in TYPED_TABLES else _raw_lines(spark, csv_path)
-    return write_table(rows, data_dir, table)
+    return write_parquet(rows, f"{data_dir}/{table}.parquet")

@@ -9,13 +9,21 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Spark fuses a stage into one Java method. For rows as wide as the feature table that method is too large
-# for the JVM to optimise, and scans run ten times slower than with one small method per group of columns.
-PREFERRED_SETTINGS = {"spark.sql.codegen.maxFields": "24", "spark.sql.codegen.hugeMethodLimit": "8000"}
+PREFERRED_SETTINGS = {
+    # Spark fuses a stage into one Java method. For rows as wide as the feature table that method is too large
+    # for the JVM to optimise, and scans run ten times slower than with one small method per group of columns.
+    "spark.sql.codegen.maxFields": "24",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state grows with the data, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def prefer_settings(spark: SparkSession) -> None:
-    """Apply those of `PREFERRED_SETTINGS` that the session leaves unset. They affect speed only."""
+    """Apply those of `PREFERRED_SETTINGS` that the session leaves unset. They never affect a result."""
     for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -13,6 +13,8 @@ from txnrisk.functions.sql import named
 from txnrisk.sources.storage import SUCCESS_MARKER, child_names, exists
 from txnrisk.sources.tables import small_table
 
+SNAPSHOT_INTERVAL = 32
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -53,10 +55,26 @@ class BatchTable:
         """All rows of the given batches, by default of every complete one: the table as appended."""
         return self._scan(self.batches() if batches is None else batches).drop("batch_no")
 
-    def latest(self, *key: str) -> DataFrame:
-        """The newest row of each key: the table as upserted. A batch holds a key at most once."""
+    def _since_snapshot(self) -> list[int]:
         batches = self.batches()
-        if len(batches) <= 1:
-            return self.read(batches)
-        recency = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch_no DESC)"
-        return self._scan(batches).select("*", *named(recency=recency)).where("recency = 1").drop("batch_no", "recency")
+        snapshot = max((batch_no for batch_no in batches if batch_no % SNAPSHOT_INTERVAL == 0), default=0)
+        return [batch_no for batch_no in batches if batch_no >= snapshot]
+
+    def upsert(self, changed: DataFrame, batch_no: int, *key: str) -> None:
+        """Store a batch of new and changed rows, one per key. Now and then the batch takes in all other rows too."""
+        if batch_no % SNAPSHOT_INTERVAL == 0 and (earlier := self._since_snapshot()):
+            changed = _newest(self._scan(earlier).unionByName(self._numbered(changed, batch_no)), key)
+        self.write(changed, batch_no)
+
+    def _numbered(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        return rows.select(*self.schema.names, *named(batch_no=f"{batch_no}L"))
+
+    def latest(self, *key: str) -> DataFrame:
+        """The newest row of each key: the table as upserted. Batches before the last full one are not read."""
+        batches = self._since_snapshot()
+        return _newest(self._scan(batches), key) if len(batches) > 1 else self.read(batches)
+
+
+def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    recency = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch_no DESC)"
+    return versions.select("*", *named(recency=recency)).where("recency = 1").drop("batch_no", "recency")

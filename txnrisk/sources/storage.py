@@ -48,23 +48,45 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a job's output, which a rerun may replace. Anything else that lies there is refused.
+
+    A hidden marker beside the output records that a job made it, so that a mistaken output folder can
+    never cost an input table or another tool's files.
+    """
+    path, marker = f"{folder}/{name}", f"{folder}/.{name}.txnrisk"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+        _write_text(spark, marker, "")
+    return path
+
+
+def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the rows as Parquet and return a scan of them."""
+    rows.write.mode(mode).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the Parquet table `name` of a job's folder, replacing an earlier run's, and return it as stored."""
-    path = f"{folder}/{name}.parquet"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, claim_output(rows.sparkSession, folder, f"{name}.parquet"), "overwrite")
 
 
 def write_report(spark: SparkSession, report: dict[str, Any], folder: str, name: str) -> None:
     """Log a small report and keep it as `name.json` in a job's folder."""
     text = json.dumps(report, indent=2, default=str)
     log.info("%s: %s", name, text)
-    file_system, location = _locate(spark, f"{folder}/{name}.json")
-    stream = file_system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    _write_text(spark, f"{folder}/{name}.json", text)
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:

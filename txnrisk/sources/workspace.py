@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.sources.storage import make_temporary_folder, write_table
+from txnrisk.sources.storage import make_temporary_folder, write_parquet
 
 _work_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
@@ -49,4 +49,4 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once into the work folder and return a scan of them."""
-    return write_table(rows, _work_folder(rows.sparkSession), _unique(label))
+    return write_parquet(rows, f"{_work_folder(rows.sparkSession)}/{_unique(label)}")

@@ -130,7 +130,7 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
     def raise_alerts(arrivals: DataFrame, batch_no: int) -> None:
         history.write(arrivals, batch_no)
         earlier = history.read([number for number in history.batches() if number < batch_no])
-        alerts.write(_burst_alerts(history.read([batch_no]), earlier), batch_no)
+        alerts.upsert(_burst_alerts(history.read([batch_no]), earlier), batch_no, "txn_id")
 
     for_each_batch(purchases, raise_alerts, folder, "burst_alerts")
     return alerts.latest("txn_id")

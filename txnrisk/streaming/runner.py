@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from txnrisk.session import prefer_settings
 from txnrisk.sources.batch_table import BatchTable
 from txnrisk.sources.schemas import TABLES
-from txnrisk.sources.storage import is_folder
+from txnrisk.sources.storage import claim_output, is_folder
 from txnrisk.sources.tables import nans_to_nulls
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -34,7 +34,7 @@ def _catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:
 
 def append_to_table(stream: DataFrame, folder: str, name: str) -> DataFrame:
     """Append everything that has arrived to the Parquet table `name`, and return the table."""
-    path = f"{folder}/{name}.parquet"
+    path = claim_output(stream.sparkSession, folder, f"{name}.parquet")
     _catch_up(stream.writeStream.format("parquet").option("path", path), folder, name)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
@@ -53,7 +53,7 @@ def upsert_into_table(aggregates: DataFrame, folder: str, name: str, *key: str)
             # The rows are stored already, but Spark saves its state only for a batch that is consumed.
             changed.write.format("noop").mode("append").save()
         else:
-            table.write(changed, batch_no)
+            table.upsert(changed, batch_no, *key)
 
     for_each_batch(aggregates, upsert, folder, name)
     return table.latest(*key)
