@@ -13,8 +13,25 @@ from tests.helpers import write_rows
 from txnrisk.sources.schemas import CARD_FIELDS, CARD_PREDICTORS, MEASUREMENTS, PURCHASE_FIELDS
 
 NAN = float("nan")
-TEXTS = ["", " ", "a", "A", "a ", "D10", "D2", "é", "é", "～", "🎁", "x,y", 'say "hi"', "back\\", "it's", "${x}", "missing"]
-ADDRESSES = ["0.0.0.0", "1.2", " 10.0.0.7 ", "10. 0 .1.1", "10.0.0.300", "999.999.999.999", "1.2.3.4.5", "1234.1", "10..1", "-1.0.0.0", "١.٢", "abc", "", "10.0.0.1\n"]
+TEXTS = [
+    "", " ", "a", "A", "a ", "D10", "D2", "é", "é", "～", "🎁", "x,y", 'say "hi"', "back\\", "it's", "${x}", "missing"
+]
+ADDRESSES = [
+    "0.0.0.0",
+    "1.2",
+    " 10.0.0.7 ",
+    "10. 0 .1.1",
+    "10.0.0.300",
+    "999.999.999.999",
+    "1.2.3.4.5",
+    "1234.1",
+    "10..1",
+    "-1.0.0.0",
+    "١.٢",
+    "abc",
+    "",
+    "10.0.0.1\n",
+]
 AMOUNTS = [0.0, -0.0, -5.25, 0.01, 0.1, 10.0, 10.01, 50.0, 100.0, 500.0, 1000.0, 1000.01, NAN]
 MOMENTS = [
     datetime(2020, 3, 8, 2, 30),
@@ -43,7 +60,9 @@ def purchases(rng, count=600):
     clocks, rows = {}, []
     for _ in range(count):
         user = 2**53 + 1 if rng.random() < 1 / 3 else rng.randrange(-3, 150)
-        start = rng.choice(MOMENTS) if rng.random() < 0.3 else datetime(2020, 1, 1) + timedelta(hours=rng.randrange(9000))
+        start = rng.choice(MOMENTS) if rng.random() < 0.3 else datetime(2020, 1, 1) + timedelta(
+            hours=rng.randrange(9000)
+        )
         time = clocks[user] = clocks[user] + timedelta(seconds=rng.choice(GAPS)) if user in clocks else start
         wait = rng.choice(WAITS)
         address = f"10.{rng.randrange(4)}.{rng.randrange(256)}.{rng.choice([0, 1, 255])}"
@@ -75,11 +94,18 @@ def ip_ranges(rng):
     countries = ["Aland", "aland", "Aland ", "Bórea", "Cor, Republic of", "", "Unknown", None, *"DEFGHIJK"]
     starts = [(10 << 24) + 256 * rng.randrange(1000) for _ in range(60)]
     bounds = [(dotted(start), dotted(start + rng.choice([0, 1, 255, 256, 3000, 70_000]))) for start in starts]
-    bounds += bounds[:3] + [("0.0.0.0", "0.0.0.5"), ("1", "1.255"), ("10.3.0.0", "10.2.0.0"), (None, "10.9"), ("x", "y")]
+    bounds += bounds[:3] + [
+        ("0.0.0.0", "0.0.0.5"), ("1", "1.255"), ("10.3.0.0", "10.2.0.0"), (None, "10.9"), ("x", "y")
+    ]
     bounds += [(" 999 ", "999.999.999.999")]
     rng.shuffle(bounds)
     return [
-        {"range_id": 3 * place - 9, "lower_bound_ip_address": low, "upper_bound_ip_address": high, "country": rng.choice(countries)}
+        {
+            "range_id": 3 * place - 9,
+            "lower_bound_ip_address": low,
+            "upper_bound_ip_address": high,
+            "country": rng.choice(countries),
+        }
         for place, (low, high) in enumerate(bounds)
     ]
 
@@ -89,11 +115,15 @@ def card_payments(rng, count=260):
     for _ in range(count):
         label = int(rng.random() < 0.2)
         centre = rng.choice([-1.0, 1.0]) + 0.5 * label
-        row = {"time_seconds": float(rng.randrange(10**6))} | {name: round(rng.gauss(centre, 1), 6) for name in MEASUREMENTS}
+        row = {"time_seconds": float(rng.randrange(10**6))} | {
+            name: round(rng.gauss(centre, 1), 6) for name in MEASUREMENTS
+        }
         row |= {"v2": rng.choice([0.5, 1.5, NAN]) if rng.random() < 0.1 else row["v2"], "v28": 0.1}
         amount = rng.choice(AMOUNTS[:-3] + [NAN]) if rng.random() < 0.4 else rng.randrange(1, 30_000) / 100
         rows.append(_with_gaps(rng, row | {"amount": amount, "class": label}, 0.005))
-    copied = next(row for row in rows if row["class"] == 1 and all(value is not None and value == value for value in row.values()))
+    copied = next(
+        row for row in rows if row["class"] == 1 and all(value is not None and value == value for value in row.values())
+    )
     return _numbered(rng, rows + [copied] * 30 + [dict.fromkeys(CARD_FIELDS.names)], first=2**62)
 
 
@@ -106,13 +136,17 @@ def export_lines(rng, rows, fields, bad_values):
         return text.getvalue().removesuffix("\r\n")
 
     def values_of(row):
-        return ["" if row[name] is None else "NaN" if row[name] != row[name] else str(row[name]) for name in fields.names]
+        return [
+            "" if row[name] is None else "NaN" if row[name] != row[name] else str(row[name]) for name in fields.names
+        ]
 
     texts = [text for text in (line(values_of(row)) for row in rows) if "\n" not in text]
     sound = dict(zip(fields.names, next(csv.reader([texts[0]]))))
     texts += [line(list((sound | {name: value}).values())) for name, values in bad_values.items() for value in values]
     commas = "," * (len(fields) - 1)
-    texts += [None, "", " ", commas, commas + ",", commas[1:], '"' + commas, '"1"x' + commas, ' "1"' + commas, '""' * 20_000]
+    texts += [
+        None, "", " ", commas, commas + ",", commas[1:], '"' + commas, '"1"x' + commas, ' "1"' + commas, '""' * 20_000
+    ]
     texts += [",".join(fields.names), "#" + commas, texts[0]]
     rng.shuffle(texts)
     headers = {"a.csv": ",".join(fields.names), "b.csv": line(fields.names), "renamed.csv": "id,when,what"}
@@ -132,7 +166,13 @@ def forest_nodes(rng):
         node = {"node_id": 1000 - len(nodes), "tree_no": tree_no, "node_depth": depth}
         nodes.append(node)
         if depth == height or (depth > 1 and rng.random() < 0.3):
-            node |= {"is_leaf": True, "feature": "", "threshold": 0.0, "cover": rng.uniform(1, 90), "fraud_share": rng.random()}
+            node |= {
+                "is_leaf": True,
+                "feature": "",
+                "threshold": 0.0,
+                "cover": rng.uniform(1, 90),
+                "fraud_share": rng.random(),
+            }
             left = right = node
         else:
             feature = rng.choice(["v1", "v2", "v2", "v3", "v7", "v28", "amount"])
@@ -167,10 +207,13 @@ def write_awkward_tables(folder):
         "purchases": bought,
         "ip_ranges": ip_ranges(rng),
         "card_payments": paid,
-        "purchase_csv_lines": export_lines(rng, purchases(rng, 300) + bought[:60], PURCHASE_FIELDS, bad_purchase_values),
+        "purchase_csv_lines": export_lines(
+            rng, purchases(rng, 300) + bought[:60], PURCHASE_FIELDS, bad_purchase_values
+        ),
         "card_csv_lines": export_lines(rng, paid[:90], CARD_FIELDS, {"v5": numbers, "class": ["-1", "true"]}),
         "model_features": [
-            {"feature": name, "feature_no": number, "fill_value": 0.5} for number, name in reversed(list(enumerate(CARD_PREDICTORS)))
+            {"feature": name, "feature_no": number, "fill_value": 0.5}
+            for number, name in reversed(list(enumerate(CARD_PREDICTORS)))
         ],
         "logistic_weights": [{"term": name, "weight": rng.gauss(0, 0.5)} for name in ["intercept", *MEASUREMENTS[:9]]],
         "forest_nodes": forest_nodes(rng),

@@ -11,7 +11,12 @@ from txnrisk.session import build_session
 
 # Every example is a Spark job, so there are a few large ones and no shrinking.
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, database=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=8,
+    deadline=None,
+    database=None,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

@@ -51,7 +51,9 @@ def _is_close(left, right):
 
 def _in_order(table):
     """Rows sorted by their exact columns first, so that rounding noise cannot change the order."""
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [
+        field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+    ]
     floating = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     return sorted(table.to_pylist(), key=lambda row: [(row[name] is not None, row[name]) for name in exact + floating])
 
@@ -87,7 +89,9 @@ def measured_payments(data_dir):
 
 def average_precision(scored):
     """The step sum of precision over recall, for rows with `class` and `probability`."""
-    labels, scores = np.array([(row["class"], round(row["probability"], 9)) for row in scored if row["class"] is not None]).T
+    labels, scores = np.array(
+        [(row["class"], round(row["probability"], 9)) for row in scored if row["class"] is not None]
+    ).T
     return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
 
 

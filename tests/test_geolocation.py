@@ -22,7 +22,9 @@ def test_addresses_become_numbers_or_zero(spark):
     assert dict(rows.collect()) == expected
 
 
-@given(st.lists(st.tuples(st.sampled_from(NEAR_BLOCK_EDGES), st.sampled_from(NEAR_BLOCK_EDGES)), min_size=5, max_size=30))
+@given(
+    st.lists(st.tuples(st.sampled_from(NEAR_BLOCK_EDGES), st.sampled_from(NEAR_BLOCK_EDGES)), min_size=5, max_size=30)
+)
 def test_the_first_containing_range_wins(spark, bounds):
     ranges = [(number, float(low), float(high), f"country {number}") for number, (low, high) in enumerate(bounds)]
     addresses = small_table(spark, [(number + 0.75,) for number in NEAR_BLOCK_EDGES], "ip_address DOUBLE")
@@ -51,5 +53,7 @@ def test_estimated_reach_is_close_to_the_exact_counts(spark, request, tables):
     for row in estimates:
         purchases = scopes[row["scope"], row["country"]]
         assert row["purchase_count"] == len(purchases)
-        for name, column in {"approx_users": "user_id", "approx_devices": "device_id", "approx_addresses": "ip_address"}.items():
+        for name, column in {
+            "approx_users": "user_id", "approx_devices": "device_id", "approx_addresses": "ip_address"
+        }.items():
             assert row[name] == pytest.approx(len({purchase[column] for purchase in purchases} - {None}), rel=0.03)

@@ -55,8 +55,11 @@ def test_every_line_ends_in_the_table_or_the_quarantine_also_after_a_rerun(spark
     lines = records(ingestion.ingest_purchase_files(spark, awkward_dir, tmp_path))
     texts = {row["line_id"]: row["line_text"] for row in read_rows(awkward_dir, "purchase_csv_lines")}
     accepted = [row for row in lines if row["status"] == "ok"]
-    assert sorted(row["txn_id"] for row in read_rows(tmp_path, "purchases")) == sorted(row["line_id"] for row in accepted)
-    assert sorted((row["line_id"], row["line_text"], row["status"]) for row in read_rows(tmp_path, "quarantine")) == sorted(
+    assert sorted(
+        row["txn_id"] for row in read_rows(tmp_path, "purchases")
+    ) == sorted(row["line_id"] for row in accepted)
+    quarantined = read_rows(tmp_path, "quarantine")
+    assert sorted((row["line_id"], row["line_text"], row["status"]) for row in quarantined) == sorted(
         (row["line_id"], texts[row["line_id"]], row["status"]) for row in lines if row["status"] != "ok"
     )
     assert read_rows(tmp_path, "unexpected_headers") == [{"file_name": "renamed.csv", "header": "id,when,what"}]
@@ -80,21 +83,32 @@ def test_merging_again_or_after_a_stop_loses_and_doubles_nothing(spark, awkward_
 
 def test_refreshing_twice_changes_no_profile(spark, awkward_dir, tmp_path):
     ingestion.refresh_user_profiles(spark, awkward_dir, tmp_path)
-    assert_same_rows(ingestion.refresh_user_profiles(spark, awkward_dir, tmp_path), run_sql(awkward_dir, ingestion_sql.REFRESHED_PROFILES))
+    assert_same_rows(
+        ingestion.refresh_user_profiles(spark, awkward_dir, tmp_path),
+        run_sql(awkward_dir, ingestion_sql.REFRESHED_PROFILES),
+    )
 
 
 def test_plain_files_with_numeric_addresses_can_be_imported(spark, tmp_path):
     # Made-up purchases, ranges and a card payment in the layout of another tool.
     purchase = "7,2020-01-02 03:04:05,2020-02-03 04:05:06,34,DEVICE,search,Kestrix,F,39,{},0\n"
-    (tmp_path / "bought.csv").write_text(",".join(PURCHASE_FIELDS.names) + "\n" + purchase.format("16777300.79") + purchase.format("1.0.1.5"))
-    (tmp_path / "ranges.csv").write_text("lower_bound_ip_address,upper_bound_ip_address,country\n16777216.0,16777471,First\n1.0.0.0,1.0.9.0,Second\n")
+    (tmp_path / "bought.csv").write_text(
+        ",".join(PURCHASE_FIELDS.names) + "\n" + purchase.format("16777300.79") + purchase.format("1.0.1.5")
+    )
+    (tmp_path / "ranges.csv").write_text(
+        "lower_bound_ip_address,upper_bound_ip_address,country\n16777216.0,16777471,First\n1.0.0.0,1.0.9.0,Second\n"
+    )
     (tmp_path / "paid.csv").write_text(f"Time,{','.join(MEASUREMENTS).upper()},Amount,Class\n" + "1.5," * 30 + '"1"\n')
     data_dir = str(tmp_path / "data")
     purchases = import_csv(spark, data_dir, "purchases", str(tmp_path / "bought.csv"))
     import_csv(spark, data_dir, "ip_ranges", str(tmp_path / "ranges.csv"))
     assert purchases.first().signup_time == datetime(2020, 1, 2, 3, 4, 5)
-    assert sorted(map(tuple, geolocate_purchases(spark, data_dir).collect())) == [(1, "1.0.0.84", 16777300, "First"), (2, "1.0.1.5", 16777477, "Second")]
-    assert tuple(import_csv(spark, data_dir, "card_payments", str(tmp_path / "paid.csv")).first()) == (1, *[1.5] * 30, 1)
+    assert sorted(map(tuple, geolocate_purchases(spark, data_dir).collect())) == [
+        (1, "1.0.0.84", 16777300, "First"), (2, "1.0.1.5", 16777477, "Second")
+    ]
+    assert tuple(
+        import_csv(spark, data_dir, "card_payments", str(tmp_path / "paid.csv")).first()
+    ) == (1, *[1.5] * 30, 1)
 
     (tmp_path / "broken.csv").write_text((tmp_path / "bought.csv").read_text().replace("39", "old"))
     with pytest.raises(Exception, match="age must be int, not old"):
@@ -104,7 +118,9 @@ def test_plain_files_with_numeric_addresses_can_be_imported(spark, tmp_path):
 def test_imported_lines_keep_their_place_when_files_are_split(spark, tmp_path):
     (tmp_path / "exports").mkdir()
     for name, count in {"a": 300, "b": 900}.items():
-        (tmp_path / "exports" / f"{name}.csv").write_text("".join(f"{name},{number}\n" for number in range(1, count + 1)))
+        (tmp_path / "exports" / f"{name}.csv").write_text(
+            "".join(f"{name},{number}\n" for number in range(1, count + 1))
+        )
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     try:
         lines = sorted(import_csv(spark, str(tmp_path), "card_csv_lines", str(tmp_path / "exports")).collect())

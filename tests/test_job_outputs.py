@@ -15,12 +15,16 @@ from txnrisk.sources.workspace import materialize, shared_folder
 
 
 @pytest.mark.parametrize("strategy", ["impute", "drop"])
-def test_the_report_accounts_for_every_purchase_and_a_rerun_replaces_the_table(spark, small_dir, awkward_dir, tmp_path, strategy):
+def test_the_report_accounts_for_every_purchase_and_a_rerun_replaces_the_table(
+    spark, small_dir, awkward_dir, tmp_path, strategy
+):
     cleaning.preprocess_purchases(spark, small_dir, tmp_path, strategy)
     processed = records(cleaning.preprocess_purchases(spark, awkward_dir, tmp_path, strategy))
     report = read_json(tmp_path, "purchases_report")
     assert report["rows_out"] == len(processed) == len(read_rows(tmp_path, "processed_purchases"))
-    assert report["rows_out"] + report["repeats_removed"] + report["dropped_incomplete"] == len(read_rows(awkward_dir, "purchases"))
+    assert report["rows_out"] + report["repeats_removed"] + report["dropped_incomplete"] == len(
+        read_rows(awkward_dir, "purchases")
+    )
     assert (report["dropped_incomplete"] > 0) == (strategy == "drop")
     assert report["countries_found"] == len({row["country"] for row in processed})
 
@@ -34,7 +38,9 @@ def test_an_unknown_strategy_is_refused(spark, awkward_dir, job):
 def test_missing_columns_and_wrong_types_are_refused(spark, small_dir, tmp_path):
     payments = read_table(spark, small_dir, "card_payments")
     payments.drop("v3").write.parquet(str(tmp_path / "narrow" / "card_payments.parquet"))
-    payments.withColumn("amount", payments.amount.cast("string")).write.parquet(str(tmp_path / "text" / "card_payments.parquet"))
+    payments.withColumn("amount", payments.amount.cast("string")).write.parquet(
+        str(tmp_path / "text" / "card_payments.parquet")
+    )
     with pytest.raises(SchemaError, match="lacks the columns v3"):
         cleaning.preprocess_cards(spark, tmp_path / "narrow")
     with pytest.raises(SchemaError, match="amount is string, not double"):
@@ -65,7 +71,9 @@ def test_the_combined_analysis_is_saved_as_csv(spark, awkward_dir, tmp_path):
 
 def test_a_profile_holds_the_analyses_that_the_columns_allow(spark, awkward_dir, tmp_path):
     analysis.profile_datasets(spark, awkward_dir, tmp_path)
-    written = {dataset: {path.stem for path in (tmp_path / dataset).glob("*.parquet")} for dataset in ("purchases", "cards")}
+    written = {
+        dataset: {path.stem for path in (tmp_path / dataset).glob("*.parquet")} for dataset in ("purchases", "cards")
+    }
     assert written["cards"] == {"class_distribution", "amount_by_class", "label_correlations"}
     assert written["purchases"] == written["cards"] | {"fraud_by_hour", "fraud_by_weekday", "fraud_by_country"}
 
@@ -80,7 +88,9 @@ def test_column_roles_are_found_by_name_and_a_label_is_required(spark):
 
 
 def test_intermediate_results_go_to_the_shared_folder_and_a_cluster_must_name_one(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3), "numbers").inputFiles())
+    assert all(
+        spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3), "numbers").inputFiles()
+    )
     # A made-up session on a cluster without that setting.
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -26,7 +26,10 @@ WAVES = ModelInputs({"x": 0.0, "y": 0.0})
 @pytest.fixture
 def waves(spark):
     return spark.range(400).selectExpr(
-        "id AS txn_id", "sin(id) AS x", "3 * cos(id * 7) AS y", "int(sin(id) + cos(id * 7) + sin(id * 31) > 0.8) AS class"
+        "id AS txn_id",
+        "sin(id) AS x",
+        "3 * cos(id * 7) AS y",
+        "int(sin(id) + cos(id * 7) + sin(id * 31) > 0.8) AS class",
     )
 
 
@@ -34,14 +37,18 @@ def waves(spark):
 def test_the_logistic_objective_is_at_its_minimum(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     terms = {row["term"]: row for row in records(modelling.train_logistic(spark, data_dir, tmp_path))}
-    table = np.array([[row[name] for name in [*CARD_PREDICTORS, "class"]] for row in read_rows(data_dir, "card_payments")], dtype=float)
+    table = np.array(
+        [[row[name] for name in [*CARD_PREDICTORS, "class"]] for row in read_rows(data_dir, "card_payments")],
+        dtype=float,
+    )
     table = table[np.isfinite(table).all(axis=1)]
     values, labels = np.column_stack([table[:, :-1], np.ones(len(table))]), table[:, -1].astype(int)
     row_weights, penalised = (len(labels) / (2 * np.bincount(labels)))[labels], np.append(np.ones(30), 0)
     weights = np.array([terms[name]["coefficient"] for name in [*CARD_PREDICTORS, "intercept"]])
 
     objective = row_weights @ np.logaddexp(0, (1 - 2 * labels) * (values @ weights)) + penalised @ weights**2 / 2
-    assert terms["v1"]["training_rows"] == len(labels) and terms["v1"]["objective"] == pytest.approx(objective, rel=1e-9)
+    assert terms["v1"]["training_rows"] == len(labels)
+    assert terms["v1"]["objective"] == pytest.approx(objective, rel=1e-9)
     probability = 1 / (1 + np.exp(-values @ weights))
     gradient = (row_weights * (probability - labels)) @ values + penalised * weights
     hessian = values.T * (row_weights * probability * (1 - probability)) @ values + np.diag(penalised)
@@ -72,7 +79,9 @@ def test_one_extreme_fraud_on_the_right_side_does_not_stop_the_fit_early(spark,
 
 
 def test_an_extracted_forest_scores_like_mllib(spark, waves):
-    vectors = waves.select("*", array_to_vector(F.array("x", "y")).alias("features"), F.expr("1D + 2 * class AS weight"))
+    vectors = waves.select(
+        "*", array_to_vector(F.array("x", "y")).alias("features"), F.expr("1D + 2 * class AS weight")
+    )
     fitted = RandomForestClassifier(labelCol="class", weightCol="weight", numTrees=7, maxDepth=6, seed=1).fit(vectors)
     forest = forest_from_mllib(spark, fitted, WAVES)
     expected = fitted.transform(vectors).select("txn_id", vector_to_array("probability")[1].alias("probability"))
@@ -123,8 +132,11 @@ def test_the_better_model_is_saved_and_scores_the_same_when_loaded(spark, medium
     models = records(modelling.train_and_select_model(spark, medium_dir, tmp_path))
     scores = read_stored(spark, tmp_path, "test_scores")
     for row in models:
-        assert row["tn"] + row["fp"] + row["fn"] + row["tp"] == row["test_rows"] and row["tp"] + row["fn"] == row["test_frauds"]
-        assert row["average_precision"] == pytest.approx(average_precision(records(scores.where(scores.model == row["model"]))))
+        assert row["tn"] + row["fp"] + row["fn"] + row["tp"] == row["test_rows"]
+        assert row["tp"] + row["fn"] == row["test_frauds"]
+        assert row["average_precision"] == pytest.approx(
+            average_precision(records(scores.where(scores.model == row["model"])))
+        )
         assert row["average_precision"] >= 3 * row["test_frauds"] / row["test_rows"]
     (best,) = [row for row in models if row["is_best"]]
     assert best["average_precision"] == max(row["average_precision"] for row in models)

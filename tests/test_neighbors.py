@@ -35,7 +35,9 @@ def by_point(rows, key):
 def test_the_exact_search_equals_brute_force(spark, at_scale, shape):
     vectors = SHAPES[shape]
     ids = (np.random.default_rng(0).permutation(len(vectors)) * 3 - 100).tolist()
-    points = small_table(spark, zip(ids, [None] * len(ids), vectors.tolist()), "id BIGINT, class INT, vector ARRAY<DOUBLE>")
+    points = small_table(
+        spark, zip(ids, [None] * len(ids), vectors.tolist()), "id BIGINT, class INT, vector ARRAY<DOUBLE>"
+    )
     assert by_point(records(NeighborIndex(points, 5).search()), "id") == nearest_by_brute_force(ids, vectors, 5)
 
 

@@ -20,7 +20,8 @@ def assert_spread_evenly(drawn, population):
 
 
 @pytest.mark.parametrize(
-    ("counts", "quotas"), [((8, 2), (2, 0)), ((80, 20), (16, 4)), ((2, 2), (1, 0)), ((1, 5), (0, 2)), ((7, 0), (2, 0)), ((0, 0), (0, 0))]
+    ("counts", "quotas"),
+    [((8, 2), (2, 0)), ((80, 20), (16, 4)), ((2, 2), (1, 0)), ((1, 5), (0, 2)), ((7, 0), (2, 0)), ((0, 0), (0, 0))],
 )
 def test_test_places_go_by_largest_remainder(counts, quotas):
     assert held_out_quotas(dict(enumerate(counts)), 0.2) == dict(enumerate(quotas))
@@ -56,12 +57,17 @@ def test_a_random_sample_has_its_size_and_covers_the_table(spark, medium_dir):
 
 @pytest.mark.parametrize(
     "draw",
-    [lambda rows, seed: with_split(rows, seed=seed).where("split = 'test'"), undersample, lambda rows, seed: uniform_sample(rows, 50, seed)],
+    [
+        lambda rows, seed: with_split(rows, seed=seed).where("split = 'test'"),
+        undersample,
+        lambda rows, seed: uniform_sample(rows, 50, seed),
+    ],
 )
 def test_draws_depend_on_the_seed_and_not_on_the_row_order(spark, small_dir, draw):
     purchases = read_table(spark, small_dir, "purchases")
     first, shuffled, reseeded = (
-        {row.txn_id for row in draw(rows, seed).collect()} for rows, seed in [(purchases, 42), (purchases.repartition(5), 42), (purchases, 1)]
+        {row.txn_id for row in draw(rows, seed).collect()}
+        for rows, seed in [(purchases, 42), (purchases.repartition(5), 42), (purchases, 1)]
     )
     assert first == shuffled != reseeded
 

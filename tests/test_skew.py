@@ -45,7 +45,9 @@ def test_previous_rows_are_found_across_the_cuts(lopsided, at_scale):
 def test_running_aggregates_are_carried_across_the_cuts(lopsided, at_scale):
     running = OrderedGroups(lopsided, "account", ["moment", "id"]).with_running(total=("sum", "id"), low=("min", "id"))
     frame = "OVER (PARTITION BY account ORDER BY moment, id)"
-    assert_same_rows(running, lopsided.selectExpr("*", f"sum(id) {frame} AS total", f"min(id) {frame} AS low").toArrow())
+    assert_same_rows(
+        running, lopsided.selectExpr("*", f"sum(id) {frame} AS total", f"min(id) {frame} AS low").toArrow()
+    )
 
 
 def test_attaching_a_table_reuses_the_partitioning_of_the_slices(spark, lopsided, at_scale, fixed_partitions):

@@ -62,7 +62,9 @@ def test_a_half_written_batch_is_redone(spark, awkward_dir, tmp_path, monkeypatc
     job(spark, inbox.folder, output)
 
     def die_midway(table, rows, batch_no):
-        unmarked = rows.select(*table.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        unmarked = rows.select(*table.schema.names).write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+        )
         unmarked.parquet(f"{table.path}/batch_no={batch_no}")
         raise RuntimeError("stopped on purpose")
 

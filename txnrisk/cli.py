@@ -61,9 +61,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--result-dir", help="write the returned table into this folder instead of showing its start")
+        command.add_argument(
+            "--result-dir", help="write the returned table into this folder instead of showing its start"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             is_required = parameter.default is parameter.empty
             command.add_argument(

@@ -49,7 +49,7 @@ def column_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
         .count()
     )
     winners = {
-        name: f"min(IF(column_no = {number}, struct(-count, {'text' if name in texts else 'time'} AS value), NULL)).value"
+        name: f"min(IF(column_no = {number}, struct(-count, text, time), NULL)).{'text' if name in texts else 'time'}"
         for number, name in enumerate(columns)
     }
     return {name: value for name, value in counts.agg(*named(**winners)).first().asDict().items() if value is not None}

@@ -101,7 +101,9 @@ def country_risk_ranking(rows: DataFrame, country: str = "country") -> DataFrame
         # The margin keeps the rounding of the mean from lifting a country that equals it.
         is_above_mean="fraud_rate > avg(fraud_rate) OVER () + 1e-11",
     )
-    return with_columns(ranked, total_countries="count(*) OVER ()", above_mean_countries="count_if(is_above_mean) OVER ()")
+    return with_columns(
+        ranked, total_countries="count(*) OVER ()", above_mean_countries="count_if(is_above_mean) OVER ()"
+    )
 
 
 def country_summary(located: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def numeric_ranges(ranges: DataFrame) -> DataFrame:
     return ranges.select(
         "range_id",
         "country",
-        *named(lower_int=_number(ranges, "lower_bound_ip_address"), upper_int=_number(ranges, "upper_bound_ip_address")),
+        *named(
+            lower_int=_number(ranges, "lower_bound_ip_address"), upper_int=_number(ranges, "upper_bound_ip_address")
+        ),
     )
 
 

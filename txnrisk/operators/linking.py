@@ -74,7 +74,9 @@ def group_linked_accounts(purchases: DataFrame) -> DataFrame:
     uses = purchases.where("user_id IS NOT NULL AND device_id != ''").select("user_id", "device_id")
     devices, accounts = concurrently(
         purchases.sparkSession,
-        lambda: materialize(uses.groupBy("device_id").agg(*named(parent="min(user_id)", last="max(user_id)")), "devices"),
+        lambda: materialize(
+            uses.groupBy("device_id").agg(*named(parent="min(user_id)", last="max(user_id)")), "devices"
+        ),
         lambda: materialize(
             per_user(purchases, {"purchases": "count(*)", "labelled": "count(class)", "frauds": "count_if(class = 1)"}),
             "accounts",
@@ -98,5 +100,7 @@ def group_linked_accounts(purchases: DataFrame) -> DataFrame:
             group_fraud_rate="try_divide(sum(frauds), sum(labelled))",
         )
     )
-    joined = lookup_join(members.select("user_id", "group_id"), materialize(groups, "groups"), ["group_id"], ["user_id"])
+    joined = lookup_join(
+        members.select("user_id", "group_id"), materialize(groups, "groups"), ["group_id"], ["user_id"]
+    )
     return joined.select("user_id", *groups.columns)

@@ -71,7 +71,9 @@ class OrderedGroups:
         group = quote(self._group)
         earlier = f"OVER (PARTITION BY {group} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         totals = {f"_earlier_{name}": f"{function}({value})" for name, (function, value) in aggregates.items()}
-        carried = {f"_earlier_{name}": f"{function}(_earlier_{name}) {earlier}" for name, (function, _) in aggregates.items()}
+        carried = {
+            f"_earlier_{name}": f"{function}(_earlier_{name}) {earlier}" for name, (function, _) in aggregates.items()
+        }
         slices = (
             self._rows.where(self._is_cut())
             .groupBy(self._group, SLICE)

@@ -126,7 +126,9 @@ def findings(rows: DataFrame, analyses: dict[str, DataFrame]) -> DataFrame:
 
     def add(section: str, analysis: str, rank: str, subject: str, figure: str, verdict: str = "string(NULL)") -> None:
         if analysis in analyses:
-            lines = analyses[analysis].select(*named(section=literal(section), rank=rank, subject=subject, figure=figure))
+            lines = analyses[analysis].select(
+                *named(section=literal(section), rank=rank, subject=subject, figure=figure)
+            )
             sections.append(lines.where("rank IS NOT NULL AND figure IS NOT NULL").select("*", *named(verdict=verdict)))
 
     amount = literal(ColumnRoles.detect(rows).amount)

@@ -122,7 +122,10 @@ class RankedValues:
             (key, rank + step) for key in places for rank, fraction in places[key] for step in (0, fraction > 0)
         )
         return {
-            key: [Quantile(values[key, rank], values[key, rank + (fraction > 0)], fraction) for rank, fraction in places[key]]
+            key: [
+                Quantile(values[key, rank], values[key, rank + (fraction > 0)], fraction)
+                for rank, fraction in places[key]
+            ]
             for key in places
         }
 
@@ -152,7 +155,11 @@ def approximate_quantiles(
     )
     wanted = small_table(
         rows.sparkSession,
-        [(number, name, place, percent) for number, name in enumerate(columns) for place, percent in enumerate(percents)],
+        [
+            (number, name, place, percent)
+            for number, name in enumerate(columns)
+            for place, percent in enumerate(percents)
+        ],
         "column_no INT, column_name STRING, place INT, percent INT",
     )
     return wanted.join(sketches, "column_no", "left").select(

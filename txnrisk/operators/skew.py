@@ -67,7 +67,9 @@ def lookup_join(
     key_hash = f"xxhash64({', '.join(map(quote, on))})"
     sample = slice_sample((rows if keys is None else keys).select(*named(_key_hash=key_hash)))
     counts = Counter([] if sample is None else sample["_key_hash"].to_pylist())
-    frequent = [(key, math.ceil(count / SAMPLES_PER_SLICE)) for key, count in counts.items() if count > SAMPLES_PER_SLICE]
+    frequent = [
+        (key, math.ceil(count / SAMPLES_PER_SLICE)) for key, count in counts.items() if count > SAMPLES_PER_SLICE
+    ]
     if not frequent:
         return rows.join(table, list(on), "left")
 

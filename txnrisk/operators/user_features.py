@@ -189,8 +189,8 @@ def build_feature_table(located: DataFrame) -> DataFrame:
     timelines = user_timelines(located)
     spaced = with_gaps(timelines)
     profiles = _profiles_with_variety(located, per_user(spaced, ACTIVITY | PACE | SPENDING | ROUTINE))
-    behavior = behavior_features(high_value_threshold(profiles))
-    features = CALENDAR_FEATURES | SIGNUP_FEATURES | FREQUENCY_FEATURES | VELOCITY_FEATURES | behavior | CYCLICAL_FEATURES
+    account_features = FREQUENCY_FEATURES | VELOCITY_FEATURES | behavior_features(high_value_threshold(profiles))
+    features = CALENDAR_FEATURES | SIGNUP_FEATURES | account_features | CYCLICAL_FEATURES
     return _project(timelines.attach(spaced, profiles), located, features)
 
 
@@ -208,7 +208,9 @@ def history_features(purchases: DataFrame, geolocator: Geolocator) -> DataFrame:
         .groupBy("txn_id")
         .agg(*named(**count_by_kind(variety)))
     )
-    marked = timed.select("txn_id", "user_id", "purchase_time", "purchase_value").join(first_sightings, "txn_id", "left")
+    marked = timed.select(
+        "txn_id", "user_id", "purchase_time", "purchase_value"
+    ).join(first_sightings, "txn_id", "left")
     history = user_timelines(materialize(marked, "first_sightings")).with_running(
         transactions_so_far=("sum", "1L"),
         first_time=("min", "purchase_time"),

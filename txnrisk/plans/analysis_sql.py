@@ -21,8 +21,10 @@ SELECT '{dataset}' AS dataset, count(*) AS total_samples,
        100 * fraud_count / nullif(total_samples, 0) AS fraud_percentage,
        100 * legitimate_count / nullif(total_samples, 0) AS legitimate_percentage,
        if(legitimate_count < fraud_count, 0, 1) AS minority_class, 1 - minority_class AS majority_class,
-       least(fraud_count, legitimate_count) / nullif(greatest(fraud_count, legitimate_count), 0) AS minority_to_majority,
-       greatest(fraud_count, legitimate_count) / nullif(least(fraud_count, legitimate_count), 0) AS majority_to_minority
+       least(fraud_count, legitimate_count) / nullif(greatest(fraud_count, legitimate_count), 0)
+           AS minority_to_majority,
+       greatest(fraud_count, legitimate_count) / nullif(least(fraud_count, legitimate_count), 0)
+           AS majority_to_minority
 FROM {table}"""
     for dataset, table in {"purchases": "purchases", "cards": "card_payments"}.items()
 )
@@ -45,7 +47,8 @@ FRAUD_BY_AMOUNT_BAND = f"""
 SELECT band_no, amount_category, count(class) AS total_transactions, count(*) FILTER (class = 1) AS fraud_count,
        {rounded("fraud_count / nullif(total_transactions, 0)", 4)} AS fraud_rate
 FROM (VALUES (1, 'Very Low', 0, 10), (2, 'Low', 10, 50), (3, 'Medium', 50, 100), (4, 'High', 100, 500),
-             (5, 'Very High', 500, 1000), (6, 'Extreme', 1000, 'inf'::DOUBLE)) AS bands(band_no, amount_category, low, high)
+             (5, 'Very High', 500, 1000), (6, 'Extreme', 1000, 'inf'::DOUBLE))
+    AS bands(band_no, amount_category, low, high)
 LEFT JOIN ({CARDS}) ON amount > low AND amount <= high GROUP BY 1, 2"""
 
 FRAUD_BY_RISK_FLAG = f"""
@@ -104,7 +107,9 @@ SELECT class, count(*) AS value_count, {_QUARTILES},
        count(*) FILTER (side = 'low') AS low_outliers, count(*) FILTER (side = 'high') AS high_outliers
 FROM fenced GROUP BY class"""
 
-AMOUNT_OUTLIERS = f"WITH {_FENCED} SELECT txn_id, class, amount AS purchase_value, side FROM fenced WHERE side IS NOT NULL"
+AMOUNT_OUTLIERS = f"""
+WITH {_FENCED}
+SELECT txn_id, class, amount AS purchase_value, side FROM fenced WHERE side IS NOT NULL"""
 
 AMOUNT_DENSITY = f"""
 WITH {_AMOUNTS},

@@ -47,12 +47,18 @@ def _publish(processed: DataFrame, data_dir: str, table: str, strategy: str, fol
     totals = named(rows_out="count(*)", legitimate="count_if(class = 0)", frauds="count_if(class = 1)", **figures)
     after = stored.agg(*totals).first().asDict()
     repeats = before["rows_in"] - before["dropped_incomplete"] - after["rows_out"]
-    write_report(spark, {"strategy": strategy, **before, "repeats_removed": repeats, **after}, folder, f"{table}_report")
+    write_report(
+        spark, {"strategy": strategy, **before, "repeats_removed": repeats, **after}, folder, f"{table}_report"
+    )
     return stored
 
 
 def preprocess_purchases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strategy: str = "impute", ranges_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strategy: str = "impute",
+    ranges_dir: str | None = None,
 ) -> DataFrame:
     """Fill or drop gaps, remove repeats and add countries. Writes `processed_purchases` and a report."""
     processed = processed_purchases(spark, data_dir, strategy, ranges_dir)
@@ -65,7 +71,9 @@ def drop_incomplete_purchases(spark: SparkSession, data_dir: str, output_dir: st
     return preprocess_purchases(spark, data_dir, output_dir, strategy="drop")
 
 
-def preprocess_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None, strategy: str = "impute") -> DataFrame:
+def preprocess_cards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strategy: str = "impute"
+) -> DataFrame:
     """Fill or drop gaps and remove repeats. Writes `processed_card_payments` and a report."""
     processed = processed_cards(spark, data_dir, strategy)
     return _publish(processed, data_dir, "card_payments", strategy, job_folder(spark, output_dir, "preprocess_cards"))

@@ -109,7 +109,9 @@ JOIN ({_FREQUENCY}) USING (txn_id) JOIN ({_BEHAVIOR}) USING (txn_id)""",
 FEATURE_TABLE = _over(
     PROCESSED_PURCHASES,
     "SELECT * FROM base "
-    + " ".join(f"JOIN ({part}) USING (txn_id)" for part in (_CALENDAR, _SIGNUP, _FREQUENCY, _VELOCITY, _BEHAVIOR, _CYCLICAL)),
+    + " ".join(
+        f"JOIN ({part}) USING (txn_id)" for part in (_CALENDAR, _SIGNUP, _FREQUENCY, _VELOCITY, _BEHAVIOR, _CYCLICAL)
+    ),
 )
 
 POINT_IN_TIME_FEATURES = f"""
@@ -124,7 +126,8 @@ FROM ({LOCATED_PURCHASES}) WHERE user_id IS NOT NULL AND purchase_time IS NOT NU
 WINDOW history AS (PARTITION BY user_id ORDER BY purchase_time, txn_id ROWS UNBOUNDED PRECEDING)"""
 
 LINKED_ACCOUNT_GROUPS = """
-WITH RECURSIVE uses AS (SELECT DISTINCT user_id, device_id FROM purchases WHERE user_id IS NOT NULL AND device_id <> ''),
+WITH RECURSIVE
+uses AS (SELECT DISTINCT user_id, device_id FROM purchases WHERE user_id IS NOT NULL AND device_id <> ''),
 spokes AS (SELECT user_id, min(user_id) OVER (PARTITION BY device_id) AS hub FROM uses),
 links AS MATERIALIZED (SELECT user_id AS here, hub AS there FROM spokes UNION SELECT hub, user_id FROM spokes),
 reached(user_id, origin) AS (

@@ -29,7 +29,9 @@ def _with_line_positions(scan: DataFrame) -> DataFrame:
 
     A task numbers the rows of a file split consecutively, so only the sizes of the splits need ordering.
     """
-    places = named(_file="_metadata.file_path", _split="_metadata.file_block_start", _serial="monotonically_increasing_id()")
+    places = named(
+        _file="_metadata.file_path", _split="_metadata.file_block_start", _serial="monotonically_increasing_id()"
+    )
     rows = materialize(scan.select("*", *places), "numbered_rows")
     splits = rows.groupBy("_file", "_split").agg(*named(_rows="count(*)", _last_serial="max(_serial)", _all="0"))
     in_file = OrderedGroups(materialize(splits, "splits"), "_file", ["_split"]).with_running(_in_file=("sum", "_rows"))

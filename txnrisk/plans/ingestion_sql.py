@@ -12,7 +12,9 @@ _FORMATS = {
     "bigint": ("-?[0-9]+", "BIGINT"),
     "int": ("-?[0-9]+", "INT"),
     "double": ("[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?", "DOUBLE"),
-    "timestamp_ntz": ("[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?", "TIMESTAMP"),
+    "timestamp_ntz": (
+        "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?", "TIMESTAMP"
+    ),
 }
 
 
@@ -27,7 +29,9 @@ def _typed(text: str, field: StructField) -> str:
 def _parsed(table: str, schema: StructType) -> str:
     values = {place: _typed(f"fields[{place}]", field) for place, field in enumerate(schema, start=1)}
     broken = " OR ".join(f"(fields[{place}] IS NOT NULL AND {value} IS NULL)" for place, value in values.items())
-    typed = ", ".join(f"CASE WHEN status = 'ok' THEN {value} END AS {name}" for value, name in zip(values.values(), schema.names))
+    typed = ", ".join(
+        f"CASE WHEN status = 'ok' THEN {value} END AS {name}" for value, name in zip(values.values(), schema.names)
+    )
     return f"""
 WITH split AS MATERIALIZED (
     SELECT line_id, file_name, regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') AS is_csv,

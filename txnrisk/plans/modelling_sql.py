@@ -39,7 +39,8 @@ _POINTS = """
 SELECT model, row_number() OVER falling AS point_no, threshold,
        (sum(size) OVER falling)::BIGINT AS flagged, (sum(frauds) OVER falling)::BIGINT AS tp,
        tp / flagged AS precision_score, tp / nullif(sum(frauds) OVER (PARTITION BY model), 0) AS recall_score
-FROM (SELECT model, round(probability, 9) AS threshold, count(*) AS size, sum(class) AS frauds FROM labelled GROUP BY 1, 2)
+FROM (SELECT model, round(probability, 9) AS threshold, count(*) AS size, sum(class) AS frauds
+      FROM labelled GROUP BY 1, 2)
 WINDOW falling AS (PARTITION BY model ORDER BY threshold DESC)"""
 
 CONFUSION_METRICS = f"WITH {_LABELLED} {_CONFUSION}"
@@ -51,7 +52,8 @@ UNION ALL SELECT DISTINCT model, 0, NULL, 0, 0, 1, 0 FROM labelled"""
 MODEL_LEADERBOARD = f"""
 WITH {_LABELLED},
 gains AS (
-    SELECT *, recall_score - lag(recall_score, 1, 0) OVER (PARTITION BY model ORDER BY point_no) AS gain FROM ({_POINTS})),
+    SELECT *, recall_score - lag(recall_score, 1, 0) OVER (PARTITION BY model ORDER BY point_no) AS gain
+    FROM ({_POINTS})),
 areas AS (
     SELECT model, max(flagged) AS scored_rows, max(tp) AS fraud_rows, sum(gain * precision_score) AS average_precision
     FROM gains GROUP BY model)

@@ -5,7 +5,8 @@ from txnrisk.sources.schemas import MEASUREMENTS
 
 NEAREST_FRAUDS = f"""
 WITH frauds AS MATERIALIZED (SELECT * FROM ({CARDS}) WHERE class = 1 AND {" + ".join(MEASUREMENTS)} IS NOT NULL)
-SELECT txn_id, row_number() OVER (PARTITION BY txn_id ORDER BY distance, neighbor_id)::INT AS rank, neighbor_id, distance
+SELECT txn_id, row_number() OVER (PARTITION BY txn_id ORDER BY distance, neighbor_id)::INT AS rank,
+       neighbor_id, distance
 FROM (SELECT a.txn_id, b.txn_id AS neighbor_id,
              sqrt({" + ".join(f"pow(a.{name} - b.{name}, 2)" for name in MEASUREMENTS)}) AS distance
       FROM frauds AS a JOIN frauds AS b ON a.txn_id <> b.txn_id)

@@ -36,7 +36,9 @@ def stream_ingest_purchases(spark: SparkSession, data_dir: str, output_dir: str
     folder = job_folder(spark, output_dir, "stream_ingest_purchases")
     parsed = parse_lines(read_arrivals(spark, data_dir, "purchase_csv_lines"), PURCHASE_FIELDS)
     # Adding zero gives -0.0 and 0.0 one form, since streaming state compares keys by their bytes.
-    accepted = with_columns(parsed.where(f"status = '{OK}'").select(*PURCHASE_FIELDS.names), purchase_value="purchase_value + 0D")
+    accepted = with_columns(
+        parsed.where(f"status = '{OK}'").select(*PURCHASE_FIELDS.names), purchase_value="purchase_value + 0D"
+    )
     rejected = parsed.where(f"status != '{OK}'").select(*EXPORT_LINES.names, "status")
     purchases, _ = concurrently(
         spark,
@@ -59,7 +61,9 @@ def stream_enrich_purchases(spark: SparkSession, data_dir: str, output_dir: str
 def stream_country_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the fraud rate of every day and country current in `country_risk`, and mark the high-risk days."""
     located = load_geolocator(spark, data_dir).locate(read_arrivals(spark, data_dir, "purchases"))
-    rates = fraud_rates.fraud_counts_by(located, fraud_rates.ROUNDED_RATE, purchase_date="date(purchase_time)", country="country")
+    rates = fraud_rates.fraud_counts_by(
+        located, fraud_rates.ROUNDED_RATE, purchase_date="date(purchase_time)", country="country"
+    )
     marked = with_columns(rates, is_high_risk=f"fraud_rate > {literal(fraud_rates.HIGH_RISK_RATE)}")
     folder = job_folder(spark, output_dir, "stream_country_risk")
     return upsert_into_table(marked, folder, "country_risk", "purchase_date", "country")
@@ -73,7 +77,8 @@ def stream_user_profiles(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     purchases = read_arrivals(spark, data_dir, "purchases").where("user_id IS NOT NULL")
     first_sightings = purchases.where("device_id IS NOT NULL").select("user_id", "device_id").dropDuplicates()
-    events = purchases.select("user_id", "purchase_time", "purchase_value").unionByName(first_sightings, allowMissingColumns=True)
+    spending = purchases.select("user_id", "purchase_time", "purchase_value")
+    events = spending.unionByName(first_sightings, allowMissingColumns=True)
     counts = {"purchases": "count_if(device_id IS NULL)", "devices": "count(device_id)"}
     features = user_features.FREQUENCY_FEATURES | user_features.behavior_features(None)
     shown = (
@@ -90,7 +95,9 @@ def stream_user_profiles(spark: SparkSession, data_dir: str, output_dir: str | N
     profiles = user_features.per_user(events, user_features.ACTIVITY | user_features.SPENDING | counts).select(
         "user_id", *named(**{name: features[name] for name in shown})
     )
-    return upsert_into_table(profiles, job_folder(spark, output_dir, "stream_user_profiles"), "user_profiles", "user_id")
+    return upsert_into_table(
+        profiles, job_folder(spark, output_dir, "stream_user_profiles"), "user_profiles", "user_id"
+    )
 
 
 def _burst_alerts(arrivals: DataFrame, history: DataFrame) -> DataFrame:
@@ -102,7 +109,9 @@ def _burst_alerts(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     first_slot, last_slot = arrivals.selectExpr("coalesce(min(slot), 0) - 1", "coalesce(max(slot), 0) + 1").first()
     nearby = arrivals.selectExpr("user_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
     slots = F.broadcast(nearby.distinct()) if fits_broadcast(nearby) else nearby.distinct()
-    neighbors = history.where(f"slot >= {first_slot} AND slot <= {last_slot}").join(slots, ["user_id", "slot"], "left_semi")
+    neighbors = history.where(
+        f"slot >= {first_slot} AND slot <= {last_slot}"
+    ).join(slots, ["user_id", "slot"], "left_semi")
     spaced = user_features.with_gaps(user_features.user_timelines(arrivals.unionByName(neighbors)))
     return with_columns(
         spaced.where(f"gap_seconds <= {user_features.BURST_SECONDS}"),
@@ -122,7 +131,9 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
     purchases = (
         read_arrivals(spark, data_dir, "purchases")
         .where("user_id IS NOT NULL AND purchase_time IS NOT NULL")
-        .select("txn_id", "user_id", "purchase_time", *named(slot=f"floor({since_epoch} / {user_features.BURST_SECONDS})"))
+        .select(
+            "txn_id", "user_id", "purchase_time", *named(slot=f"floor({since_epoch} / {user_features.BURST_SECONDS})")
+        )
     )
     history = BatchTable(spark, f"{folder}/history", purchases.schema)
     alerts = BatchTable(spark, f"{folder}/burst_alerts", StructType.fromDDL(ALERT_SCHEMA))

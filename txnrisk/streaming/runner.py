@@ -25,11 +25,14 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     source = path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}"
-    return nans_to_nulls(spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(source))
+    return nans_to_nulls(
+        spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(source)
+    )
 
 
 def _catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:
-    writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(availableNow=True).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoints/{name}")
+    query.awaitTermination()
 
 
 def append_to_table(stream: DataFrame, folder: str, name: str) -> DataFrame:
