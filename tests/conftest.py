@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from tests.awkward_tables import write_awkward_tables
-from txnrisk.operators import neighbors, skew
+from txnrisk.operators import cells, skew
 from txnrisk.session import build_session
 
 # Every example is a Spark job, so there are a few large ones and no shrinking.
@@ -61,5 +61,5 @@ def at_scale(monkeypatch):
     """Lower the size limits until a few hundred rows take the paths meant for billions."""
     monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 20)
-    monkeypatch.setattr(neighbors, "CELL_ROWS", 24)
-    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(cells, "CELL_ROWS", 32)
+    monkeypatch.setattr(cells, "TASK_ROWS", 40)

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from tests.helpers import measured_payments, nearest_by_brute_force, records
-from txnrisk.operators import neighbors
-from txnrisk.operators.neighbors import NeighborIndex
+from txnrisk.operators import cells
+from txnrisk.operators.neighbors import nearest_neighbors
 from txnrisk.plans.rebalancing import approx_nearest_payments
 from txnrisk.sources.tables import small_table
 
@@ -31,19 +31,22 @@ def by_point(rows, key):
     return found
 
 
-@pytest.mark.parametrize("shape", SHAPES)
-def test_the_exact_search_equals_brute_force(spark, at_scale, shape):
+@pytest.mark.parametrize(
+    ("shape", "fan_out"), [*((shape, cells.FAN_OUT) for shape in SHAPES), ("clusters", 3), ("a third are copies", 4)]
+)
+def test_the_exact_search_equals_brute_force(spark, at_scale, monkeypatch, shape, fan_out):
+    monkeypatch.setattr(cells, "FAN_OUT", fan_out)
     vectors = SHAPES[shape]
     ids = (np.random.default_rng(0).permutation(len(vectors)) * 3 - 100).tolist()
     points = small_table(
         spark, zip(ids, [None] * len(ids), vectors.tolist()), "id BIGINT, class INT, vector ARRAY<DOUBLE>"
     )
-    assert by_point(records(NeighborIndex(points, 5).search()), "id") == nearest_by_brute_force(ids, vectors, 5)
+    assert by_point(records(nearest_neighbors(points, 5)), "id") == nearest_by_brute_force(ids, vectors, 5)
 
 
-@pytest.mark.parametrize("cell_rows", [neighbors.CELL_ROWS, 40])
+@pytest.mark.parametrize("cell_rows", [cells.CELL_ROWS, 40])
 def test_the_approximate_search_finds_nine_in_ten_true_neighbours(spark, medium_dir, monkeypatch, cell_rows):
-    monkeypatch.setattr(neighbors, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(cells, "CELL_ROWS", cell_rows)
     payments = measured_payments(medium_dir)
     exact = nearest_by_brute_force(list(payments), [row["vector"] for row in payments.values()], 5)
     found = by_point(records(approx_nearest_payments(spark, medium_dir)), "txn_id")

@@ -99,8 +99,8 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
         name, parameters = "logistic_weights", small_table(spark, model.terms().items(), LOGISTIC_WEIGHTS)
     concurrently(
         spark,
-        lambda: write_table(small_table(spark, features, MODEL_FEATURES), folder, "model_features"),
-        lambda: write_table(parameters, folder, name),
+        lambda: write_table(small_table(spark, features, MODEL_FEATURES).coalesce(1), folder, "model_features"),
+        lambda: write_table(parameters.coalesce(1), folder, name),
     )
     write_report(spark, {"model": model.name, "features": model.inputs.features}, folder, "model")
 
