@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any code that treats the zoneless times as local ones.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # The jobs are too short for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

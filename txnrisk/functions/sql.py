@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from decimal import Decimal
@@ -25,7 +26,7 @@ def literal(value: Any) -> str:
         case bool() | int():
             return f"({value})"
         case float():
-            return f"({float(value)!r}D)"
+            return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
         case Decimal():
             return f"({value:f}BD)"
         case datetime():

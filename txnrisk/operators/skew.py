@@ -21,6 +21,7 @@ BROADCAST_LIMIT_BYTES = 48 * 2**20
 MIN_SLICE_ROWS = 20_000
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 65_536
+SLICES_PER_CORE = 32
 SAMPLES_PER_SLICE = 16
 
 
@@ -33,10 +34,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return total_bytes <= BROADCAST_LIMIT_BYTES
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits before costly per-row work; large scans stay as they are."""
+def spread(rows: DataFrame, splits_per_core: int = 2) -> DataFrame:
+    """Before costly per-row work, deal a scan with too few splits evenly to all cores. Large scans stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < splits_per_core * cores else rows
 
 
 def slice_sample(rows: DataFrame) -> pa.Table | None:
@@ -45,7 +46,7 @@ def slice_sample(rows: DataFrame) -> pa.Table | None:
     Slices grow with the input once there are `MAX_SLICES` of them, which bounds the sample.
     """
     total = rows.count()
-    even_share = total / (4 * rows.sparkSession.sparkContext.defaultParallelism)
+    even_share = total / (SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     slice_rows = max(min(even_share, MAX_SLICE_ROWS), MIN_SLICE_ROWS, total / MAX_SLICES)
     if total <= slice_rows:
         return None

@@ -17,6 +17,8 @@ from txnrisk.sources.storage import claim_output, is_folder
 from txnrisk.sources.tables import nans_to_nulls
 
 BYTES_PER_BATCH = 64 * 2**30
+# By default Spark skips a file whose modification time is a week behind the newest one.
+ANY_AGE = "36500d"
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,9 +27,8 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     source = path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}"
-    return nans_to_nulls(
-        spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(source)
-    )
+    options = {"maxBytesPerTrigger": BYTES_PER_BATCH, "maxFileAge": ANY_AGE}
+    return nans_to_nulls(spark.readStream.schema(TABLES[name]).options(**options).parquet(source))
 
 
 def _catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:
