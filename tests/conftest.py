@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from tests.awkward_tables import write_awkward_tables
-from txnrisk.operators import cells, skew
+from tests.helpers import lower_size_limits
 from txnrisk.session import build_session
 
 # Every example is a Spark job, so there are a few large ones and no shrinking.
@@ -30,8 +30,6 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any code that treats the zoneless times as local ones.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
-        # The jobs are too short for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -60,8 +58,4 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(monkeypatch):
-    """Lower the size limits until a few hundred rows take the paths meant for billions."""
-    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 20)
-    monkeypatch.setattr(cells, "CELL_ROWS", 32)
-    monkeypatch.setattr(cells, "TASK_ROWS", 40)
+    lower_size_limits(monkeypatch)

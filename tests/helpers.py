@@ -12,9 +12,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from txnrisk.operators import cells, skew
 from txnrisk.sources.schemas import MEASUREMENTS, TABLES
 
 
+def lower_size_limits(monkeypatch):
+    """Lower the size limits until a few hundred rows take the paths meant for billions."""
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 20)
+    monkeypatch.setattr(cells, "CELL_ROWS", 32)
+    monkeypatch.setattr(cells, "TASK_ROWS", 40)
+
+
 def records(frame):
     """A DataFrame's rows as dictionaries."""
     return frame.toArrow().to_pylist()
@@ -59,8 +68,8 @@ def _in_order(table):
 
 
 def assert_same_rows(frame, expected):
-    """The DataFrame has the Arrow table's columns and, in any order and up to rounding noise, its rows."""
-    actual = frame.toArrow()
+    """The result has the Arrow table's columns and, in any order and up to rounding noise, its rows."""
+    actual = frame if isinstance(frame, pa.Table) else frame.toArrow()
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
     for got, wanted in zip(_in_order(actual), _in_order(expected)):
