@@ -19,6 +19,7 @@ from txnrisk.sources.schemas import MEASUREMENTS, TABLES
 def lower_size_limits(monkeypatch):
     """Lower the size limits until a few hundred rows take the paths meant for billions."""
     monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(skew, "MIN_GROUP_ROWS", 20)
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 20)
     monkeypatch.setattr(cells, "CELL_ROWS", 32)
     monkeypatch.setattr(cells, "TASK_ROWS", 40)

@@ -8,14 +8,13 @@ across the cuts. The sample decides only where the cuts fall, never the result.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from txnrisk.functions.sql import array_literal, literal, named, quote, with_columns
-from txnrisk.operators import skew
+from txnrisk.operators.skew import SAMPLES_PER_SLICE, sample_large_groups
 from txnrisk.sources.tables import small_table
 
 SLICE = "_slice"
@@ -24,17 +23,6 @@ SLICE = "_slice"
 _COMBINE = {"sum": "coalesce({earlier}, 0) + {within}", "min": "least({earlier}, {within})"}
 
 
-def _find_cuts(keys: DataFrame) -> list[dict]:
-    """Sorted (group, order...) keys that lie about one slice apart within the large groups."""
-    sample = skew.slice_sample(keys)
-    if sample is None:
-        return []
-    ordered = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
-    step = skew.SAMPLES_PER_SLICE
-    groups = groupby(ordered.to_pylist(), key=lambda key: key[sample.column_names[0]])
-    return [cut for _, members in groups for cut in list(members)[step::step]]
-
-
 class OrderedGroups:
     """The rows of each group in ascending order of the `order` columns, which must tell them apart.
 
@@ -46,7 +34,8 @@ class OrderedGroups:
         self._group = group
         self._order = ", ".join(map(quote, order))
         keys = rows.select(group, *order)
-        self._cuts = _find_cuts(keys)
+        samples = sample_large_groups(keys).values()
+        self._cuts = [cut for sample in samples for cut in sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
         self._rows = with_columns(rows, **{SLICE: self._slice_number(keys.schema)}) if self._cuts else rows
         self._partition = f"{quote(group)}, {SLICE}" if self._cuts else quote(group)
 

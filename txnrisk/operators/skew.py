@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -17,11 +18,12 @@ from txnrisk.sources.tables import small_table
 
 BROADCAST_LIMIT_BYTES = 48 * 2**20
 
-# A slice is the most rows of one key that a task should handle.
-MIN_SLICE_ROWS = 20_000
+# A slice is the most rows of one key that a task should handle. Smaller groups are not worth splitting.
+MIN_GROUP_ROWS = 24_000
+MIN_SLICE_ROWS = 4000
 MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 65_536
-SLICES_PER_CORE = 32
+SLICES_PER_CORE = 64
 SAMPLES_PER_SLICE = 16
 
 
@@ -40,17 +42,21 @@ def spread(rows: DataFrame, splits_per_core: int = 2) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < splits_per_core * cores else rows
 
 
-def slice_sample(rows: DataFrame) -> pa.Table | None:
-    """Sample `SAMPLES_PER_SLICE` rows for each slice's worth of input; None if one slice holds it all.
+def sample_large_groups(rows: DataFrame) -> dict[Any, list[dict]]:
+    """For each value of the first column that outgrows a slice, `SAMPLES_PER_SLICE` of its rows per slice, sorted.
 
     Slices grow with the input once there are `MAX_SLICES` of them, which bounds the sample.
     """
     total = rows.count()
+    if total <= MIN_GROUP_ROWS:
+        return {}
     even_share = total / (SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     slice_rows = max(min(even_share, MAX_SLICE_ROWS), MIN_SLICE_ROWS, total / MAX_SLICES)
-    if total <= slice_rows:
-        return None
-    return rows.sample(fraction=min(SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0).toArrow()
+    fraction = SAMPLES_PER_SLICE / slice_rows
+    sample = rows.sample(fraction=fraction, seed=0).toArrow()
+    ordered = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
+    groups = ((group, list(members)) for group, members in groupby(ordered.to_pylist(), itemgetter(rows.columns[0])))
+    return {group: members for group, members in groups if len(members) > fraction * max(slice_rows, MIN_GROUP_ROWS)}
 
 
 def lookup_join(
@@ -66,11 +72,8 @@ def lookup_join(
         return rows.join(F.broadcast(table), list(on), "left")
 
     key_hash = f"xxhash64({', '.join(map(quote, on))})"
-    sample = slice_sample((rows if keys is None else keys).select(*named(_key_hash=key_hash)))
-    counts = Counter([] if sample is None else sample["_key_hash"].to_pylist())
-    frequent = [
-        (key, math.ceil(count / SAMPLES_PER_SLICE)) for key, count in counts.items() if count > SAMPLES_PER_SLICE
-    ]
+    samples = sample_large_groups((rows if keys is None else keys).select(*named(_key_hash=key_hash)))
+    frequent = [(key, math.ceil(len(sample) / SAMPLES_PER_SLICE)) for key, sample in samples.items()]
     if not frequent:
         return rows.join(table, list(on), "left")
 
