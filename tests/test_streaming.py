@@ -1,6 +1,9 @@
 """Streams end with the same tables however the rows arrive and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -33,8 +36,11 @@ class Inbox:
             write_rows(folder / f"{fixed}.parquet", fixed, read_rows(source_dir, fixed))
 
     def deliver(self, *parts):
+        """Each file is written under a hidden name first, so that a running stream never sees half of it."""
         for part in parts:
-            write_rows(f"{self.folder}/{self._table}.parquet/{part}.parquet", self._table, self._rows[part::3])
+            hidden = Path(self.folder, f"{self._table}.parquet", f"_{part}")
+            write_rows(hidden, self._table, self._rows[part::3])
+            hidden.rename(hidden.with_name(f"{part}.parquet"))
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -75,6 +81,21 @@ def test_a_half_written_batch_is_redone(spark, awkward_dir, tmp_path, monkeypatc
     assert_same_rows(job(spark, inbox.folder, output), run_sql(awkward_dir, STREAMS[job][1]))
 
 
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    inbox = Inbox(awkward_dir, tmp_path / "in", "card_payments")
+    inbox.deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitoring.stream_card_alerts, spark, inbox.folder, interval="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            inbox.deliver(1, 2)
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(running.result(), run_sql(awkward_dir, monitoring_sql.CARD_ALERTS))
+
+
 def test_bad_lines_are_quarantined_once(spark, awkward_dir, tmp_path):
     monitoring.stream_ingest_purchases(spark, awkward_dir, tmp_path)
     expected = run_sql(awkward_dir, f"SELECT line_id, status FROM ({PARSED_PURCHASE_LINES}) WHERE status <> 'ok'")

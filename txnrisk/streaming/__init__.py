@@ -1 +1 @@
-"""Structured Streaming jobs. Each takes in whatever has arrived since its last run and then stops."""
+"""Structured Streaming jobs that keep tables current as new input files arrive."""

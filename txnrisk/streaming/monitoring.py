@@ -1,7 +1,8 @@
 """Loading, enriching, aggregating and scoring payments as they arrive.
 
 No job sets a watermark: a payment counts however late it comes, so the results equal the batch jobs'
-and do not depend on arrival order, batch boundaries or restarts.
+and do not depend on arrival order, batch boundaries or restarts. A job ends once it has caught up, unless
+it is given an `interval` at which to keep looking for new files.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from txnrisk.sources.batch_table import BatchTable
 from txnrisk.sources.export_lines import OK, parse_lines
 from txnrisk.sources.schemas import EXPORT_LINES, PURCHASE_FIELDS
 from txnrisk.sources.workspace import job_folder
-from txnrisk.streaming.runner import append_to_table, for_each_batch, read_arrivals, upsert_into_table
+from txnrisk.streaming.runner import Sinks, read_arrivals
 
 ALERT_SCHEMA = (
     "txn_id BIGINT, user_id BIGINT, purchase_time TIMESTAMP_NTZ, previous_txn_id BIGINT, "
@@ -31,9 +32,11 @@ ALERT_SCHEMA = (
 )
 
 
-def stream_ingest_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_purchases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Append each distinct purchase of the arriving export lines to `purchases`, and the bad lines to `quarantine`."""
-    folder = job_folder(spark, output_dir, "stream_ingest_purchases")
+    sinks = Sinks(job_folder(spark, output_dir, "stream_ingest_purchases"), interval)
     parsed = parse_lines(read_arrivals(spark, data_dir, "purchase_csv_lines"), PURCHASE_FIELDS)
     # Adding zero gives -0.0 and 0.0 one form, since streaming state compares keys by their bytes.
     accepted = with_columns(
@@ -42,34 +45,41 @@ def stream_ingest_purchases(spark: SparkSession, data_dir: str, output_dir: str
     rejected = parsed.where(f"status != '{OK}'").select(*EXPORT_LINES.names, "status")
     purchases, _ = concurrently(
         spark,
-        lambda: append_to_table(accepted.dropDuplicates(), folder, "purchases"),
-        lambda: append_to_table(rejected.dropDuplicates(["line_id"]), folder, "quarantine"),
+        lambda: sinks.append(accepted.dropDuplicates(), "purchases"),
+        lambda: sinks.append(rejected.dropDuplicates(["line_id"]), "quarantine"),
     )
     return purchases
 
 
-def stream_enrich_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_enrich_purchases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Append each arriving purchase to `enriched_purchases` with its country, calendar and signup features."""
     located = load_geolocator(spark, data_dir).locate(read_arrivals(spark, data_dir, "purchases"))
     enriched = located.select(
         *("txn_id", "user_id", "purchase_time", "ip_integer", "country"),
         *named(**row_features.CALENDAR_FEATURES, **row_features.SIGNUP_FEATURES),
     )
-    return append_to_table(enriched, job_folder(spark, output_dir, "stream_enrich_purchases"), "enriched_purchases")
+    sinks = Sinks(job_folder(spark, output_dir, "stream_enrich_purchases"), interval)
+    return sinks.append(enriched, "enriched_purchases")
 
 
-def stream_country_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_country_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the fraud rate of every day and country current in `country_risk`, and mark the high-risk days."""
     located = load_geolocator(spark, data_dir).locate(read_arrivals(spark, data_dir, "purchases"))
     rates = fraud_rates.fraud_counts_by(
         located, fraud_rates.ROUNDED_RATE, purchase_date="date(purchase_time)", country="country"
     )
     marked = with_columns(rates, is_high_risk=f"fraud_rate > {literal(fraud_rates.HIGH_RISK_RATE)}")
-    folder = job_folder(spark, output_dir, "stream_country_risk")
-    return upsert_into_table(marked, folder, "country_risk", "purchase_date", "country")
+    sinks = Sinks(job_folder(spark, output_dir, "stream_country_risk"), interval)
+    return sinks.upsert(marked, "country_risk", "purchase_date", "country")
 
 
-def stream_user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_user_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep each account's purchase count, pace, spending and device variety current in `user_profiles`.
 
     State is one small row per account and one per pair of account and device, so an account with millions
@@ -95,9 +105,8 @@ def stream_user_profiles(spark: SparkSession, data_dir: str, output_dir: str | N
     profiles = user_features.per_user(events, user_features.ACTIVITY | user_features.SPENDING | counts).select(
         "user_id", *named(**{name: features[name] for name in shown})
     )
-    return upsert_into_table(
-        profiles, job_folder(spark, output_dir, "stream_user_profiles"), "user_profiles", "user_id"
-    )
+    sinks = Sinks(job_folder(spark, output_dir, "stream_user_profiles"), interval)
+    return sinks.upsert(profiles, "user_profiles", "user_id")
 
 
 def _burst_alerts(arrivals: DataFrame, history: DataFrame) -> DataFrame:
@@ -120,13 +129,15 @@ def _burst_alerts(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def stream_burst_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_burst_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Upsert into `burst_alerts` each purchase that follows its account's previous one within five minutes.
 
     A late purchase takes its place in time order and can change the alert after it, so past purchases are
     kept in a narrow `history` table. Gaps only ever shrink, so no alert has to be withdrawn.
     """
-    folder = job_folder(spark, output_dir, "stream_burst_alerts")
+    sinks = Sinks(job_folder(spark, output_dir, "stream_burst_alerts"), interval)
     since_epoch = seconds_between("TIMESTAMP_NTZ '1970-01-01'", "purchase_time")
     purchases = (
         read_arrivals(spark, data_dir, "purchases")
@@ -135,22 +146,25 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
             "txn_id", "user_id", "purchase_time", *named(slot=f"floor({since_epoch} / {user_features.BURST_SECONDS})")
         )
     )
-    history = BatchTable(spark, f"{folder}/history", purchases.schema)
-    alerts = BatchTable(spark, f"{folder}/burst_alerts", StructType.fromDDL(ALERT_SCHEMA))
+    history = BatchTable(spark, f"{sinks.folder}/history", purchases.schema)
+    alerts = BatchTable(spark, f"{sinks.folder}/burst_alerts", StructType.fromDDL(ALERT_SCHEMA))
 
     def raise_alerts(arrivals: DataFrame, batch_no: int) -> None:
         history.write(arrivals, batch_no)
         earlier = history.read([number for number in history.batches() if number < batch_no])
         alerts.upsert(_burst_alerts(history.read([batch_no]), earlier), batch_no, "txn_id")
 
-    for_each_batch(purchases, raise_alerts, folder, "burst_alerts")
+    sinks.for_each_batch(purchases, raise_alerts, "burst_alerts")
     return alerts.latest("txn_id")
 
 
-def stream_card_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_card_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Score arriving card payments with the saved forest, and append those predicted to be fraud to `card_alerts`."""
     payments = read_arrivals(spark, data_dir, "card_payments")
     probability = load_forest(spark, data_dir).probability(payments)
     scored = payments.select("txn_id", "time_seconds", "amount", probability.alias("probability"))
     alerts = scored.where(f"probability > {literal(DECISION_THRESHOLD)}")
-    return append_to_table(alerts, job_folder(spark, output_dir, "stream_card_alerts"), "card_alerts")
+    sinks = Sinks(job_folder(spark, output_dir, "stream_card_alerts"), interval)
+    return sinks.append(alerts, "card_alerts")

@@ -1,11 +1,9 @@
-"""File streams over the input tables, and exactly-once sinks for them.
-
-A stream keeps its checkpoint beside its output, so running a job again on the same output folder resumes it.
-"""
+"""File streams over the input tables, and exactly-once sinks for them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,33 +29,42 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return nans_to_nulls(spark.readStream.schema(TABLES[name]).options(**options).parquet(source))
 
 
-def _catch_up(writer: DataStreamWriter, folder: str, name: str) -> None:
-    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoints/{name}")
-    query.awaitTermination()
+@dataclass(frozen=True)
+class Sinks:
+    """Runs streams into tables of a job's folder. The checkpoints lie there too, so a new run resumes the last.
 
+    A stream takes in what has arrived and ends. With an `interval`, such as '1 minute', it keeps looking
+    for more until it is stopped.
+    """
 
-def append_to_table(stream: DataFrame, folder: str, name: str) -> DataFrame:
-    """Append everything that has arrived to the Parquet table `name`, and return the table."""
-    path = claim_output(stream.sparkSession, folder, f"{name}.parquet")
-    _catch_up(stream.writeStream.format("parquet").option("path", path), folder, name)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    folder: str
+    interval: str | None = None
 
+    def _run(self, writer: DataStreamWriter, name: str) -> None:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+        query.awaitTermination()
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, name: str) -> None:
-    """Hand everything that has arrived to `handle`, which must tolerate seeing a batch again after a stop."""
-    _catch_up(stream.writeStream.outputMode("update").foreachBatch(handle), folder, name)
+    def append(self, stream: DataFrame, name: str) -> DataFrame:
+        """Append the rows to the Parquet table `name`, and return the table."""
+        path = claim_output(stream.sparkSession, self.folder, f"{name}.parquet")
+        self._run(stream.writeStream.format("parquet").option("path", path), name)
+        return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], name: str) -> None:
+        """Hand each batch to `handle`, which must tolerate seeing one again after a stop."""
+        self._run(stream.writeStream.outputMode("update").foreachBatch(handle), name)
 
-def upsert_into_table(aggregates: DataFrame, folder: str, name: str, *key: str) -> DataFrame:
-    """Write the groups that each batch changes into the table `name`, and return the newest row of every key."""
-    table = BatchTable(aggregates.sparkSession, f"{folder}/{name}", aggregates.schema)
+    def upsert(self, aggregates: DataFrame, name: str, *key: str) -> DataFrame:
+        """Write the groups that each batch changes into the table `name`, and return the newest row of every key."""
+        table = BatchTable(aggregates.sparkSession, f"{self.folder}/{name}", aggregates.schema)
 
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        if table.has(batch_no):
-            # The rows are stored already, but Spark saves its state only for a batch that is consumed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch_no, *key)
+        def upsert_batch(changed: DataFrame, batch_no: int) -> None:
+            if table.has(batch_no):
+                # The rows are stored already, but Spark saves its state only for a batch that is consumed.
+                changed.write.format("noop").mode("append").save()
+            else:
+                table.upsert(changed, batch_no, *key)
 
-    for_each_batch(aggregates, upsert, folder, name)
-    return table.latest(*key)
+        self.for_each_batch(aggregates, upsert_batch, name)
+        return table.latest(*key)
