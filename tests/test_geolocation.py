@@ -12,7 +12,7 @@ from txnrisk.plans.geolocation import approx_country_reach, located_purchases
 from txnrisk.sources.tables import small_table
 
 NUMERIC_RANGES = "range_id BIGINT, lower_bound_ip_address DOUBLE, upper_bound_ip_address DOUBLE, country STRING"
-NEAR_BLOCK_EDGES = [(block << BLOCK_BITS) + offset for block in (1, 2, 4) for offset in range(-3, 4)]
+NEAR_BLOCK_EDGES = [(block << BLOCK_BITS) + offset for block in (1, 2, 256, 800) for offset in range(-3, 4)]
 
 
 def test_addresses_become_numbers_or_zero(spark):

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType, TimestampNTZType
 
-from txnrisk.functions.sql import array_of, literal, named, quote, with_columns
+from txnrisk.functions.sql import literal, named, quote, with_columns
 from txnrisk.operators.quantiles import column_medians
 from txnrisk.session import concurrently
 from txnrisk.sources.schemas import columns_of_type
@@ -29,42 +31,27 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
     return rows.where(" AND ".join(f"{quote(name)} IS NOT NULL" for name in columns or rows.columns))
 
 
-def column_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
-    """The most frequent value of each text or time column that has any; the lowest on a tie.
+def column_mode(rows: DataFrame, column: str) -> Any:
+    """The most frequent value of a column, the lowest on a tie; None if it has no value.
 
     Values are counted by grouping, since Spark's `mode` holds all of a column's values in one task.
     """
-    if not columns:
-        return {}
-    texts = set(columns_of_type(rows, StringType))
-    cells = array_of(
-        f"named_struct('column_no', {number}, 'text', {quote(name) if name in texts else 'string(NULL)'}, "
-        f"'time', {'CAST(NULL AS TIMESTAMP_NTZ)' if name in texts else quote(name)})"
-        for number, name in enumerate(columns)
-    )
-    counts = (
-        rows.selectExpr(f"inline({cells})")
-        .where("text IS NOT NULL OR time IS NOT NULL")
-        .groupBy("column_no", "text", "time")
-        .count()
-    )
-    winners = {
-        name: f"min(IF(column_no = {number}, struct(-count, text, time), NULL)).{'text' if name in texts else 'time'}"
-        for number, name in enumerate(columns)
-    }
-    return {name: value for name, value in counts.agg(*named(**winners)).first().asDict().items() if value is not None}
+    counts = rows.select(*named(value=quote(column))).where("value IS NOT NULL").groupBy("value").count()
+    winner = counts.orderBy(F.desc("count"), "value").first()
+    return None if winner is None else winner.value
 
 
 def learn_fill_values(rows: DataFrame, label: str = "class", skip: Sequence[str] = IDENTIFIERS) -> dict[str, Any]:
     """Exact medians for the numeric columns, the label's rounded down, and modes for text and times."""
-    medians, modes = concurrently(
+    others = columns_of_type(rows, (StringType, TimestampNTZType), skip)
+    medians, *modes = concurrently(
         rows.sparkSession,
-        lambda: column_medians(rows, columns_of_type(rows, NumericType, skip)),
-        lambda: column_modes(rows, columns_of_type(rows, (StringType, TimestampNTZType), skip)),
+        partial(column_medians, rows, columns_of_type(rows, NumericType, skip)),
+        *(partial(column_mode, rows, name) for name in others),
     )
     if label in medians:
         medians[label] = math.floor(medians[label])
-    return medians | modes
+    return medians | dict(zip(others, modes))
 
 
 def fill_missing(

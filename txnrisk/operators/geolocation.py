@@ -7,6 +7,8 @@ multiplied nor, while the list is small enough to broadcast, shuffled.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from txnrisk.operators.skew import fits_broadcast
 from txnrisk.sources.workspace import materialize
 
 UNKNOWN_COUNTRY = "Unknown"
-BLOCK_BITS = 16
+BLOCK_BITS = 14
+REGION_BITS = 22
 
 
 def _number(rows: DataFrame, column: str) -> str:
@@ -34,45 +37,41 @@ def numeric_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def flatten_ranges(ranges: DataFrame) -> DataFrame:
-    """Disjoint segments from `segment_start` up to `segment_end`, each with the lowest range that covers it."""
-    blocks = f"IF(lower_int <= upper_int, sequence(lower_int >> {BLOCK_BITS}, upper_int >> {BLOCK_BITS}), NULL)"
-    # Every later step groups by block, so this is the only shuffle.
-    clipped = (
-        numeric_ranges(ranges)
-        .select("*", *named(block=f"explode_outer({blocks})"))
-        .where("block IS NOT NULL")
-        .select(
-            "block",
-            *named(
-                start=f"greatest(lower_int, block << {BLOCK_BITS})",
-                stop=f"least(upper_int + 1, (block + 1) << {BLOCK_BITS})",
-                claim="struct(range_id, country)",
-            ),
-        )
-        .repartition("block")
+def _cut_into_blocks(spans: DataFrame, bits: int) -> DataFrame:
+    """Cut spans from `start` up to `stop` where they cross from one `block` of 2^bits addresses into the next."""
+    return with_columns(
+        spans.select("*", *named(block=f"explode_outer(sequence(start >> {bits}, (stop - 1) >> {bits}))")),
+        start=f"greatest(start, block << {bits})",
+        stop=f"least(stop, (block + 1) << {bits})",
     )
-    # The ends of all ranges cut a block into numbered pieces, and a range claims a run of them.
-    runs = (
-        clipped.select("*", *named(cut="explode(array(start, stop))"))
-        .select("*", *named(piece="dense_rank() OVER (PARTITION BY block ORDER BY cut)"))
-        .groupBy("block", "start", "stop")
-        .agg(*named(first_piece="min(piece)", stop_piece="max(piece)", claim="min(claim)"))
+
+
+def _first_claims(ranges: pa.Table) -> pa.Table:
+    """Cut one region at the ends of all its ranges, and give each piece to the first range that covers it."""
+    ranges = ranges.sort_by([("range_id", "descending")])
+    cuts, ends = np.unique([ranges["start"].to_numpy(), ranges["stop"].to_numpy()], return_inverse=True)
+    owner = np.full(len(cuts), -1)
+    for position, (first_piece, stop_piece) in enumerate(ends.reshape(2, -1).T.tolist()):
+        owner[first_piece:stop_piece] = position
+    claimed = np.flatnonzero(owner >= 0)
+    winners = ranges.take(owner[claimed])
+    pieces = {"start": cuts[claimed], "stop": cuts[claimed + 1]}
+    return pa.table({"range_id": winners["range_id"], "country": winners["country"], **pieces})
+
+
+def flatten_ranges(ranges: DataFrame) -> DataFrame:
+    """Disjoint segments from `segment_start` up to `segment_end`, each with the lowest range that covers it.
+
+    Overlaps are settled region by region, so however deeply ranges nest, no pairs of them are listed.
+    """
+    spans = numeric_ranges(ranges).selectExpr(
+        "range_id", "country", "IF(lower_int <= upper_int, lower_int, NULL) AS start", "upper_int + 1 AS stop"
     )
-    pieces = (
-        runs.select("*", *named(piece="explode(sequence(first_piece, stop_piece))"))
-        .groupBy("block", "piece")
-        .agg(*named(cut="max(IF(piece = stop_piece, stop, start))", claim="min(IF(piece < stop_piece, claim, NULL))"))
+    regions = _cut_into_blocks(spans, REGION_BITS).where("block IS NOT NULL").groupBy("block")
+    disjoint = regions.applyInArrow(_first_claims, "range_id BIGINT, country STRING, start BIGINT, stop BIGINT")
+    return _cut_into_blocks(disjoint, BLOCK_BITS).withColumnsRenamed(
+        {"block": "segment_block", "start": "segment_start", "stop": "segment_end"}
     )
-    return pieces.select(
-        *named(
-            segment_block="block",
-            segment_start="cut",
-            segment_end="lead(cut) OVER (PARTITION BY block ORDER BY piece)",
-            range_id="claim.range_id",
-            country="claim.country",
-        )
-    ).where("range_id IS NOT NULL")
 
 
 class Geolocator:

@@ -21,7 +21,7 @@ class BatchTable:
     """One `batch_no=N` folder per batch, visible once Spark has marked it as successfully written.
 
     Writing the same batch number again changes nothing, and a half-written batch is never read. A job
-    that is stopped and repeated therefore loses and doubles nothing. One job writes at a time.
+    that is stopped and repeated therefore loses and doubles nothing. One job writes, in batch order.
     """
 
     spark: SparkSession
@@ -36,9 +36,10 @@ class BatchTable:
         return exists(self.spark, f"{self._folder(batch_no)}/{SUCCESS_MARKER}")
 
     def batches(self) -> list[int]:
-        """The numbers of the complete batches, oldest first."""
+        """The numbers of the complete batches, oldest first. Only the newest folder can be unfinished."""
         matches = (re.fullmatch(r"batch_no=(\d+)", name) for name in child_names(self.spark, self.path))
-        return sorted(filter(self.has, (int(match[1]) for match in matches if match)))
+        numbers = sorted(int(match[1]) for match in matches if match)
+        return numbers if not numbers or self.has(numbers[-1]) else numbers[:-1]
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store a batch, unless it is already there."""
@@ -63,12 +64,10 @@ class BatchTable:
     def upsert(self, changed: DataFrame, batch_no: int, *key: str) -> None:
         """Store a batch of new and changed rows, one per key. Now and then the batch takes in all other rows too."""
         if batch_no % SNAPSHOT_INTERVAL == 0 and (earlier := self._since_snapshot()):
-            changed = _newest(self._scan(earlier).unionByName(self._numbered(changed, batch_no)), key)
+            numbered = changed.select(*self.schema.names, *named(batch_no=f"{batch_no}L"))
+            changed = _newest(self._scan(earlier).unionByName(numbered), key)
         self.write(changed, batch_no)
 
-    def _numbered(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        return rows.select(*self.schema.names, *named(batch_no=f"{batch_no}L"))
-
     def latest(self, *key: str) -> DataFrame:
         """The newest row of each key: the table as upserted. Batches before the last full one are not read."""
         batches = self._since_snapshot()

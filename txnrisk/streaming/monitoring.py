@@ -109,8 +109,8 @@ def stream_user_profiles(
     return sinks.upsert(profiles, "user_profiles", "user_id")
 
 
-def _burst_alerts(arrivals: DataFrame, history: DataFrame) -> DataFrame:
-    """The alerts around newly arrived purchases, given the earlier ones.
+def _near_arrivals(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The earlier purchases that are needed to settle the alerts around newly arrived ones.
 
     Time is cut into slots as long as the longest gap that raises an alert. An arrival can only change
     alerts in its own slot and the next, and their predecessors lie no further back than the slot before.
@@ -118,10 +118,12 @@ def _burst_alerts(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     first_slot, last_slot = arrivals.selectExpr("coalesce(min(slot), 0) - 1", "coalesce(max(slot), 0) + 1").first()
     nearby = arrivals.selectExpr("user_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
     slots = F.broadcast(nearby.distinct()) if fits_broadcast(nearby) else nearby.distinct()
-    neighbors = history.where(
-        f"slot >= {first_slot} AND slot <= {last_slot}"
-    ).join(slots, ["user_id", "slot"], "left_semi")
-    spaced = user_features.with_gaps(user_features.user_timelines(arrivals.unionByName(neighbors)))
+    in_range = history.where(f"slot >= {first_slot} AND slot <= {last_slot}")
+    return in_range.join(slots, ["user_id", "slot"], "left_semi")
+
+
+def _burst_alerts(purchases: DataFrame) -> DataFrame:
+    spaced = user_features.with_gaps(user_features.user_timelines(purchases))
     return with_columns(
         spaced.where(f"gap_seconds <= {user_features.BURST_SECONDS}"),
         previous_txn_id="previous.txn_id",
@@ -151,8 +153,10 @@ def stream_burst_alerts(
 
     def raise_alerts(arrivals: DataFrame, batch_no: int) -> None:
         history.write(arrivals, batch_no)
-        earlier = history.read([number for number in history.batches() if number < batch_no])
-        alerts.upsert(_burst_alerts(history.read([batch_no]), earlier), batch_no, "txn_id")
+        affected = history.read([batch_no])
+        if earlier := [number for number in history.batches() if number < batch_no]:
+            affected = affected.unionByName(_near_arrivals(history.read(earlier), affected))
+        alerts.upsert(_burst_alerts(affected), batch_no, "txn_id")
 
     sinks.for_each_batch(purchases, raise_alerts, "burst_alerts")
     return alerts.latest("txn_id")
