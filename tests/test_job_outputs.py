@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import read_csv_rows, read_json, read_rows, records
+from tests.helpers import read_csv_rows, read_json, read_rows, records, write_rows
 from txnrisk import cli
 from txnrisk.operators.fraud_rates import class_balance
 from txnrisk.operators.profiling import ColumnRoles, profile_table
@@ -54,6 +54,16 @@ def test_a_job_never_replaces_what_it_did_not_write(spark, awkward_dir):
     assert len(read_rows(awkward_dir, "card_payments")) == len(before)
 
 
+def test_empty_tables_give_results_rather_than_errors(spark, tmp_path):
+    for table in ("purchases", "ip_ranges", "card_payments"):
+        write_rows(tmp_path / f"{table}.parquet", table, [])
+    (summary,) = records(analysis.combined_fraud_analysis(spark, tmp_path))
+    assert (summary["total_transactions"], summary["overall_fraud_rate"], summary["top_country"]) == (0, None, None)
+    pairs = records(analysis.card_correlation_matrix(spark, tmp_path))
+    assert [(row["pair_count"], row["correlation"]) for row in pairs] == [(0, None)] * 465
+    assert all(row["all_missing"] for row in records(cleaning.null_profile(spark, tmp_path)))
+
+
 def test_problems_are_counted(spark, awkward_dir, tmp_path):
     problems = cleaning.validate_purchases(spark, awkward_dir, tmp_path)
     counts = read_json(tmp_path, "problem_counts")
