@@ -1,6 +1,7 @@
 """Streams end with the same tables however the rows arrive and wherever they are stopped."""
 
 import random
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, read_rows, run_sql, write_rows
 from txnrisk.plans.ingestion_sql import PARSED_PURCHASE_LINES
+from txnrisk.session import concurrently
 from txnrisk.sources import batch_table
 from txnrisk.sources.batch_table import BatchTable
 from txnrisk.sources.tables import read_stored
@@ -96,6 +98,24 @@ def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, awkw
     assert_same_rows(running.result(), run_sql(awkward_dir, monitoring_sql.CARD_ALERTS))
 
 
+def test_a_failing_stream_ends_the_other_streams_of_its_job(spark, awkward_dir, tmp_path):
+    sinks = runner.Sinks(str(tmp_path), interval="100 milliseconds")
+    ids = runner.read_arrivals(spark, awkward_dir, "purchases").select("txn_id")
+    sound_stream_runs = threading.Event()
+
+    def fail(batch, batch_no):
+        sound_stream_runs.wait(60)
+        raise RuntimeError("stopped on purpose")
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        concurrently(
+            spark,
+            lambda: sinks.for_each_batch(ids, fail, "failing"),
+            lambda: sinks.for_each_batch(ids, lambda batch, batch_no: sound_stream_runs.set(), "sound"),
+        )
+    assert not spark.streams.active
+
+
 def test_bad_lines_are_quarantined_once(spark, awkward_dir, tmp_path):
     monitoring.stream_ingest_purchases(spark, awkward_dir, tmp_path)
     expected = run_sql(awkward_dir, f"SELECT line_id, status FROM ({PARSED_PURCHASE_LINES}) WHERE status <> 'ok'")

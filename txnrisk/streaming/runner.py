@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from txnrisk.session import prefer_settings
 from txnrisk.sources.batch_table import BatchTable
@@ -34,16 +34,23 @@ class Sinks:
     """Runs streams into tables of a job's folder. The checkpoints lie there too, so a new run resumes the last.
 
     A stream takes in what has arrived and ends. With an `interval`, such as '1 minute', it keeps looking
-    for more until it is stopped.
+    for more until it is stopped. When one stream of a job fails, its others are stopped too.
     """
 
     folder: str
     interval: str | None = None
+    _started: list[StreamingQuery] = field(default_factory=list, init=False)
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-        query.awaitTermination()
+        self._started.append(query)
+        try:
+            query.awaitTermination()
+        except Exception:
+            for started in self._started:
+                started.stop()
+            raise
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Append the rows to the Parquet table `name`, and return the table."""
