@@ -4,12 +4,14 @@ import random
 
 import pytest
 
-from txnrisk.operators.linking import connected_components
+from txnrisk.operators import linking
+from txnrisk.operators.linking import connected_components, device_uses
 from txnrisk.sources.tables import small_table
 
 
 @pytest.fixture
-def separate_tasks(spark):
+def separate_tasks(spark, monkeypatch):
+    monkeypatch.setattr(linking, "LINKS_PER_TASK", 600)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -19,6 +21,12 @@ def test_long_chains_stars_and_rings_each_become_one_group(spark, separate_tasks
     nodes = random.Random(3).sample(range(-5000, 5000), 2400)
     chain, star, ring = nodes[:1500], nodes[1500:2300], nodes[2300:]
     links = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(ring, ring[1:] + ring[:1])]
-    found = connected_components(small_table(spark, links, "node BIGINT, parent BIGINT")).collect()
+    found = connected_components(small_table(spark, links, "node BIGINT, parent BIGINT")).rows.collect()
     expected = [(node, min(group)) for group in (chain, star, ring) for node in group if node != min(group)]
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_a_busy_account_reaches_the_device_join_as_one_row(spark):
+    purchases = spark.range(3000).selectExpr("IF(id < 1000, 0, id) AS user_id", "'kiosk' AS device_id")
+    uses = device_uses(purchases)
+    assert (uses.where("user_id = 0").count(), uses.count()) == (1, 2001)

@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txnrisk.functions.sql import named
-from txnrisk.operators.skew import lookup_join
+from txnrisk.operators.skew import MeasuredTable, lookup_join
 from txnrisk.operators.user_features import per_user
 from txnrisk.session import concurrently
 from txnrisk.sources.workspace import materialize
 
 BATCHES_PER_CONTRACTION = 100
+LINKS_PER_TASK = 500_000
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,15 +39,17 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes[linked], "parent": nodes[root[linked]]})
 
 
-def _store_links(links: DataFrame) -> DataFrame:
-    distinct = links.where("node != parent").distinct()
-    return materialize(distinct.mapInArrow(_contract, "node BIGINT, parent BIGINT"), "links")
+def _store_links(links: DataFrame) -> MeasuredTable:
+    """Store the distinct links, contracted in tasks that are filled up so that fewer iterations are needed."""
+    distinct = MeasuredTable.store(links.where("node != parent").distinct(), "distinct_links")
+    filled = distinct.rows.coalesce(distinct.count // LINKS_PER_TASK + 1)
+    return MeasuredTable.store(filled.mapInArrow(_contract, "node BIGINT, parent BIGINT"), "links")
 
 
 def _with_lowest_parent(links: DataFrame, end: str) -> DataFrame:
     """Add `lowest`, the lowest parent of one end of each link, null if that end has none."""
     lowest = links.groupBy(*named(**{end: "node"})).agg(*named(lowest="min(parent)"))
-    return lookup_join(links, materialize(lowest, "lowest_parents"), [end], ["node", "parent"])
+    return lookup_join(links, MeasuredTable.store(lowest, "lowest_parents"), [end], ["node", "parent"])
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -56,22 +59,27 @@ def _is_settled(links: DataFrame) -> bool:
     return roles.where("parents > 0 AND links > 1").isEmpty()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> MeasuredTable:
     """Turn links (`node`, `parent`) into one link from each node to the lowest of its component.
 
     That lowest node itself gets no row.
     """
-    links = _store_links(links)
-    while not _is_settled(links):
-        large_star = _with_lowest_parent(links, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
-        small_star = _with_lowest_parent(_store_links(large_star), "node")
-        links = _store_links(small_star.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent"))
-    return links
+    stars = _store_links(links)
+    while not _is_settled(stars.rows):
+        large_star = _with_lowest_parent(stars.rows, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
+        small_star = _with_lowest_parent(_store_links(large_star).rows, "node")
+        stars = _store_links(small_star.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent"))
+    return stars
+
+
+def device_uses(purchases: DataFrame) -> DataFrame:
+    """Each pair of account and device once, so that salting by account splits any busy device."""
+    return purchases.where("user_id IS NOT NULL AND device_id != ''").select("user_id", "device_id").distinct()
 
 
 def group_linked_accounts(purchases: DataFrame) -> DataFrame:
     """One row per account with its group, named by the lowest account in it, and the group's totals."""
-    uses = purchases.where("user_id IS NOT NULL AND device_id != ''").select("user_id", "device_id")
+    uses = materialize(device_uses(purchases), "device_uses")
     devices, accounts = concurrently(
         purchases.sparkSession,
         lambda: materialize(
@@ -85,7 +93,7 @@ def group_linked_accounts(purchases: DataFrame) -> DataFrame:
     # Linking a device's accounts to its lowest one connects them without listing their pairs.
     shared_devices = devices.where("parent < last").drop("last")
     links = lookup_join(uses, shared_devices, ["device_id"], ["user_id"]).selectExpr("user_id AS node", "parent")
-    roots = connected_components(links).selectExpr("node AS user_id", "parent AS root")
+    roots = connected_components(links).rows.selectExpr("node AS user_id", "parent AS root")
 
     # All accounts of a device share a group, so the device is counted once, with its lowest account.
     owned = devices.groupBy(*named(user_id="parent")).agg(*named(devices="count(*)"))

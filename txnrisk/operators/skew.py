@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from txnrisk.functions.sql import named, quote, with_columns
 from txnrisk.sources.schemas import columns_of_type
-from txnrisk.sources.tables import small_table
+from txnrisk.sources.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 48 * 2**20
 
@@ -27,13 +27,37 @@ SLICES_PER_CORE = 64
 SAMPLES_PER_SLICE = 16
 
 
+def _total_bytes(table: DataFrame) -> str:
+    """Aggregate: the size of a table of scalars and numeric arrays."""
+    sizes = [f"{8 * len(table.columns) + 16}L"]
+    sizes += [f"coalesce(octet_length({quote(name)}), 0)" for name in columns_of_type(table, (StringType, BinaryType))]
+    sizes += [f"8 * coalesce(array_size({quote(name)}), 0)" for name in columns_of_type(table, ArrayType)]
+    return f"coalesce(sum({' + '.join(sizes)}), 0)"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of scalars and numeric arrays, and tell whether every executor can hold a copy."""
-    sizes = [str(8 * len(table.columns) + 16)]
-    sizes += [f"coalesce(octet_length({quote(name)}), 0)" for name in columns_of_type(table, StringType)]
-    sizes += [f"8 * coalesce(array_size({quote(name)}), 0)" for name in columns_of_type(table, ArrayType)]
-    (total_bytes,) = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()
-    return total_bytes <= BROADCAST_LIMIT_BYTES
+    return table.selectExpr(_total_bytes(table)).first()[0] <= BROADCAST_LIMIT_BYTES
+
+
+@dataclass(frozen=True)
+class MeasuredTable:
+    """A stored table with its row count and bytes, which were taken while it was written."""
+
+    rows: DataFrame
+    count: int
+    total_bytes: int
+
+    @classmethod
+    def store(cls, rows: DataFrame, label: str) -> MeasuredTable:
+        """Compute the rows once into the work folder."""
+        measures = Observation()
+        stored = materialize(rows.observe(measures, *named(count="count(*)", total_bytes=_total_bytes(rows))), label)
+        return cls(stored, **measures.get)
+
+    def select(self, *expressions: str) -> MeasuredTable:
+        """Some of the columns, perhaps renamed. The measure stays, as an upper bound."""
+        return replace(self, rows=self.rows.selectExpr(*expressions))
 
 
 def spread(rows: DataFrame, splits_per_core: int = 2) -> DataFrame:
@@ -42,45 +66,68 @@ def spread(rows: DataFrame, splits_per_core: int = 2) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < splits_per_core * cores else rows
 
 
-def sample_large_groups(rows: DataFrame) -> dict[Any, list[dict]]:
-    """For each value of the first column that outgrows a slice, `SAMPLES_PER_SLICE` of its rows per slice, sorted.
+def _sample_for_slices(rows: DataFrame) -> tuple[DataFrame, float] | None:
+    """`SAMPLES_PER_SLICE` rows per slice, and how many of them show that a group is large; none for a small table.
 
     Slices grow with the input once there are `MAX_SLICES` of them, which bounds the sample.
     """
     total = rows.count()
     if total <= MIN_GROUP_ROWS:
-        return {}
+        return None
     even_share = total / (SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     slice_rows = max(min(even_share, MAX_SLICE_ROWS), MIN_SLICE_ROWS, total / MAX_SLICES)
     fraction = SAMPLES_PER_SLICE / slice_rows
-    sample = rows.sample(fraction=fraction, seed=0).toArrow()
+    return rows.sample(fraction=fraction, seed=0), fraction * max(slice_rows, MIN_GROUP_ROWS)
+
+
+def sample_large_groups(rows: DataFrame) -> dict[Any, list[dict]]:
+    """For each value of the first column that outgrows a slice, `SAMPLES_PER_SLICE` of its rows per slice, sorted."""
+    if (sampled := _sample_for_slices(rows)) is None:
+        return {}
+    sample, large = sampled[0].toArrow(), sampled[1]
     ordered = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
     groups = ((group, list(members)) for group, members in groupby(ordered.to_pylist(), itemgetter(rows.columns[0])))
-    return {group: members for group, members in groups if len(members) > fraction * max(slice_rows, MIN_GROUP_ROWS)}
+    return {group: members for group, members in groups if len(members) > large}
+
+
+def _salt_counts(key_hashes: DataFrame) -> DataFrame | None:
+    """The frequent values of `_key_hash`, at most `MAX_SLICES`, with the `_salts` that each needs; none if none is."""
+    if (sampled := _sample_for_slices(key_hashes)) is None:
+        return None
+    sample, large = sampled
+    frequent = sample.groupBy("_key_hash").count().where(F.col("count") > large).orderBy(F.desc("count"))
+    salts = frequent.limit(MAX_SLICES).select("_key_hash", *named(_salts=f"int(ceil(count / {SAMPLES_PER_SLICE}))"))
+    stored = MeasuredTable.store(salts, "salts")
+    return stored.rows if stored.count else None
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], keys: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame | MeasuredTable,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join a stored table that holds each key once, however often a key occurs in `rows`.
+    """Left-join a stored table that holds few rows per key, however often a key occurs in `rows`.
 
     A table that is measured to be small is broadcast. Otherwise the rows of each frequent key, null
     included, are spread over several tasks by the `spread_by` columns, and only those keys are copied.
     The frequent keys are found in `keys`, if that offers the same keys more cheaply than `rows` does.
     """
-    if fits_broadcast(table):
+    if isinstance(table, MeasuredTable):
+        table, is_small = table.rows, table.total_bytes <= BROADCAST_LIMIT_BYTES
+    else:
+        is_small = fits_broadcast(table)
+    if is_small:
         return rows.join(F.broadcast(table), list(on), "left")
 
     key_hash = f"xxhash64({', '.join(map(quote, on))})"
-    samples = sample_large_groups((rows if keys is None else keys).select(*named(_key_hash=key_hash)))
-    frequent = [(key, math.ceil(len(sample) / SAMPLES_PER_SLICE)) for key, sample in samples.items()]
-    if not frequent:
+    salts = _salt_counts((rows if keys is None else keys).select(*named(_key_hash=key_hash)))
+    if salts is None:
         return rows.join(table, list(on), "left")
 
-    salts = F.broadcast(small_table(rows.sparkSession, frequent, "_key_hash BIGINT, _salts INT"))
-
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_salts = with_columns(side, _key_hash=key_hash).join(salts, "_key_hash", "left")
+        with_salts = with_columns(side, _key_hash=key_hash).join(F.broadcast(salts), "_key_hash", "left")
         return with_columns(with_salts, _salt=salt).drop("_key_hash", "_salts")
 
     left = salted(rows, f"pmod(hash({', '.join(map(quote, spread_by))}), coalesce(_salts, 1))")
