@@ -1,9 +1,9 @@
 """Toxicity scores from a subsequence-kernel support vector machine.
 
 The machine judges short spans: words without their punctuation, and runs of single letters joined, so that
-"d.o.l.t" and "d o l t" are one span each. A sentence is as toxic as its worst span, and a document as its
-worst sentence. Training is the multiple-instance scheme of Andrews et al. (2002) over labelled sentences:
-each is represented by its worst span, and that choice is revised as the machine improves.
+"d.o.l.t" and "d o l t" are one span each. Training is the multiple-instance scheme of Andrews et al. (2002)
+over labelled sentences: each is represented by its worst span, and that choice is revised as the machine
+improves. A text's score comes from its few worst spans, so the labels decide how much a lone hit counts.
 """
 
 from __future__ import annotations
@@ -33,19 +33,24 @@ from txnrisk.llm.words import (
     translated,
 )
 
-MAX_TRAINING_ROWS = 4000
-MAX_TRAINING_BYTES = 16 * 2**20
+MAX_TRAINING_ROWS = 5000
+MAX_TRAINING_BYTES = 20 * 2**20
 LANDMARKS = 512
 TRAINING_PASSES = 4
 SPANS_PER_PASS = 1000
 ERROR_COST = 10.0
 
+WORST_SPANS = 3
+CALIBRATION_PENALTY = 0.1
+# One clean text in so many is kept from the machine, to show how often unseen words alarm it.
+CALIBRATION_STRIDE = 3
+
 MAX_SPAN_BYTES = 32
 SCORING_BYTES = 16 * 2**20
 
 # Inflected forms pool their evidence under prefixes of these lengths.
 STEM_BYTES = (4, 5, 6, MAX_SPAN_BYTES)
-INNOCENT_USE = 0.01
+INNOCENT_USE = 0.1
 MIN_EVIDENCE_SHARE = 0.15
 
 _PUNCTUATION = NOT_ALPHANUMERIC.replace(b" ", b"")
@@ -96,8 +101,8 @@ def _evidence(spans: pa.Array, span: np.ndarray, text: np.ndarray, is_toxic: np.
     return np.where(per_span > 0, np.max([np.bincount(stem, per_span)[stem] for stem in stems], axis=0), per_span)
 
 
-def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) -> tuple[SubsequenceMachine, np.ndarray]:
-    """Train on the texts' sentences, and return the machine with each text's highest margin.
+def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) -> SubsequenceMachine:
+    """Train on the texts' sentences.
 
     All sentences of a clean text are clean. Of a toxic text, the sentences with well-supported evidence are
     labelled toxic and the others stay unlabelled.
@@ -114,7 +119,9 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) ->
     random, clean = np.random.default_rng(seed), np.empty(0, np.int64)
     # Before there is a machine, any span may stand for a clean sentence.
     ranking = np.where(np.bincount(span, is_witness) > 0, suspicion - suspicion.min(), -random.random(len(spans)))
+    machine = None
     for _ in range(TRAINING_PASSES):
+        ranking = machine.margins(spans) if machine else ranking
         is_worst = ranking[span] == _highest(sentence, ranking[span], sentence[-1] + 1)[sentence]
         toxic, uses = np.unique(span[is_worst & in_toxic_sentence], return_counts=True)
         commonest = np.argsort(-uses, kind="stable")[:SPANS_PER_PASS]
@@ -128,41 +135,58 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) ->
             ERROR_COST * np.append(1 + np.log(uses), np.ones(len(clean))),
             Landmarks(spans.take(np.append(toxic[: landmarks // 2], clean)[:landmarks])),
         )
-        ranking = machine.margins(spans)
-    return machine, _highest(text, ranking[span], len(texts))
+    return machine
+
+
+def _worst_margins(machine: SubsequenceMachine, texts: pa.Array) -> np.ndarray:
+    """Per text, how far its `WORST_SPANS` worst distinct spans lie from the clean side, from 0 to 1.
+
+    Each distinct span in a run of texts meets the kernel once.
+    """
+    worst = np.zeros((len(texts), WORST_SPANS))
+    for rows in chunk_slices(byte_sizes(texts), SCORING_BYTES):
+        spans, span, text, _ = _spans(texts[rows])
+        strength = (machine.margins(spans).clip(-1, 1) + 1) / 2
+        is_hit = (strength > 0)[span]
+        text, span = np.divmod(np.unique(text[is_hit].astype(np.int64) << 32 | span[is_hit]), 2**32)
+        span = span[np.lexsort((-strength[span], text))]
+        place = places_in(np.bincount(text))
+        worst[rows][text[place < WORST_SPANS], place[place < WORST_SPANS]] = strength[span[place < WORST_SPANS]]
+    return worst
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _calibrate(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """Platt's slope and intercept, with softened targets so that separable classes give finite values."""
-    toxic, clean = is_toxic.sum(), (~is_toxic).sum()
-    targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    inputs, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
+def _calibrate(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Platt scaling with a slope per rank, none negative. The penalty keeps them finite for separable classes."""
+    inputs, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(WORST_SPANS + 1)
+    penalty = np.append(np.full(WORST_SPANS, CALIBRATION_PENALTY), 1e-6)
     for _ in range(30):
         fitted = _sigmoid(inputs @ line)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + 1e-2 * np.eye(2)
-        line += np.linalg.solve(curvature, inputs.T @ (targets - fitted))
-    return max(float(line[0]), 1e-6), float(line[1])
+        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + np.diag(penalty)
+        line += np.linalg.solve(curvature, inputs.T @ (is_toxic - fitted) - penalty * line)
+    if (line[:-1] < 0).any():
+        return _calibrate(margins * (line[:-1] > 0), is_toxic)
+    return line[:-1], float(line[-1])
 
 
-def _highest_margins(machine: SubsequenceMachine, texts: pa.Array) -> np.ndarray:
-    """The margin of each text's worst span. Each distinct span in a run of texts meets the kernel once."""
-    margins = np.zeros(len(texts))
-    for rows in chunk_slices(byte_sizes(texts), SCORING_BYTES):
-        spans, span, text, _ = _spans(texts[rows])
-        margins[rows] = _highest(text, machine.margins(spans)[span], rows.stop - rows.start)
-    return margins
+def _fit(texts: pa.Array, is_toxic: np.ndarray, toxic_odds: float, landmarks: int, seed: int) -> tuple:
+    """The machine, and the slopes and intercept that suit a corpus with the given odds of a toxic text."""
+    is_spare = ~is_toxic & (np.cumsum(~is_toxic) % CALIBRATION_STRIDE == 0)
+    machine = _train(texts.filter(~is_spare), is_toxic[~is_spare], landmarks, seed)
+    shown = is_toxic | is_spare | (not is_spare.any())
+    slopes, intercept = _calibrate(_worst_margins(machine, texts.filter(shown)), is_toxic[shown])
+    return machine, slopes, intercept + math.log(toxic_odds * (shown & ~is_toxic).sum() / is_toxic.sum())
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the line from a text's highest margin to its log-odds. Without a machine, one fixed score."""
+    """A machine, and the map from a text's worst margins to its log-odds. Without a machine, one fixed score."""
 
     machine: SubsequenceMachine | None
-    slope: float
+    slopes: np.ndarray | None
     intercept: float
 
     @classmethod
@@ -185,29 +209,27 @@ class ToxicityModel:
         distinct = worded.group_by("text", use_threads=False).aggregate([("label", "max")])
         is_toxic = distinct["label_max"].to_numpy() == 1
         if is_toxic.all() or not is_toxic.any():
-            return cls(None, 0.0, math.inf if is_toxic.any() else -math.inf)
-        machine, margins = _train(distinct["text"].combine_chunks(), is_toxic, landmarks, seed)
-        slope, intercept = _calibrate(margins, is_toxic)
-        oversampling = is_toxic.sum() / (~is_toxic).sum() * sample.class_sizes[0] / sample.class_sizes[1]
-        return cls(machine, slope, intercept - math.log(oversampling))
+            return cls(None, None, math.inf if is_toxic.any() else -math.inf)
+        toxic_odds = sample.class_sizes[1] / sample.class_sizes[0]
+        return cls(*_fit(distinct["text"].combine_chunks(), is_toxic, toxic_odds, landmarks, seed))
 
     def probability(self) -> Column:
         """The probability that a row's `text` is toxic, as a column."""
-        machine, slope, intercept = self.machine, self.slope, self.intercept
+        machine, slopes, intercept = self.machine, self.slopes, self.intercept
         if machine is None:
             return F.lit(float(_sigmoid(intercept)))
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(slope * _highest_margins(machine, texts) + intercept))
+            return pa.array(_sigmoid(_worst_margins(machine, texts) @ slopes + intercept))
 
         return toxicity(F.expr(TEXT))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id` and the `score` of its whole text, from 0 to 1.
 
-        Null, empty and wordless texts score 0, and one insult counts the same in a text of any length. The id
-        plays no part, so rows with null or repeated ids are scored like others and equal texts tie. Other
-        columns are ignored, and no rows give no rows.
+        Null, empty and wordless texts get the lowest score, and an insult counts the same in a text of any
+        length. The id plays no part, so rows with null or repeated ids are scored like others and equal texts
+        tie. Other columns are ignored, and no rows give no rows.
         """
         return texts_of(docs).select("doc_id", self.probability().alias("score"))
