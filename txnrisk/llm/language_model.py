@@ -34,7 +34,7 @@ END_TOKEN = b"\xff"
 MAX_COMMON_WORDS = 2**19
 MAX_COMMON_WORD_BYTES = 64
 MIN_COMMON_SHARE = 2.0**-23
-CHUNKS_PER_DICTIONARY = 32
+CHUNKS_PER_DICTIONARY = 14
 
 MIXING_STEPS = 3
 SHARD_TOKENS = 4_000_000

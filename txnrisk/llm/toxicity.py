@@ -46,7 +46,7 @@ CALIBRATION_PENALTY = 0.1
 CALIBRATION_STRIDE = 3
 
 MAX_SPAN_BYTES = 32
-SCORING_BYTES = 16 * 2**20
+SCORING_BYTES = 8 * 2**20
 
 # Inflected forms pool their evidence under prefixes of these lengths.
 STEM_BYTES = (4, 5, 6, MAX_SPAN_BYTES)
