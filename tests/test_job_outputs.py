@@ -85,7 +85,8 @@ def test_a_profile_holds_the_analyses_that_the_columns_allow(spark, awkward_dir,
         dataset: {path.stem for path in (tmp_path / dataset).glob("*.parquet")} for dataset in ("purchases", "cards")
     }
     assert written["cards"] == {"class_distribution", "amount_by_class", "label_correlations"}
-    assert written["purchases"] == written["cards"] | {"fraud_by_hour", "fraud_by_weekday", "fraud_by_country"}
+    rates = {f"fraud_by_{key}" for key in ("hour", "weekday", "day_of_month", "month", "country")}
+    assert written["purchases"] == written["cards"] | rates
 
 
 def test_column_roles_are_found_by_name_and_a_label_is_required(spark):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
+from txnrisk.operators import ordering
 from txnrisk.operators.ordering import SLICE, OrderedGroups
 from txnrisk.operators.skew import lookup_join
 
@@ -50,14 +51,13 @@ def test_running_aggregates_are_carried_across_the_cuts(lopsided, at_scale):
     )
 
 
-def test_attaching_a_table_reuses_the_partitioning_of_the_slices(spark, lopsided, at_scale, fixed_partitions):
-    ordered = OrderedGroups(lopsided, "account", ["moment", "id"])
-    table = spark.range(400).selectExpr("id AS account", "id * 2 AS score")
-    attached = ordered.attach(ordered.with_previous("previous"), table)
-    assert_same_rows(attached.drop("previous"), lopsided.join(table, "account", "left").toArrow())
-    exchanges = attached._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
-    # One each for the rows and the table, and two for the totals of the slices.
-    assert exchanges == 4
+def test_cuts_are_a_table_and_their_values_never_enter_the_plan(lopsided, at_scale, monkeypatch):
+    monkeypatch.setattr(ordering, "CUTS_PER_JOIN", 8)
+    sliced = OrderedGroups(lopsided, "account", ["moment", "id"]).with_previous("previous")
+    expected = lopsided.selectExpr("id", "lag(id) OVER (PARTITION BY account ORDER BY moment, id) AS before")
+    assert_same_rows(sliced.selectExpr("id", "previous.id AS before"), expected.toArrow())
+    assert largest_share(sliced, "account", SLICE) < 0.02
+    assert "from_json" not in sliced._jdf.queryExecution().analyzed().toString()
 
 
 def test_a_lookup_too_large_to_broadcast_spreads_the_frequent_keys(spark, lopsided, at_scale, fixed_partitions):

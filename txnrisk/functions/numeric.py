@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from txnrisk.functions.sql import literal
 
 MONEY_TYPE = "DECIMAL(28, 6)"
+MONEY_LIMIT = 1e22
 
 
 def nan_to_null(value: str) -> str:
@@ -20,8 +21,20 @@ def rounded(value: str, decimals: int) -> str:
 
 
 def money(value: str) -> str:
-    """An amount as an exact decimal, so that sums do not depend on the order of the rows."""
-    return f"CAST({value} AS {MONEY_TYPE})"
+    """An amount as an exact decimal, so that sums do not depend on the order of the rows. Null if it is too large."""
+    return f"try_cast({value} AS {MONEY_TYPE})"
+
+
+def excess(value: str) -> str:
+    """An amount that is too large for `money`, else 0. Such amounts are summed as doubles beside the exact sum."""
+    return f"IF(abs({value}) >= {literal(MONEY_LIMIT)}, {value}, 0D)"
+
+
+def total_order(exact: str, inexact: str) -> str:
+    """A decimal that sorts like the total of a `money` sum and an `excess` sum, and equals it wherever it fits."""
+    total, wide = f"(double({exact}) + {inexact})", "DECIMAL(38, 6)"
+    beyond = f"CAST(signum({total}) * 1e30 AS {wide}) + CAST(signum({total}) * ln(abs({total})) * 1e12 AS {wide})"
+    return f"CASE WHEN {inexact} = 0 THEN {exact} WHEN abs({total}) < 1e30 THEN CAST({total} AS {wide}) ELSE {beyond} END"
 
 
 def flag(condition: str) -> str:

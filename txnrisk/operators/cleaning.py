@@ -8,10 +8,9 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType, TimestampNTZType
 
-from txnrisk.functions.sql import literal, named, quote, with_columns
+from txnrisk.functions.sql import literal, named, quote, stack, with_columns
 from txnrisk.operators.quantiles import column_medians
 from txnrisk.session import concurrently
 from txnrisk.sources.schemas import columns_of_type
@@ -31,27 +30,29 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
     return rows.where(" AND ".join(f"{quote(name)} IS NOT NULL" for name in columns or rows.columns))
 
 
-def column_mode(rows: DataFrame, column: str) -> Any:
-    """The most frequent value of a column, the lowest on a tie; None if it has no value.
+def column_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
+    """The most frequent value of each of several columns of one type, the lowest on a tie; None if it has no value.
 
     Values are counted by grouping, since Spark's `mode` holds all of a column's values in one task.
     """
-    counts = rows.select(*named(value=quote(column))).where("value IS NOT NULL").groupBy("value").count()
-    winner = counts.orderBy(F.desc("count"), "value").first()
-    return None if winner is None else winner.value
+    if not columns:
+        return {}
+    counts = stack(rows, map(quote, columns)).where("value IS NOT NULL").groupBy("column_no", "value").count()
+    ranked = with_columns(counts, place="row_number() OVER (PARTITION BY column_no ORDER BY count DESC, value)")
+    winners = dict(ranked.where("place = 1").select("column_no", "value").collect())
+    return {name: winners.get(number) for number, name in enumerate(columns)}
 
 
 def learn_fill_values(rows: DataFrame, label: str = "class", skip: Sequence[str] = IDENTIFIERS) -> dict[str, Any]:
     """Exact medians for the numeric columns, the label's rounded down, and modes for text and times."""
-    others = columns_of_type(rows, (StringType, TimestampNTZType), skip)
-    medians, *modes = concurrently(
+    medians, texts, times = concurrently(
         rows.sparkSession,
         partial(column_medians, rows, columns_of_type(rows, NumericType, skip)),
-        *(partial(column_mode, rows, name) for name in others),
+        *(partial(column_modes, rows, columns_of_type(rows, kind, skip)) for kind in (StringType, TimestampNTZType)),
     )
     if label in medians:
         medians[label] = math.floor(medians[label])
-    return medians | dict(zip(others, modes))
+    return medians | texts | times
 
 
 def fill_missing(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from txnrisk.functions.numeric import band, money, rounded
+from txnrisk.functions.numeric import band, excess, money, rounded
 from txnrisk.functions.sql import array_of, column_name, literal, named, quote, with_columns
 from txnrisk.functions.times import day_name
 from txnrisk.sources.schemas import require_columns
@@ -74,6 +74,11 @@ def rates_by_month(rows: DataFrame, time: str = "purchase_time") -> DataFrame:
     return fraud_counts_by(rows, year=f"year({quote(time)})", month=f"month({quote(time)})")
 
 
+def rates_by_day_of_month(rows: DataFrame, time: str = "purchase_time") -> DataFrame:
+    """The fraud percentage per day of the month."""
+    return fraud_counts_by(rows, day_of_month=f"day({quote(time)})")
+
+
 def rates_by_country(located: DataFrame) -> DataFrame:
     """The fraud rate per country, as a fraction with four decimals."""
     return fraud_counts_by(located, ROUNDED_RATE, country="country")
@@ -108,11 +113,12 @@ def country_risk_ranking(rows: DataFrame, country: str = "country") -> DataFrame
 
 def country_summary(located: DataFrame) -> DataFrame:
     """Volume, fraud, spending and exactly counted accounts per country."""
+    spent = f"coalesce(double(sum({money('purchase_value')})), 0D) + sum({excess('purchase_value')})"
     totals = located.groupBy("country").agg(
         *named(
             **FRAUD_COUNTS,
             amounts="count(purchase_value)",
-            spent=rounded(f"coalesce(double(sum({money('purchase_value')})), 0D)", 4),
+            spent=rounded(spent, 4),
             unique_users="count(DISTINCT user_id)",
         )
     )
@@ -142,10 +148,12 @@ def country_reach(located: DataFrame, precision_bits: int = 14) -> DataFrame:
         for name, column in counted.items()
     }
     scopes = "inline(array(struct('country' AS scope, country), struct('all' AS scope, '' AS country)))"
+    nothing = located.sparkSession.sql("SELECT 'all' AS scope, '' AS country, 0L AS purchase_count")
     return (
         located.groupBy("country")
         .agg(*named(purchase_count="count(*)", **sketches))
         .selectExpr(scopes, "purchase_count", *counted)
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy("scope", "country")
         .agg(
             *named(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.addresses import address_number
 from txnrisk.functions.sql import named, quote, with_columns
-from txnrisk.operators.skew import fits_broadcast
+from txnrisk.operators.skew import fits_broadcast, salt_frequent_keys
 from txnrisk.sources.workspace import materialize
 
 UNKNOWN_COUNTRY = "Unknown"
@@ -85,12 +85,16 @@ class Geolocator:
     def match(self, rows: DataFrame, address: str = "ip_address") -> DataFrame:
         """Add `ip_number`, null if the address is unreadable, and the winning `range_id` and its `country`."""
         numbered = with_columns(rows, ip_number=_number(rows, address))
-        inside = F.expr(
-            f"ip_number >> {BLOCK_BITS} = segment_block AND ip_number >= segment_start AND ip_number < segment_end"
-        )
-        # A list too large to broadcast takes a shuffle join, in which Spark splits the busy blocks.
-        segments = F.broadcast(self._segments) if self._is_small else self._segments
-        return numbered.join(segments, inside, "left").drop("segment_block", "segment_start", "segment_end")
+        numbered = with_columns(numbered, _block=f"ip_number >> {BLOCK_BITS}")
+        segments, on = with_columns(self._segments, _block="bigint(segment_block)").drop("segment_block"), ["_block"]
+        if self._is_small:
+            segments = F.broadcast(segments)
+        elif not rows.isStreaming:
+            numbered, segments, on = salt_frequent_keys(numbered, segments, on, rows.columns)
+        same_keys = " AND ".join(f"placed.{key} = listed.{key}" for key in on)
+        inside = F.expr(f"{same_keys} AND ip_number >= segment_start AND ip_number < segment_end")
+        joined = numbered.alias("placed").join(segments.alias("listed"), inside, "left")
+        return joined.drop(*on, "segment_start", "segment_end")
 
     def locate(self, rows: DataFrame, address: str = "ip_address") -> DataFrame:
         """Add `ip_integer`, 0 if the address is unreadable, and `country`, 'Unknown' if there is none."""

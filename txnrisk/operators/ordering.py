@@ -11,18 +11,42 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StringType
 
-from txnrisk.functions.sql import array_literal, literal, named, quote, with_columns
-from txnrisk.operators.skew import SAMPLES_PER_SLICE, sample_large_groups
-from txnrisk.sources.tables import small_table
+from txnrisk.functions.sql import named, quote, with_columns
+from txnrisk.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, MeasuredTable, sample_for_slices
+from txnrisk.sources.schemas import columns_of_type
 
 SLICE = "_slice"
 
+# A row finds its slice in a few joins, each of which chooses among this many cuts.
+CUTS_PER_JOIN = 64
+# The start of a text serves as a cut too, and bounds the size of the cuts.
+CUT_CHARACTERS = 128
+
 # How the aggregate of the earlier slices joins the running aggregate within a slice.
 _COMBINE = {"sum": "coalesce({earlier}, 0) + {within}", "min": "least({earlier}, {within})"}
 
 
+def _pick_cuts(rows: DataFrame, group: str, order: Sequence[str]) -> MeasuredTable | None:
+    """At most `MAX_SLICES` values of the order columns, each a `_cut` with its `_cut_no` from 1 in its large group."""
+    texts = set(map(quote, columns_of_type(rows, StringType)))
+    fields = (f"left({name}, {CUT_CHARACTERS}) AS {name}" if name in texts else name for name in map(quote, order))
+    keys = rows.select(*named(_group_hash=f"xxhash64({quote(group)})", _cut=f"struct({', '.join(fields)})"))
+    if (sampled := sample_for_slices(keys)) is None:
+        return None
+    sample, large = sampled
+    placed = with_columns(
+        sample,
+        place="row_number() OVER (PARTITION BY _group_hash ORDER BY _cut)",
+        sampled="count(*) OVER (PARTITION BY _group_hash)",
+    )
+    cuts = placed.where(f"sampled > {large} AND place % {SAMPLES_PER_SLICE} = 0")
+    numbered = cuts.selectExpr("_group_hash", "_cut", f"int(place div {SAMPLES_PER_SLICE}) AS _cut_no")
+    stored = MeasuredTable.store(numbered.orderBy("_cut_no").limit(MAX_SLICES), "cuts")
+    return stored if stored.count else None
+
+
 class OrderedGroups:
     """The rows of each group in ascending order of the `order` columns, which must tell them apart.
 
@@ -33,24 +57,29 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, group: str, order: Sequence[str]):
         self._group = group
         self._order = ", ".join(map(quote, order))
-        keys = rows.select(group, *order)
-        samples = sample_large_groups(keys).values()
-        self._cuts = [cut for sample in samples for cut in sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
-        self._rows = with_columns(rows, **{SLICE: self._slice_number(keys.schema)}) if self._cuts else rows
+        self._cuts = _pick_cuts(rows, group, order)
+        self._rows = self._with_slices(rows) if self._cuts else rows
         self._partition = f"{quote(group)}, {SLICE}" if self._cuts else quote(group)
 
-    def _is_cut(self) -> str:
-        groups = {cut[self._group] for cut in self._cuts}
-        listed = f"{quote(self._group)} IN ({', '.join(map(literal, groups))})"
-        return f"({listed} OR {quote(self._group)} IS NULL)" if None in groups else listed
-
-    def _slice_number(self, key_schema: StructType) -> str:
-        """The number of cuts at or before a row, by binary search; 0 in groups that are not cut."""
-        cuts = array_literal(self._cuts, key_schema.simpleString())
-        key = f"struct({quote(self._group)}, {self._order})"
-        strides = ", ".join(str(2**power) for power in reversed(range(len(self._cuts).bit_length())))
-        advance = f"IF(get({cuts}, _passed + _stride - 1) <= {key}, _passed + _stride, _passed)"
-        return f"IF({self._is_cut()}, aggregate(array({strides}), 0, (_passed, _stride) -> {advance}), 0)"
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add the number of its group's cuts at or before each row, from coarse steps to fine ones."""
+        strides = ", ".join(str(CUTS_PER_JOIN >> shift) for shift in range(1, CUTS_PER_JOIN.bit_length()))
+        advance = f"IF(get(_cuts, _passed + _stride - 1) <= struct({self._order}), _passed + _stride, _passed)"
+        passed = f"IF(_cuts IS NULL, 0, aggregate(array({strides}), 0, (_passed, _stride) -> {advance}))"
+        same_range = F.expr(f"xxhash64({quote(self._group)}) = _group_hash AND {SLICE} = _first_slice")
+        rows, steps = with_columns(rows, **{SLICE: "0"}), [1]
+        while steps[0] * CUTS_PER_JOIN <= self._cuts.count:
+            steps.insert(0, steps[0] * CUTS_PER_JOIN)
+        for step in steps:
+            within = f"_cut_no % {step * CUTS_PER_JOIN}"
+            ranges = (
+                self._cuts.rows.where(f"_cut_no % {step} = 0 AND {within} > 0")
+                .groupBy("_group_hash", *named(_first_slice=f"_cut_no - {within}"))
+                .agg(*named(_cuts="sort_array(collect_list(_cut))"))
+            )
+            joined = rows.join(F.broadcast(ranges), same_range, "left")
+            rows = with_columns(joined, **{SLICE: f"{SLICE} + {step} * {passed}"}).drop(*ranges.columns)
+        return rows
 
     def _with_earlier_slices(self, aggregates: Mapping[str, tuple[str, str]]) -> DataFrame:
         """The rows with `_earlier_<name>`, each aggregate over the earlier slices of their group.
@@ -63,8 +92,9 @@ class OrderedGroups:
         carried = {
             f"_earlier_{name}": f"{function}(_earlier_{name}) {earlier}" for name, (function, _) in aggregates.items()
         }
+        cut_groups = F.broadcast(self._cuts.rows.where("_cut_no = 1").select("_group_hash"))
         slices = (
-            self._rows.where(self._is_cut())
+            self._rows.join(cut_groups, F.expr(f"xxhash64({group}) = _group_hash"), "left_semi")
             .groupBy(self._group, SLICE)
             .agg(*named(**totals))
             .select(*named(_cut_group=group, _cut_slice=SLICE, **carried))
@@ -92,24 +122,3 @@ class OrderedGroups:
             for name, (function, _) in aggregates.items()
         }
         return self._with_earlier_slices(aggregates).select(*self._rows.columns, *named(**combined)).drop(SLICE)
-
-    def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        """Left-join a table with one row per group to rows from `with_previous`, without shuffling those again."""
-        if not self._cuts:
-            return rows.join(table, self._group, "left")
-        spans: dict = {}
-        for position, cut in enumerate(self._cuts):
-            spans.setdefault(cut[self._group], [position, position])[1] = position + 1
-        schema = StructType(
-            [
-                StructField(self._group, table.schema[self._group].dataType),
-                StructField("_first_slice", IntegerType()),
-                StructField("_last_slice", IntegerType()),
-            ]
-        )
-        slices = small_table(table.sparkSession, [(group, *span) for group, span in spans.items()], schema)
-        copies = table.join(F.broadcast(slices), self._group, "left").select(
-            *table.columns,
-            *named(**{SLICE: "explode(coalesce(sequence(_first_slice, _last_slice), array(0)))"}),
-        )
-        return rows.join(copies, [self._group, SLICE], "left").drop(SLICE)

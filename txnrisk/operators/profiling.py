@@ -78,6 +78,8 @@ def profile_table(rows: DataFrame, dataset: str) -> dict[str, DataFrame]:
     if roles.time:
         analyses["fraud_by_hour"] = fraud_rates.rates_by_hour(rows, roles.time)
         analyses["fraud_by_weekday"] = fraud_rates.rates_by_weekday(rows, roles.time)
+        analyses["fraud_by_day_of_month"] = fraud_rates.rates_by_day_of_month(rows, roles.time)
+        analyses["fraud_by_month"] = fraud_rates.rates_by_month(rows, roles.time)
     if roles.amount:
         analyses["amount_by_class"] = describe_amounts_by_class(rows, roles.amount)
     if roles.country:

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
-from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -66,7 +63,7 @@ def spread(rows: DataFrame, splits_per_core: int = 2) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < splits_per_core * cores else rows
 
 
-def _sample_for_slices(rows: DataFrame) -> tuple[DataFrame, float] | None:
+def sample_for_slices(rows: DataFrame) -> tuple[DataFrame, float] | None:
     """`SAMPLES_PER_SLICE` rows per slice, and how many of them show that a group is large; none for a small table.
 
     Slices grow with the input once there are `MAX_SLICES` of them, which bounds the sample.
@@ -80,19 +77,9 @@ def _sample_for_slices(rows: DataFrame) -> tuple[DataFrame, float] | None:
     return rows.sample(fraction=fraction, seed=0), fraction * max(slice_rows, MIN_GROUP_ROWS)
 
 
-def sample_large_groups(rows: DataFrame) -> dict[Any, list[dict]]:
-    """For each value of the first column that outgrows a slice, `SAMPLES_PER_SLICE` of its rows per slice, sorted."""
-    if (sampled := _sample_for_slices(rows)) is None:
-        return {}
-    sample, large = sampled[0].toArrow(), sampled[1]
-    ordered = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
-    groups = ((group, list(members)) for group, members in groupby(ordered.to_pylist(), itemgetter(rows.columns[0])))
-    return {group: members for group, members in groups if len(members) > large}
-
-
 def _salt_counts(key_hashes: DataFrame) -> DataFrame | None:
     """The frequent values of `_key_hash`, at most `MAX_SLICES`, with the `_salts` that each needs; none if none is."""
-    if (sampled := _sample_for_slices(key_hashes)) is None:
+    if (sampled := sample_for_slices(key_hashes)) is None:
         return None
     sample, large = sampled
     frequent = sample.groupBy("_key_hash").count().where(F.col("count") > large).orderBy(F.desc("count"))
@@ -101,6 +88,23 @@ def _salt_counts(key_hashes: DataFrame) -> DataFrame | None:
     return stored.rows if stored.count else None
 
 
+def salt_frequent_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], keys: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a shuffle join and its columns, which include `_salt` if a sample shows frequent keys."""
+    key_hash = f"xxhash64({', '.join(map(quote, on))})"
+    salts = _salt_counts((rows if keys is None else keys).select(*named(_key_hash=key_hash)))
+    if salts is None:
+        return rows, table, list(on)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        with_salts = with_columns(side, _key_hash=key_hash).join(F.broadcast(salts), "_key_hash", "left")
+        return with_columns(with_salts, _salt=salt).drop("_key_hash", "_salts")
+
+    left = salted(rows, f"pmod(hash({', '.join(map(quote, spread_by))}), coalesce(_salts, 1))")
+    return left, salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))"), [*on, "_salt"]
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame | MeasuredTable,
@@ -120,16 +124,5 @@ def lookup_join(
         is_small = fits_broadcast(table)
     if is_small:
         return rows.join(F.broadcast(table), list(on), "left")
-
-    key_hash = f"xxhash64({', '.join(map(quote, on))})"
-    salts = _salt_counts((rows if keys is None else keys).select(*named(_key_hash=key_hash)))
-    if salts is None:
-        return rows.join(table, list(on), "left")
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_salts = with_columns(side, _key_hash=key_hash).join(F.broadcast(salts), "_key_hash", "left")
-        return with_columns(with_salts, _salt=salt).drop("_key_hash", "_salts")
-
-    left = salted(rows, f"pmod(hash({', '.join(map(quote, spread_by))}), coalesce(_salts, 1))")
-    right = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return left.join(right, [*on, "_salt"], "left").drop("_salt")
+    rows, table, on = salt_frequent_keys(rows, table, on, spread_by, keys)
+    return rows.join(table, on, "left").drop("_salt")

@@ -7,20 +7,20 @@ profiles are partial aggregates, distinct values are counted by grouping, and or
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from txnrisk.functions.numeric import band, flag, money, sample_deviation
+from txnrisk.functions.numeric import band, excess, flag, money, sample_deviation, total_order
 from txnrisk.functions.sql import array_of, literal, named, quote, with_columns
 from txnrisk.functions.times import lifetime_days, seconds_between
 from txnrisk.operators.geolocation import Geolocator
 from txnrisk.operators.ordering import OrderedGroups
 from txnrisk.operators.quantiles import RankedValues
 from txnrisk.operators.row_features import CALENDAR_FEATURES, CYCLICAL_FEATURES, SIGNUP_FEATURES
-from txnrisk.operators.skew import lookup_join
+from txnrisk.operators.skew import MeasuredTable, lookup_join
 from txnrisk.sources.workspace import materialize
 
 # Upper band edges, in purchases per day and in minutes, and the band names.
@@ -40,6 +40,7 @@ PACE = {
 }
 SPENDING = {
     "spent": f"coalesce(sum({money('purchase_value')}), 0)",
+    "excess": f"sum({excess('purchase_value')})",
     "amounts": "count(purchase_value)",
     "amount_deviation": sample_deviation("purchase_value"),
     "lowest_amount": "min(purchase_value)",
@@ -58,6 +59,10 @@ VARIETY = {
     "addresses": "ip_address",
 }
 
+TOTAL_SPENT = "(double(spent) + excess)"
+TIME_ORDER = ("purchase_time", "txn_id")
+
+_SPENDING_ORDER = total_order("spent", "excess")
 _LIFETIME = lifetime_days("first_time", "last_time")
 # The gaps add up to the account's span, so their mean needs no floating-point sum.
 _MEAN_GAP = f"try_divide({seconds_between('first_time', 'last_time')}, gaps * 60)"
@@ -94,21 +99,21 @@ def behavior_features(high_value_threshold: Decimal | None) -> dict[str, str]:
         "user_source_count": "sources",
         "user_country_count": "countries",
         "user_ip_count": "addresses",
-        "avg_purchase_value": "IF(lowest_amount = highest_amount, lowest_amount, try_divide(double(spent), amounts))",
+        "avg_purchase_value": f"IF(lowest_amount = highest_amount, lowest_amount, try_divide({TOTAL_SPENT}, amounts))",
         "std_purchase_value": "amount_deviation",
         "min_purchase_value": "lowest_amount",
         "max_purchase_value": "highest_amount",
-        "total_purchase_value": "double(spent)",
-        "is_high_value_user": flag(f"spent > {literal(high_value_threshold)}"),
+        "total_purchase_value": TOTAL_SPENT,
+        "is_high_value_user": flag(f"{_SPENDING_ORDER} > {literal(high_value_threshold)}"),
         "is_multi_device_user": flag("devices > 1"),
         "is_multi_country_user": flag("countries > 1"),
         "is_multi_ip_user": flag("addresses > 1"),
     }
 
 
-def user_timelines(purchases: DataFrame) -> OrderedGroups:
-    """Each account's purchases in order of time, then of id."""
-    return OrderedGroups(purchases, "user_id", ["purchase_time", "txn_id"])
+def user_timelines(purchases: DataFrame, order: Sequence[str] = TIME_ORDER) -> OrderedGroups:
+    """Each account's purchases, by default in order of time and then of id."""
+    return OrderedGroups(purchases, "user_id", order)
 
 
 def with_gaps(timelines: OrderedGroups) -> DataFrame:
@@ -117,6 +122,12 @@ def with_gaps(timelines: OrderedGroups) -> DataFrame:
     return with_columns(timelines.with_previous("previous"), gap_seconds=f"IF(user_id IS NULL, NULL, {gap})")
 
 
+def _stored_with_gaps(purchases: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
+    """The purchases with `gap_seconds`, stored so that one window serves both the rows and the profiles."""
+    spaced = with_gaps(user_timelines(purchases, order))
+    return materialize(spaced.selectExpr(*map(quote, purchases.columns), "gap_seconds"), "gaps")
+
+
 def per_user(purchases: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     """One row of the named aggregates per account."""
     return purchases.where("user_id IS NOT NULL").groupBy("user_id").agg(*named(**aggregates))
@@ -144,7 +155,7 @@ def high_value_threshold(profiles: DataFrame, quantile: Fraction = HIGH_VALUE_QU
     No total lies between the two values that the quantile interpolates, so exceeding the quantile
     means exceeding the lower one, and the comparison stays in exact decimals.
     """
-    totals = RankedValues(profiles, key="0", value="spent", weight="purchases")
+    totals = RankedValues(profiles, key="0", value=_SPENDING_ORDER, weight="purchases")
     ranks = [(key, int(quantile * (count - 1))) for key, count in totals.counts.items()]
     return next(iter(totals.at(ranks).values()), None)
 
@@ -161,15 +172,15 @@ def _project(rows: DataFrame, purchases: DataFrame, features: Mapping[str, str])
 
 def with_frequency_features(purchases: DataFrame) -> DataFrame:
     """Add the account's purchase count, lifetime and daily rate."""
-    profiles = materialize(per_user(purchases, ACTIVITY), "user_activity")
+    profiles = MeasuredTable.store(per_user(purchases, ACTIVITY), "user_activity")
     return _project(lookup_join(purchases, profiles, ["user_id"], ["txn_id"]), purchases, FREQUENCY_FEATURES)
 
 
 def with_velocity_features(purchases: DataFrame) -> DataFrame:
     """Add the gap to the account's previous purchase, the account's pace, and the rapid and burst flags."""
-    timelines = user_timelines(purchases)
-    spaced = with_gaps(timelines)
-    return _project(timelines.attach(spaced, per_user(spaced, ACTIVITY | PACE)), purchases, VELOCITY_FEATURES)
+    spaced = _stored_with_gaps(purchases)
+    profiles = MeasuredTable.store(per_user(spaced, ACTIVITY | PACE), "user_pace")
+    return _project(lookup_join(spaced, profiles, ["user_id"], ["txn_id"]), purchases, VELOCITY_FEATURES)
 
 
 def with_behavior_features(purchases: DataFrame, geolocator: Geolocator) -> DataFrame:
@@ -180,18 +191,17 @@ def with_behavior_features(purchases: DataFrame, geolocator: Geolocator) -> Data
     return _project(lookup_join(purchases, profiles, ["user_id"], ["txn_id"]), purchases, features)
 
 
-def build_feature_table(located: DataFrame) -> DataFrame:
+def build_feature_table(located: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
     """Add all sixty features: calendar, signup, frequency, velocity, behaviour and cyclical, in that order.
 
     The account features look at an account's whole history, later purchases included, which flatters
     held-out scores; `history_features` looks backwards only.
     """
-    timelines = user_timelines(located)
-    spaced = with_gaps(timelines)
+    spaced = _stored_with_gaps(located, order)
     profiles = _profiles_with_variety(located, per_user(spaced, ACTIVITY | PACE | SPENDING | ROUTINE))
     account_features = FREQUENCY_FEATURES | VELOCITY_FEATURES | behavior_features(high_value_threshold(profiles))
     features = CALENDAR_FEATURES | SIGNUP_FEATURES | account_features | CYCLICAL_FEATURES
-    return _project(timelines.attach(spaced, profiles), located, features)
+    return _project(lookup_join(spaced, profiles, ["user_id"], ["txn_id"]), located, features)
 
 
 def history_features(purchases: DataFrame, geolocator: Geolocator) -> DataFrame:
@@ -215,6 +225,7 @@ def history_features(purchases: DataFrame, geolocator: Geolocator) -> DataFrame:
         transactions_so_far=("sum", "1L"),
         first_time=("min", "purchase_time"),
         spent=("sum", f"coalesce({money('purchase_value')}, 0)"),
+        excess=("sum", excess("purchase_value")),
         amounts=("sum", flag("purchase_value IS NOT NULL")),
         **{f"{name}_so_far": ("sum", f"coalesce({name}, 0)") for name in variety},
     )
@@ -224,8 +235,8 @@ def history_features(purchases: DataFrame, geolocator: Geolocator) -> DataFrame:
         "transactions_so_far",
         *named(
             lifetime_days_so_far=lifetime_days("first_time", "purchase_time"),
-            total_value_so_far="double(spent)",
-            avg_value_so_far="try_divide(double(spent), amounts)",
+            total_value_so_far=TOTAL_SPENT,
+            avg_value_so_far=f"try_divide({TOTAL_SPENT}, amounts)",
         ),
         *(f"{name}_so_far" for name in variety),
     )
