@@ -22,19 +22,17 @@ PREFERRED_SETTINGS = {
 }
 
 
-def prefer_settings(spark: SparkSession) -> None:
-    """Apply those of `PREFERRED_SETTINGS` that the session leaves unset. They never affect a result."""
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session with those of `PREFERRED_SETTINGS` that are not set otherwise.
+
+    They only affect speed, so any other session works too. The jobs themselves never change a setting.
+    """
+    builder = SparkSession.builder.appName("txnrisk").config(map=dict(settings or {}))
+    spark = (builder if master is None else builder.master(master)).getOrCreate()
     for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-
-
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session for the jobs. No result depends on a setting, so any other session works too."""
-    builder = SparkSession.builder.appName("txnrisk").config(map=dict(settings or {}))
-    if master is not None:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    return spark
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

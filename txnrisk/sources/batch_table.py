@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from txnrisk.functions.sql import named
-from txnrisk.sources.storage import SUCCESS_MARKER, child_names, exists
+from txnrisk.sources.storage import child_names, exists, write_text
 from txnrisk.sources.tables import small_table
 
 SNAPSHOT_INTERVAL = 32
+COMMIT_MARKER = "_COMMITTED"
+# Hadoop's own marker shows a whole batch too, but a session can turn it off.
+SUCCESS_MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """One `batch_no=N` folder per batch, visible once Spark has marked it as successfully written.
+    """One `batch_no=N` folder per batch, visible once a marker shows that it was written completely.
 
     Writing the same batch number again changes nothing, and a half-written batch is never read. A job
     that is stopped and repeated therefore loses and doubles nothing. One job writes, in batch order.
@@ -27,13 +30,14 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: StructType
+    partition_by: tuple[str, ...] = ()
 
     def _folder(self, batch_no: int) -> str:
         return f"{self.path}/batch_no={batch_no}"
 
     def has(self, batch_no: int) -> bool:
         """Whether that batch was written completely."""
-        return exists(self.spark, f"{self._folder(batch_no)}/{SUCCESS_MARKER}")
+        return any(exists(self.spark, f"{self._folder(batch_no)}/{name}") for name in (COMMIT_MARKER, SUCCESS_MARKER))
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, oldest first. Only the newest folder can be unfinished."""
@@ -44,7 +48,9 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store a batch, unless it is already there."""
         if not self.has(batch_no):
-            rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch_no))
+            folder = self._folder(batch_no)
+            rows.select(*self.schema.names).write.mode("overwrite").partitionBy(*self.partition_by).parquet(folder)
+            write_text(self.spark, f"{folder}/{COMMIT_MARKER}", "")
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch_no", LongType())])
@@ -56,6 +62,20 @@ class BatchTable:
         """All rows of the given batches, by default of every complete one: the table as appended."""
         return self._scan(self.batches() if batches is None else batches).drop("batch_no")
 
+    def append_compacted(self, rows: DataFrame, batch_no: int) -> None:
+        """Store the next of consecutive batches together with some before it, to be read by `compacted_before`.
+
+        Batches merge like the carries of a binary counter. After n batches, at most log2(n) + 1 folders hold
+        everything, and no row has been written more often than that.
+        """
+        absorbed = sorted(set(_covering(batch_no)) - set(_covering(batch_no + 1)))
+        merged = rows.select(*self.schema.names).unionByName(self.read(absorbed))
+        self.write(merged.hint("rebalance", *self.partition_by), batch_no)
+
+    def compacted_before(self, batch_no: int) -> DataFrame:
+        """Each row that `append_compacted` stored before the given batch, once."""
+        return self.read(list(_covering(batch_no)))
+
     def _since_snapshot(self) -> list[int]:
         batches = self.batches()
         snapshot = max((batch_no for batch_no in batches if batch_no % SNAPSHOT_INTERVAL == 0), default=0)
@@ -74,6 +94,13 @@ class BatchTable:
         return _newest(self._scan(batches), key) if len(batches) > 1 else self.read(batches)
 
 
+def _covering(batch_count: int) -> Iterator[int]:
+    """The compacted batches that together hold the first `batch_count` ones."""
+    while batch_count:
+        yield batch_count - 1
+        batch_count &= batch_count - 1
+
+
 def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     recency = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch_no DESC)"
     return versions.select("*", *named(recency=recency)).where("recency = 1").drop("batch_no", "recency")

@@ -5,12 +5,11 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
-
 log = logging.getLogger(__name__)
 
 
@@ -48,7 +47,8 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
@@ -67,13 +67,15 @@ def claim_output(spark: SparkSession, folder: str, name: str) -> str:
     if not exists(spark, marker):
         if exists(spark, path):
             raise FileExistsError(f"{path} exists and is not the output of an earlier run")
-        _write_text(spark, marker, "")
+        write_text(spark, marker, "")
     return path
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def write_parquet(
+    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write the rows as Parquet and return a scan of them."""
-    rows.write.mode(mode).parquet(path)
+    rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -86,7 +88,7 @@ def write_report(spark: SparkSession, report: dict[str, Any], folder: str, name:
     """Log a small report and keep it as `name.json` in a job's folder."""
     text = json.dumps(report, indent=2, default=str)
     log.info("%s: %s", name, text)
-    _write_text(spark, f"{folder}/{name}.json", text)
+    write_text(spark, f"{folder}/{name}.json", text)
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:

@@ -11,7 +11,6 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from txnrisk.functions.numeric import nan_to_null
 from txnrisk.functions.sql import quote, with_columns
-from txnrisk.session import prefer_settings
 from txnrisk.sources.schemas import TABLES, columns_of_type, require_schema
 
 
@@ -23,7 +22,6 @@ def nans_to_nulls(rows: DataFrame) -> DataFrame:
 
 def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with the schema stored in its files."""
-    prefer_settings(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

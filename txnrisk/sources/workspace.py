@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,6 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return str(output_dir) if output_dir is not None else f"{_work_folder(spark)}/{_unique(job)}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into the work folder and return a scan of them."""
-    return write_parquet(rows, f"{_work_folder(rows.sparkSession)}/{_unique(label)}")
+    return write_parquet(rows, f"{_work_folder(rows.sparkSession)}/{_unique(label)}", partition_by=partition_by)

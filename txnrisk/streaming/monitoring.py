@@ -26,6 +26,7 @@ from txnrisk.sources.schemas import EXPORT_LINES, PURCHASE_FIELDS
 from txnrisk.sources.workspace import job_folder
 from txnrisk.streaming.runner import Sinks, read_arrivals
 
+SECONDS_PER_DAY = 86_400
 ALERT_SCHEMA = (
     "txn_id BIGINT, user_id BIGINT, purchase_time TIMESTAMP_NTZ, previous_txn_id BIGINT, "
     "gap_seconds DOUBLE, is_rapid_transaction INT"
@@ -109,17 +110,21 @@ def stream_user_profiles(
     return sinks.upsert(profiles, "user_profiles", "user_id")
 
 
-def _near_arrivals(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _day_of(slot: str) -> str:
+    return f"int(floor({slot} * {user_features.BURST_SECONDS} / {SECONDS_PER_DAY}))"
+
+
+def near_arrivals(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The earlier purchases that are needed to settle the alerts around newly arrived ones.
 
     Time is cut into slots as long as the longest gap that raises an alert. An arrival can only change
     alerts in its own slot and the next, and their predecessors lie no further back than the slot before.
+    Only the days of those slots are read.
     """
-    first_slot, last_slot = arrivals.selectExpr("coalesce(min(slot), 0) - 1", "coalesce(max(slot), 0) + 1").first()
     nearby = arrivals.selectExpr("user_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
+    days = nearby.selectExpr(f"collect_set({_day_of('slot')})").first()[0]
     slots = F.broadcast(nearby.distinct()) if fits_broadcast(nearby) else nearby.distinct()
-    in_range = history.where(f"slot >= {first_slot} AND slot <= {last_slot}")
-    return in_range.join(slots, ["user_id", "slot"], "left_semi")
+    return history.where(F.col("day").isin(days)).join(slots, ["user_id", "slot"], "left_semi")
 
 
 def _burst_alerts(purchases: DataFrame) -> DataFrame:
@@ -137,7 +142,7 @@ def stream_burst_alerts(
     """Upsert into `burst_alerts` each purchase that follows its account's previous one within five minutes.
 
     A late purchase takes its place in time order and can change the alert after it, so past purchases are
-    kept in a narrow `history` table. Gaps only ever shrink, so no alert has to be withdrawn.
+    kept by day in a narrow `history` table. Gaps only ever shrink, so no alert has to be withdrawn.
     """
     sinks = Sinks(job_folder(spark, output_dir, "stream_burst_alerts"), interval)
     since_epoch = seconds_between("TIMESTAMP_NTZ '1970-01-01'", "purchase_time")
@@ -148,14 +153,15 @@ def stream_burst_alerts(
             "txn_id", "user_id", "purchase_time", *named(slot=f"floor({since_epoch} / {user_features.BURST_SECONDS})")
         )
     )
-    history = BatchTable(spark, f"{sinks.folder}/history", purchases.schema)
+    purchases = with_columns(purchases, day=_day_of("slot"))
+    history = BatchTable(spark, f"{sinks.folder}/history", purchases.schema, partition_by=("day",))
     alerts = BatchTable(spark, f"{sinks.folder}/burst_alerts", StructType.fromDDL(ALERT_SCHEMA))
 
     def raise_alerts(arrivals: DataFrame, batch_no: int) -> None:
-        history.write(arrivals, batch_no)
-        affected = history.read([batch_no])
-        if earlier := [number for number in history.batches() if number < batch_no]:
-            affected = affected.unionByName(_near_arrivals(history.read(earlier), affected))
+        history.append_compacted(arrivals, batch_no)
+        affected = arrivals
+        if batch_no:
+            affected = arrivals.unionByName(near_arrivals(history.compacted_before(batch_no), arrivals))
         alerts.upsert(_burst_alerts(affected), batch_no, "txn_id")
 
     sinks.for_each_batch(purchases, raise_alerts, "burst_alerts")

@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txnrisk.session import prefer_settings
 from txnrisk.sources.batch_table import BatchTable
 from txnrisk.sources.schemas import TABLES
 from txnrisk.sources.storage import claim_output, is_folder
@@ -21,7 +20,6 @@ ANY_AGE = "36500d"
 
 def read_arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream an input table's files as they arrive, with its declared schema and NaN as null."""
-    prefer_settings(spark)
     path = f"{data_dir}/{name}.parquet"
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     source = path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}"
