@@ -44,8 +44,25 @@ def test_the_exact_search_equals_brute_force(spark, at_scale, monkeypatch, shape
     assert by_point(records(nearest_neighbors(points, 5)), "id") == nearest_by_brute_force(ids, vectors, 5)
 
 
-@pytest.mark.parametrize("cell_rows", [cells.CELL_ROWS, 40])
-def test_the_approximate_search_finds_nine_in_ten_true_neighbours(spark, medium_dir, monkeypatch, cell_rows):
+def test_looking_for_rivals_first_finds_the_same_ones(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 12)
+    vectors = SHAPES["clusters"]
+    classes = (vectors[:, 0] + np.random.default_rng(1).normal(size=len(vectors)) > 0).astype(int).tolist()
+    rows = zip(range(len(vectors)), classes, vectors.tolist())
+    points = small_table(spark, rows, "id BIGINT, class INT, vector ARRAY<DOUBLE>")
+    expected = [
+        (own, other, rank)
+        for own, near in nearest_by_brute_force(range(len(vectors)), vectors, 3).items()
+        for rank, (other, _) in enumerate(near, start=1)
+        if classes[own] != classes[other]
+    ]
+    found = nearest_neighbors(points, 3, rivals_only=True).select("id", "neighbor_id", "rank").collect()
+    assert expected and sorted(map(tuple, found)) == sorted(expected)
+
+
+@pytest.mark.parametrize(("cell_rows", "fan_out"), [(cells.CELL_ROWS, cells.FAN_OUT), (40, cells.FAN_OUT), (40, 9)])
+def test_the_approximate_search_finds_nine_in_ten_true_neighbours(spark, medium_dir, monkeypatch, cell_rows, fan_out):
+    monkeypatch.setattr(cells, "FAN_OUT", fan_out)
     monkeypatch.setattr(cells, "CELL_ROWS", cell_rows)
     payments = measured_payments(medium_dir)
     exact = nearest_by_brute_force(list(payments), [row["vector"] for row in payments.values()], 5)
