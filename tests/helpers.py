@@ -41,10 +41,10 @@ def read_rows(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, tables=TABLES):
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tests.helpers import assert_same_rows, read_csv_rows, read_json, read_rows, records, run_sql
 from txnrisk.plans import ingestion, ingestion_sql
 from txnrisk.plans.geolocation import geolocate_purchases
-from txnrisk.plans.importing import import_csv
+from txnrisk.plans.importing import import_table
 from txnrisk.sources.csv_files import read_csv, write_csv
 from txnrisk.sources.export_lines import parse_lines
 from txnrisk.sources.schemas import EXPORT_LINES, MEASUREMENTS, PURCHASE_FIELDS
@@ -100,19 +100,19 @@ def test_plain_files_with_numeric_addresses_can_be_imported(spark, tmp_path):
     )
     (tmp_path / "paid.csv").write_text(f"Time,{','.join(MEASUREMENTS).upper()},Amount,Class\n" + "1.5," * 30 + '"1"\n')
     data_dir = str(tmp_path / "data")
-    purchases = import_csv(spark, data_dir, "purchases", str(tmp_path / "bought.csv"))
-    import_csv(spark, data_dir, "ip_ranges", str(tmp_path / "ranges.csv"))
+    purchases = import_table(spark, data_dir, "purchases", str(tmp_path / "bought.csv"))
+    import_table(spark, data_dir, "ip_ranges", str(tmp_path / "ranges.csv"))
     assert purchases.first().signup_time == datetime(2020, 1, 2, 3, 4, 5)
     assert sorted(map(tuple, geolocate_purchases(spark, data_dir).collect())) == [
         (1, "1.0.0.84", 16777300, "First"), (2, "1.0.1.5", 16777477, "Second")
     ]
     assert tuple(
-        import_csv(spark, data_dir, "card_payments", str(tmp_path / "paid.csv")).first()
+        import_table(spark, data_dir, "card_payments", str(tmp_path / "paid.csv")).first()
     ) == (1, *[1.5] * 30, 1)
 
     (tmp_path / "broken.csv").write_text((tmp_path / "bought.csv").read_text().replace("39", "old"))
     with pytest.raises(Exception, match="age must be int, not old"):
-        import_csv(spark, str(tmp_path / "other"), "purchases", str(tmp_path / "broken.csv"))
+        import_table(spark, str(tmp_path / "other"), "purchases", str(tmp_path / "broken.csv"))
 
 
 def test_imported_lines_keep_their_place_when_files_are_split(spark, tmp_path):
@@ -123,7 +123,7 @@ def test_imported_lines_keep_their_place_when_files_are_split(spark, tmp_path):
         )
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     try:
-        lines = sorted(import_csv(spark, str(tmp_path), "card_csv_lines", str(tmp_path / "exports")).collect())
+        lines = sorted(import_table(spark, str(tmp_path), "card_csv_lines", str(tmp_path / "exports")).collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [line.line_id for line in lines] == list(range(1, 1201))

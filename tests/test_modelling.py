@@ -102,8 +102,8 @@ def test_scoring_needs_every_saved_feature(spark, small_dir, load):
 
 def test_average_precision_is_the_step_sum_and_ties_go_to_the_preferred_model(spark):
     scores = [(model, *row) for model in "ab" for row in [(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8), (None, 0.9)]]
-    sweep = ThresholdSweep(small_table(spark, scores, "model STRING, class INT, probability DOUBLE"))
-    best = sweep.leaderboard(["b", "a"]).where("is_best").first()
+    sweep = ThresholdSweep(small_table(spark, scores, "model STRING, class INT, probability DOUBLE"), ["b", "a"])
+    best = sweep.leaderboard().where("is_best").first()
     assert (best.model, best.average_precision, best.f1) == ("b", pytest.approx(5 / 6), pytest.approx(2 / 3))
 
 

@@ -6,11 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from txnrisk.plans import (
     analysis,
+    backtesting,
     cleaning,
     end_to_end,
     explanation,
@@ -21,6 +23,7 @@ from txnrisk.plans import (
     modelling,
     preparation,
     rebalancing,
+    scoring,
 )
 from txnrisk.session import build_session
 from txnrisk.sources.storage import write_table
@@ -36,17 +39,19 @@ JOB_MODULES = (
     preparation,
     rebalancing,
     modelling,
+    backtesting,
     explanation,
+    scoring,
     end_to_end,
     monitoring,
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and a data folder and return a table."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -56,10 +61,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txnrisk", description="Transaction-risk analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -72,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
             is_required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type={"int": int, "float": float}.get(parameter.annotation, str),
+                type={"int": int, "float": float}.get(parameter.annotation.removesuffix(" | None"), str),
                 required=is_required,
                 default=None if is_required else parameter.default,
                 help=None if is_required or parameter.default is None else "default: %(default)s",
@@ -80,13 +85,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job in the session that `spark-submit` or the Spark defaults describe."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(modules).parse_args(argv))
     name, result_dir = arguments.pop("job"), arguments.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("txnrisk").setLevel(logging.INFO)
-    result = jobs()[name](build_session(), **arguments)
+    result = jobs(modules)[name](build_session(), **arguments)
     if result_dir is None:
         result.show()
     else:

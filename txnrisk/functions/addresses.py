@@ -24,8 +24,13 @@ def address_number(address: str, data_type: DataType) -> str:
     return f"(get({pieces}, 0) * {256**3} + {lower_pieces})"
 
 
+def dotted_number(value: str) -> str:
+    """A double, rounded down, as a dotted address; null outside the address space."""
+    number = address_number(value, DoubleType())
+    return "(" + " || '.' || ".join(f"string(({number} >> {shift}) & 255)" for shift in (24, 16, 8, 0)) + ")"
+
+
 def dotted_address(text: str) -> str:
     """Rewrite an address given as one number, such as '3232235777.0', in dotted form; other text is unchanged."""
-    number = address_number(f"IF({text} RLIKE r'{NUMERIC_ADDRESS}', double({text}), NULL)", DoubleType())
-    octets = " || '.' || ".join(f"string(({number} >> {shift}) & 255)" for shift in (24, 16, 8, 0))
-    return f"coalesce({octets}, {text})"
+    number = f"IF({text} RLIKE r'{NUMERIC_ADDRESS}', double({text}), NULL)"
+    return f"coalesce({dotted_number(number)}, {text})"

@@ -19,19 +19,21 @@ from txnrisk.sources.tables import small_table
 MAX_MODEL_ROWS = 2_000_000
 
 
-def fetch_bounded(rows: DataFrame, name: str) -> pa.Table:
+def fetch_bounded(rows: DataFrame, name: str, max_rows: int = MAX_MODEL_ROWS) -> pa.Table:
     """Fetch a model table, refusing one that is too large or has gaps."""
-    table = rows.limit(MAX_MODEL_ROWS + 1).toArrow()
-    if len(table) > MAX_MODEL_ROWS:
-        raise ValueError(f"{name} has more than {MAX_MODEL_ROWS} rows, too many to hand to every executor")
+    table = rows.limit(max_rows + 1).toArrow()
+    if len(table) > max_rows:
+        raise ValueError(f"{name} has more than {max_rows} rows, too many to hand to every executor")
     if incomplete := [column for column in table.column_names if table[column].null_count]:
         raise SchemaError(f"{name} lacks values in {', '.join(incomplete)}")
     return table
 
 
-def _fetch_with_inputs(spark: SparkSession, folder: str, name: str) -> tuple[ModelInputs, pa.Table]:
+def _fetch_with_inputs(
+    spark: SparkSession, folder: str, name: str, max_rows: int = MAX_MODEL_ROWS
+) -> tuple[ModelInputs, pa.Table]:
     def fetch(table: str) -> pa.Table:
-        return fetch_bounded(spark.read.schema(TABLES[table]).parquet(f"{folder}/{table}.parquet"), table)
+        return fetch_bounded(spark.read.schema(TABLES[table]).parquet(f"{folder}/{table}.parquet"), table, max_rows)
 
     features, parameters = concurrently(spark, lambda: fetch("model_features"), lambda: fetch(name))
     ordered = features.sort_by("feature_no").to_pylist()
@@ -66,9 +68,9 @@ def forest_from_nodes(inputs: ModelInputs, nodes: pa.Table) -> ForestModel:
     return ForestModel(inputs, trees)
 
 
-def load_forest(spark: SparkSession, folder: str) -> ForestModel:
+def load_forest(spark: SparkSession, folder: str, max_nodes: int = MAX_MODEL_ROWS) -> ForestModel:
     """Load the forest of a folder."""
-    return forest_from_nodes(*_fetch_with_inputs(spark, folder, "forest_nodes"))
+    return forest_from_nodes(*_fetch_with_inputs(spark, folder, "forest_nodes", max_nodes))
 
 
 def _forest_nodes(spark: SparkSession, forest: ForestModel) -> DataFrame:
@@ -105,7 +107,7 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     write_report(spark, {"model": model.name, "features": model.inputs.features}, folder, "model")
 
 
-def load_model(spark: SparkSession, folder: str) -> Model:
+def load_model(spark: SparkSession, folder: str, max_nodes: int = MAX_MODEL_ROWS) -> Model:
     """Load whichever model `save_model` kept in a folder last."""
     is_forest = read_report(spark, folder, "model")["model"] == ForestModel.name
-    return load_forest(spark, folder) if is_forest else load_logistic(spark, folder)
+    return load_forest(spark, folder, max_nodes) if is_forest else load_logistic(spark, folder)

@@ -29,10 +29,17 @@ def _share(part: str, whole: str) -> str:
 _F1 = _share("2 * tp", "2 * tp + fp + fn")
 
 
-def confusion(scores: DataFrame) -> DataFrame:
-    """Per model: the confusion counts, accuracy, and the precision, recall and F1 of the fraud class."""
+def _for_every_model(counted: DataFrame, models: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """One row per model, with counts of 0 for a model that has no labelled score."""
+    listed = small_table(counted.sparkSession, zip(models), "model STRING")
+    return listed.join(counted, "model", "left").fillna(0, list(counts))
+
+
+def confusion(scores: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Per listed model: the confusion counts, accuracy, and the precision, recall and F1 of the fraud class."""
+    outcomes = scores.where("class IS NOT NULL").groupBy("model").agg(*named(**_OUTCOMES))
     return with_columns(
-        scores.where("class IS NOT NULL").groupBy("model").agg(*named(**_OUTCOMES)),
+        _for_every_model(outcomes, models, list(_OUTCOMES)),
         precision_score=_share("tp", "tp + fp"),
         recall_score=_share("tp", "tp + fn"),
         accuracy=_share("tp + tn", "tp + tn + fp + fn"),
@@ -41,9 +48,10 @@ def confusion(scores: DataFrame) -> DataFrame:
 
 
 class ThresholdSweep:
-    """What each model flags as its alert threshold falls through its distinct scores. Scores are read once."""
+    """What each listed model flags as its alert threshold falls through its distinct scores. Scores are read once."""
 
-    def __init__(self, scores: DataFrame):
+    def __init__(self, scores: DataFrame, models: Sequence[str]):
+        self._models = models
         descending = named(descending=f"-{rounded('probability', SCORE_DECIMALS)}")
         steps = scores.where("class IS NOT NULL").groupBy("model", *descending).agg(*named(**_OUTCOMES))
         self._steps = materialize(steps, "score_steps")
@@ -65,14 +73,15 @@ class ThresholdSweep:
                 recall_score=f"try_divide(caught, {lookup('model', frauds)})",
             ),
         )
-        starts = [(model, 0, None, 0, 0, 1.0, 0.0) for model in frauds]
+        starts = [(model, 0, None, 0, 0, 1.0, 0.0) for model in self._models]
         schema = ", ".join(f"{name} {type_name}" for name, type_name in points.dtypes)
         return points.unionByName(small_table(points.sparkSession, starts, schema))
 
-    def leaderboard(self, preference: Sequence[str]) -> DataFrame:
-        """The models ranked by average precision, then F1, then their place in `preference`.
+    def totals(self) -> DataFrame:
+        """Per model: its row and confusion counts, `average_precision` and `roc_auc`.
 
-        Average precision is the step sum over the curve; the area under its trapezoids would differ.
+        Average precision is the step sum over the curve; the area under its trapezoids would differ. ROC-AUC is
+        the share of pairs of a fraud and a legitimate row in which the fraud scores higher, ties counting half.
         """
         totals = self._swept.groupBy("model").agg(
             *named(
@@ -80,11 +89,16 @@ class ThresholdSweep:
                 fraud_rows="max(caught)",
                 **{name: f"sum({name})" for name in _OUTCOMES},
                 average_precision="try_divide(sum((fn + tp) * (caught / flagged)), max(caught))",
+                roc_auc="try_divide(sum((tn + fp) * (caught - (fn + tp) / 2)), double(max(caught)) * sum(tn + fp))",
             )
         )
+        return _for_every_model(totals, self._models, ["scored_rows", "fraud_rows", *_OUTCOMES])
+
+    def leaderboard(self) -> DataFrame:
+        """The models ranked by average precision, then F1, then their place in the list."""
         order = (
             f"{rounded('coalesce(average_precision, 0D)', 12)} DESC, {_F1} DESC, "
-            f"array_position({array_of(map(literal, preference))}, model)"
+            f"array_position({array_of(map(literal, self._models))}, model)"
         )
         rank = f"row_number() OVER (ORDER BY {order})"
-        return with_columns(totals, f1=_F1, rank=rank, is_best=f"{rank} = 1")
+        return with_columns(self.totals(), f1=_F1, rank=rank, is_best=f"{rank} = 1")

@@ -7,15 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.sql import named
 from txnrisk.operators import amounts, fraud_rates, profiling
+from txnrisk.operators.anomalies import flag_outliers
 from txnrisk.operators.correlation import correlation_matrix, correlations_with_label
 from txnrisk.operators.quantiles import approximate_quantiles
 from txnrisk.plans.cleaning import processed_cards, processed_purchases
 from txnrisk.plans.features import feature_table
 from txnrisk.session import concurrently
 from txnrisk.sources.csv_files import write_csv
-from txnrisk.sources.schemas import CARD_FIELDS, CARD_PREDICTORS
-from txnrisk.sources.storage import write_table
+from txnrisk.sources.schemas import CARD_FIELDS, CARD_PREDICTORS, MEASUREMENTS
+from txnrisk.sources.storage import write_report, write_table
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.workspace import job_folder, materialize
 
@@ -48,9 +50,9 @@ def fraud_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_rates.rates_by_amount_band(read_table(spark, data_dir, "card_payments"))
 
 
-def fraud_by_risk_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_by_risk_flag(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """How well each flag of the feature table separates fraud from legitimate purchases."""
-    return fraud_rates.rates_by_flag(feature_table(spark, data_dir))
+    return fraud_rates.rates_by_flag(feature_table(spark, data_dir, features_dir))
 
 
 def card_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,15 +102,15 @@ def amount_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.cumulative_distribution(read_table(spark, data_dir, "purchases"), "purchase_value")
 
 
-def label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_correlations(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Every numeric feature ranked by its correlation with fraud, with the ten at each end marked."""
-    features = feature_table(spark, data_dir)
+    features = feature_table(spark, data_dir, features_dir)
     return correlations_with_label(features, profiling.predictor_columns(features))
 
 
-def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlation_matrix(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """The correlation of every pair of numeric features, which reveals the redundant ones."""
-    features = feature_table(spark, data_dir)
+    features = feature_table(spark, data_dir, features_dir)
     return correlation_matrix(features, [*profiling.predictor_columns(features), "class"])
 
 
@@ -117,6 +119,23 @@ def card_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(read_table(spark, data_dir, "card_payments"), CARD_FIELDS.names)
 
 
+def detect_card_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score how unusual each processed card payment is in its measurements and amount, without using labels.
+
+    Writes the `outliers` and a report that compares their fraud rate with that of the rest.
+    """
+    folder = job_folder(spark, output_dir, "detect_card_anomalies")
+    payments = materialize(processed_cards(spark, data_dir), "processed_cards")
+    scored = flag_outliers(payments, [*MEASUREMENTS, "amount"])
+    write_table(scored.where("is_outlier").drop("is_outlier"), folder, "outliers")
+    sides = {
+        name: f"struct(count_if({side}) AS row_count, avg(IF({side}, class, NULL)) AS fraud_rate)"
+        for name, side in {"outliers": "is_outlier", "others": "NOT is_outlier"}.items()
+    }
+    write_report(spark, scored.agg(*named(**sides)).first().asDict(recursive=True), folder, "anomaly_report")
+    return scored.select("txn_id", "class", "anomaly_score", "threshold", "is_outlier")
+
+
 def _processed_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return concurrently(
         spark,

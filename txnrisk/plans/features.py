@@ -10,8 +10,9 @@ from txnrisk.operators import row_features, user_features
 from txnrisk.operators.linking import group_linked_accounts
 from txnrisk.plans.cleaning import processed_purchases
 from txnrisk.plans.geolocation import purchases_and_geolocator
+from txnrisk.sources.csv_files import write_csv
 from txnrisk.sources.storage import write_table
-from txnrisk.sources.tables import read_table
+from txnrisk.sources.tables import nans_to_nulls, read_stored, read_table
 from txnrisk.sources.workspace import job_folder, materialize
 
 
@@ -42,7 +43,8 @@ def frequency_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the gap to its account's previous one, the account's pace, and rapid and burst flags."""
-    return _derived(read_table(spark, data_dir, "purchases"), user_features.with_velocity_features)
+    purchases = read_table(spark, data_dir, "purchases").select("txn_id", "user_id", "purchase_time")
+    return _derived(purchases, user_features.with_velocity_features)
 
 
 def behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +68,29 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_linked_accounts(read_table(spark, data_dir, "purchases"))
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed purchases with all their features, not yet stored."""
+def feature_table(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
+    """The feature table for a single pass: the one that `engineer_features` left in `features_dir`, or a new one."""
+    if features_dir is not None:
+        return nans_to_nulls(read_stored(spark, features_dir, "features"))
     return user_features.build_feature_table(materialize(processed_purchases(spark, data_dir), "processed_purchases"))
 
 
-def engineer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean and geolocate the purchases and add all sixty features. Writes and returns the `features` table."""
-    return write_table(feature_table(spark, data_dir), job_folder(spark, output_dir, "engineer_features"), "features")
+def stored_features(spark: SparkSession, source_dir: str, features_dir: str | None = None) -> DataFrame:
+    """The feature table for several passes: the one in `features_dir`, or else one built and stored now."""
+    features = feature_table(spark, source_dir, features_dir)
+    return materialize(features, "features") if features_dir is None else features
+
+
+def engineer_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Clean and geolocate the purchases and add all sixty features. Writes and returns the `features` table.
+
+    Other jobs start from it when they get `output_dir` as their `features_dir`. With `csv_dir`, a copy for
+    other tools is written there as CSV.
+    """
+    folder = job_folder(spark, output_dir, "engineer_features")
+    features = write_table(feature_table(spark, data_dir), folder, "features")
+    if csv_dir is not None:
+        write_csv(features, csv_dir, "features")
+    return features

@@ -6,23 +6,39 @@ range of a location list wins, and the first of several equal purchases is the o
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from txnrisk.functions.addresses import dotted_address
-from txnrisk.functions.sql import named, with_columns
+from txnrisk.functions.addresses import dotted_address, dotted_number
+from txnrisk.functions.sql import array_of, literal, lookup, named, with_columns
 from txnrisk.operators.cleaning import coerce_types
 from txnrisk.operators.ordering import OrderedGroups
-from txnrisk.operators.skew import lookup_join
+from txnrisk.operators.profiling import union_all
+from txnrisk.operators.skew import MeasuredTable, lookup_join
+from txnrisk.session import concurrently
 from txnrisk.sources.csv_files import read_csv_as_text
-from txnrisk.sources.schemas import TABLES, require_columns
-from txnrisk.sources.storage import write_parquet
-from txnrisk.sources.workspace import materialize
+from txnrisk.sources.export_lines import BAD_SHAPE, NUMBER, OK, matches, parse_lines, split_fields
+from txnrisk.sources.schemas import TABLES, WHOLE_FILES, require_columns, require_schema
+from txnrisk.sources.storage import claim_output, write_parquet, write_report, write_table
+from txnrisk.sources.tables import read_stored
+from txnrisk.sources.workspace import job_folder, materialize
 
 TYPED_TABLES = ("purchases", "card_payments", "ip_ranges")
 LINE_TABLES = ("purchase_csv_lines", "card_csv_lines")
 # Header names, in lower case, that other tools use for a declared column.
 HEADER_ALIASES = {"time": "time_seconds"}
 
+BAD_HEADER = "bad_header"
+# The table of whole delivered files for each dataset.
+DELIVERIES = {"purchases": "raw_purchase_files", "ip_ranges": "raw_range_files", "card_payments": "raw_card_files"}
+REPORTED_FILES = 1000
+
+# A delivered file lands in a folder whose name holds its id, shifted and padded so that names sort like ids.
+_FILE_KEY = f"lpad(string(file_id + {2**63}BD), 20, '0')"
+_FILE_ID = f"try_cast(try_cast(regexp_extract(file, 'file_key=([0-9]+)/') AS DECIMAL(20)) - {2**63}BD AS BIGINT)"
+
 
 def _with_line_positions(scan: DataFrame) -> DataFrame:
     """Add each row's `_file`, and its position from 1 in that file, `_line_no`, and in all files, `_position`.
@@ -36,7 +52,7 @@ def _with_line_positions(scan: DataFrame) -> DataFrame:
     splits = rows.groupBy("_file", "_split").agg(*named(_rows="count(*)", _last_serial="max(_serial)", _all="0"))
     in_file = OrderedGroups(materialize(splits, "splits"), "_file", ["_split"]).with_running(_in_file=("sum", "_rows"))
     overall = OrderedGroups(in_file, "_all", ["_file", "_split"]).with_running(_overall=("sum", "_rows"))
-    return lookup_join(rows, materialize(overall, "split_ends"), ["_file", "_split"], ["_serial"]).select(
+    return lookup_join(rows, MeasuredTable.store(overall, "split_ends"), ["_file", "_split"], ["_serial"]).select(
         *scan.columns,
         "_file",
         *named(_line_no="_in_file - (_last_serial - _serial)", _position="_overall - (_last_serial - _serial)"),
@@ -57,14 +73,117 @@ def _raw_lines(spark: SparkSession, csv_path: str) -> DataFrame:
     return lines.select(*named(line_id="_position", file_name="_file", line_no="int(_line_no)", line_text="value"))
 
 
-def import_csv(spark: SparkSession, data_dir: str, table: str, csv_path: str) -> DataFrame:
+def import_table(spark: SparkSession, data_dir: str, table: str, csv_path: str) -> DataFrame:
     """Write a new input table of the data folder from a CSV file, folder or pattern, and return it.
 
     For `purchases`, `card_payments` and `ip_ranges` the columns are found by header, in any case and order.
     Addresses may be dotted or numeric, and a value that breaks its type fails the import. For exports that
-    may hold bad lines, import `purchase_csv_lines` or `card_csv_lines` and let ingestion sort them out.
+    may hold bad lines, use `import_csv`, or import `purchase_csv_lines` or `card_csv_lines` for ingestion.
     """
     if table not in TYPED_TABLES + LINE_TABLES:
         raise ValueError(f"Cannot import {table!r}; choose one of {', '.join(TYPED_TABLES + LINE_TABLES)}")
     rows = _typed_rows(spark, csv_path, table) if table in TYPED_TABLES else _raw_lines(spark, csv_path)
     return write_parquet(rows, f"{data_dir}/{table}.parquet")
+
+
+def _land_files(spark: SparkSession, data_dir: str, dataset: str, folder: str) -> str:
+    """Let the executors write each delivered content as a file of its own, and return the folder of them."""
+    files = read_stored(spark, data_dir, DELIVERIES[dataset])
+    require_schema(files, WHOLE_FILES, DELIVERIES[dataset])
+    path = claim_output(spark, folder, f"{dataset}_files.csv")
+    keyed = files.where("content IS NOT NULL").select(*named(file_key=_FILE_KEY), "content")
+    keyed.write.mode("overwrite").partitionBy("file_key").text(path, lineSep="\r\n")
+    return path
+
+
+def _rows_by_header(scan: DataFrame, fields: StructType) -> DataFrame:
+    """The data lines with their `file`, `row_no`, `position` and text as `written`, and their fields in declared order.
+
+    `line_text` holds those reordered fields, and `fault` says why there are none.
+    """
+    texts = scan.select(*named(written=r"regexp_replace(value, r'\r\z', '')")).where("written != ''")
+    lines = _with_line_positions(texts).selectExpr(
+        "_file AS file", "_line_no - 1 AS row_no", "_position AS position", "written"
+    )
+    title = "lower(IF(startswith(name, chr(34)), substring(name, 2, length(name) - 2), name))"
+    titles = f"transform(cells, name -> coalesce({lookup(title, HEADER_ALIASES, 'STRING')}, {title}))"
+    wanted = array_of(map(literal, fields.names))
+    split = with_columns(lines, cells=split_fields("written"))
+    headers = with_columns(split.where("row_no = 0"), titles=titles).select(
+        "file",
+        *named(
+            width="size(cells)",
+            places=f"transform({wanted}, name -> int(array_position(titles, name)) - 1)",
+            is_sound=f"array_join(cells, ',') = written AND forall({wanted}, name -> "
+            "size(array_remove(titles, name)) = size(titles) - 1)",
+        ),
+    )
+    rows = lookup_join(split, MeasuredTable.store(headers, "headers"), ["file"], ["position"])
+    is_misshapen = "size(cells) != width OR array_join(cells, ',') != written"
+    return rows.select(
+        *lines.columns,
+        *named(
+            fault=f"CASE WHEN NOT is_sound THEN '{BAD_HEADER}' WHEN {is_misshapen} THEN '{BAD_SHAPE}' END",
+            line_text="array_join(transform(places, place -> get(cells, place)), ',', '')",
+        ),
+    )
+
+
+def _import_dataset(scan: DataFrame, dataset: str, folder: str) -> tuple[DataFrame, dict]:
+    """Write one dataset's table, and return all its data lines and its part of the report."""
+    key, fields = TABLES[dataset].names[0], TABLES[dataset][1:]
+    parsed = parse_lines(with_columns(_rows_by_header(scan, fields), line_no="0"), fields)
+    judged = with_columns(parsed, status="coalesce(fault, status)").drop("fault", "line_text", "line_no")
+    lines = materialize(with_columns(judged, written=f"IF(status = '{OK}', NULL, written)"), "imported_lines")
+
+    addresses = [name for name in fields.names if name.endswith("ip_address")]
+    is_no_record = f"row_no = 0 OR status != '{OK}'"
+    numeric = {f"numeric_{name}": f"bool_and({is_no_record} OR {matches(name, NUMBER)})" for name in addresses}
+    traits = named(file_id=f"coalesce({_FILE_ID}, min(position))", bad_header=f"bool_or(status = '{BAD_HEADER}')")
+    files = MeasuredTable.store(lines.groupBy("file").agg(*traits, *named(**numeric)), "imported_files")
+    values = {"row_id": "position"} | {name: name for name in fields.names}
+    for name in addresses:
+        values[name] = f"IF(numeric_{name}, {dotted_number(f'try_cast({name} AS DOUBLE)')}, {name})"
+    rows = lookup_join(lines.where("row_no > 0"), files, ["file"], ["position"]).select(
+        *named(dataset=literal(dataset)),
+        *("file_id", "file", "row_no", "status", "written"),
+        *named(**{name: f"IF(status = '{OK}', {value}, NULL)" for name, value in values.items()}),
+    )
+    table = write_table(rows.where(f"status = '{OK}'").selectExpr(f"row_id AS {key}", *fields.names), folder, dataset)
+    unreadable = files.rows.where("bad_header").select("file_id", "file")
+    listed = [row.asDict() for row in unreadable.orderBy("file_id").limit(REPORTED_FILES).collect()]
+    return rows, {"rows_loaded": table.count(), "bad_headers": unreadable.count(), "files_with_bad_header": listed}
+
+
+def import_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    purchases_csv: str | None = None,
+    ranges_csv: str | None = None,
+    cards_csv: str | None = None,
+) -> DataFrame:
+    """Load header-named CSV files into `purchases`, `ip_ranges` and `card_payments`. Returns every data line.
+
+    Each dataset comes from the given file or folder, or else from its table of delivered files in the data
+    folder, which is first written out as files. A missing one fails the job before any table is written.
+    Columns are found by each file's own header, in any case and order. Where a file writes all addresses of a
+    column as numbers, they become dotted. Keys rise with file and line, so a rerun gives the same ones.
+    Lines under an incomplete header, of the wrong shape or with a bad value go to `quarantine`, and a report
+    counts the rows loaded and names the first files with a bad header.
+    """
+    folder = job_folder(spark, output_dir, "import_csv")
+
+    def scan(dataset: str, path: str | None) -> DataFrame:
+        source = path or _land_files(spark, data_dir, dataset, folder)
+        return spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
+
+    given = zip(DELIVERIES, (purchases_csv, ranges_csv, cards_csv))
+    scans = concurrently(spark, *(partial(scan, dataset, path) for dataset, path in given))
+    imports = (partial(_import_dataset, lines, dataset, folder) for lines, dataset in zip(scans, DELIVERIES))
+    tables, reports = zip(*concurrently(spark, *imports))
+    rows = union_all(tables)
+    bad_lines = rows.where(f"status != '{OK}'").withColumnRenamed("written", "line_text")
+    write_table(bad_lines.select("dataset", "file_id", "file", "row_no", "line_text", "status"), folder, "quarantine")
+    write_report(spark, dict(zip(DELIVERIES, reports)), folder, "import_report")
+    return rows.select(*(name for name in rows.columns if name not in ("file", "written", "class")), "class")

@@ -51,6 +51,7 @@ IP_RANGES = _schema(
 PURCHASE_FIELDS = PURCHASES[1:]
 CARD_FIELDS = CARD_PAYMENTS[1:]
 EXPORT_LINES = _schema(line_id=LongType(), file_name=StringType(), line_no=IntegerType(), line_text=StringType())
+WHOLE_FILES = _schema(file_id=LongType(), file_name=StringType(), content=StringType())
 
 MODEL_FEATURES = _schema(feature=StringType(), feature_no=IntegerType(), fill_value=DoubleType())
 LOGISTIC_WEIGHTS = _schema(term=StringType(), weight=DoubleType())
