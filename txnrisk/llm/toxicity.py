@@ -51,7 +51,9 @@ SCORING_BYTES = 8 * 2**20
 # Inflected forms pool their evidence under prefixes of these lengths.
 STEM_BYTES = (4, 5, 6, MAX_SPAN_BYTES)
 INNOCENT_USE = 0.1
-MIN_EVIDENCE_SHARE = 0.15
+# A span marks its sentence if it has this log-likelihood ratio, and this share of the highest in its text.
+MIN_EVIDENCE = 7.0
+MIN_EVIDENCE_SHARE = 0.08
 
 _PUNCTUATION = NOT_ALPHANUMERIC.replace(b" ", b"")
 
@@ -112,7 +114,7 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) ->
     suspicion = _evidence(spans, span, text, is_toxic)
     strongest = _highest(text, suspicion[span], len(texts))
     best = strongest[is_toxic].max()
-    needed = np.maximum(MIN_EVIDENCE_SHARE * strongest, min(math.log(len(spans)), 0.75 * best)).clip(max=best)
+    needed = np.maximum(MIN_EVIDENCE_SHARE * strongest, min(MIN_EVIDENCE, 0.75 * best)).clip(max=best)
     is_witness = is_toxic[text] & (suspicion[span] >= needed[text])
     in_toxic_sentence, in_clean_sentence = (np.bincount(sentence, is_witness) > 0)[sentence], ~is_toxic[text]
 
