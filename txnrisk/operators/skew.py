@@ -52,6 +52,11 @@ class MeasuredTable:
         stored = materialize(rows.observe(measures, *named(count="count(*)", total_bytes=_total_bytes(rows))), label)
         return cls(stored, **measures.get)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can hold a copy."""
+        return self.total_bytes <= BROADCAST_LIMIT_BYTES
+
     def select(self, *expressions: str) -> MeasuredTable:
         """Some of the columns, perhaps renamed. The measure stays, as an upper bound."""
         return replace(self, rows=self.rows.selectExpr(*expressions))
@@ -119,7 +124,7 @@ def lookup_join(
     The frequent keys are found in `keys`, if that offers the same keys more cheaply than `rows` does.
     """
     if isinstance(table, MeasuredTable):
-        table, is_small = table.rows, table.total_bytes <= BROADCAST_LIMIT_BYTES
+        table, is_small = table.rows, table.is_small
     else:
         is_small = fits_broadcast(table)
     if is_small:
