@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +28,7 @@ END_ID = 0
 SHARD_TEXT_BYTES = 128 * 2**20
 MIN_SHARD_TEXT_BYTES = 2 * 2**20
 MAX_SHARDS = 2**20
-CHUNKS_PER_DICTIONARY = 48
+ENCODING_BYTES = 2 * 2**20
 
 STRIPE_BYTES = 16 * 2**20
 ROWS_PER_INDEX_ENTRY = 1000
@@ -68,13 +67,13 @@ def write_token_files(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = None, 0
-        for chunks in batched(text_chunks(batches), CHUNKS_PER_DICTIONARY):
+        for chunk in text_chunks(batches, ENCODING_BYTES):
             encoder = encoder or BatchEncoder(definition)
-            for chunk, ids in zip(chunks, encoder.encode([chunk["text"] for chunk in chunks], end_id)):
-                starts = written + ids.offsets.to_numpy().astype(np.int64)
-                written = starts[-1]
-                placed = {"start_in_shard": starts[:-1], "n_tokens": np.diff(starts), "ids": ids}
-                yield pa.record_batch({"doc_id": chunk["doc_id"], "shard": chunk["shard"]} | placed)
+            ids = encoder.encode(chunk["text"], end_id)
+            starts = written + ids.offsets.to_numpy().astype(np.int64)
+            written = starts[-1]
+            placed = {"start_in_shard": starts[:-1], "n_tokens": np.diff(starts), "ids": ids}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "shard": chunk["shard"]} | placed)
 
     key = F.asc_nulls_last("sort_key")
     ordered = (

@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from txnrisk.llm.words import as_bytes, as_strings, offsets_of, translated
 
 PIECES_PER_STRING = 64
 STRINGS_PER_CALL = 16
+MAX_REMEMBERED_BYTES = 16 * 2**20
 
 _SPACE, _NEWLINE, _UNSURE, _LETTER, _MARK, _VISIBLE = range(6)
 # The bytes that can start a white-space character beyond ASCII.
@@ -57,6 +58,10 @@ class BatchEncoder:
         )
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._pieces = self._piece_ids = pa.array([], pa.large_binary())
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of the texts, and the first piece of each text."""
@@ -70,7 +75,7 @@ class BatchEncoder:
             is_cut[:-2] |= is_last_blank
             is_cut[1:-1] |= (is_last_blank & (kind == _NEWLINE)) | ((kind == _LETTER) & (following == _MARK))
         cuts = np.flatnonzero(is_cut)
-        return as_strings(data, cuts).cast(pa.binary()), np.searchsorted(cuts, bounds)
+        return as_strings(data, cuts), np.searchsorted(cuts, bounds)
 
     def _encode_each(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all strings in a row, and how many each one has."""
@@ -94,15 +99,24 @@ class BatchEncoder:
         places = np.where(is_joinable, np.cumsum(is_joinable), len(joined_counts) + np.cumsum(~is_joinable)) - 1
         return as_strings(ids.view(np.uint8), ids.itemsize * offsets).take(places)
 
-    def encode(self, chunks: Sequence[pa.Array], end_id: int) -> Iterator[pa.ListArray]:
-        """For each chunk of texts, the ids of every text followed by `end_id`. The chunks share their pieces."""
-        pieces, text_starts = zip(*map(self._cut, chunks))
-        numbered = pa.chunked_array(pieces).dictionary_encode()
-        del pieces
-        encoded = self._encode_pieces(numbered.chunks[-1].dictionary if len(numbered) else pa.array([], pa.binary()))
-        numbers = pa.chunked_array([part.indices for part in numbered.chunks], pa.int32())
-        for firsts, start in zip(text_starts, offsets_of([firsts[-1] for firsts in text_starts])):
-            _, offsets, data = encoded.take(numbers.slice(start, firsts[-1]).combine_chunks()).buffers()
-            bounds = np.frombuffer(offsets, np.int64, firsts[-1] + 1)[firsts] // 4
-            ids = np.insert(np.frombuffer(data, np.int32, bounds[-1]), bounds[1:], end_id)
-            yield pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ids)
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, as bytes. Only those that earlier calls have not seen are encoded."""
+        if self._pieces.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        found = pc.index_in(self._pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        unseen = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(unseen))
+        self._pieces = pa.concat_arrays([self._pieces, unseen])
+        self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(unseen)])
+        return self._piece_ids.take(places)
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of every text, followed by `end_id`."""
+        pieces, firsts = self._cut(texts)
+        numbered = pieces.dictionary_encode()
+        _, offsets, data = self._look_up(numbered.dictionary).take(numbered.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(pieces) + 1)[firsts] // 4
+        ids = np.insert(np.frombuffer(data, np.int32, bounds[-1]), bounds[1:], end_id)
+        return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ids)
