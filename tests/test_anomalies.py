@@ -19,7 +19,8 @@ def test_units_constants_and_dependent_columns_change_no_score(spark):
     lower, upper = np.quantile(expected, [0.25, 0.75])
     assert found["anomaly_score"].to_numpy() == pytest.approx(expected)
     assert found["is_outlier"].to_pylist() == (expected > upper + 1.5 * (upper - lower)).tolist()
-    assert flag_outliers(table, list("de")).selectExpr("max(anomaly_score)", "bool_or(is_outlier)").first() == (0, False)
+    featureless = flag_outliers(table, list("de"))
+    assert featureless.selectExpr("max(anomaly_score)", "bool_or(is_outlier)").first() == (0, False)
 
 
 def test_card_scores_sum_to_the_rank_and_outliers_are_written(spark, small_dir, tmp_path):

@@ -16,6 +16,7 @@ from txnrisk.sources.tables import read_table, small_table
 from txnrisk.streaming import monitoring, monitoring_sql, runner
 
 SCORES = "model STRING, class INT, probability DOUBLE"
+HISTORY = "txn_id BIGINT, user_id BIGINT, purchase_time TIMESTAMP_NTZ, slot BIGINT, day INT"
 
 
 def test_every_model_is_reported_before_any_label_arrives(spark):
@@ -68,7 +69,7 @@ def test_batches_need_no_success_files(spark, awkward_dir, tmp_path, job, expect
 def test_a_late_purchase_reads_only_the_days_around_it_from_a_few_folders(spark, tmp_path):
     def at_midnight(day):
         row = (day, 1, datetime(1970, 1, 1) + timedelta(days=day), 288 * day, day)
-        return small_table(spark, [row], "txn_id BIGINT, user_id BIGINT, purchase_time TIMESTAMP_NTZ, slot BIGINT, day INT")
+        return small_table(spark, [row], HISTORY)
 
     history = BatchTable(spark, str(tmp_path), at_midnight(0).schema, partition_by=("day",))
     for day in range(5):
@@ -102,6 +103,7 @@ def test_a_forest_that_could_grow_too_large_is_refused_before_training(noisy_row
 
 def test_one_chosen_payment_is_explained_and_an_unknown_one_refused(spark, small_dir):
     chosen = read_rows(small_dir, "card_payments")[7]["txn_id"]
-    assert [row.txn_id for row in explanation.contribution_waterfall(spark, small_dir, chosen).collect()] == [chosen] * 15
+    steps = explanation.contribution_waterfall(spark, small_dir, chosen).collect()
+    assert [row.txn_id for row in steps] == [chosen] * 15
     with pytest.raises(ValueError, match="no payment with id -5"):
         explanation.contribution_waterfall(spark, small_dir, -5)

@@ -14,7 +14,7 @@ FILES = {
     "purchases": {
         10: "\n".join([",".join(PURCHASE_FIELDS.names), PURCHASE.format(39, "1.2"), PURCHASE.format(40, "1.0.0.9")]),
         9: "\r\n".join(
-            ["﻿" + ",".join(PURCHASE_FIELDS.names), PURCHASE.format(41, "258.7"), "", PURCHASE.format("old", "x")]
+            ["\ufeff" + ",".join(PURCHASE_FIELDS.names), PURCHASE.format(41, "258.7"), "", PURCHASE.format("old", "x")]
         ),
         11: None,
         12: "",
@@ -33,7 +33,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         columns = {"file_id": list(files), "file_name": list(map(str, files)), "content": list(files.values())}
         pq.write_table(pa.table(columns), tmp_path / f"{DELIVERIES[dataset]}.parquet")
     output = tmp_path / "out"
-    rows = {(row["dataset"], row["file_id"], row["row_no"]): row for row in records(import_csv(spark, tmp_path, output))}
+    lines = records(import_csv(spark, tmp_path, output))
+    rows = {(row["dataset"], row["file_id"], row["row_no"]): row for row in lines}
     assert {key: row["status"] for key, row in rows.items() if row["status"] != "ok"} == {
         ("purchases", 9, 2): "bad_value",
         ("ip_ranges", -3, 2): "bad_shape",
@@ -46,7 +47,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ranges = sorted(read_rows(output, "ip_ranges"), key=lambda row: row["range_id"])
     assert [list(row.values())[1:] for row in ranges] == [[None, "0.0.1.0", 'A, "B"'], ["0.0.0.0", None, "C"]]
     assert list(read_rows(output, "card_payments")[0].values())[1:] == [*[1.5] * 30, 1]
-    assert {row["line_text"] for row in read_rows(output, "quarantine")} == {PURCHASE.format("old", "x"), "short", "D,1"}
+    quarantined = {row["line_text"] for row in read_rows(output, "quarantine")}
+    assert quarantined == {PURCHASE.format("old", "x"), "short", "D,1"}
     report = read_json(output, "import_report")["ip_ranges"]
     assert (report["rows_loaded"], [file["file_id"] for file in report["files_with_bad_header"]]) == (2, [4, 5])
 

@@ -93,7 +93,8 @@ def test_history_grows_purchase_by_purchase(spark, shop):
     found = columns_of(features.point_in_time_features(spark, data_dir))
     assert found["transactions_so_far"] == [3, 1, 2] and found["lifetime_days_so_far"] == [3, 1, 1]
     assert found["total_value_so_far"] == [15, 10, 10] and found["avg_value_so_far"] == [7.5, 10, 10]
-    assert (found["devices_so_far"], found["ips_so_far"], found["countries_so_far"]) == ([2, 1, 2], [3, 1, 2], [2, 1, 1])
+    assert found["devices_so_far"] == [2, 1, 2] and found["ips_so_far"] == [3, 1, 2]
+    assert found["countries_so_far"] == [2, 1, 1]
 
 
 def test_a_value_on_a_bin_edge_goes_up(spark, shop):

@@ -34,7 +34,7 @@ def total_order(exact: str, inexact: str) -> str:
     """A decimal that sorts like the total of a `money` sum and an `excess` sum, and equals it wherever it fits."""
     total, wide = f"(double({exact}) + {inexact})", "DECIMAL(38, 6)"
     beyond = f"CAST(signum({total}) * 1e30 AS {wide}) + CAST(signum({total}) * ln(abs({total})) * 1e12 AS {wide})"
-    return f"CASE WHEN {inexact} = 0 THEN {exact} WHEN abs({total}) < 1e30 THEN CAST({total} AS {wide}) ELSE {beyond} END"
+    return f"IF({inexact} = 0, {exact}, IF(abs({total}) < 1e30, CAST({total} AS {wide}), {beyond}))"
 
 
 def flag(condition: str) -> str:
