@@ -31,13 +31,15 @@ def test_exactly_the_repeated_windows_go(spark, width, bucket_bytes):
     rows = [(500, "la " * 90), (501, "tick tock " * 40), (502, " ".join(rng.choices("ab", k=4000)))]
     for no in range(300):
         quoted = "\n".join(passage[rng.randrange(30) :][: rng.randrange(15, 45)])
-        rows.append((no * 7 % 300, f"{prose(no % 25, no)}  {quoted.upper() if no % 50 == 0 else quoted} {prose(9, -no)}"))
+        quoted = quoted if no % 50 else quoted.upper()
+        rows.append((no * 7 % 300, f"{prose(no % 25, no)}  {quoted} {prose(9, -no)}"))
     found = remove_repeated_passages(documents(spark, rows + ODD_ROWS), width, False, bucket_bytes)
     assert in_order(found.drop("removed").collect()) == in_order(removals_by_hand(rows + ODD_ROWS, width))
 
 
 def test_windows_around_a_hot_phrase_scatter():
-    words = Words.split(pa.array([f"{prose(20, no)} {prose(12, 'hot')} {prose(20, -no)}" for no in range(200)]), AS_WRITTEN)
+    texts = [f"{prose(20, no)} {prose(12, 'hot')} {prose(20, -no)}" for no in range(200)]
+    words = Words.split(pa.array(texts), AS_WRITTEN)
     keys, uses = np.unique(substring_dedup._super_kmers(words, 20, np.empty(0, np.uint32))[2], return_counts=True)
     spread = np.unique(substring_dedup._super_kmers(words, 20, keys[uses > 5])[2], return_counts=True)[1]
     assert uses.max() > 100 and spread.max() <= 5

@@ -14,7 +14,7 @@ from txnrisk.llm import tokenization
 from txnrisk.llm.token_files import ROWS_PER_INDEX_ENTRY, TOKENIZER_FILE, read_token_files, write_token_files
 from txnrisk.llm.tokenization import BatchEncoder
 
-PIECES = [*" \n\t\xa0 　\x85\x1c\x00.'a3Éß—😀", "  ", "\n\n", "\r\n", "'s", "'ll", "日本", "<|endoftext|>"]
+PIECES = [*" \n\t\xa0 \u3000\x85\x1c\x00.'a3Éß—😀", "  ", "\n\n", "\r\n", "'s", "'ll", "日本", "<|endoftext|>"]
 
 
 def plain_ids(texts, file=TOKENIZER_FILE):
