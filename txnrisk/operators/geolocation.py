@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.addresses import address_number
 from txnrisk.functions.sql import named, quote, with_columns
-from txnrisk.operators.skew import fits_broadcast, salt_frequent_keys
-from txnrisk.sources.workspace import materialize
+from txnrisk.operators.skew import MeasuredTable, salt_frequent_keys
 
 UNKNOWN_COUNTRY = "Unknown"
 BLOCK_BITS = 14
@@ -79,8 +78,8 @@ class Geolocator:
 
     def __init__(self, ranges: DataFrame):
         self._ranges = ranges
-        self._segments = materialize(flatten_ranges(ranges), "ip_segments")
-        self._is_small = fits_broadcast(self._segments)
+        measured = MeasuredTable.store(flatten_ranges(ranges), "ip_segments")
+        self._segments, self._is_small = measured.rows, measured.is_small
 
     def match(self, rows: DataFrame, address: str = "ip_address") -> DataFrame:
         """Add `ip_number`, null if the address is unreadable, and the winning `range_id` and its `country`."""

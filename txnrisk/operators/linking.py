@@ -18,7 +18,7 @@ from txnrisk.functions.sql import named
 from txnrisk.operators.skew import MeasuredTable, lookup_join
 from txnrisk.operators.user_features import per_user
 from txnrisk.session import concurrently
-from txnrisk.sources.workspace import materialize
+from txnrisk.sources.workspace import discard, materialize
 
 BATCHES_PER_CONTRACTION = 100
 LINKS_PER_TASK = 500_000
@@ -43,13 +43,18 @@ def _store_links(links: DataFrame) -> MeasuredTable:
     """Store the distinct links, contracted in tasks that are filled up so that fewer iterations are needed."""
     distinct = MeasuredTable.store(links.where("node != parent").distinct(), "distinct_links")
     filled = distinct.rows.coalesce(distinct.count // LINKS_PER_TASK + 1)
-    return MeasuredTable.store(filled.mapInArrow(_contract, "node BIGINT, parent BIGINT"), "links")
+    contracted = MeasuredTable.store(filled.mapInArrow(_contract, "node BIGINT, parent BIGINT"), "links")
+    discard(distinct.rows)
+    return contracted
 
 
-def _with_lowest_parent(links: DataFrame, end: str) -> DataFrame:
-    """Add `lowest`, the lowest parent of one end of each link, null if that end has none."""
-    lowest = links.groupBy(*named(**{end: "node"})).agg(*named(lowest="min(parent)"))
-    return lookup_join(links, MeasuredTable.store(lowest, "lowest_parents"), [end], ["node", "parent"])
+def _relink(links: DataFrame, end: str, **ends: str) -> MeasuredTable:
+    """Replace stored links by new `ends`, which can use `lowest`: the lowest parent of one end, or null."""
+    parents = links.groupBy(*named(**{end: "node"})).agg(*named(lowest="min(parent)"))
+    lowest = MeasuredTable.store(parents, "lowest_parents")
+    relinked = _store_links(lookup_join(links, lowest, [end], ["node", "parent"]).select(*named(**ends)))
+    discard(links, lowest.rows)
+    return relinked
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -66,9 +71,8 @@ def connected_components(links: DataFrame) -> MeasuredTable:
     """
     stars = _store_links(links)
     while not _is_settled(stars.rows):
-        large_star = _with_lowest_parent(stars.rows, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
-        small_star = _with_lowest_parent(_store_links(large_star).rows, "node")
-        stars = _store_links(small_star.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent"))
+        large_star = _relink(stars.rows, "parent", node="node", parent="coalesce(lowest, parent)")
+        stars = _relink(large_star.rows, "node", node="IF(parent = lowest, node, parent)", parent="lowest")
     return stars
 
 

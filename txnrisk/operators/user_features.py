@@ -155,7 +155,8 @@ def high_value_threshold(profiles: DataFrame, quantile: Fraction = HIGH_VALUE_QU
     No total lies between the two values that the quantile interpolates, so exceeding the quantile
     means exceeding the lower one, and the comparison stays in exact decimals.
     """
-    totals = RankedValues(profiles, key="0", value=_SPENDING_ORDER, weight="purchases")
+    spending = _SPENDING_ORDER if "excess" in profiles.columns else "spent"
+    totals = RankedValues(profiles, key="0", value=spending, weight="purchases")
     ranks = [(key, int(quantile * (count - 1))) for key, count in totals.counts.items()]
     return next(iter(totals.at(ranks).values()), None)
 

@@ -7,6 +7,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,13 +39,31 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+        file_system, location = _locate(spark, self._path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+    def new_path(self, label: str) -> str:
+        """A path inside the folder that nothing else uses."""
+        return f"{self._path}/{label}-{uuid.uuid4().hex[:12]}"
+
+    def store(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write the rows to a new path and return a scan of them."""
+        path = self.new_path(label)
+        scan = write_parquet(rows, path, partition_by=partition_by)
+        self._tables[scan] = path
+        return scan
+
+    def discard(self, scan: DataFrame) -> None:
+        """Remove the files behind a scan that `store` returned."""
+        file_system, location = _locate(scan.sparkSession, self._tables.pop(scan))
+        file_system.delete(location, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

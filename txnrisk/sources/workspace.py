@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.sources.storage import make_temporary_folder, write_parquet
+from txnrisk.sources.storage import TemporaryFolder
 
-_work_folders: dict[tuple[str, str], str] = {}
+_work_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _lock = threading.Lock()
 
 
@@ -30,24 +29,26 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
 
 
-def _work_folder(spark: SparkSession) -> str:
+def _work_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     with _lock:
         if key not in _work_folders:
-            _work_folders[key] = make_temporary_folder(spark, parent, "txnrisk")
+            _work_folders[key] = TemporaryFolder(spark, parent, "txnrisk")
         return _work_folders[key]
 
 
-def _unique(label: str) -> str:
-    return f"{label}-{uuid.uuid4().hex[:12]}"
-
-
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job writes: the caller's folder, or else a new one that lasts as long as the application."""
-    return str(output_dir) if output_dir is not None else f"{_work_folder(spark)}/{_unique(job)}"
+    return str(output_dir) if output_dir is not None else _work_folder(spark).new_path(job)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into the work folder and return a scan of them."""
-    return write_parquet(rows, f"{_work_folder(rows.sparkSession)}/{_unique(label)}", partition_by=partition_by)
+    return _work_folder(rows.sparkSession).store(rows, label, partition_by)
+
+
+def discard(*scans: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for scan in scans:
+        _work_folder(scan.sparkSession).discard(scan)
