@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -13,6 +15,9 @@ from txnrisk.functions.sql import lookup, named, with_columns
 
 MAX_CLASSES = 256
 
+# Spark's defaults suit short rows. With whole documents, each batch takes several buffers of up to 64 MB off the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.orc.columnarReaderBatchSize": "256"}
+
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "coalesce(CAST(text AS STRING), '')"
 # The caller's columns travel inside this one, where no working column can clash with them.
@@ -24,6 +29,19 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """For the actions inside, apply those of `SMALL_BATCHES` that the session leaves unset. They change no result."""
+    unset = [key for key in SMALL_BATCHES if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, SMALL_BATCHES[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def texts_of(docs: DataFrame, *further: str) -> DataFrame:
     """Only `doc_id`, `text` with null made empty, and the further expressions."""
     return docs.selectExpr(f"{DOC_ID} AS doc_id", f"{TEXT} AS text", *further)

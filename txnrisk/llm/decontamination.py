@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txnrisk.functions.sql import named, with_columns
-from txnrisk.llm.corpus import DOC_ID, TEXT, WHOLE_ROW, texts_of
+from txnrisk.llm.corpus import DOC_ID, TEXT, WHOLE_ROW, small_batches, texts_of
 from txnrisk.llm.words import ALPHANUMERIC, Words, gram_hashes, lowest_in_windows, text_chunks
 from txnrisk.operators.skew import MeasuredTable, lookup_join
 from txnrisk.sources.workspace import materialize
@@ -122,7 +122,8 @@ class BenchmarkIndex:
                 yield from pa.concat_tables(parts, promote_options="default").combine_chunks().to_batches()
 
         schema = f"doc_id BIGINT, id_key BIGINT, text_key BIGINT, n_words BIGINT, {_FINGERPRINT}"
-        return materialize(texts_of(docs, *_ROW_KEY_COLUMNS).mapInArrow(probe, schema), "benchmark_probes")
+        with small_batches(docs.sparkSession):
+            return materialize(texts_of(docs, *_ROW_KEY_COLUMNS).mapInArrow(probe, schema), "benchmark_probes")
 
     def _judge(self, docs: DataFrame, min_hit_percent: float) -> DataFrame:
         scanned = self._scan(docs)

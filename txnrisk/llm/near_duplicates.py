@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txnrisk.functions.sql import array_of, named, with_columns
-from txnrisk.llm.corpus import DOC_ID, TEXT, WHOLE_ROW, texts_of
+from txnrisk.llm.corpus import DOC_ID, TEXT, WHOLE_ROW, small_batches, texts_of
 from txnrisk.llm.prefix_filter import possible_pairs
 from txnrisk.llm.set_sketch import JointLikelihood, shingle_sets, sketch
 from txnrisk.llm.words import as_bytes, as_strings, byte_sizes, chunk_slices, text_chunks
@@ -54,7 +54,8 @@ def _sketches(docs: DataFrame, shingle_words: int, registers: int) -> DataFrame:
             yield pa.record_batch({"doc_id": chunk["doc_id"], "digest": chunk["digest"]} | sized)
 
     schema = "doc_id BIGINT, digest BINARY, n_shingles BIGINT, registers BINARY"
-    return materialize(texts_of(docs, f"{_DIGEST} AS digest").mapInArrow(sketch_texts, schema), "sketches")
+    with small_batches(docs.sparkSession):
+        return materialize(texts_of(docs, f"{_DIGEST} AS digest").mapInArrow(sketch_texts, schema), "sketches")
 
 
 def _bucket_members(sketches: DataFrame, bands: int, band_registers: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.functions.numeric import flag
 from txnrisk.functions.sql import literal, named
-from txnrisk.llm.corpus import is_held_out, read_corpus_table
+from txnrisk.llm.corpus import is_held_out, read_corpus_table, small_batches
 from txnrisk.llm.decontamination import BenchmarkIndex
 from txnrisk.llm.language_id import LanguageIdentifier
 from txnrisk.llm.language_model import LanguageModel
@@ -22,7 +22,7 @@ from txnrisk.llm.quality_rules import apply_quality_rules
 from txnrisk.llm.substring_dedup import remove_repeated_passages
 from txnrisk.llm.token_files import write_token_files
 from txnrisk.llm.toxicity import ToxicityModel
-from txnrisk.sources.workspace import job_folder
+from txnrisk.sources.workspace import job_folder, materialize
 
 TOXIC_THRESHOLD = 0.3
 
@@ -62,7 +62,9 @@ def token_checksums(tokens: DataFrame) -> DataFrame:
             sums = [zlib.crc32(ids[start:end]) for start, end in pairwise(batch["ids"].offsets.to_pylist())]
             yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
-    return tokens.mapInArrow(checksums, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT")
+    summed = tokens.mapInArrow(checksums, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT")
+    with small_batches(tokens.sparkSession):
+        return materialize(summed, "token_checksums")
 
 
 def mix_corpus(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.sql import named, quote
-from txnrisk.llm.corpus import texts_of
+from txnrisk.llm.corpus import small_batches, texts_of
 from txnrisk.llm.tokenization import BatchEncoder
 from txnrisk.llm.words import text_chunks
 from txnrisk.sources.storage import claim_output, write_table
@@ -92,7 +92,8 @@ def write_token_files(
     }
     spark = docs.sparkSession
     path = claim_output(spark, folder, "tokens.orc")
-    ordered.mapInArrow(encode_shard, _TOKENS).write.mode("overwrite").options(**layout).orc(path)
+    with small_batches(spark):
+        ordered.mapInArrow(encode_shard, _TOKENS).write.mode("overwrite").options(**layout).orc(path)
 
     sizes = spark.read.schema(_TOKENS).orc(path).groupBy("shard").agg(*named(tokens="sum(n_tokens)"))
     starts = sizes.select("shard", *named(shard_start="sum(tokens) OVER (ORDER BY shard) - tokens"))
