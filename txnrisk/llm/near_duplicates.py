@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnrisk.functions.sql import array_of, named, with_columns
 from txnrisk.llm.corpus import DOC_ID, TEXT, WHOLE_ROW, small_batches, texts_of
@@ -24,7 +25,7 @@ from txnrisk.llm.prefix_filter import possible_pairs
 from txnrisk.llm.set_sketch import JointLikelihood, shingle_sets, sketch
 from txnrisk.llm.words import as_bytes, as_strings, byte_sizes, chunk_slices, text_chunks
 from txnrisk.operators.linking import connected_components
-from txnrisk.operators.skew import MeasuredTable, lookup_join, spread
+from txnrisk.operators.skew import MeasuredTable, lookup_join, salt_frequent_keys, spread
 from txnrisk.session import concurrently
 from txnrisk.sources.workspace import materialize
 
@@ -42,6 +43,8 @@ SKETCH_ROW_BYTES = 1024
 
 _DIGEST = f"unhex(sha2({TEXT}, 256))"
 _PAIR = "doc_id BIGINT, other_id BIGINT"
+# The columns of each side of a pair: its id, its partner's id, its set size, and its registers or text.
+_SIDES = (("doc_id", "other_id", "size", "ours"), ("other_id", "doc_id", "other_size", "theirs"))
 
 
 def _sketches(docs: DataFrame, shingle_words: int, registers: int) -> DataFrame:
@@ -117,15 +120,30 @@ def _pairs_across_groups(
     return materialize(unordered.distinct(), "crossing_pairs")
 
 
+def _with_registers(pairs: DataFrame, candidates: MeasuredTable) -> DataFrame:
+    """Add the set sizes of both documents of each pair, and their registers as `ours` and `theirs`."""
+    rows = spread(pairs, splits_per_core=1)
+    for key, partner, size, side in _SIDES:
+        sketches = candidates.select(f"doc_id AS {key}", f"n_shingles AS {size}", f"registers AS {side}")
+        rows = lookup_join(rows, sketches, [key], [partner], pairs)
+    return rows
+
+
+def _with_texts(pairs: MeasuredTable, candidates: MeasuredTable) -> DataFrame:
+    """The same with their texts. Those are bulky, so they are never broadcast and unwanted ones stay at the scan."""
+    rows = pairs.rows
+    for key, partner, size, side in _SIDES:
+        texts = candidates.rows.selectExpr(f"doc_id AS {key}", f"n_shingles AS {size}", f"text AS {side}")
+        if pairs.is_small:
+            texts = texts.join(F.broadcast(pairs.rows.select(key)), key, "left_semi")
+        rows, texts, on = salt_frequent_keys(rows, texts, [key], [partner], pairs.rows)
+        rows = rows.join(texts, on, "left").drop("_salt")
+    return rows
+
+
 def _links(pairs: DataFrame, candidates: MeasuredTable, shingle_words: int, min_percent: int) -> DataFrame:
     """Those of the stored pairs that are similar enough, as `node` and `parent`."""
 
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
-        ours = candidates.select("doc_id", "n_shingles AS size", f"{column} AS ours")
-        theirs = candidates.select("doc_id AS other_id", "n_shingles AS other_size", f"{column} AS theirs")
-        half = lookup_join(spread(rows, splits_per_core=1), ours, ["doc_id"], ["other_id"], rows)
-        return lookup_join(half, theirs, ["other_id"], ["doc_id"], rows)
-
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             sketches = [as_bytes(batch[side])[0].view("<u2").reshape(len(batch), -1) for side in ("ours", "theirs")]
@@ -145,8 +163,9 @@ def _links(pairs: DataFrame, candidates: MeasuredTable, shingle_words: int, min_
                 yield chunk.select(["doc_id", "other_id"]).filter(100 * shared >= min_percent * union)
 
     sizes_allow = f"100 * least(size, other_size) >= {min_percent} * greatest(size, other_size)"
-    likely = materialize(with_both(pairs, "registers").where(sizes_allow).mapInArrow(estimate, _PAIR), "likely_pairs")
-    return with_both(likely, "text").mapInArrow(verify, _PAIR).toDF("node", "parent")
+    likely = _with_registers(pairs, candidates).where(sizes_allow).mapInArrow(estimate, _PAIR)
+    compared = _with_texts(MeasuredTable.store(likely, "likely_pairs"), candidates)
+    return compared.mapInArrow(verify, _PAIR).toDF("node", "parent")
 
 
 def near_duplicate_groups(
