@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from txnrisk.functions.sql import named, quote, with_columns
+from txnrisk.operators.key_filter import split_by_keys
 from txnrisk.sources.schemas import columns_of_type
 from txnrisk.sources.workspace import materialize
 
@@ -131,3 +132,15 @@ def lookup_join(
         return rows.join(F.broadcast(table), list(on), "left")
     rows, table, on = salt_frequent_keys(rows, table, on, spread_by, keys)
     return rows.join(table, on, "left").drop("_salt")
+
+
+def sparse_lookup_join(rows: DataFrame, table: MeasuredTable, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A `lookup_join` for bulky rows of which many have no partner.
+
+    Where the table is too large to broadcast, a filter of its keys lets most of those rows bypass the shuffle.
+    That takes a second scan, so `rows` must be the same each time they are read.
+    """
+    if table.is_small:
+        return lookup_join(rows, table, on, spread_by)
+    possible, unmatched = split_by_keys(rows, table.rows.select(*on), table.count)
+    return lookup_join(possible, table, on, spread_by, rows).unionByName(unmatched, allowMissingColumns=True)
