@@ -37,6 +37,12 @@ def test_exactly_the_repeated_windows_go(spark, width, bucket_bytes):
     assert in_order(found.drop("removed").collect()) == in_order(removals_by_hand(rows + ODD_ROWS, width))
 
 
+def test_removals_that_are_too_many_to_broadcast_reach_their_rows(spark, at_scale):
+    rows = [(no, f"{prose(30, no)} {prose(25, 'shared') * (no % 3 == 0)}") for no in range(60)] + ODD_ROWS
+    found = remove_repeated_passages(documents(spark, rows), keep_spacing=False)
+    assert in_order(found.drop("removed").collect()) == in_order(removals_by_hand(rows, substring_dedup.WINDOW_WORDS))
+
+
 def test_windows_around_a_hot_phrase_scatter():
     texts = [f"{prose(20, no)} {prose(12, 'hot')} {prose(20, -no)}" for no in range(200)]
     words = Words.split(pa.array(texts), AS_WRITTEN)

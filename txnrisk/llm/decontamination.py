@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from txnrisk.functions.sql import named, with_columns
 from txnrisk.llm.corpus import DOC_ID, TEXT, WHOLE_ROW, small_batches, texts_of
 from txnrisk.llm.words import ALPHANUMERIC, Words, gram_hashes, lowest_in_windows, text_chunks
-from txnrisk.operators.skew import MeasuredTable, lookup_join
+from txnrisk.operators.skew import MeasuredTable, lookup_join, sparse_lookup_join
 from txnrisk.sources.workspace import materialize
 
 WINDOW_WORDS = 13
@@ -164,6 +164,6 @@ class BenchmarkIndex:
     def drop_contaminated(self, docs: DataFrame, min_hit_percent: float = MIN_HIT_PERCENT) -> DataFrame:
         """The rows that `overlaps` does not find contaminated, with all their columns unchanged."""
         flagged = self._judge(docs, min_hit_percent).where("contaminated").select(*_ROW_KEY, "contaminated")
-        rows = docs.selectExpr(WHOLE_ROW, *_ROW_KEY_COLUMNS)
-        marked = lookup_join(rows, MeasuredTable.store(flagged.distinct(), "contaminated"), list(_ROW_KEY), ["id_key"])
+        rows, keys = docs.selectExpr(WHOLE_ROW, *_ROW_KEY_COLUMNS), list(_ROW_KEY)
+        marked = sparse_lookup_join(rows, MeasuredTable.store(flagged.distinct(), "contaminated"), keys, ["id_key"])
         return marked.where("contaminated IS NULL").select("whole_row.*")

@@ -25,7 +25,7 @@ from txnrisk.llm.prefix_filter import possible_pairs
 from txnrisk.llm.set_sketch import JointLikelihood, shingle_sets, sketch
 from txnrisk.llm.words import as_bytes, as_strings, byte_sizes, chunk_slices, text_chunks
 from txnrisk.operators.linking import connected_components
-from txnrisk.operators.skew import MeasuredTable, lookup_join, salt_frequent_keys, spread
+from txnrisk.operators.skew import MeasuredTable, lookup_join, salt_frequent_keys, sparse_lookup_join, spread
 from txnrisk.session import concurrently
 from txnrisk.sources.workspace import materialize
 
@@ -76,8 +76,8 @@ def _candidates(docs: DataFrame, sketches: DataFrame, members: DataFrame) -> Mea
     """The sketch and text of every document that shares a bucket."""
     ids = MeasuredTable.store(members.selectExpr("doc_id", "true AS is_member").distinct(), "member_ids")
     sketched, texts = (
-        lookup_join(rows.where("doc_id IS NOT NULL"), ids, ["doc_id"], ["doc_id"]).where("is_member").drop("is_member")
-        for rows in (sketches, texts_of(docs))
+        sparse_lookup_join(rows, ids, ["doc_id"], ["doc_id"]).where("is_member").drop("is_member")
+        for rows in (sketches, texts_of(docs).where("doc_id IS NOT NULL"))
     )
     both = with_columns(texts, digest=_DIGEST).join(sketched, ["doc_id", "digest"])
     return MeasuredTable.store(both.dropDuplicates(["doc_id", "digest"]).drop("digest"), "candidates")
@@ -219,7 +219,7 @@ def drop_near_duplicates(
     ids = groups.groupBy("doc_id").agg(*named(kept="bool_and(kept)", copies="count(*)"))
     exceptions = MeasuredTable.store(ids.where("NOT kept OR copies > 1").drop("copies"), "duplicate_ids")
     rows = docs.selectExpr(WHOLE_ROW, f"{DOC_ID} AS doc_id", f"hash({TEXT}) AS text_tag")
-    marked = lookup_join(rows, exceptions, ["doc_id"], ["text_tag"])
+    marked = sparse_lookup_join(rows, exceptions, ["doc_id"], ["text_tag"])
     single = marked.where("kept IS NULL").select("whole_row.*")
     if exceptions.rows.where("kept").isEmpty():
         return single

@@ -34,7 +34,7 @@ from txnrisk.llm.words import (
     owners_of,
     text_chunks,
 )
-from txnrisk.operators.skew import MeasuredTable, lookup_join
+from txnrisk.operators.skew import MeasuredTable, sparse_lookup_join
 from txnrisk.session import concurrently
 
 WINDOW_WORDS = 20
@@ -253,11 +253,12 @@ def remove_repeated_passages(
     texts = texts_of(docs, _TEXT_TAG)
     spans = _repeated_spans(texts.where("doc_id IS NOT NULL"), window_words, bucket_bytes)
     listed = spans.groupBy("doc_id", "text_tag").agg(*named(spans="collect_set(struct(start, stop))"))
-    removals = listed.select("doc_id", "text_tag", *named(starts="spans.start", stops="spans.stop"))
+    ranges = listed.select("doc_id", "text_tag", *named(starts="spans.start", stops="spans.stop"))
+    removals = MeasuredTable.store(ranges, "repeated_spans")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut_out(chunk, keep_spacing) for chunk in text_chunks(batches))
 
-    marked = lookup_join(texts, MeasuredTable.store(removals, "repeated_spans"), ["doc_id", "text_tag"], ["doc_id"])
+    marked = sparse_lookup_join(texts, removals, ["doc_id", "text_tag"], ["doc_id"])
     schema = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start INT, stop INT>>, text STRING"
     return marked.mapInArrow(cut_out, schema)
