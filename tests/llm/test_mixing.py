@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, in_order
 from txnrisk.functions.draws import DEFAULT_SEED, random_fraction
+from txnrisk.llm import mixing
 from txnrisk.llm.mixing import ADDED_COLUMNS, mix_sources, restore_shuffle_keys
 
 
@@ -42,6 +43,25 @@ def test_odd_rows_are_drawn_and_their_order_can_be_restored(spark, at_scale):
     assert in_order(restore_shuffle_keys(mixed).collect()) == in_order(keys)
 
 
+def test_copies_made_in_blocks_are_the_same_copies(spark, monkeypatch):
+    docs = documents(spark, [(no, "abc") for no in range(3000)], source="IF(doc_id = 0, 'tiny', 'large')")
+    monkeypatch.setattr(mixing, "MAX_LOCAL_RATE", 10**9)
+    expected = mix_sources(docs, {"tiny": 1, "large": 1}).collect()
+    monkeypatch.setattr(mixing, "MAX_LOCAL_RATE", 8)
+    monkeypatch.setattr(mixing, "BLOCK_BYTES", 2000)
+    mixed = mix_sources(docs, {"tiny": 1, "large": 1})
+    assert mixed.collect() == expected and sum(row.doc_id == 0 for row in expected) > mixing.MAX_LOCAL_COPIES
+    keys = [(row.doc_id, row.text, row.shuffle_key) for row in expected]
+    assert in_order(restore_shuffle_keys(mixed).collect()) == in_order(keys)
+
+
+def test_no_task_makes_all_copies_of_a_hot_document(spark):
+    rows = spark.range(3).selectExpr("id AS identity", "100000L AS copy_bytes", "array(0L, 2L, 99998L)[id] AS copies")
+    blocks = mixing._copy_blocks(rows, "copies > 8", rows).selectExpr("spark_partition_id() AS task", "copies")
+    made = [copies for _, copies in blocks.groupBy("task").sum("copies").collect()]
+    assert sum(made) == 100_000 and max(made) < 33_000
+
+
 def test_repeated_rows_draw_alike_no_rows_give_none_and_bad_weights_are_refused(spark):
     copies = Counter(row.copy_no for row in mix_sources(documents(spark, [ODD_ROWS[6]] * 2), epochs=5).collect())
     assert set(copies.values()) == {2}

@@ -22,6 +22,15 @@ from txnrisk.sources.workspace import materialize
 SIZE_EXPONENT = 0.5
 ADDED_COLUMNS = ("target_weight", "rate", "copy_no", "shuffle_key")
 
+# The task that holds a document makes its copies, unless its source's rate or its own count is above these.
+MAX_LOCAL_RATE = 8
+MAX_LOCAL_COPIES = 1024
+# Then they are made in blocks of about this volume, which are dealt to all cores.
+BLOCK_BYTES = 16 * 2**20
+ROW_BYTES = 256
+TASKS_PER_CORE = 4
+
+_COPY_BYTES = f"octet_length({TEXT}) + {ROW_BYTES}L"
 _IDENTITY = f"coalesce({DOC_ID}, xxhash64({TEXT}))"
 _SOURCE_KEY = "coalesce(concat('=', CAST(source AS STRING)), '') AS source_key"
 
@@ -54,10 +63,28 @@ def _source_rates(
     return MeasuredTable.store(rates, "source_rates")
 
 
-def _numbered_copies(rows: DataFrame, seed: int) -> DataFrame:
-    """One row per copy of rows with `identity` and `copies`, with its `copy_no` and `shuffle_key`."""
-    copies = rows.selectExpr("*", "posexplode(array_repeat(true, int(copies))) AS (copy_no, is_copy)")
-    return with_columns(copies, shuffle_key=random_order(seed, "mix order", "identity", "copy_no"))
+def _copy_blocks(rows: DataFrame, is_hot: str, summary: DataFrame) -> DataFrame:
+    """Turn rows with `identity`, `copy_bytes` and `copies` into blocks of `copies` from a `first_copy` on.
+
+    A row is one block and stays in its task unless it `is_hot`. `summary` is a narrow table in which some row
+    is hot if any of `rows` is, so that the texts are only searched for hot rows if there can be any.
+    """
+    whole = with_columns(rows, first_copy="0L")
+    if summary.where(is_hot).isEmpty():
+        return whole
+    size = f"greatest({BLOCK_BYTES} div copy_bytes, 1)"
+    cut = with_columns(rows.where(f"{is_hot} AND copies > 0"), first_copy=f"explode(sequence(0L, copies - 1, {size}))")
+    blocks = with_columns(cut, copies=f"least({size}, copies - first_copy)")
+    # The blocks are still small here, so without a fixed number of tasks Spark would gather them in a few.
+    tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return whole.where(f"NOT ({is_hot})").unionByName(blocks.repartition(tasks, "identity", "first_copy"))
+
+
+def _numbered_copies(blocks: DataFrame, seed: int) -> DataFrame:
+    """One row per copy of each block, with its `copy_no` and `shuffle_key`."""
+    copies = blocks.selectExpr("*", "posexplode(array_repeat(true, int(copies))) AS (place, is_copy)")
+    numbered = with_columns(copies, copy_no="int(first_copy + place)")
+    return with_columns(numbered, shuffle_key=random_order(seed, "mix order", "identity", "copy_no"))
 
 
 def mix_sources(
@@ -80,17 +107,21 @@ def mix_sources(
     """
     if not all(math.isfinite(value) and value >= 0 for value in [epochs, *(weights or {}).values()]):
         raise ValueError("Weights and epochs must be finite and not negative")
-    rows = docs.selectExpr(WHOLE_ROW, _SOURCE_KEY, f"{_IDENTITY} AS identity")
-    rated = lookup_join(rows, _source_rates(docs, weights, size_exponent, epochs), ["source_key"], ["identity"])
+    rows = docs.selectExpr(WHOLE_ROW, _SOURCE_KEY, f"{_IDENTITY} AS identity", f"{_COPY_BYTES} AS copy_bytes")
+    rates = _source_rates(docs, weights, size_exponent, epochs)
+    rated = lookup_join(rows, rates, ["source_key"], ["identity"])
     draw = random_fraction(seed, "mix count", "identity")
     start = f"struct(first_mass AS mass, first_mass AS total, fewest AS copies, {draw} AS draw)"
     advance = f"IF(sums.total > sums.draw, sums, struct({_NEXT_MASS}, k AS copies, sums.draw AS draw))"
     counted = with_columns(rated, copies=f"aggregate({_COUNTS}, {start}, (sums, k) -> {advance}).copies")
     own_columns = [f"whole_row.{quote(name)}" for name in docs.columns if name.lower() not in ADDED_COLUMNS]
-    return _numbered_copies(counted, seed).selectExpr(*own_columns, *ADDED_COLUMNS).orderBy("shuffle_key")
+    blocks = _copy_blocks(counted, f"rate > {MAX_LOCAL_RATE}", rates.rows)
+    return _numbered_copies(blocks, seed).selectExpr(*own_columns, *ADDED_COLUMNS).orderBy("shuffle_key")
 
 
 def restore_shuffle_keys(mixed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """`doc_id`, `text` and `shuffle_key` for a mix that was stored without its keys, by numbering its copies anew."""
-    distinct = texts_of(mixed).groupBy("doc_id", "text").agg(*named(copies="count(*)"))
-    return _numbered_copies(with_columns(distinct, identity=_IDENTITY), seed).select("doc_id", "text", "shuffle_key")
+    texts, copies = texts_of(mixed), named(copies="count(*)")
+    distinct = with_columns(texts.groupBy("doc_id", "text").agg(*copies), identity=_IDENTITY, copy_bytes=_COPY_BYTES)
+    blocks = _copy_blocks(distinct, f"copies > {MAX_LOCAL_COPIES}", texts.groupBy("doc_id").agg(*copies))
+    return _numbered_copies(blocks, seed).select("doc_id", "text", "shuffle_key")
