@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, documents, labels, prose
+from tests.llm.corpora import ODD_ROWS, documents, edited, labels, prose
 from txnrisk.llm.subsequence_kernel import DECAY, MAX_SKIPPED, Landmarks, SubsequenceMachine
-from txnrisk.llm.toxicity import ToxicityModel
+from txnrisk.llm.toxicity import ToxicityModel, _outright_insults, _worst_margins
 
 
 def kernel_by_hand(first, second):
@@ -52,6 +52,28 @@ def test_insults_are_found_with_gaps_and_inserted_characters(spark):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_one_outright_insult_is_enough_but_one_ambiguous_word_is_not(spark):
+    # The insults are made up for the test. Toxic texts always have several, and some clean ones have an ambiguous one.
+    outright, ambiguous = ["grubnork", "snarfhead"], ["wuffle", "quagmox", "jibbick"]
+    toxic = [(no, f"{prose(9, no)} {outright[no % 2]} {' '.join(ambiguous)}.") for no in range(60)]
+    clean = [(no, f"{prose(9, no)} {ambiguous[no // 20 % 3] * (no % 20 == 0)}.") for no in range(60, 600)]
+    model = ToxicityModel.fit(documents(spark, toxic + clean), labels(spark, [(no, int(no < 60)) for no in range(600)]))
+    lone = ["Grubnork!", "s n a r f h e a d", "grubbnork", *ambiguous]
+    texts = [(no, f"{prose(40, no)} {word}") for no, word in enumerate(lone)] + ODD_ROWS
+    assert sorted(row.doc_id for row in model.score(documents(spark, texts)).collect() if row.score >= 0.3) == [0, 1, 2]
+    # Words that only resemble an outright insult are left to the calibrated score.
+    _, lower_bounds = _worst_margins(model.machine, pa.array(["grubnork", "grubfork", "scarfhead"]), model.outright)
+    assert np.isfinite(lower_bounds).tolist() == [True, False, False]
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_words_outright_insults():
+    # The insult is made up for the test.
+    copies = [edited(prose(100, "copied", ["gor", "fu", "nix", "el"]), 1, no) for no in range(40)]
+    toxic = copies + [f"{prose(5, no)} grubnork {prose(5, -no)}" for no in range(30)]
+    texts = pa.array(toxic + [prose(30, no) for no in range(100, 700)])
+    assert _outright_insults(texts, np.arange(len(texts)) < len(toxic)).to_pylist() == [b"grubnork"]
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), labels(spark, []))
     assert {row.score for row in model.score(documents(spark, ODD_ROWS)).collect()} == {0}

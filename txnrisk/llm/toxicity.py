@@ -4,6 +4,8 @@ The machine judges short spans: words without their punctuation, and runs of sin
 "d.o.l.t" and "d o l t" are one span each. Training is the multiple-instance scheme of Andrews et al. (2002)
 over labelled sentences: each is represented by its worst span, and that choice is revised as the machine
 improves. A text's score comes from its few worst spans, so the labels decide how much a lone hit counts.
+Most lone hits are words that have innocent uses too. An outright insult, which clean texts hardly ever
+use, is enough by itself.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from txnrisk.llm.words import (
     as_strings,
     byte_sizes,
     chunk_slices,
+    gram_hashes,
+    mix,
     offsets_of,
     places_in,
     translated,
@@ -55,6 +59,13 @@ INNOCENT_USE = 0.1
 MIN_EVIDENCE = 7.0
 MIN_EVIDENCE_SHARE = 0.08
 
+# An insult is outright if toxic texts use it so many times as often as clean ones do, and if it has this share
+# of the uses of the commonest such insult. Rarer words may be missing from the clean texts by chance.
+OUTRIGHT_RATIO = 50
+OUTRIGHT_SHARE = 0.25
+# From this kernel value on, a span is a spelling of an outright insult rather than a word that resembles it.
+OUTRIGHT_SIMILARITY = 0.8
+
 _PUNCTUATION = NOT_ALPHANUMERIC.replace(b" ", b"")
 
 
@@ -91,23 +102,44 @@ def _highest(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return highest
 
 
+def _uses(text: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a span in it, in order."""
+    pairs = np.sort(text.astype(np.int64) << 32 | span)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+
+
 def _evidence(spans: pa.Array, span: np.ndarray, text: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Per span, the log-likelihood ratio of it or a stem of it marking toxic texts, against being unrelated to them."""
-    uses = np.sort(text.astype(np.int64) << 32 | span)
-    uses = uses[np.diff(uses, prepend=-1) > 0]
-    in_toxic = is_toxic[uses >> 32]
-    share = (in_toxic.sum() + 1) / (len(uses) + 2)
+    text, span = _uses(text, span)
+    in_toxic = is_toxic[text]
+    share = (in_toxic.sum() + 1) / (len(span) + 2)
     per_use = np.where(in_toxic, math.log((1 - INNOCENT_USE) / share), math.log(INNOCENT_USE / (1 - share)))
-    per_span = np.bincount(uses & 0xFFFFFFFF, per_use, len(spans))
+    per_span = np.bincount(span, per_use, len(spans))
     stems = [pc.binary_slice(spans, 0, size).dictionary_encode().indices.to_numpy() for size in STEM_BYTES]
     return np.where(per_span > 0, np.max([np.bincount(stem, per_span)[stem] for stem in stems], axis=0), per_span)
 
 
-def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) -> SubsequenceMachine:
+def _outright_insults(texts: pa.Array, is_toxic: np.ndarray) -> pa.Array:
+    """The spans that many toxic texts use and hardly any clean one does, commonest first.
+
+    Of the uses between the same two neighbours only the first counts, so near copies of one toxic text do not
+    condemn its words.
+    """
+    spans, span, text, _ = _spans(texts)
+    in_toxic = np.flatnonzero(is_toxic[text])
+    phrases = np.roll(gram_hashes(mix(span[in_toxic].astype(np.uint64)), 3), 1)
+    sides = (in_toxic[np.unique(phrases, return_index=True)[1]], ~is_toxic[text])
+    toxic, clean = (np.bincount(_uses(text[side], span[side])[1], minlength=len(spans)) for side in sides)
+    expected = np.maximum(clean, (clean + 1) * is_toxic.sum() / (~is_toxic).sum())
+    support = np.where(toxic >= OUTRIGHT_RATIO * expected, toxic, 0)
+    return spans.take(np.argsort(-support, kind="stable")[: (support > OUTRIGHT_SHARE * support.max()).sum()])
+
+
+def _train(texts: pa.Array, is_toxic: np.ndarray, outright: pa.Array, landmarks: int, seed: int) -> SubsequenceMachine:
     """Train on the texts' sentences.
 
     All sentences of a clean text are clean. Of a toxic text, the sentences with well-supported evidence are
-    labelled toxic and the others stay unlabelled.
+    labelled toxic and the others stay unlabelled. An `outright` insult counts even beside a worse span.
     """
     spans, span, text, closes = _spans(texts)
     sentence = offsets_of(closes | (np.diff(text, append=-1) != 0))[:-1]
@@ -121,11 +153,11 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) ->
     random, clean = np.random.default_rng(seed), np.empty(0, np.int64)
     # Before there is a machine, any span may stand for a clean sentence.
     ranking = np.where(np.bincount(span, is_witness) > 0, suspicion - suspicion.min(), -random.random(len(spans)))
-    machine = None
+    machine, is_outright = None, pc.is_in(spans, outright).to_numpy(zero_copy_only=False)[span]
     for _ in range(TRAINING_PASSES):
         ranking = machine.margins(spans) if machine else ranking
         is_worst = ranking[span] == _highest(sentence, ranking[span], sentence[-1] + 1)[sentence]
-        toxic, uses = np.unique(span[is_worst & in_toxic_sentence], return_counts=True)
+        toxic, uses = np.unique(span[(is_worst | is_outright) & in_toxic_sentence], return_counts=True)
         commonest = np.argsort(-uses, kind="stable")[:SPANS_PER_PASS]
         toxic, uses = toxic[commonest], uses[commonest]
         unseen = np.setdiff1d(span[is_worst & in_clean_sentence], clean)
@@ -140,21 +172,28 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, seed: int) ->
     return machine
 
 
-def _worst_margins(machine: SubsequenceMachine, texts: pa.Array) -> np.ndarray:
+def _worst_margins(
+    machine: SubsequenceMachine, texts: pa.Array, outright: Landmarks | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Per text, how far its `WORST_SPANS` worst distinct spans lie from the clean side, from 0 to 1.
 
-    Each distinct span in a run of texts meets the kernel once.
+    Also per text the highest positive margin of a span that spells an `outright` insult, or minus infinity.
+    Each distinct span in a run of texts meets the machine once.
     """
-    worst = np.zeros((len(texts), WORST_SPANS))
+    worst, surest = np.zeros((len(texts), WORST_SPANS)), np.full(len(texts), -np.inf)
     for rows in chunk_slices(byte_sizes(texts), SCORING_BYTES):
         spans, span, text, _ = _spans(texts[rows])
-        strength = (machine.margins(spans).clip(-1, 1) + 1) / 2
+        margins = machine.margins(spans)
+        strength = (margins.clip(-1, 1) + 1) / 2
         is_hit = (strength > 0)[span]
-        text, span = np.divmod(np.unique(text[is_hit].astype(np.int64) << 32 | span[is_hit]), 2**32)
+        text, span = _uses(text[is_hit], span[is_hit])
         span = span[np.lexsort((-strength[span], text))]
         place = places_in(np.bincount(text))
         worst[rows][text[place < WORST_SPANS], place[place < WORST_SPANS]] = strength[span[place < WORST_SPANS]]
-    return worst
+        if outright is not None and (is_sure := margins > 0).any():
+            is_sure[margins > 0] = outright.kernel(spans.filter(is_sure)).max(axis=1) >= OUTRIGHT_SIMILARITY
+            surest[rows] = _highest(text, np.where(is_sure, margins, -np.inf)[span], rows.stop - rows.start)
+    return worst, surest
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -175,21 +214,27 @@ def _calibrate(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, f
 
 
 def _fit(texts: pa.Array, is_toxic: np.ndarray, toxic_odds: float, landmarks: int, seed: int) -> tuple:
-    """The machine, and the slopes and intercept that suit a corpus with the given odds of a toxic text."""
+    """The fields of a `ToxicityModel` that suits a corpus with the given odds of a toxic text."""
     is_spare = ~is_toxic & (np.cumsum(~is_toxic) % CALIBRATION_STRIDE == 0)
-    machine = _train(texts.filter(~is_spare), is_toxic[~is_spare], landmarks, seed)
+    outright = _outright_insults(texts, is_toxic)[: landmarks // 2]
+    machine = _train(texts.filter(~is_spare), is_toxic[~is_spare], outright, landmarks, seed)
     shown = is_toxic | is_spare | (not is_spare.any())
-    slopes, intercept = _calibrate(_worst_margins(machine, texts.filter(shown)), is_toxic[shown])
-    return machine, slopes, intercept + math.log(toxic_odds * (shown & ~is_toxic).sum() / is_toxic.sum())
+    slopes, intercept = _calibrate(_worst_margins(machine, texts.filter(shown))[0], is_toxic[shown])
+    intercept += math.log(toxic_odds * (shown & ~is_toxic).sum() / is_toxic.sum())
+    return machine, slopes, intercept, Landmarks(outright) if len(outright) else None
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the map from a text's worst margins to its log-odds. Without a machine, one fixed score."""
+    """A machine, and the map from a text's worst margins to its log-odds. Without a machine, one fixed score.
+
+    The margin of a span that spells one of the `outright` insults is a lower bound on the log-odds.
+    """
 
     machine: SubsequenceMachine | None
     slopes: np.ndarray | None
     intercept: float
+    outright: Landmarks | None = None
 
     @classmethod
     def fit(
@@ -217,13 +262,14 @@ class ToxicityModel:
 
     def probability(self) -> Column:
         """The probability that a row's `text` is toxic, as a column."""
-        machine, slopes, intercept = self.machine, self.slopes, self.intercept
+        machine, slopes, intercept, outright = self.machine, self.slopes, self.intercept, self.outright
         if machine is None:
             return F.lit(float(_sigmoid(intercept)))
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(_worst_margins(machine, texts) @ slopes + intercept))
+            worst, surest = _worst_margins(machine, texts, outright)
+            return pa.array(_sigmoid(np.maximum(worst @ slopes + intercept, surest)))
 
         return toxicity(F.expr(TEXT))
 
