@@ -25,7 +25,7 @@ PREFERRED_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with those of `PREFERRED_SETTINGS` that are not set otherwise.
 
-    They only affect speed, so any other session works too. The jobs themselves never change a setting.
+    They only affect speed, so any other session works too. No job leaves a setting changed.
     """
     builder = SparkSession.builder.appName("txnrisk").config(map=dict(settings or {}))
     spark = (builder if master is None else builder.master(master)).getOrCreate()
