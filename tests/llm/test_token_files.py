@@ -39,6 +39,31 @@ def test_encoding_by_pieces_gives_the_tokenizers_own_ids(file, monkeypatch):
         assert encoder.encode(pa.array(texts), 0).to_pylist() == plain_ids(texts, file)
 
 
+def test_rare_words_neither_fill_the_memory_nor_displace_common_ones(monkeypatch):
+    monkeypatch.setattr(tokenization, "MAX_REMEMBERED_BYTES", 30_000)
+    encoder, encoded = BatchEncoder(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text()), []
+    encode_pieces = encoder._encode_pieces
+
+    def recording(pieces):
+        encoded.extend(pieces.to_pylist())
+        return encode_pieces(pieces)
+
+    monkeypatch.setattr(encoder, "_encode_pieces", recording)
+    for call in range(20):
+        texts = [f"{1000 * call + no} common" for no in range(300)]
+        assert encoder.encode(pa.array(texts), 0).to_pylist() == plain_ids(texts)
+        assert encoder.remembered_bytes <= 30_000
+    assert encoded.count(b" common") == 1
+
+
+def test_a_word_too_long_to_remember_is_encoded_whole(monkeypatch):
+    monkeypatch.setattr(tokenization, "MAX_REMEMBERED_BYTES", 1000)
+    encoder, texts = BatchEncoder(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text()), ["abc" * 1000]
+    for _ in range(2):
+        assert encoder.encode(pa.array(texts), 0).to_pylist() == plain_ids(texts)
+        assert encoder.remembered_bytes <= 1000
+
+
 def test_the_files_hold_one_stream_in_id_order(spark, tmp_path):
     rows = [(no * 37 % 100, prose(no, no)) for no in range(100)] + ODD_ROWS
     stored = write_token_files(documents(spark, rows), str(tmp_path), shards=4).orderBy("start").collect()

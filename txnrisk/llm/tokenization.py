@@ -19,7 +19,8 @@ from txnrisk.llm.words import as_bytes, as_strings, offsets_of, translated
 
 PIECES_PER_STRING = 64
 STRINGS_PER_CALL = 16
-MAX_REMEMBERED_BYTES = 16 * 2**20
+# What a task may remember between calls: the pieces and their ids together.
+MAX_REMEMBERED_BYTES = 8 * 2**20
 
 _SPACE, _NEWLINE, _UNSURE, _LETTER, _MARK, _VISIBLE = range(6)
 # The bytes that can start a white-space character beyond ASCII.
@@ -58,10 +59,19 @@ class BatchEncoder:
         )
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
-
-    def _forget(self) -> None:
         self._pieces = self._piece_ids = pa.array([], pa.large_binary())
+        self._reuses = np.zeros(0, np.int32)
+
+    @property
+    def remembered_bytes(self) -> int:
+        """The size of the remembered pieces with their ids."""
+        return self._pieces.nbytes + self._piece_ids.nbytes
+
+    def _forget_rare_pieces(self) -> None:
+        """Keep the half of the pieces that was reused most. Halving their counts lets newer pieces catch up."""
+        kept = np.argsort(-self._reuses, kind="stable")[: len(self._pieces) // 2]
+        self._pieces, self._piece_ids = self._pieces.take(kept), self._piece_ids.take(kept)
+        self._reuses = self._reuses[kept] // 2
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of the texts, and the first piece of each text."""
@@ -100,17 +110,21 @@ class BatchEncoder:
         return as_strings(ids.view(np.uint8), ids.itemsize * offsets).take(places)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        """The ids of distinct pieces, as bytes. Only those that earlier calls have not seen are encoded."""
-        if self._pieces.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
+        """The ids of distinct pieces, as bytes. Only those that are not remembered are encoded."""
         found = pc.index_in(self._pieces, distinct)
+        reused = pc.indices_nonzero(found.is_valid()).to_numpy()
+        self._reuses[reused] += 1
         places = np.full(len(distinct), -1)
-        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        places[found.drop_null().to_numpy()] = reused
         unseen = distinct.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(unseen))
         self._pieces = pa.concat_arrays([self._pieces, unseen])
         self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(unseen)])
-        return self._piece_ids.take(places)
+        self._reuses = np.pad(self._reuses, (0, len(unseen)))
+        ids = self._piece_ids.take(places)
+        while self.remembered_bytes > MAX_REMEMBERED_BYTES:
+            self._forget_rare_pieces()
+        return ids
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of every text, followed by `end_id`."""
