@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.sql import named, quote
 from txnrisk.llm.corpus import small_batches, texts_of
 from txnrisk.llm.tokenization import BatchEncoder
-from txnrisk.llm.words import text_chunks
+from txnrisk.llm.words import release_freed_memory, text_chunks
 from txnrisk.sources.storage import claim_output, write_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -73,6 +73,8 @@ def write_token_files(
             written = starts[-1]
             placed = {"start_in_shard": starts[:-1], "n_tokens": np.diff(starts), "ids": ids}
             yield pa.record_batch({"doc_id": chunk["doc_id"], "shard": chunk["shard"]} | placed)
+        del encoder
+        release_freed_memory()
 
     key = F.asc_nulls_last("sort_key")
     ordered = (

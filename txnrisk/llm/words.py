@@ -51,13 +51,20 @@ def chunk_slices(sizes: np.ndarray, limit: int = CHUNK_BYTES, row_bytes: int = R
     return [slice(start, end) for start, end in pairwise([*cuts, len(sizes)])]
 
 
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses Python workers, which would each stay at their peak size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES, row_bytes: int = ROW_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches, cut by the size of their `text`."""
+    """The rows of the batches, cut by the size of their `text`. What handling them freed is released at the end."""
     for batch in batches:
         for rows in chunk_slices(byte_sizes(batch["text"]), limit, row_bytes):
             yield batch[rows]
+    release_freed_memory()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
