@@ -3,12 +3,15 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
+from itertools import batched, product
+from string import printable
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, documents, words_of
+from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 from txnrisk.llm import language_model
 from txnrisk.llm.language_model import LanguageModel
 from txnrisk.llm.max_entropy import CLASSES, FREQUENT_WORDS, ClassModel, WordClasses
@@ -58,6 +61,55 @@ def test_base_scores_are_exact_and_the_model_prefers_the_order_that_it_learned(s
     assert scores[500].perplexity < 4 and scores[501].score < scores[501].base_score < scores[500].score
 
 
+@pytest.mark.parametrize("pattern", ["{filler} {cue} {answer}", "{cue} {filler} {answer}"])
+def test_earlier_words_of_one_class_are_told_apart(spark, pattern):
+    # No filler recurs, so no trigram helps, and the cues are too rare to be classes of their own.
+    def line(filler, cue, answer):
+        return pattern.format(filler=f"f{filler}f", cue=f"q{cue}q", answer=["yes", "no"][answer % 2])
+
+    frequent = " ".join(f"w{no}" for no in range(FREQUENT_WORDS))
+    training = [frequent] * 101 + [line(no, no % 20, no) for no in range(2000)]
+    model = LanguageModel.fit(documents(spark, list(enumerate(training))), mixing_steps=1)
+    texts = [line("new", cue, cue + is_wrong) for cue in range(20) for is_wrong in (0, 1)]
+    scores = np.array([row.score for row in sorted(model.score(documents(spark, list(enumerate(texts)))).collect())])
+    assert (scores[::2] - scores[1::2]).min() > 0.5
+
+
+def test_the_weights_grow_with_the_corpus_and_keep_many_trigrams_apart(spark):
+    # Only the pair of words tells the answer, and there are 90,000 pairs.
+    answers = np.random.default_rng(0).integers(2, size=(300, 300))
+
+    def text(first, is_wrong=0):
+        return " ".join(f"a{first}a b{no}b {['yes', 'no'][bit ^ is_wrong]}" for no, bit in enumerate(answers[first]))
+
+    model = LanguageModel.fit(documents(spark, [(no, text(no % 300)) for no in range(2400)]), mixing_steps=1)
+    triples = [words for is_wrong in (0, 1) for no in (7, 250) for words in batched(text(no, is_wrong).split(), 3)]
+    rows = [(no, " ".join(words)) for no, words in enumerate(triples)]
+    right, wrong = np.reshape([row.score for row in sorted(model.score(documents(spark, rows)).collect())], (2, -1))
+    assert (right > wrong).mean() > 0.9
+    assert model.contexts.grams.count() == model.contexts.layout.blocks > 1
+
+
+def test_the_whole_model_sums_to_one_however_the_rows_are_stored(spark, monkeypatch):
+    monkeypatch.setattr("txnrisk.llm.word_contexts.BLOCK_TOKENS", 1000)
+    training = documents(spark, [(no, f"{prose(99, no // 3)} {'qaq qbq' * (no < 2)}") for no in range(20)])
+    model, again = (LanguageModel.fit(docs, mixing_steps=1) for docs in (training, training.repartition(5)))
+    candidates = model.common["word"].to_pylist() + [f"{a}{b}".encode() for a, b in product(printable[:94], repeat=2)]
+    words = Words.split(pa.array(candidates), LOWER_CASE)
+    found, firsts = np.unique(model.model.classes.classify(words, words.hashes()), return_index=True)
+    texts = [b"qaq qbq", *(b"qaq qbq " + candidates[place] for place in firsts)]
+    rows = spark.createDataFrame(pa.table({"row_no": range(len(texts)), "text": texts}))
+
+    def gains(contexts, tokens):
+        unended = replace(contexts.layout, split=lambda chunk: Words.split(chunk["text"], LOWER_CASE))
+        return np.array([gain for _, gain in sorted(replace(contexts, layout=unended).gains(rows, tokens).collect())])
+
+    added = gains(model.contexts, 2000)
+    context, *continued = model.model.log10_factors(Words.split(pa.array(texts), LOWER_CASE)) + added
+    assert len(found) == CLASSES and np.ptp(added) > 0.05 and (added == gains(again.contexts, 9000)).all()
+    assert (10 ** (continued - context) * model.model.masses).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_a_model_of_no_rows_knows_no_word(spark):
     model = LanguageModel.fit(documents(spark, []))
     (row,) = model.score(documents(spark, [(1, "a b")])).collect()

@@ -2,8 +2,9 @@
 
 A token's probability is that of its class in its context (`max_entropy`) times its smoothed share of the
 class's count. The word counts are exact and stay in a table that grows with the corpus: tasks hold the common
-words, and the rare ones are joined. The weights are trained by iterative parameter mixing (McDonald et al.,
-2010): tasks descend on their own shards, and Spark averages their changes before the next shards start.
+words, and the rare ones are joined. The weights of the earlier classes are trained by iterative parameter mixing
+(McDonald et al., 2010): tasks descend on their own shards, and Spark averages their changes before the next
+shards start. Those of the earlier words (`word_contexts`) then learn what the classes leave unexplained.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from txnrisk.functions.draws import DEFAULT_SEED, random_index, random_order
 from txnrisk.functions.sql import literal, named, with_columns
 from txnrisk.llm.corpus import texts_of
-from txnrisk.llm.max_entropy import BRANCHES, CLASSES, ClassModel, WordClasses
+from txnrisk.llm.max_entropy import BLOCK_ROWS, BRANCHES, CLASSES, ClassModel, WordClasses
+from txnrisk.llm.word_contexts import ContextLayout, WordContexts
 from txnrisk.llm.words import LOWER_CASE, Words, offsets_of, text_chunks
 from txnrisk.operators.skew import MeasuredTable, lookup_join
 from txnrisk.sources.workspace import materialize
@@ -40,7 +42,6 @@ MIXING_STEPS = 3
 SHARD_TOKENS = 4_000_000
 MIN_SHARDS = 4
 MAX_SHARDS = 2**14
-BLOCK_ROWS = 1024
 
 
 def _tokens(chunk: pa.RecordBatch) -> Words:
@@ -105,16 +106,17 @@ def _mix_in(model: ClassModel, shards: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The class model, the whole vocabulary, its at most `MAX_COMMON_WORDS` common rows, and its token count."""
+    """The weights, the whole vocabulary, its at most `MAX_COMMON_WORDS` common rows, and its token count."""
 
     model: ClassModel
+    contexts: WordContexts
     vocabulary: MeasuredTable
     common: pa.Table
     train_tokens: int
 
     @classmethod
     def fit(cls, docs: DataFrame, mixing_steps: int = MIXING_STEPS, seed: int = DEFAULT_SEED) -> LanguageModel:
-        """Count and learn from every token of every row, in one epoch of `mixing_steps` parts.
+        """Count and learn from every token of every row, in one epoch. That of the classes has `mixing_steps` parts.
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per row.
         Shards are drawn by hash, so the model does not depend on how the rows are stored.
@@ -133,10 +135,11 @@ class LanguageModel:
             part = placed.where(f"{random_index(mixing_steps, seed, 'mixing step', 'place')} = {step}")
             dealt = part.repartitionById(shards, F.expr(f"int({random_index(shards, seed, 'shard', 'place')})"))
             _mix_in(model, dealt.sortWithinPartitions("place"))
-        return cls(model, vocabulary, common.combine_chunks(), train_tokens)
+        contexts = WordContexts.fit(texts, ContextLayout.sized(model, _tokens, train_tokens, vocabulary.count), seed)
+        return cls(model, contexts, vocabulary, common.combine_chunks(), train_tokens)
 
     def _score_common_words(self, docs: DataFrame) -> DataFrame:
-        """Per row the sums with all rare words taken as unknown, and those `rare` words to look up."""
+        """Per row its text, the sums with all rare words taken as unknown, and those `rare` words to look up."""
         model, common = self.model, self.common
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,6 +154,7 @@ class LanguageModel:
                     yield pa.record_batch(
                         {
                             "doc_id": chunk["doc_id"],
+                            "text": chunk["text"],
                             "n_tokens": words.counts(),
                             "log_counts": np.add.reduceat(log_counts[place], words.firsts[:-1]),
                             "log_factors": model.log10_factors(words),
@@ -158,8 +162,8 @@ class LanguageModel:
                         }
                     )
 
-        schema = "doc_id BIGINT, n_tokens BIGINT, log_counts DOUBLE, log_factors DOUBLE, rare ARRAY<BINARY>"
-        scored = texts_of(docs).mapInArrow(score, schema)
+        sums = "n_tokens BIGINT, log_counts DOUBLE, log_factors DOUBLE"
+        scored = texts_of(docs).mapInArrow(score, f"doc_id BIGINT, text STRING, {sums}, rare ARRAY<BINARY>")
         # The numbers are stored before anything joins on them, so a retried task cannot change them later.
         return materialize(with_columns(scored, row_no="monotonically_increasing_id()"), "partial_scores")
 
@@ -176,8 +180,9 @@ class LanguageModel:
         rare = rows.selectExpr("row_no", "explode(rare) AS word")
         counted = lookup_join(rare, self.vocabulary, ["word"], ["row_no"]).where("uses IS NOT NULL")
         found = named(rare_known="count(*)", rare_gain=f"sum(log10(uses / {literal(SMOOTHING)} + 1))")
-        sized = with_columns(rows, n_rare="size(rare)").drop("rare")
-        joined = sized.join(counted.groupBy("row_no").agg(*found), "row_no", "left")
+        sized = with_columns(rows, n_rare="size(rare)").drop("rare", "text")
+        gains = self.contexts.gains(rows, rows.selectExpr("coalesce(sum(n_tokens), 0)").first()[0])
+        joined = sized.join(counted.groupBy("row_no").agg(*found), "row_no", "left").join(gains, "row_no", "left")
         log_total = math.log10(self.train_tokens + SMOOTHING * (self.vocabulary.count + 1))
         scores = joined.select(
             "doc_id",
@@ -185,7 +190,7 @@ class LanguageModel:
             *named(
                 n_known="n_tokens - n_rare + coalesce(rare_known, 0)",
                 base_score=f"log_counts + coalesce(rare_gain, 0) - n_tokens * {literal(log_total)}",
-                score="log_counts + coalesce(rare_gain, 0) + log_factors",
+                score="log_counts + coalesce(rare_gain, 0) + log_factors + coalesce(context_gain, 0)",
             ),
         )
         return with_columns(scores, perplexity="pow(10, -score / n_tokens)")

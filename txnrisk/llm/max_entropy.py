@@ -1,9 +1,12 @@
-"""A hashed maximum-entropy model of the next word's class, for one batch of texts (after Mikolov et al., 2011).
+"""A maximum-entropy model of the next word's class, for one batch of texts (after Mikolov et al., 2011).
 
 The softmax is factored twice: a group of classes, then a class within it. The most frequent words are classes
-of their own, and all others share classes by their first and last byte. Each context feature is hashed, with
-the choice being made, to a row of weights that holds one logit per alternative. With all weights zero, the
-model gives the classes their unigram probabilities.
+of their own, and all others share classes by their first and last byte. Each context has, for each choice
+being made, a row of weights that holds one logit per alternative. With all weights zero, the model gives the
+classes their unigram probabilities.
+
+The contexts here are made of classes, so there are few and every task holds them all. Those made of words grow
+with the corpus, and `word_contexts` adds their logits.
 """
 
 from __future__ import annotations
@@ -14,22 +17,27 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from txnrisk.llm.words import GOLDEN, LOWER_CASE, Words, mix, places_in
+from txnrisk.llm.words import LOWER_CASE, Words, mix, places_in
 
 BRANCHES = 24
 CLASSES = BRANCHES**2
 FREQUENT_WORDS = CLASSES // 2
+CHOICES = BRANCHES + 1
 
-# The bigram, the trigram and the skip feature each have a table.
-FEATURES = 3
-TABLE_BITS = 15
-WEIGHT_ROWS = FEATURES << TABLE_BITS
+# Pairs of the commonest words occur too often to be learned in one task each, so their trigram rows are kept here.
+PAIRED_WORDS = 64
+# The last class, the one before it, and those pairs, with one context for all other pairs.
+CONTEXTS = 2 * (CLASSES + 1) + (PAIRED_WORDS + 1) ** 2 + 1
+BLOCK_ROWS = 1024
+WEIGHT_ROWS = -(-CONTEXTS * CHOICES // BLOCK_ROWS) * BLOCK_ROWS
 
 BATCH_TOKENS = 2048
 FIRST_STEP = 0.1
 VISITS_TO_HALVE_STEP = 200
 MAX_LOGIT = 30
 
+_WITHIN_ROW = np.tile(np.arange(BRANCHES // 2), 2 * BATCH_TOKENS)
+
 
 @dataclass(frozen=True)
 class WordClasses:
@@ -54,8 +62,57 @@ class WordClasses:
         return classes
 
 
+def earlier(values: np.ndarray, places: np.ndarray, distance: int) -> np.ndarray:
+    """For each token, the value of the one `distance` before it in its text, or 0."""
+    return np.roll(values, distance) * (places >= distance)
+
+
+def batch_slices(count: int) -> list[slice]:
+    """Cut so many tokens into batches."""
+    return [slice(start, start + BATCH_TOKENS) for start in range(0, count, BATCH_TOKENS)]
+
+
+def choices_of(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number and the outcome of each token's choice of a group, followed by those of its choice within it."""
+    groups, members = np.divmod(classes.astype(np.int64), BRANCHES)
+    return np.append(np.zeros_like(groups), groups + 1), np.append(groups, members)
+
+
+def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unnormalised probability of every alternative of every choice, and their sum."""
+    odds = logits.clip(-MAX_LOGIT, MAX_LOGIT)
+    return np.exp(odds, out=odds), np.einsum("ij->i", odds)
+
+
+def class_probabilities(logits: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """Per token, the probability that both of its choices turn out as they did."""
+    odds, totals = _softmax(logits)
+    chosen = (odds[np.arange(len(odds)), outcomes] / totals).astype(float).reshape(2, -1)
+    return chosen[0] * chosen[1]
+
+
+def take_step(
+    weights: np.ndarray, visits: np.ndarray, rows: np.ndarray, logits: np.ndarray, outcomes: np.ndarray
+) -> None:
+    """Move each feature's `rows` of the weights down the gradient of one batch, and count their visits.
+
+    A row's step shrinks with its visits, and a row that a batch uses many times moves by their mean gradient.
+    """
+    errors, totals = _softmax(logits)
+    errors[np.arange(len(errors)), outcomes] -= totals
+    before = visits[rows]
+    np.add.at(visits, rows.ravel(), 1)
+    damping = (1 + before / VISITS_TO_HALVE_STEP) / FIRST_STEP + visits[rows] - before
+    # Two weights are added as one complex number, which halves the scattered updates.
+    pairs = weights.view(np.complex64).ravel()
+    for feature_rows, steps in zip(rows, (-1 / (damping * totals)).astype(np.float32)):
+        cells = np.repeat(feature_rows * (BRANCHES // 2), BRANCHES // 2)
+        cells += _WITHIN_ROW[: len(cells)]
+        np.add.at(pairs, cells, np.einsum("ij,i->ij", errors, steps).view(np.complex64).ravel())
+
+
 class ClassModel:
-    """The probability of each token's class, given the tokens before it."""
+    """The probability of each token's class, given the classes of the two tokens before it."""
 
     def __init__(self, classes: WordClasses, masses: np.ndarray):
         self.classes, self.masses = classes, masses
@@ -64,58 +121,43 @@ class ClassModel:
         choices = np.vstack([by_group.sum(axis=1), by_group])
         self._unigram_logits = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
 
+    @staticmethod
+    def _rows(last: np.ndarray, before: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        """Per feature and choice, its row of weights."""
+        pair = (1 + last * (PAIRED_WORDS + 1) + before) * (np.maximum(last, before) <= PAIRED_WORDS)
+        contexts = np.stack([last, before + CLASSES + 1, pair + 2 * (CLASSES + 1)])
+        return np.tile(contexts * CHOICES, 2) + choices
+
     def _batches(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Per batch of tokens: their classes, and for both choices of each its number, outcome and weight rows."""
-        hashes, places = words.hashes(), places_in(words.counts())
-        classes = self.classes.classify(words, hashes)
-
-        def earlier(values: np.ndarray, distance: int) -> np.ndarray:
-            return np.roll(values.view(np.uint64) + 1, distance) * (places >= distance)
-
-        trigrams = earlier(hashes, 1) * GOLDEN + earlier(hashes, 2)
-        contexts = (mix(np.stack([earlier(classes, 1), trigrams, earlier(classes, 2)])) >> 32).view(np.int64)
-        tables = np.arange(FEATURES)[:, None] << TABLE_BITS
-        for start in range(0, len(classes), BATCH_TOKENS):
-            batch = slice(start, start + BATCH_TOKENS)
-            groups, members = np.divmod(classes[batch], BRANCHES)
-            choices = np.append(np.zeros_like(groups), groups + 1)
-            rows = (np.tile(contexts[:, batch], 2) + choices) & (2**TABLE_BITS - 1) | tables
-            yield classes[batch], choices, np.append(groups, members), rows
-
-    def _softmax(self, weights: np.ndarray, choices: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The unnormalised probability of every alternative of every choice, and their sum."""
+        classes, places = self.classes.classify(words, words.hashes()), places_in(words.counts())
+        last, before = (earlier(classes + 1, places, distance) for distance in (1, 2))
+        for batch in batch_slices(len(classes)):
+            choices, outcomes = choices_of(classes[batch])
+            yield classes[batch], choices, outcomes, self._rows(last[batch], before[batch], choices)
+
+    def _logits(self, weights: np.ndarray, choices: np.ndarray, rows: np.ndarray) -> np.ndarray:
         logits = self._unigram_logits.take(choices, axis=0)
         for feature_rows in rows:
             logits += weights.take(feature_rows, axis=0)
-        odds = np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
-        return odds, np.einsum("ij->i", odds)
+        return logits
+
+    def logits(self, last: np.ndarray, before: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        """The logits of the choices after two classes, which count from 1 here. 0 is the start of a text."""
+        return self._logits(self.weights, choices, self._rows(last, before, choices))
 
     def log10_factors(self, words: Words) -> np.ndarray:
         """Per text, the sum over its tokens of log10(probability of the class / mass of the class)."""
-        factors = []
-        for classes, choices, outcomes, rows in self._batches(words):
-            odds, totals = self._softmax(self.weights, choices, rows)
-            chosen = (odds[np.arange(len(odds)), outcomes] / totals).astype(float).reshape(2, -1)
-            factors.append(np.log10(chosen[0] * chosen[1] / self.masses[classes]))
+        factors = [
+            np.log10(class_probabilities(self._logits(self.weights, choices, rows), outcomes) / self.masses[classes])
+            for classes, choices, outcomes, rows in self._batches(words)
+        ]
         return np.add.reduceat(np.concatenate(factors), words.firsts[:-1])
 
     def descend(self, chunks: Iterable[Words]) -> tuple[np.ndarray, np.ndarray]:
-        """One pass of mini-batch gradient descent on a copy of the weights: their change, and each row's visits.
-
-        A row's step shrinks with its visits, and a row that a batch uses many times moves by their mean gradient.
-        """
+        """One pass of mini-batch gradient descent on a copy of the weights: their change, and each row's visits."""
         weights, visits = self.weights.copy(), np.zeros(WEIGHT_ROWS, np.int64)
-        # Two weights are added as one complex number, which halves the scattered updates.
-        pairs, within_row = weights.view(np.complex64).ravel(), np.tile(np.arange(BRANCHES // 2), 2 * BATCH_TOKENS)
         for words in chunks:
             for _, choices, outcomes, rows in self._batches(words):
-                errors, totals = self._softmax(weights, choices, rows)
-                errors[np.arange(len(errors)), outcomes] -= totals
-                before = visits[rows]
-                np.add.at(visits, rows.ravel(), 1)
-                damping = (1 + before / VISITS_TO_HALVE_STEP) / FIRST_STEP + visits[rows] - before
-                for feature_rows, steps in zip(rows, (-1 / (damping * totals)).astype(np.float32)):
-                    cells = np.repeat(feature_rows * (BRANCHES // 2), BRANCHES // 2)
-                    cells += within_row[: len(cells)]
-                    np.add.at(pairs, cells, np.einsum("ij,i->ij", errors, steps).view(np.complex64).ravel())
+                take_step(weights, visits, rows, self._logits(weights, choices, rows), outcomes)
         return weights - self.weights, visits
