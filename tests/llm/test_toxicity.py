@@ -66,6 +66,19 @@ def test_one_outright_insult_is_enough_but_one_ambiguous_word_is_not(spark):
     assert np.isfinite(lower_bounds).tolist() == [True, False, False]
 
 
+def test_a_lone_insult_of_a_minority_language_is_enough(spark):
+    # The insults are made up for the test. Each inflected form is too rare by itself.
+    forms = [f"schwurg{ending}" for ending in ("e", "en", "er", "es", "em", "in")]
+    insults = ["grubnork"] * 120 + ["plonkwit"] * 15 + forms * 3
+    toxic = [f"{prose(9, no)} {insult} wuffle quagmox jibbick." for no, insult in enumerate(insults)]
+    harmless = ["wuffle", "quagmox", "jibbick", "schwan"]
+    texts = toxic + [f"{prose(9, no)} {harmless[no // 10 % 4] * (no % 10 == 0)}." for no in range(200, 1400)]
+    verdicts = labels(spark, [(no, int(no < len(toxic))) for no in range(len(texts))])
+    model = ToxicityModel.fit(documents(spark, list(enumerate(texts))), verdicts)
+    lone = [(no, f"{prose(40, no)} {word}") for no, word in enumerate(["plonkwit", "schwurgen", *harmless])]
+    assert sorted(row.doc_id for row in model.score(documents(spark, lone)).collect() if row.score >= 0.3) == [0, 1]
+
+
 def test_near_copies_of_a_toxic_text_do_not_make_its_words_outright_insults():
     # The insult is made up for the test.
     copies = [edited(prose(100, "copied", ["gor", "fu", "nix", "el"]), 1, no) for no in range(40)]

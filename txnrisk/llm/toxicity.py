@@ -59,10 +59,10 @@ INNOCENT_USE = 0.1
 MIN_EVIDENCE = 7.0
 MIN_EVIDENCE_SHARE = 0.08
 
-# An insult is outright if toxic texts use it so many times as often as clean ones do, and if it has this share
-# of the uses of the commonest such insult. Rarer words may be missing from the clean texts by chance.
+# An insult is outright if toxic texts use it so many times as often as clean ones do, and if the chance that any
+# harmless word has as much evidence is about this low.
 OUTRIGHT_RATIO = 50
-OUTRIGHT_SHARE = 0.25
+OUTRIGHT_CHANCE = 0.05
 # From this kernel value on, a span is a spelling of an outright insult rather than a word that resembles it.
 OUTRIGHT_SIMILARITY = 0.8
 
@@ -108,31 +108,62 @@ def _uses(text: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
 
 
+def _stems(spans: pa.Array) -> list[np.ndarray]:
+    """For each length in `STEM_BYTES`, the number of each span's stem."""
+    return [pc.binary_slice(spans, 0, size).dictionary_encode().indices.to_numpy() for size in STEM_BYTES]
+
+
+def _evidence_per_use(in_toxic: np.ndarray) -> tuple[float, float]:
+    """What a use in a toxic text and one in a clean text add to the evidence, given the side of all uses."""
+    share = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
+    return math.log((1 - INNOCENT_USE) / share), math.log(INNOCENT_USE / (1 - share))
+
+
 def _evidence(spans: pa.Array, span: np.ndarray, text: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     """Per span, the log-likelihood ratio of it or a stem of it marking toxic texts, against being unrelated to them."""
     text, span = _uses(text, span)
     in_toxic = is_toxic[text]
-    share = (in_toxic.sum() + 1) / (len(span) + 2)
-    per_use = np.where(in_toxic, math.log((1 - INNOCENT_USE) / share), math.log(INNOCENT_USE / (1 - share)))
-    per_span = np.bincount(span, per_use, len(spans))
-    stems = [pc.binary_slice(spans, 0, size).dictionary_encode().indices.to_numpy() for size in STEM_BYTES]
-    return np.where(per_span > 0, np.max([np.bincount(stem, per_span)[stem] for stem in stems], axis=0), per_span)
+    per_span = np.bincount(span, np.where(in_toxic, *_evidence_per_use(in_toxic)), len(spans))
+    pooled = np.max([np.bincount(stem, per_span)[stem] for stem in _stems(spans)], axis=0)
+    return np.where(per_span > 0, pooled, per_span)
+
+
+def _original_uses(span: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which uses are the first between their two neighbours. In a mostly copied text, only the changed words are."""
+    is_new = np.zeros(len(span), bool)
+    is_new[np.unique(np.roll(gram_hashes(mix(span.astype(np.uint64)), 3), 1), return_index=True)[1]] = True
+    is_copy = 2 * np.bincount(text, is_new) < np.bincount(text)
+    return is_new & (~is_copy[text] | np.roll(is_new, 1) & np.roll(is_new, -1))
 
 
 def _outright_insults(texts: pa.Array, is_toxic: np.ndarray) -> pa.Array:
-    """The spans that many toxic texts use and hardly any clean one does, commonest first.
+    """The spans that, alone or pooled under a stem, many toxic texts use and hardly any clean one does.
 
-    Of the uses between the same two neighbours only the first counts, so near copies of one toxic text do not
-    condemn its words.
+    Each is judged by its own evidence, however common other insults are. Only original uses count, so near copies
+    of one toxic text do not condemn its words.
     """
     spans, span, text, _ = _spans(texts)
     in_toxic = np.flatnonzero(is_toxic[text])
-    phrases = np.roll(gram_hashes(mix(span[in_toxic].astype(np.uint64)), 3), 1)
-    sides = (in_toxic[np.unique(phrases, return_index=True)[1]], ~is_toxic[text])
-    toxic, clean = (np.bincount(_uses(text[side], span[side])[1], minlength=len(spans)) for side in sides)
-    expected = np.maximum(clean, (clean + 1) * is_toxic.sum() / (~is_toxic).sum())
-    support = np.where(toxic >= OUTRIGHT_RATIO * expected, toxic, 0)
-    return spans.take(np.argsort(-support, kind="stable")[: (support > OUTRIGHT_SHARE * support.max()).sum()])
+    original = in_toxic[_original_uses(span[in_toxic], text[in_toxic])]
+    sides = [_uses(text[side], span[side]) for side in (original, ~is_toxic[text])]
+    per_toxic, per_clean = _evidence_per_use(is_toxic[_uses(text, span)[0]])
+    # The more spans are tried, the more evidence one of them gathers by chance.
+    needed = max(MIN_EVIDENCE, math.log(len(spans) / OUTRIGHT_CHANCE))
+
+    def users(stem: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(_uses(owner, stem[used])[1], minlength=len(spans))[stem] for owner, used in sides]
+
+    own_toxic, own_clean = users(np.arange(len(spans)))
+    is_proven, stem_share = np.zeros(len(spans), bool), 0
+    for stem in _stems(spans):
+        toxic, clean = users(stem)
+        expected = np.maximum(clean, (clean + 1) * is_toxic.sum() / (~is_toxic).sum())
+        is_evident = (toxic >= OUTRIGHT_RATIO * expected) & (toxic * per_toxic + clean * per_clean >= needed)
+        # Of an insult that clean texts use too, some forms are missing from them by luck. That proves nothing.
+        is_proven |= is_evident & (stem_share**toxic <= OUTRIGHT_CHANCE)
+        rude, innocent = (np.bincount(stem, uses * (own_toxic > own_clean))[stem] for uses in (own_toxic, own_clean))
+        stem_share = np.where(rude < OUTRIGHT_RATIO * innocent, rude / np.maximum(rude + innocent, 1), 0)
+    return spans.filter(is_proven & (own_toxic >= np.maximum(OUTRIGHT_RATIO * own_clean, 1)))
 
 
 def _train(texts: pa.Array, is_toxic: np.ndarray, outright: pa.Array, landmarks: int, seed: int) -> SubsequenceMachine:
@@ -216,7 +247,7 @@ def _calibrate(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, f
 def _fit(texts: pa.Array, is_toxic: np.ndarray, toxic_odds: float, landmarks: int, seed: int) -> tuple:
     """The fields of a `ToxicityModel` that suits a corpus with the given odds of a toxic text."""
     is_spare = ~is_toxic & (np.cumsum(~is_toxic) % CALIBRATION_STRIDE == 0)
-    outright = _outright_insults(texts, is_toxic)[: landmarks // 2]
+    outright = _outright_insults(texts, is_toxic)
     machine = _train(texts.filter(~is_spare), is_toxic[~is_spare], outright, landmarks, seed)
     shown = is_toxic | is_spare | (not is_spare.any())
     slopes, intercept = _calibrate(_worst_margins(machine, texts.filter(shown))[0], is_toxic[shown])
