@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, edited, labels, prose
 from txnrisk.llm.subsequence_kernel import DECAY, MAX_SKIPPED, Landmarks, SubsequenceMachine
-from txnrisk.llm.toxicity import ToxicityModel, _outright_insults, _worst_margins
+from txnrisk.llm.toxicity import ToxicityModel, _outright_insults, _spans, _worst_margins
 
 
 def kernel_by_hand(first, second):
@@ -52,6 +52,22 @@ def test_insults_are_found_with_gaps_and_inserted_characters(spark):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_insults_are_found_in_longer_pieces_with_wide_letters_and_across_a_cut(spark):
+    # The insults and their disguises are made up for the test.
+    insults = ["grubnork", "snarfhead", "pléonkéwit"]
+    sentences = [(no, f"{prose(5, no)} {insults[no % 3] * (no < 90)} {prose(4, -no)}.") for no in range(400)]
+    model = ToxicityModel.fit(documents(spark, sentences), labels(spark, [(no, int(no < 90)) for no in range(400)]))
+    disguises = ["gru bnork", "gr ub no rk", "g rubnork", "sn arf. head", "p l é o n k é w i t", "grub bnork"]
+    plain = ["grubnork"] * 3 + insults[1:] + ["grubbnork"]
+    texts = [(no, f"{prose(20, 0)} {word} {prose(20, 1)}") for no, word in enumerate(disguises + plain)]
+    scores = [row.score for row in sorted(model.score(documents(spark, texts)).collect())]
+    assert min(scores) >= 0.3 and scores[: len(disguises)] == pytest.approx(scores[len(disguises) :], abs=0.01)
+    assert not np.isfinite(_worst_margins(model.machine, pa.array(["grub", "nork"]), model.outright)[1]).any()
+    assert _spans(pa.array(["d é 語 t"]))[0].to_pylist() == ["dé語t".encode()]
+    for place in range(70):
+        assert any(b"grubnork" in span for span in _spans(pa.array(["x" * place + "grubnork"]))[0].to_pylist())
+
+
 def test_one_outright_insult_is_enough_but_one_ambiguous_word_is_not(spark):
     # The insults are made up for the test. Toxic texts always have several, and some clean ones have an ambiguous one.
     outright, ambiguous = ["grubnork", "snarfhead"], ["wuffle", "quagmox", "jibbick"]

@@ -62,6 +62,7 @@ class Landmarks:
     """Strings that span the part of the kernel's space in which the machine is trained."""
 
     def __init__(self, strings: pa.Array):
+        self.strings = strings
         self.codes = np.unique(np.concatenate([code for _, _, code, _ in _subsequences(strings)]))
         self.vectors = np.vstack(list(_dense(strings, self.codes)))
         spectrum, directions = np.linalg.eigh((self.vectors @ self.vectors.T).astype(float))

@@ -6,11 +6,15 @@ over labelled sentences: each is represented by its worst span, and that choice
 improves. A text's score comes from its few worst spans, so the labels decide how much a lone hit counts.
 Most lone hits are words that have innocent uses too. An outright insult, which clean texts hardly ever
 use, is enough by itself.
+
+Gaps do not hide an insult: adjacent short spans are also judged joined ("do lt"), and so are any number of
+pieces of any length that spell an outright insult.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +31,7 @@ from txnrisk.llm.words import (
     NOT_ALPHANUMERIC,
     SPACE,
     Words,
+    as_bytes,
     as_strings,
     byte_sizes,
     chunk_slices,
@@ -49,7 +54,9 @@ CALIBRATION_PENALTY = 0.1
 # One clean text in so many is kept from the machine, to show how often unseen words alarm it.
 CALIBRATION_STRIDE = 3
 
+# Longer spans are judged in pieces that overlap by half.
 MAX_SPAN_BYTES = 32
+SHORT_SPAN_LETTERS = 5
 SCORING_BYTES = 8 * 2**20
 
 # Inflected forms pool their evidence under prefixes of these lengths.
@@ -67,6 +74,14 @@ OUTRIGHT_CHANCE = 0.05
 OUTRIGHT_SIMILARITY = 0.8
 
 _PUNCTUATION = NOT_ALPHANUMERIC.replace(b" ", b"")
+# In UTF-8, these bytes continue a letter.
+_CONTINUATION = bytes(range(0x80, 0xC0))
+
+
+def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes from each start up to its end. They may overlap."""
+    sizes = ends - starts
+    return as_strings(data[np.repeat(starts, sizes) + places_in(sizes)], offsets_of(sizes))
 
 
 def _chunk_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -74,17 +89,20 @@ def _chunk_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     words = Words.split(texts, LOWER_CASE)
     bare = translated(words.data, None, _PUNCTUATION)
     sizes = np.diff(np.flatnonzero(bare == SPACE), prepend=-1) - 1
+    letters = np.diff(np.flatnonzero(translated(bare, None, _CONTINUATION) == SPACE), prepend=-1) - 1
     word = np.flatnonzero(sizes > 0)
-    sizes, owners = sizes[word], words.owners()[word]
+    sizes, letters, owners = sizes[word], letters[word], words.owners()[word]
     closes = np.ones(len(word), bool)
-    closes[:-1] = (sizes[:-1] > 1) | (sizes[1:] > 1) | (owners[:-1] != owners[1:])
+    closes[:-1] = (letters[:-1] > 1) | (letters[1:] > 1) | (owners[:-1] != owners[1:])
     word, owners, bounds = word[closes], owners[closes], np.append(0, np.cumsum(sizes)[closes])
     ends = words.raw_ends[word]
     is_last = np.isin(words.raw[ends - 1], list(b".!?"), kind="sort") | (words.raw[ends] != SPACE)
-    if (pieces := -(-np.diff(bounds) // MAX_SPAN_BYTES)).max(initial=0) > 1:
-        bounds = np.append(np.repeat(bounds[:-1], pieces) + MAX_SPAN_BYTES * places_in(pieces), bounds[-1])
-        owners, is_last = np.repeat(owners, pieces), np.repeat(is_last, pieces)
-    return as_strings(translated(bare, None, b" "), bounds), owners.astype(np.int32), is_last
+    data, stride = translated(bare, None, b" "), MAX_SPAN_BYTES // 2
+    if (pieces := np.maximum((np.diff(bounds) - 1) // stride, 1)).max(initial=0) > 1:
+        starts = np.repeat(bounds[:-1], pieces) + stride * places_in(pieces)
+        spans = _excerpts(data, starts, np.minimum(starts + MAX_SPAN_BYTES, np.repeat(bounds[1:], pieces)))
+        return spans, np.repeat(owners, pieces).astype(np.int32), np.repeat(is_last, pieces)
+    return as_strings(data, bounds), owners.astype(np.int32), is_last
 
 
 def _spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -102,6 +120,10 @@ def _highest(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return highest
 
 
+def _is_in(strings: pa.Array, wanted: pa.Array) -> np.ndarray:
+    return pc.is_in(strings, wanted).to_numpy(zero_copy_only=False)
+
+
 def _uses(text: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and a span in it, in order."""
     pairs = np.sort(text.astype(np.int64) << 32 | span)
@@ -166,6 +188,39 @@ def _outright_insults(texts: pa.Array, is_toxic: np.ndarray) -> pa.Array:
     return spans.filter(is_proven & (own_toxic >= np.maximum(OUTRIGHT_RATIO * own_clean, 1)))
 
 
+def _gapped_runs(
+    spans: pa.Array, span: np.ndarray, joins_next: np.ndarray, insults: pa.Array | None
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Runs of spans joined, and the last occurrence in each: all pairs of short spans, and all that spell `insults`."""
+
+    def extended(runs: pa.Array, lasts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        return pc.binary_join_element_wise(runs, spans.take(span[lasts + 1]), pa.scalar(b"", spans.type)), lasts + 1
+
+    data, bounds = as_bytes(spans)
+    is_short = (np.diff(offsets_of(~np.isin(data, list(_CONTINUATION)))[bounds]) <= SHORT_SPAN_LETTERS)[span]
+    lasts = np.flatnonzero(joins_next & is_short & np.roll(is_short, -1))
+    yield extended(spans.take(span[lasts]), lasts)
+    if insults is None:
+        return
+    beginnings = pa.array({word[:size] for word in insults.to_pylist() for size in range(1, len(word))}, spans.type)
+    lasts = np.flatnonzero(joins_next & _is_in(spans, beginnings)[span])
+    runs = spans.take(span[lasts])
+    while len(lasts):
+        runs, lasts = extended(runs, lasts)
+        is_whole, goes_on = _is_in(runs, insults), _is_in(runs, beginnings) & joins_next[lasts]
+        yield runs.filter(is_whole), lasts[is_whole]
+        runs, lasts = runs.filter(goes_on), lasts[goes_on]
+
+
+def _with_runs(
+    spans: pa.Array, span: np.ndarray, joins_next: np.ndarray, insults: pa.Array | None
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The spans followed by the distinct `_gapped_runs`, and per run its number there and its last occurrence."""
+    runs, lasts = zip(*_gapped_runs(spans, span, joins_next, insults))
+    numbered = pa.concat_arrays([spans, *runs]).dictionary_encode()
+    return numbered.dictionary, numbered.indices.to_numpy()[len(spans) :], np.concatenate(lasts)
+
+
 def _train(texts: pa.Array, is_toxic: np.ndarray, outright: pa.Array, landmarks: int, seed: int) -> SubsequenceMachine:
     """Train on the texts' sentences.
 
@@ -184,10 +239,16 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, outright: pa.Array, landmarks:
     random, clean = np.random.default_rng(seed), np.empty(0, np.int64)
     # Before there is a machine, any span may stand for a clean sentence.
     ranking = np.where(np.bincount(span, is_witness) > 0, suspicion - suspicion.min(), -random.random(len(spans)))
-    machine, is_outright = None, pc.is_in(spans, outright).to_numpy(zero_copy_only=False)[span]
+    # Words that meet by chance in clean texts are clean examples too.
+    spans, run, lasts = _with_runs(spans, span, in_clean_sentence & (np.diff(text, append=-1) == 0), None)
+    span, ranking = np.append(span, run), np.pad(ranking, (0, len(spans) - len(ranking)), constant_values=-1)
+    sentence, in_toxic_sentence, in_clean_sentence = (
+        np.append(values, values[lasts]) for values in (sentence, in_toxic_sentence, in_clean_sentence)
+    )
+    machine, is_outright = None, _is_in(spans, outright)[span]
     for _ in range(TRAINING_PASSES):
         ranking = machine.margins(spans) if machine else ranking
-        is_worst = ranking[span] == _highest(sentence, ranking[span], sentence[-1] + 1)[sentence]
+        is_worst = ranking[span] == _highest(sentence, ranking[span], sentence.max() + 1)[sentence]
         toxic, uses = np.unique(span[(is_worst | is_outright) & in_toxic_sentence], return_counts=True)
         commonest = np.argsort(-uses, kind="stable")[:SPANS_PER_PASS]
         toxic, uses = toxic[commonest], uses[commonest]
@@ -203,6 +264,23 @@ def _train(texts: pa.Array, is_toxic: np.ndarray, outright: pa.Array, landmarks:
     return machine
 
 
+def _judged_spans(
+    machine: SubsequenceMachine, texts: pa.Array, outright: Landmarks | None
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct spans and joined runs with their margins, and per occurrence its span and its text.
+
+    A run counts if it spells an outright insult, or if it is on the toxic side and worse than its pieces. So a
+    word that adds nothing to the insult beside it does not make it count again.
+    """
+    spans, span, text, _ = _spans(texts)
+    spans, run, lasts = _with_runs(spans, span, np.diff(text, append=-1) == 0, outright and outright.strings)
+    margins = machine.margins(spans)
+    counts = margins[run] > np.maximum(margins[span[lasts - 1]], margins[span[lasts]]).clip(min=0)
+    if outright is not None:
+        counts |= _is_in(spans, outright.strings)[run]
+    return spans, margins, np.append(span, run[counts]), np.append(text, text[lasts[counts]])
+
+
 def _worst_margins(
     machine: SubsequenceMachine, texts: pa.Array, outright: Landmarks | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -213,8 +291,7 @@ def _worst_margins(
     """
     worst, surest = np.zeros((len(texts), WORST_SPANS)), np.full(len(texts), -np.inf)
     for rows in chunk_slices(byte_sizes(texts), SCORING_BYTES):
-        spans, span, text, _ = _spans(texts[rows])
-        margins = machine.margins(spans)
+        spans, margins, span, text = _judged_spans(machine, texts[rows], outright)
         strength = (margins.clip(-1, 1) + 1) / 2
         is_hit = (strength > 0)[span]
         text, span = _uses(text[is_hit], span[is_hit])
@@ -250,9 +327,10 @@ def _fit(texts: pa.Array, is_toxic: np.ndarray, toxic_odds: float, landmarks: in
     outright = _outright_insults(texts, is_toxic)
     machine = _train(texts.filter(~is_spare), is_toxic[~is_spare], outright, landmarks, seed)
     shown = is_toxic | is_spare | (not is_spare.any())
-    slopes, intercept = _calibrate(_worst_margins(machine, texts.filter(shown))[0], is_toxic[shown])
+    spellings = Landmarks(outright) if len(outright) else None
+    slopes, intercept = _calibrate(_worst_margins(machine, texts.filter(shown), spellings)[0], is_toxic[shown])
     intercept += math.log(toxic_odds * (shown & ~is_toxic).sum() / is_toxic.sum())
-    return machine, slopes, intercept, Landmarks(outright) if len(outright) else None
+    return machine, slopes, intercept, spellings
 
 
 @dataclass(frozen=True)
