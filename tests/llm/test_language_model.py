@@ -6,13 +6,15 @@ from collections import Counter
 from dataclasses import replace
 from itertools import batched, product
 from string import printable
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
-from txnrisk.llm import language_model
+from txnrisk.llm import language_model, word_contexts
 from txnrisk.llm.language_model import LanguageModel
 from txnrisk.llm.max_entropy import CLASSES, FREQUENT_WORDS, ClassModel, WordClasses
 from txnrisk.llm.words import LOWER_CASE, Words
@@ -115,3 +117,23 @@ def test_a_model_of_no_rows_knows_no_word(spark):
     (row,) = model.score(documents(spark, [(1, "a b")])).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and row.perplexity == pytest.approx(CLASSES)
     assert model.score(documents(spark, [])).collect() == []
+
+
+def test_a_corpus_is_scored_the_same_without_storing_its_largest_weights(spark, monkeypatch):
+    monkeypatch.setattr(word_contexts, "BLOCK_TOKENS", 1000)
+    monkeypatch.setattr(word_contexts, "MIN_WAVE_BLOCKS", 2)
+    stored = Mock(wraps=word_contexts.materialize)
+    monkeypatch.setattr(word_contexts, "materialize", stored)
+    rng = random.Random(0)
+    texts = [" ".join(f"w{rng.randrange(600)}" for _ in range(99)) for _ in range(40)]
+    docs = documents(spark, [*enumerate(texts), (None, texts[1]), (41, None)]).coalesce(2)
+    model = LanguageModel.fit(docs.where("doc_id % 10 > 0"), mixing_steps=1)
+
+    def scores_and_tables(*is_training):
+        return model.score(docs, *is_training).toArrow(), Counter(call.args[1] for call in stored.call_args_list)
+
+    in_waves, tables = scores_and_tables("doc_id % 10 > 0")
+    assert tables == {"skip_weights": 1, "context_gains": 2}
+    at_once, tables = scores_and_tables()
+    assert tables["gram_weights"] == 1
+    assert_same_rows(in_waves, at_once)

@@ -119,7 +119,8 @@ class LanguageModel:
         """Count and learn from every token of every row, in one epoch. That of the classes has `mixing_steps` parts.
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per row.
-        Shards are drawn by hash, so the model does not depend on how the rows are stored.
+        Shards are drawn by hash, so the model does not depend on how the rows are stored. The bigram and trigram
+        weights are learned by the first `score` that needs them, so `docs` must stay readable until then.
         """
         texts = texts_of(docs)
         vocabulary = _count_tokens(texts)
@@ -138,7 +139,7 @@ class LanguageModel:
         contexts = WordContexts.fit(texts, ContextLayout.sized(model, _tokens, train_tokens, vocabulary.count), seed)
         return cls(model, contexts, vocabulary, common.combine_chunks(), train_tokens)
 
-    def _score_common_words(self, docs: DataFrame) -> DataFrame:
+    def _score_common_words(self, docs: DataFrame, is_training: str) -> DataFrame:
         """Per row its text, the sums with all rare words taken as unknown, and those `rare` words to look up."""
         model, common = self.model, self.common
 
@@ -155,6 +156,7 @@ class LanguageModel:
                         {
                             "doc_id": chunk["doc_id"],
                             "text": chunk["text"],
+                            "is_training": chunk["is_training"],
                             "n_tokens": words.counts(),
                             "log_counts": np.add.reduceat(log_counts[place], words.firsts[:-1]),
                             "log_factors": model.log10_factors(words),
@@ -163,11 +165,13 @@ class LanguageModel:
                     )
 
         sums = "n_tokens BIGINT, log_counts DOUBLE, log_factors DOUBLE"
-        scored = texts_of(docs).mapInArrow(score, f"doc_id BIGINT, text STRING, {sums}, rare ARRAY<BINARY>")
+        texts = texts_of(docs, f"coalesce({is_training}, false) AS is_training")
+        scored = texts.mapInArrow(score, f"doc_id BIGINT, text STRING, is_training BOOLEAN, {sums}, rare ARRAY<BINARY>")
         # The numbers are stored before anything joins on them, so a retried task cannot change them later.
-        return materialize(with_columns(scored, row_no="monotonically_increasing_id()"), "partial_scores")
+        numbered = with_columns(scored, row_no="monotonically_increasing_id()")
+        return materialize(numbered, "partial_scores", compression="zstd")
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, is_training: str | None = None) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, the log10 probabilities `base_score` and `score`, and `perplexity`.
 
         `base_score` is that of the smoothed unigram model, and `score` that of the whole model.
@@ -175,13 +179,17 @@ class LanguageModel:
         A null or empty text is the end token alone, and long texts are scored whole. Rows with null or
         repeated ids are scored like others, and equal texts tie. Other columns are ignored, and no rows give
         no rows. A model of no rows knows no word and gives all classes the same probability.
+
+        If `docs` includes the rows of `fit`, pass the condition that holds for exactly those as `is_training`.
+        The scores are the same, but take a fraction of the disk, because the largest weights are never stored.
         """
-        rows = self._score_common_words(docs)
+        rows = self._score_common_words(docs, is_training or "false")
         rare = rows.selectExpr("row_no", "explode(rare) AS word")
         counted = lookup_join(rare, self.vocabulary, ["word"], ["row_no"]).where("uses IS NOT NULL")
         found = named(rare_known="count(*)", rare_gain=f"sum(log10(uses / {literal(SMOOTHING)} + 1))")
         sized = with_columns(rows, n_rare="size(rare)").drop("rare", "text")
-        gains = self.contexts.gains(rows, rows.selectExpr("coalesce(sum(n_tokens), 0)").first()[0])
+        token_count = rows.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
+        gains = self.contexts.gains(rows, token_count, has_training=is_training is not None)
         joined = sized.join(counted.groupBy("row_no").agg(*found), "row_no", "left").join(gains, "row_no", "left")
         log_total = math.log10(self.train_tokens + SMOOTHING * (self.vocabulary.count + 1))
         scores = joined.select(

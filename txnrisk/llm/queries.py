@@ -100,10 +100,10 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a unigram and a maximum-entropy model of nine tenths of them."""
-    docs = _documents(spark, data_dir)
-    model = LanguageModel.fit(docs.where(f"NOT {LANGUAGE_MODEL_HOLDOUT}"))
+    docs, is_training = _documents(spark, data_dir), f"NOT {LANGUAGE_MODEL_HOLDOUT}"
+    model = LanguageModel.fit(docs.where(is_training))
     held_out, train_tokens = named(held_out=LANGUAGE_MODEL_HOLDOUT, train_tokens=f"{model.train_tokens}L")
-    scores = model.score(docs)
+    scores = model.score(docs, is_training)
     return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
 
 

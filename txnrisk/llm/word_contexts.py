@@ -8,6 +8,9 @@ carries that row's logits on to the block that has the bigram and trigram rows o
 Each table is trained on what the class model and the tables before it leave unexplained. Words that are classes
 of their own, and pairs of the commonest ones, already have their rows in the class model, which keeps the most
 frequent keys out of the blocks.
+
+The bigram and trigram table is larger than the corpus. When the corpus itself is scored, the table is therefore
+not stored: a task learns its block and scores that block's tokens at once, and the blocks take turns in waves.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,16 +42,20 @@ from txnrisk.llm.max_entropy import (
     take_step,
 )
 from txnrisk.llm.words import GOLDEN, Words, mix, offsets_of, places_in, release_freed_memory, text_chunks
-from txnrisk.sources.workspace import discard, materialize
+from txnrisk.session import release_shuffles
+from txnrisk.sources.workspace import materialize
 
 BLOCK_TOKENS = 2**19
-CHUNKS_PER_DEAL = 6
+TOKENS_PER_DEAL = 2**19
+# Only one wave's tokens are on disk at a time, but every wave reads all texts.
+MAX_WAVES = 6
+MIN_WAVE_BLOCKS = 8
 # Gains are multiples of this, so their sum is exact in any order and equal texts tie.
 GAIN_UNIT = 2.0**-20
 
 # An earlier word is coded as its class, counted from 1, below the hash that tells it from others of that class.
 _CLASS_BITS = CLASSES.bit_length()
-_TOKEN = np.dtype([("last", "<u8"), ("before", "<u8"), ("class", "<u2"), ("row_no", "<i8")])
+_TOKEN = np.dtype([("last", "<u8"), ("before", "<u8"), ("class", "<u2"), ("row_no", "<i8"), ("is_training", "?")])
 _GAIN = np.dtype([("row_no", "<i8"), ("gain", "<f8")])
 _SLOT = np.dtype("<u4")
 
@@ -70,9 +77,13 @@ def _parcel(block: int, records: np.ndarray, levels: np.ndarray | None, is_weigh
     return dict(zip(_PARCEL_TYPES.names, (block, is_weights, len(records), *packed)))
 
 
+def _homes(keys: np.ndarray, blocks: int) -> np.ndarray:
+    return ((mix(keys) & 0xFFFFFFFF) * blocks >> 32).astype(np.min_scalar_type(blocks))
+
+
 def _dealt(keys: np.ndarray, blocks: int, records: np.ndarray, levels: np.ndarray | None = None) -> pa.RecordBatch:
     """One parcel for each block that the records' keys hash to."""
-    homes = ((mix(keys) & 0xFFFFFFFF) * blocks >> 32).astype(np.min_scalar_type(blocks))
+    homes = _homes(keys, blocks)
     order, sizes = np.argsort(homes, kind="stable"), np.bincount(homes)
     bounds, parcels = offsets_of(sizes), []
     for block in np.flatnonzero(sizes).tolist():
@@ -116,7 +127,9 @@ def _carried(parcels: list[dict]) -> np.ndarray:
 
 
 def _skip_contexts(tokens: np.ndarray) -> np.ndarray:
-    return tokens["before"][None]
+    """Each token's skip context, which is 0 if the class model has it."""
+    before = tokens["before"]
+    return (before * (before > FREQUENT_WORDS))[None]
 
 
 def _gram_contexts(tokens: np.ndarray) -> np.ndarray:
@@ -125,9 +138,9 @@ def _gram_contexts(tokens: np.ndarray) -> np.ndarray:
     return np.stack([last * (last > FREQUENT_WORDS), mix(last + 1) * GOLDEN + tokens["before"]])
 
 
-def _to_gram_blocks(blocks: int, tokens: np.ndarray, carried: np.ndarray | None = None) -> pa.RecordBatch:
+def _gram_keys(tokens: np.ndarray) -> np.ndarray:
     bigrams, trigrams = _gram_contexts(tokens)
-    return _dealt(np.where(bigrams > 0, bigrams, trigrams), blocks, tokens, carried)
+    return np.where(bigrams > 0, bigrams, trigrams)
 
 
 def _slots(tokens: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -193,6 +206,17 @@ class _Block:
         rows = pc.index_in(pa.array(slots.ravel()), pa.array(self.slots)).fill_null(0).to_numpy()
         return self.levels.take(rows.reshape(slots.shape), axis=0)
 
+    def gains(self, model: ClassModel, tokens: np.ndarray, carried: np.ndarray) -> np.ndarray:
+        """Per row, what these bigrams and trigrams and the carried logits add to its tokens' log10 probability."""
+        features, ratios = [carried, *self.look_up(tokens, _gram_contexts(tokens))], []
+        for batch in batch_slices(len(tokens)):
+            logits, outcomes = _class_logits(model, tokens[batch])
+            by_classes = class_probabilities(logits, outcomes)
+            for levels in features:
+                logits += _LEVELS.take(levels[:, batch]).reshape(logits.shape)
+            ratios.append(class_probabilities(logits, outcomes) / by_classes)
+        return _summed(tokens["row_no"], np.rint(np.log10(np.concatenate(ratios)) / GAIN_UNIT) * GAIN_UNIT)
+
 
 def _visits(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Block, list[dict]]]:
     """A block's weights with each load of the tokens that follow them. A block that was never trained is empty."""
@@ -225,8 +249,8 @@ class ContextLayout:
         hash_bits = min(distinct_words.bit_length() + 8, 64 - _CLASS_BITS)
         return cls(model, split, max(math.ceil(tokens / BLOCK_TOKENS), 1), hash_bits)
 
-    def parcels(self, texts: DataFrame, for_skips: bool) -> DataFrame:
-        """The tokens that start in the skip table, or else those that go straight to the bigrams and trigrams."""
+    def parcels(self, texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+        """The tokens with a word context, or the `wanted` ones, by skip block. Those without a skip go to any."""
         word_classes, split, blocks, hash_bits = self.model.classes, self.split, self.blocks, self.hash_bits
 
         def tokens_of(chunk: pa.RecordBatch) -> np.ndarray:
@@ -237,97 +261,140 @@ class ContextLayout:
             last, before = earlier(codes, places, 1), earlier(codes, places, 2)
             tokens = np.empty(len(codes), _TOKEN)
             tokens["last"], tokens["before"], tokens["class"] = last, before, classes
-            tokens["row_no"] = np.repeat(chunk["row_no"].to_numpy(), words.counts())
-            has_skip = before > FREQUENT_WORDS
-            return tokens.compress(has_skip if for_skips else ~has_skip & (np.maximum(last, before) > PAIRED_WORDS))
+            for name in ("row_no", "is_training"):
+                tokens[name] = np.repeat(chunk[name].to_numpy(zero_copy_only=False), words.counts())
+            has_context = np.maximum(last, before) > PAIRED_WORDS
+            return tokens.compress(has_context if wanted is None else has_context & wanted(tokens))
+
+        def to_skip_blocks(tokens: np.ndarray) -> pa.RecordBatch:
+            (skips,) = _skip_contexts(tokens)
+            return _dealt(np.where(skips > 0, skips, np.arange(len(tokens), dtype=np.uint64)), blocks, tokens)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunks in batched(map(tokens_of, text_chunks(batches)), CHUNKS_PER_DEAL):
-                tokens = np.concatenate(chunks)
-                yield _dealt(tokens["before"], blocks, tokens) if for_skips else _to_gram_blocks(blocks, tokens)
+            waiting = []
+            for tokens in map(tokens_of, text_chunks(batches)):
+                waiting.append(tokens)
+                if sum(map(len, waiting)) >= TOKENS_PER_DEAL:
+                    yield to_skip_blocks(np.concatenate(waiting))
+                    waiting = []
+            if waiting:
+                yield to_skip_blocks(np.concatenate(waiting))
+
+        return texts.select("row_no", "is_training", "text").mapInArrow(deal, _PARCEL)
+
+    def learned(self, parcels: DataFrame, contexts: Callable[[np.ndarray], np.ndarray], seed: int) -> DataFrame:
+        """The weights of each block for the given contexts of its tokens."""
+        model = self.model
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if load := list(_parcels_in(batches)):
+                tokens = _records(load, _TOKEN)
+                yield _Block.fit(model, tokens, contexts(tokens), _carried(load), seed).pack(load[0]["block"])
+
+        return parcels.repartitionById(self.blocks, F.col("block")).mapInArrow(learn, _PARCEL)
+
+    def visited(self, weights: DataFrame, parcels: DataFrame, visit: Callable, copies: int) -> DataFrame:
+        """Run `visit` on each of the `copies` of a block's weights, followed by a share of the block's tokens."""
+        copied = with_columns(weights, copy=f"explode(sequence(0, {copies - 1}))")
+        met = copied.union(with_columns(parcels, copy=f"pmod(hash(records), {copies})"))
+        dealt = met.repartitionById(self.blocks * copies, F.expr(f"block * {copies} + copy")).drop("copy")
+        return dealt.sortWithinPartitions(F.desc("is_weights")).mapInArrow(visit, _PARCEL)
+
+    def past_skips(self, skips: DataFrame, parcels: DataFrame, copies: int = 1) -> DataFrame:
+        """The tokens with the logits of their skip feature, by the block of their bigram and trigram."""
+        blocks = self.blocks
+
+        def add_skips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, load in _visits(batches):
+                tokens = _records(load, _TOKEN)
+                # Equal logits compress best side by side.
+                tokens = tokens.take(np.argsort(_skip_contexts(tokens)[0], kind="stable"))
+                yield _dealt(_gram_keys(tokens), blocks, tokens, block.look_up(tokens, _skip_contexts(tokens))[0])
+
+        return self.visited(skips, parcels, add_skips, copies)
 
-        return texts.select("row_no", "text").mapInArrow(deal, _PARCEL)
+
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """Run a step that shuffles tokens, once the files of the step before are given up."""
+    release_shuffles(rows.sparkSession)
+    with small_batches(rows.sparkSession):
+        return materialize(rows, label)
+
+
+def _added_up(gains: DataFrame, tasks: int) -> DataFrame:
+    """Store the sum per row of the parcels of gains, which were dealt to so many tasks."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for load in _loads(_parcels_in(batches)):
+            parts = _records(load, _GAIN)
+            sums = _summed(parts["row_no"], parts["gain"])
+            yield pa.record_batch({name: np.ascontiguousarray(sums[name]) for name in _GAIN.names})
+
+    partial = gains.repartitionById(tasks, F.col("block")).mapInArrow(add_up, "row_no BIGINT, gain DOUBLE")
+    return _stored(partial.groupBy("row_no").agg(*named(context_gain="sum(gain)")), "context_gains")
 
 
 @dataclass(frozen=True)
 class WordContexts:
-    """The stored blocks of the skip feature, and those of the bigram and trigram features."""
+    """The stored blocks of the skip feature, and those of the bigrams and trigrams, which are learned when read."""
 
     layout: ContextLayout
     skips: DataFrame
     grams: DataFrame
+    seed: int
 
     @classmethod
     def fit(cls, texts: DataFrame, layout: ContextLayout, seed: int) -> WordContexts:
         """Learn from every token of every `text`. All uses of a context meet in one task, so nothing is averaged."""
-        model, blocks, rows = layout.model, layout.blocks, with_columns(texts, row_no="0L")
-
-        def learn_skips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parcels := list(_parcels_in(batches)):
-                tokens = _records(parcels, _TOKEN)
-                block = _Block.fit(model, tokens, _skip_contexts(tokens), _carried(parcels), seed)
-                yield block.pack(parcels[0]["block"])
-                yield _to_gram_blocks(blocks, tokens, block.look_up(tokens, _skip_contexts(tokens))[0])
-
-        def learn_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if parcels := list(_parcels_in(batches)):
-                tokens = _records(parcels, _TOKEN)
-                block = _Block.fit(model, tokens, _gram_contexts(tokens), _carried(parcels), seed)
-                yield block.pack(parcels[0]["block"])
-
-        def learned(parcels: DataFrame, learn: Callable, label: str) -> DataFrame:
-            return materialize(parcels.repartitionById(blocks, F.col("block")).mapInArrow(learn, _PARCEL), label)
-
-        with small_batches(texts.sparkSession):
-            skipped = learned(layout.parcels(rows, for_skips=True), learn_skips, "skipped_tokens")
-            arriving = skipped.where("NOT is_weights").union(layout.parcels(rows, for_skips=False))
-            grams = learned(arriving, learn_grams, "gram_weights")
-        skips = materialize(skipped.where("is_weights"), "skip_weights")
-        discard(skipped)
-        return cls(layout, skips, grams)
-
-    def gains(self, rows: DataFrame, token_count: int) -> DataFrame:
+        rows = with_columns(texts, row_no="0L", is_training="true")
+        skipping = layout.parcels(rows, lambda tokens: _skip_contexts(tokens)[0] > 0)
+        skips = _stored(layout.learned(skipping, _skip_contexts, seed), "skip_weights")
+        grams = layout.learned(layout.past_skips(skips, layout.parcels(rows)), _gram_contexts, seed)
+        return cls(layout, skips, grams, seed)
+
+    @cached_property
+    def _stored_grams(self) -> DataFrame:
+        return _stored(self.grams, "gram_weights")
+
+    def gains(self, rows: DataFrame, token_count: int, has_training: bool = False) -> DataFrame:
         """Per `row_no`, the `context_gain`: what the words add to the class model's log10 probability of its `text`.
 
         Rows whose contexts are all in the class model are left out. If the rows' `token_count` is several times
-        that of the training, each block is copied to as many tasks.
+        that of the training, each block is copied to as many tasks. `has_training` says that the rows with
+        `is_training` are exactly those of `fit`.
         """
-        model, blocks = self.layout.model, self.layout.blocks
-        copies = max(token_count // (blocks * BLOCK_TOKENS), 1)
-        tasks = blocks * copies
-
-        def add_skips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, load in _visits(batches):
-                tokens = _records(load, _TOKEN)
-                yield _to_gram_blocks(blocks, tokens, block.look_up(tokens, _skip_contexts(tokens))[0])
+        layout, model = self.layout, self.layout.model
+        copies = max(token_count // (layout.blocks * BLOCK_TOKENS), 1)
+        if has_training and copies == 1:
+            waves = min(math.ceil(layout.blocks / MIN_WAVE_BLOCKS), MAX_WAVES)
+            parts = [self._gains_while_learning(rows, wave, waves) for wave in range(waves)]
+            release_shuffles(rows.sparkSession)
+            return reduce(DataFrame.union, parts).groupBy("row_no").agg(*named(context_gain="sum(context_gain)"))
+        tasks = layout.blocks * copies
 
         def add_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, load in _visits(batches):
-                tokens = _records(load, _TOKEN)
-                features, ratios = [_carried(load), *block.look_up(tokens, _gram_contexts(tokens))], []
-                for batch in batch_slices(len(tokens)):
-                    logits, outcomes = _class_logits(model, tokens[batch])
-                    by_classes = class_probabilities(logits, outcomes)
-                    for levels in features:
-                        logits += _LEVELS.take(levels[:, batch]).reshape(logits.shape)
-                    ratios.append(class_probabilities(logits, outcomes) / by_classes)
-                sums = _summed(tokens["row_no"], np.rint(np.log10(np.concatenate(ratios)) / GAIN_UNIT) * GAIN_UNIT)
+                sums = block.gains(model, _records(load, _TOKEN), _carried(load))
+                yield _dealt(sums["row_no"].astype(np.uint64), tasks, sums)
+
+        arriving = layout.past_skips(self.skips, layout.parcels(with_columns(rows, is_training="false")), copies)
+        return _added_up(layout.visited(self._stored_grams, arriving, add_grams, copies), tasks)
+
+    def _gains_while_learning(self, rows: DataFrame, wave: int, waves: int) -> DataFrame:
+        """The gains in one wave's blocks of bigrams and trigrams, each learned by the task that scores with it."""
+        layout, model, blocks, seed = self.layout, self.layout.model, self.layout.blocks, self.seed
+        tasks = math.ceil(blocks / waves)
+
+        def learn_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if load := list(_parcels_in(batches)):
+                tokens, carried = _records(load, _TOKEN), _carried(load)
+                load.clear()
+                training = np.flatnonzero(tokens["is_training"])
+                known = tokens.take(training)
+                block = _Block.fit(model, known, _gram_contexts(known), carried.take(training, axis=1), seed)
+                sums = block.gains(model, tokens, carried)
                 yield _dealt(sums["row_no"].astype(np.uint64), tasks, sums)
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for load in _loads(_parcels_in(batches)):
-                parts = _records(load, _GAIN)
-                sums = _summed(parts["row_no"], parts["gain"])
-                yield pa.record_batch({name: np.ascontiguousarray(sums[name]) for name in _GAIN.names})
-
-        def visited(weights: DataFrame, parcels: DataFrame, visit: Callable) -> DataFrame:
-            copied = with_columns(weights, copy=f"explode(sequence(0, {copies - 1}))")
-            met = copied.union(with_columns(parcels, copy=f"pmod(hash(records), {copies})"))
-            dealt = met.repartitionById(tasks, F.expr(f"block * {copies} + copy")).drop("copy")
-            return dealt.sortWithinPartitions(F.desc("is_weights")).mapInArrow(visit, _PARCEL)
-
-        skipped = visited(self.skips, self.layout.parcels(rows, for_skips=True), add_skips)
-        scored = visited(self.grams, skipped.union(self.layout.parcels(rows, for_skips=False)), add_grams)
-        partial = scored.repartitionById(tasks, F.col("block")).mapInArrow(add_up, "row_no BIGINT, gain DOUBLE")
-        with small_batches(rows.sparkSession):
-            return materialize(partial.groupBy("row_no").agg(*named(context_gain="sum(gain)")), "context_gains")
+        parcels = layout.parcels(rows, lambda tokens: _homes(_gram_keys(tokens), blocks) % waves == wave)
+        arriving = layout.past_skips(self.skips, parcels).repartitionById(tasks, F.expr(f"int(block div {waves})"))
+        return _added_up(arriving.mapInArrow(learn_and_score, _PARCEL), tasks)

@@ -44,3 +44,8 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of finished jobs now. It notices them only after a garbage collection."""
+    spark._jvm.System.gc()

@@ -53,10 +53,12 @@ class TemporaryFolder:
         """A path inside the folder that nothing else uses."""
         return f"{self._path}/{label}-{uuid.uuid4().hex[:12]}"
 
-    def store(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def store(
+        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), compression: str | None = None
+    ) -> DataFrame:
         """Write the rows to a new path and return a scan of them."""
         path = self.new_path(label)
-        scan = write_parquet(rows, path, partition_by=partition_by)
+        scan = write_parquet(rows, path, partition_by=partition_by, compression=compression)
         self._tables[scan] = path
         return scan
 
@@ -91,10 +93,14 @@ def claim_output(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def write_parquet(
-    rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
     """Write the rows as Parquet and return a scan of them."""
-    rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    rows.write.mode(mode).partitionBy(*partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

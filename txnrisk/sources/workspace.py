@@ -43,9 +43,11 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return str(output_dir) if output_dir is not None else _work_folder(spark).new_path(job)
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows once into the work folder and return a scan of them."""
-    return _work_folder(rows.sparkSession).store(rows, label, partition_by)
+def materialize(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
+    """Compute the rows once into the work folder, by default with the session's codec, and return a scan of them."""
+    return _work_folder(rows.sparkSession).store(rows, label, partition_by, compression)
 
 
 def discard(*scans: DataFrame) -> None:
