@@ -1,6 +1,7 @@
 """Training reaches its optimum, beats chance on held-out rows, and saves models that score the same."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -9,6 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, average_precision, read_json, read_rows, records, write_rows
+from txnrisk import session
+from txnrisk.models import forest_fit
 from txnrisk.models.classifiers import score
 from txnrisk.models.forest_fit import fit_forest, forest_from_mllib
 from txnrisk.models.inputs import ModelInputs
@@ -145,3 +148,22 @@ def test_the_better_model_is_saved_and_scores_the_same_when_loaded(spark, medium
     tested = engineer_features(spark, medium_dir).join(scores, "txn_id", "left_semi")
     assert_same_rows(score(tested, [saved]), scores.where(scores.model == best["model"]).toArrow())
     assert {"txn_id", "user_id", "class", "browser"} <= set(read_json(tmp_path, "training_report")["left_out"])
+
+
+def test_a_forest_is_the_same_without_the_cache_of_nodes(waves, monkeypatch):
+    cached = fit_forest(waves, WAVES, trees=5, max_depth=5).trees
+    monkeypatch.setattr(forest_fit, "MAX_CACHED_ROWS", 0)
+    assert all(map(np.array_equal, cached, fit_forest(waves, WAVES, trees=5, max_depth=5).trees))
+
+
+def test_a_large_table_fills_its_partitions_before_it_gets_more():
+    assert [forest_fit._partition_count(rows) for rows in (110_000, 11_000_000, 66_000_000)] == [8, 24, 132]
+
+
+def test_large_fits_take_turns_while_their_shuffles_are_released(waves, monkeypatch):
+    released = threading.Event()
+    monkeypatch.setattr(session, "RELEASE_SECONDS", 0.01)
+    monkeypatch.setattr(session, "release_shuffles", lambda spark: released.set())
+    monkeypatch.setattr(modelling, "fit_logistic", lambda *_: [threading.get_ident()])
+    monkeypatch.setattr(modelling, "fit_forest", lambda *_: released.wait(10) and threading.get_ident())
+    assert modelling.fit_classifiers(waves, WAVES, modelling.SIDE_BY_SIDE_ROWS + 1) == [threading.get_ident()] * 2
