@@ -114,3 +114,21 @@ def read_csv_rows(folder, name):
     """The rows of a job's CSV folder as dictionaries of text."""
     parts = sorted(Path(folder, f"{name}.csv").glob("part-*"))
     return [row for part in parts for row in csv.DictReader(io.StringIO(part.read_bytes().decode(), newline=""))]
+
+
+def work_tables(spark, label):
+    """The folders of the intermediate tables with a label that are on disk now."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob(f"txnrisk-*/{label}-*"))
+
+
+def shuffled_columns(frame):
+    """For each shuffle in a DataFrame's plan, the names of the columns that it carries."""
+    waiting, shuffles = [frame._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(step.initialPlan())
+        if step.nodeName() == "Exchange":
+            shuffles.append(set(step.schema().fieldNames()))
+        waiting += [step.children().apply(place) for place in range(step.children().size())]
+    return shuffles
