@@ -5,8 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import measured_payments, nearest_by_brute_force, records
-from txnrisk.operators import cells
+from tests.helpers import measured_payments, nearest_by_brute_force, records, work_tables
+from txnrisk.operators import cells, neighbors
 from txnrisk.operators.neighbors import nearest_neighbors
 from txnrisk.plans.rebalancing import approx_nearest_payments
 from txnrisk.sources.tables import small_table
@@ -73,3 +73,14 @@ def test_the_approximate_search_finds_nine_in_ten_true_neighbours(spark, medium_
         for other, distance in near:
             assert distance == pytest.approx(np.linalg.norm(payments[own]["vector"] - payments[other]["vector"]))
     assert np.mean([distance <= exact[own][-1][1] for own in found for _, distance in found[own]]) >= 0.9
+
+
+@pytest.mark.parametrize("shape", ["clusters", "lattice full of ties", "mixed scales", "far outlier"])
+def test_large_cells_are_searched_in_parts_and_the_points_are_stored_once(spark, monkeypatch, shape):
+    monkeypatch.setattr(cells, "CELL_ROWS", 4)
+    monkeypatch.setattr(neighbors, "PART_ROWS", 4)
+    vectors, ids = SHAPES[shape], range(len(SHAPES[shape]))
+    points = small_table(spark, zip(ids, ids, vectors.tolist()), "id BIGINT, class INT, vector ARRAY<DOUBLE>")
+    copies = {label: work_tables(spark, label) for label in ("placed_points", "residents", "home_search")}
+    assert by_point(records(nearest_neighbors(points, 5)), "id") == nearest_by_brute_force(ids, vectors, 5)
+    assert sum(len(work_tables(spark, label) - before) for label, before in copies.items()) == 1
