@@ -3,9 +3,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import measured_payments, nearest_by_brute_force, records, work_tables
+from txnrisk.functions.vectors import to_matrix, to_packed, to_vectors
 from txnrisk.operators import cells, neighbors
 from txnrisk.operators.neighbors import nearest_neighbors
 from txnrisk.plans.rebalancing import approx_nearest_payments
@@ -84,3 +87,27 @@ def test_large_cells_are_searched_in_parts_and_the_points_are_stored_once(spark,
     copies = {label: work_tables(spark, label) for label in ("placed_points", "residents", "home_search")}
     assert by_point(records(nearest_neighbors(points, 5)), "id") == nearest_by_brute_force(ids, vectors, 5)
     assert sum(len(work_tables(spark, label) - before) for label, before in copies.items()) == 1
+
+
+def as_points(vectors):
+    ids = np.arange(len(vectors))
+    return pa.table({"id": ids, "class": (ids % 2).astype(np.int32), "vector": to_vectors(vectors)})
+
+
+def test_large_cells_keep_clusters_whole_so_that_few_points_travel(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 32)
+    rng, clusters = np.random.default_rng(2), 6 * spark.sparkContext.defaultParallelism
+    vectors = np.repeat(rng.normal(size=(clusters, 28)), 128, axis=0) + rng.normal(size=(128 * clusters, 28)) / 4
+    earlier = work_tables(spark, "home_search")
+    found = by_point(records(nearest_neighbors(spark.createDataFrame(as_points(vectors)), 3)), "id")
+    assert found == nearest_by_brute_force(range(len(vectors)), vectors, 3)
+    (searched,) = work_tables(spark, "home_search") - earlier
+    assert np.mean([len(reached) - 1 for reached in pq.read_table(searched)["top_cells"].to_pylist()]) < 0.5
+
+
+def test_packed_vectors_come_back_bit_for_bit():
+    vectors = np.array([[1.0, 2.0, 3.0], [-0.0, 5e-324, np.pi], [np.inf, 1e300, 0.1]])
+    packed = to_packed(vectors)
+    assert to_matrix(packed[1:], 3).tobytes() == vectors[1:].tobytes()
+    assert to_matrix(pa.chunked_array([packed[:1], packed[1:]]), 3).tobytes() == vectors.tobytes()
+    assert to_matrix(packed[:0], 3).shape == (0, 3)
