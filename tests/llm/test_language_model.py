@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, work_tables
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 from txnrisk.llm import language_model, word_contexts
 from txnrisk.llm.language_model import LanguageModel
@@ -137,3 +137,24 @@ def test_a_corpus_is_scored_the_same_without_storing_its_largest_weights(spark,
     at_once, tables = scores_and_tables()
     assert tables["gram_weights"] == 1
     assert_same_rows(in_waves, at_once)
+
+
+def test_the_waves_read_word_codes_and_score_as_the_texts_do(spark, monkeypatch):
+    monkeypatch.setattr(word_contexts, "BLOCK_TOKENS", 200)
+    monkeypatch.setattr(word_contexts, "TASKS_PER_CORE", 1)
+    rng = random.Random(1)
+    texts = ["", *(" ".join(f"w{rng.randrange(600)}" for _ in range(99)) for _ in range(29))]
+    docs, earlier = documents(spark, list(enumerate(texts))).coalesce(2), work_tables(spark, "partial_scores")
+    model = LanguageModel.fit(docs.where("doc_id % 10 > 0"), mixing_steps=1)
+    scores = [row.score for row in sorted(model.score(docs, "doc_id % 10 > 0").collect())]
+    (stored,) = work_tables(spark, "partial_scores") - earlier
+    assert "text" not in spark.read.parquet(str(stored)).columns
+
+    counts = Counter(token for no, text in enumerate(texts) if no % 10 for token in tokens_of(text))
+    factors = model.model.log10_factors(Words.split(pa.array(texts), LOWER_CASE, language_model.END_TOKEN))
+    gains = dict(model.contexts.gains(docs.selectExpr("doc_id AS row_no", "text"), 2901).collect())
+    expected = [
+        sum(math.log10(counts[token] + 0.1) for token in tokens_of(text)) + factors[no] + gains.get(no, 0)
+        for no, text in enumerate(texts)
+    ]
+    assert scores == pytest.approx(expected, abs=100 * word_contexts.GAIN_UNIT)

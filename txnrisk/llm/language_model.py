@@ -27,6 +27,7 @@ from txnrisk.llm.max_entropy import BLOCK_ROWS, BRANCHES, CLASSES, ClassModel, W
 from txnrisk.llm.word_contexts import ContextLayout, WordContexts
 from txnrisk.llm.words import LOWER_CASE, Words, offsets_of, text_chunks
 from txnrisk.operators.skew import MeasuredTable, lookup_join
+from txnrisk.session import release_shuffles
 from txnrisk.sources.workspace import materialize
 
 SMOOTHING = 0.1
@@ -140,8 +141,8 @@ class LanguageModel:
         return cls(model, contexts, vocabulary, common.combine_chunks(), train_tokens)
 
     def _score_common_words(self, docs: DataFrame, is_training: str) -> DataFrame:
-        """Per row its text, the sums with all rare words taken as unknown, and those `rare` words to look up."""
-        model, common = self.model, self.common
+        """Per row its `codes`, the sums with all rare words taken as unknown, and those `rare` words to look up."""
+        model, layout, common = self.model, self.contexts.layout, self.common
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = common["word"].combine_chunks().cast(pa.large_binary())
@@ -152,23 +153,26 @@ class LanguageModel:
                 cuts = np.cumsum([words.firsts[-1] for words in tokens])
                 for chunk, words, place in zip(chunks, tokens, np.split(found.fill_null(-1).to_numpy(), cuts)):
                     rare = words.strings().filter(place < 0).cast(pa.binary())
+                    hashes = words.hashes()
+                    classes = model.classes.classify(words, hashes)
                     yield pa.record_batch(
                         {
                             "doc_id": chunk["doc_id"],
-                            "text": chunk["text"],
+                            "codes": layout.packed_codes(words, hashes, classes),
                             "is_training": chunk["is_training"],
                             "n_tokens": words.counts(),
                             "log_counts": np.add.reduceat(log_counts[place], words.firsts[:-1]),
-                            "log_factors": model.log10_factors(words),
+                            "log_factors": model.log10_factors(words, classes, paired_only=True),
                             "rare": pa.ListArray.from_arrays(offsets_of(place < 0)[words.firsts], rare),
                         }
                     )
 
-        sums = "n_tokens BIGINT, log_counts DOUBLE, log_factors DOUBLE"
+        found = "n_tokens BIGINT, log_counts DOUBLE, log_factors DOUBLE, rare ARRAY<BINARY>"
         texts = texts_of(docs, f"coalesce({is_training}, false) AS is_training")
-        scored = texts.mapInArrow(score, f"doc_id BIGINT, text STRING, is_training BOOLEAN, {sums}, rare ARRAY<BINARY>")
+        scored = texts.mapInArrow(score, f"doc_id BIGINT, codes BINARY, is_training BOOLEAN, {found}")
         # The numbers are stored before anything joins on them, so a retried task cannot change them later.
         numbered = with_columns(scored, row_no="monotonically_increasing_id()")
+        release_shuffles(docs.sparkSession)
         return materialize(numbered, "partial_scores", compression="zstd")
 
     def score(self, docs: DataFrame, is_training: str | None = None) -> DataFrame:
@@ -187,9 +191,9 @@ class LanguageModel:
         rare = rows.selectExpr("row_no", "explode(rare) AS word")
         counted = lookup_join(rare, self.vocabulary, ["word"], ["row_no"]).where("uses IS NOT NULL")
         found = named(rare_known="count(*)", rare_gain=f"sum(log10(uses / {literal(SMOOTHING)} + 1))")
-        sized = with_columns(rows, n_rare="size(rare)").drop("rare", "text")
+        sized = with_columns(rows, n_rare="size(rare)").drop("rare", "codes")
         token_count = rows.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
-        gains = self.contexts.gains(rows, token_count, has_training=is_training is not None)
+        gains = self.contexts.gains(rows, token_count, has_training=is_training is not None, with_classes=True)
         joined = sized.join(counted.groupBy("row_no").agg(*found), "row_no", "left").join(gains, "row_no", "left")
         log_total = math.log10(self.train_tokens + SMOOTHING * (self.vocabulary.count + 1))
         scores = joined.select(

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from txnrisk.llm.words import LOWER_CASE, Words, mix, places_in
+from txnrisk.llm.words import LOWER_CASE, Words, mix
 
 BRANCHES = 24
 CLASSES = BRANCHES**2
@@ -36,7 +37,15 @@ FIRST_STEP = 0.1
 VISITS_TO_HALVE_STEP = 200
 MAX_LOGIT = 30
 
-_WITHIN_ROW = np.tile(np.arange(BRANCHES // 2), 2 * BATCH_TOKENS)
+_ROW_STARTS = np.arange(2 * BATCH_TOKENS) * BRANCHES
+
+# By class, the numbers of its two choices, and their outcomes.
+_CHOICES = np.stack([np.zeros(CLASSES, np.int64), np.arange(CLASSES) // BRANCHES + 1])
+_OUTCOMES = np.stack(np.divmod(np.arange(CLASSES), BRANCHES))
+# By first and last byte, the class of a word that has none of its own.
+_SHARED_CLASSES = FREQUENT_WORDS + (
+    (mix(np.arange(2**16, dtype=np.uint64)) >> 32) * (CLASSES - FREQUENT_WORDS) >> 32
+).astype(np.int16)
 
 
 @dataclass(frozen=True)
@@ -52,63 +61,126 @@ class WordClasses:
         hashes = Words.split(frequent[:FREQUENT_WORDS], LOWER_CASE).hashes()
         return cls(np.sort(hashes), np.argsort(hashes))
 
+    @cached_property
+    def _places(self) -> np.ndarray:
+        """By the first 16 bits of a hash, the only place where it can be, or -1 if several hashes start with them."""
+        starts, firsts, counts = np.unique(self.hashes >> 48, return_index=True, return_counts=True)
+        places = np.zeros(2**16, np.int16)
+        places[starts] = np.where(counts == 1, firsts, -1)
+        return places
+
     def classify(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """The class of every word, known or not."""
-        shapes = words.data[words.bounds[:-1]].astype(np.uint64) << 8 | words.data[words.bounds[1:] - 2]
-        classes = FREQUENT_WORDS + ((mix(shapes) >> 32) * (CLASSES - FREQUENT_WORDS) >> 32).view(np.int64)
+        shapes = words.data.take(words.bounds[:-1]).astype(np.uint16) << 8 | words.data.take(words.bounds[1:] - 2)
+        classes = _SHARED_CLASSES.take(shapes).astype(np.int64)
         if len(self.hashes):
-            place = np.searchsorted(self.hashes[:-1], hashes)
-            classes = np.where(self.hashes[place] == hashes, self.classes[place], classes)
+            place = self._places.take((hashes >> 48).view(np.int64))
+            unsure = np.flatnonzero(place < 0)
+            place[unsure] = np.searchsorted(self.hashes[:-1], hashes[unsure])
+            frequent = np.flatnonzero(self.hashes.take(place) == hashes)
+            classes[frequent] = self.classes.take(place.take(frequent))
         return classes
 
 
-def earlier(values: np.ndarray, places: np.ndarray, distance: int) -> np.ndarray:
-    """For each token, the value of the one `distance` before it in its text, or 0."""
-    return np.roll(values, distance) * (places >= distance)
+def earlier(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each token, the value of the one before it, or 0 for the `firsts` of the texts."""
+    shifted = np.empty(len(values) + 1, values.dtype)
+    shifted[1:] = values
+    shifted[firsts] = 0
+    return shifted[:-1]
+
 
+def _with_earlier(classes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Each token's class, and the classes of the two tokens before it, counted from 1."""
+    last = earlier(classes + 1, firsts)
+    return np.stack([classes, last, earlier(last, firsts)])
 
-def batch_slices(count: int) -> list[slice]:
-    """Cut so many tokens into batches."""
-    return [slice(start, start + BATCH_TOKENS) for start in range(0, count, BATCH_TOKENS)]
+
+def batch_slices(stop: int, start: int = 0) -> list[slice]:
+    """Cut a range of tokens into batches."""
+    return [slice(first, min(first + BATCH_TOKENS, stop)) for first in range(start, stop, BATCH_TOKENS)]
 
 
 def choices_of(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number and the outcome of each token's choice of a group, followed by those of its choice within it."""
-    groups, members = np.divmod(classes.astype(np.int64), BRANCHES)
-    return np.append(np.zeros_like(groups), groups + 1), np.append(groups, members)
+    return _CHOICES.take(classes, axis=1).ravel(), _OUTCOMES.take(classes, axis=1).ravel()
+
+
+def bounded(logits: np.ndarray) -> np.ndarray:
+    """The logits cut off at `MAX_LOGIT`. Few ever get there, and looking is faster than cutting."""
+    return logits.clip(-MAX_LOGIT, MAX_LOGIT) if max(logits.max(), -logits.min()) > MAX_LOGIT else logits
 
 
-def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _softmax(logits: np.ndarray, out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The unnormalised probability of every alternative of every choice, and their sum."""
-    odds = logits.clip(-MAX_LOGIT, MAX_LOGIT)
-    return np.exp(odds, out=odds), np.einsum("ij->i", odds)
+    odds = np.exp(bounded(logits), out=out)
+    return odds, np.einsum("ij->i", odds)
 
 
 def class_probabilities(logits: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """Per token, the probability that both of its choices turn out as they did."""
+    """Per token of a batch, the probability that both of its choices turn out as they did."""
     odds, totals = _softmax(logits)
-    chosen = (odds[np.arange(len(odds)), outcomes] / totals).astype(float).reshape(2, -1)
+    chosen = (odds.take(_ROW_STARTS[: len(odds)] + outcomes) / totals).astype(float).reshape(2, -1)
     return chosen[0] * chosen[1]
 
 
+def _scaled(errors: np.ndarray, steps: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    return np.einsum("ij,i->ij", errors, steps, out=out)
+
+
+def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    """Two weights are added as one complex number, which halves the scattered updates."""
+    for column, change in zip(weights.view(np.complex64).T, changes.view(np.complex64).T):
+        np.add.at(column, rows, change)
+
+
 def take_step(
-    weights: np.ndarray, visits: np.ndarray, rows: np.ndarray, logits: np.ndarray, outcomes: np.ndarray
+    weights: np.ndarray,
+    visits: np.ndarray,
+    rows: np.ndarray,
+    logits: np.ndarray,
+    outcomes: np.ndarray,
+    is_new: np.ndarray | None = None,
 ) -> None:
     """Move each feature's `rows` of the weights down the gradient of one batch, and count their visits.
 
     A row's step shrinks with its visits, and a row that a batch uses many times moves by their mean gradient.
+    The logits are overwritten.
+
+    Where rows are numbered by first use, `is_new` marks those uses. Such rows are written in one piece
+    instead of being scattered, and row 0, which stands for no context, is left alone.
     """
-    errors, totals = _softmax(logits)
-    errors[np.arange(len(errors)), outcomes] -= totals
-    before = visits[rows]
-    np.add.at(visits, rows.ravel(), 1)
-    damping = (1 + before / VISITS_TO_HALVE_STEP) / FIRST_STEP + visits[rows] - before
-    # Two weights are added as one complex number, which halves the scattered updates.
-    pairs = weights.view(np.complex64).ravel()
-    for feature_rows, steps in zip(rows, (-1 / (damping * totals)).astype(np.float32)):
-        cells = np.repeat(feature_rows * (BRANCHES // 2), BRANCHES // 2)
-        cells += _WITHIN_ROW[: len(cells)]
-        np.add.at(pairs, cells, np.einsum("ij,i->ij", errors, steps).view(np.complex64).ravel())
+    errors, totals = _softmax(logits, out=logits)
+    errors.ravel()[_ROW_STARTS[: len(errors)] + outcomes] -= totals
+    before = visits.take(rows)
+    np.add.at(visits, rows.ravel(), 1.0)
+    damping = (1 + before / VISITS_TO_HALVE_STEP) / FIRST_STEP + visits.take(rows) - before
+    for feature, steps in enumerate((-1 / (damping * totals)).astype(np.float32)):
+        if is_new is None:
+            _add_rows(weights, rows[feature], _scaled(errors, steps))
+            continue
+        new, seen = np.flatnonzero(is_new[feature]), np.flatnonzero((rows[feature] > 0) & ~is_new[feature])
+        if len(new):
+            first = rows[feature, new[0]]
+            _scaled(errors.take(new, axis=0), steps.take(new), out=weights[first : first + len(new)])
+        _add_rows(weights, rows[feature].take(seen), _scaled(errors.take(seen, axis=0), steps.take(seen)))
+
+
+@dataclass(frozen=True)
+class UnpairedWeights:
+    """The fifth of a class model that applies unless both earlier words are among the `PAIRED_WORDS`."""
+
+    by_last: np.ndarray
+    by_before: np.ndarray
+    by_choice: np.ndarray
+
+    def logits(self, last: np.ndarray, before: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        """The logits of the choices after two classes, which count from 1 here. 0 is the start of a text."""
+        both = choices.reshape(2, -1)
+        logits = self.by_last.take((last * CHOICES + both).ravel(), axis=0)
+        logits += self.by_before.take((before * CHOICES + both).ravel(), axis=0)
+        logits += self.by_choice.take(choices, axis=0)
+        return logits
 
 
 class ClassModel:
@@ -121,20 +193,26 @@ class ClassModel:
         choices = np.vstack([by_group.sum(axis=1), by_group])
         self._unigram_logits = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
 
+    def __getstate__(self) -> dict:
+        """The weights travel compressed. Many are zero, and every executor keeps each stage's copy on its disk."""
+        return vars(self) | {"weights": pa.compress(self.weights.ravel(), "lz4", asbytes=True)}
+
+    def __setstate__(self, state: dict) -> None:
+        weights = np.frombuffer(pa.decompress(state["weights"], 4 * WEIGHT_ROWS * BRANCHES, "lz4"), np.float32)
+        vars(self).update(state, weights=weights.reshape(WEIGHT_ROWS, BRANCHES))
+
     @staticmethod
     def _rows(last: np.ndarray, before: np.ndarray, choices: np.ndarray) -> np.ndarray:
         """Per feature and choice, its row of weights."""
         pair = (1 + last * (PAIRED_WORDS + 1) + before) * (np.maximum(last, before) <= PAIRED_WORDS)
         contexts = np.stack([last, before + CLASSES + 1, pair + 2 * (CLASSES + 1)])
-        return np.tile(contexts * CHOICES, 2) + choices
+        return ((contexts * CHOICES)[:, None] + choices.reshape(2, -1)).reshape(len(contexts), -1)
 
-    def _batches(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch of tokens: their classes, and for both choices of each its number, outcome and weight rows."""
-        classes, places = self.classes.classify(words, words.hashes()), places_in(words.counts())
-        last, before = (earlier(classes + 1, places, distance) for distance in (1, 2))
+    def _batches(self, classes: np.ndarray, last: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per batch of tokens, for both choices of each: its number, its outcome and its rows of weights."""
         for batch in batch_slices(len(classes)):
             choices, outcomes = choices_of(classes[batch])
-            yield classes[batch], choices, outcomes, self._rows(last[batch], before[batch], choices)
+            yield choices, outcomes, self._rows(last[batch], before[batch], choices)
 
     def _logits(self, weights: np.ndarray, choices: np.ndarray, rows: np.ndarray) -> np.ndarray:
         logits = self._unigram_logits.take(choices, axis=0)
@@ -142,22 +220,32 @@ class ClassModel:
             logits += weights.take(feature_rows, axis=0)
         return logits
 
-    def logits(self, last: np.ndarray, before: np.ndarray, choices: np.ndarray) -> np.ndarray:
-        """The logits of the choices after two classes, which count from 1 here. 0 is the start of a text."""
-        return self._logits(self.weights, choices, self._rows(last, before, choices))
-
-    def log10_factors(self, words: Words) -> np.ndarray:
-        """Per text, the sum over its tokens of log10(probability of the class / mass of the class)."""
-        factors = [
-            np.log10(class_probabilities(self._logits(self.weights, choices, rows), outcomes) / self.masses[classes])
-            for classes, choices, outcomes, rows in self._batches(words)
+    def unpaired(self) -> UnpairedWeights:
+        """The present weights for the tokens that have a context of words."""
+        by_last, by_before, by_pair = np.split(self.weights, np.array([1, 2]) * (CLASSES + 1) * CHOICES)
+        return UnpairedWeights(np.tile(self._unigram_logits, (CLASSES + 1, 1)) + by_last, by_before, by_pair[:CHOICES])
+
+    def log10_factors(self, words: Words, classes: np.ndarray | None = None, paired_only: bool = False) -> np.ndarray:
+        """Per text, the sum over its tokens of log10(probability of the class / mass of the class).
+
+        A caller that has classified the words already can pass their `classes`. With `paired_only`, the
+        probabilities that `unpaired` gives are left out.
+        """
+        classes = self.classes.classify(words, words.hashes()) if classes is None else classes
+        tokens, factors = _with_earlier(classes, words.firsts), -np.log10(self.masses).take(classes)
+        scored = np.flatnonzero(tokens[1:].max(axis=0) <= (PAIRED_WORDS if paired_only else CLASSES))
+        probabilities = [
+            class_probabilities(self._logits(self.weights, choices, rows), outcomes)
+            for choices, outcomes, rows in self._batches(*tokens.take(scored, axis=1))
         ]
-        return np.add.reduceat(np.concatenate(factors), words.firsts[:-1])
+        factors[scored] += np.log10(np.concatenate([[], *probabilities]))
+        return np.add.reduceat(factors, words.firsts[:-1])
 
     def descend(self, chunks: Iterable[Words]) -> tuple[np.ndarray, np.ndarray]:
         """One pass of mini-batch gradient descent on a copy of the weights: their change, and each row's visits."""
-        weights, visits = self.weights.copy(), np.zeros(WEIGHT_ROWS, np.int64)
+        weights, visits = self.weights.copy(), np.zeros(WEIGHT_ROWS)
         for words in chunks:
-            for _, choices, outcomes, rows in self._batches(words):
+            tokens = _with_earlier(self.classes.classify(words, words.hashes()), words.firsts)
+            for choices, outcomes, rows in self._batches(*tokens):
                 take_step(weights, visits, rows, self._logits(weights, choices, rows), outcomes)
         return weights - self.weights, visits

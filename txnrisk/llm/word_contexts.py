@@ -11,6 +11,7 @@ frequent keys out of the blocks.
 
 The bigram and trigram table is larger than the corpus. When the corpus itself is scored, the table is therefore
 not stored: a task learns its block and scores that block's tokens at once, and the blocks take turns in waves.
+The texts are split and hashed once for all waves, which read the codes of their words.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import groupby
+from operator import iadd, itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,27 +37,38 @@ from txnrisk.llm.max_entropy import (
     MAX_LOGIT,
     PAIRED_WORDS,
     ClassModel,
+    UnpairedWeights,
     batch_slices,
+    bounded,
     choices_of,
     class_probabilities,
     earlier,
     take_step,
 )
-from txnrisk.llm.words import GOLDEN, Words, mix, offsets_of, places_in, release_freed_memory, text_chunks
+from txnrisk.llm.words import GOLDEN, Words, as_bytes, as_strings, mix, offsets_of, release_freed_memory, text_chunks
 from txnrisk.session import release_shuffles
 from txnrisk.sources.workspace import materialize
 
 BLOCK_TOKENS = 2**19
 TOKENS_PER_DEAL = 2**19
-# Only one wave's tokens are on disk at a time, but every wave reads all texts.
+# The arrays made of so much text stay in a processor's cache.
+CACHED_BYTES = 2**17
+# Only one wave's tokens are on disk at a time, but every wave reads the codes of all.
 MAX_WAVES = 6
 MIN_WAVE_BLOCKS = 8
-# Gains are multiples of this, so their sum is exact in any order and equal texts tie.
+# Starting a task costs as much as a short visit to a block, so a task takes up to this many blocks in turn.
+BLOCKS_PER_TASK = 8
+TASKS_PER_CORE = 2
+# Gains and the classes' log probabilities are multiples of these, so sums are exact in any order and equal texts tie.
 GAIN_UNIT = 2.0**-20
+CLASS_UNIT = 2.0**-32
 
 # An earlier word is coded as its class, counted from 1, below the hash that tells it from others of that class.
 _CLASS_BITS = CLASSES.bit_length()
-_TOKEN = np.dtype([("last", "<u8"), ("before", "<u8"), ("class", "<u2"), ("row_no", "<i8"), ("is_training", "?")])
+_CLASS_MASK = 2**_CLASS_BITS - 1
+_TOKEN = np.dtype(
+    [("last", "<u8"), ("before", "<u8"), ("row_no", "<i8"), ("class", "<u4"), ("is_training", "<u4")], align=True
+)
 _GAIN = np.dtype([("row_no", "<i8"), ("gain", "<f8")])
 _SLOT = np.dtype("<u4")
 
@@ -68,12 +81,25 @@ _PARCEL_TYPES = pa.schema(
 # A trained weight takes one byte. The levels span all logits and lie closest around zero.
 _LEVEL_STEP = math.asinh(2 * MAX_LOGIT) / 127
 _LEVELS = (np.sinh(np.arange(256, dtype=np.uint8).view(np.int8) * _LEVEL_STEP) / 2).astype(np.float32)
+_LEVEL_PAIRS = _LEVELS[np.arange(2**16, dtype=np.uint16).view(np.uint8)].view(np.uint64)
+
+
+def _to_levels(weights: np.ndarray) -> np.ndarray:
+    scaled = 2 * bounded(weights)
+    np.arcsinh(scaled, out=scaled)
+    scaled /= _LEVEL_STEP
+    return np.rint(scaled, out=scaled).astype(np.int8).view(np.uint8)
+
+
+def _to_weights(levels: np.ndarray) -> np.ndarray:
+    """The rows of weights that levels stand for, looked up two at a time."""
+    return _LEVEL_PAIRS.take(levels.view(np.uint16), mode="wrap").view(np.float32).reshape(-1, BRANCHES)
 
 
 def _parcel(block: int, records: np.ndarray, levels: np.ndarray | None, is_weights: bool = False) -> dict:
     """Records are stored byte by byte, which puts their many constant bytes together."""
-    planes = records.view(np.uint8).reshape(-1, records.itemsize).T
-    packed = [None if part is None else pa.compress(part.tobytes(), "zstd", asbytes=True) for part in (planes, levels)]
+    planes = np.ascontiguousarray(records.view(np.uint8).reshape(-1, records.itemsize).T)
+    packed = [None if part is None else pa.compress(part.ravel(), "zstd", asbytes=True) for part in (planes, levels)]
     return dict(zip(_PARCEL_TYPES.names, (block, is_weights, len(records), *packed)))
 
 
@@ -98,6 +124,10 @@ def _parcels_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     release_freed_memory()
 
 
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
+    return groupby(_parcels_in(batches), itemgetter("block"))
+
+
 def _loads(parcels: Iterable[dict]) -> Iterator[list[dict]]:
     """Runs of parcels with about twice `BLOCK_TOKENS` records, so that most blocks get all theirs in one."""
     load, size = [], 0
@@ -117,8 +147,11 @@ def _unpacked(data: bytes | None, *shape: int) -> np.ndarray:
 
 
 def _records(parcels: list[dict], dtype: np.dtype) -> np.ndarray:
-    rows = [_unpacked(parcel["records"], dtype.itemsize, parcel["size"]).T.ravel() for parcel in parcels]
-    return np.concatenate(rows).view(dtype)
+    bounds = offsets_of([parcel["size"] for parcel in parcels]).tolist()
+    rows = np.empty((bounds[-1], dtype.itemsize), np.uint8)
+    for parcel, start, stop in zip(parcels, bounds, bounds[1:]):
+        rows[start:stop] = _unpacked(parcel["records"], dtype.itemsize, parcel["size"]).T
+    return rows.ravel().view(dtype)
 
 
 def _carried(parcels: list[dict]) -> np.ndarray:
@@ -126,36 +159,80 @@ def _carried(parcels: list[dict]) -> np.ndarray:
     return np.concatenate([_unpacked(parcel["levels"], 2, parcel["size"], BRANCHES) for parcel in parcels], axis=1)
 
 
+def _codes(hashes: np.ndarray, classes: np.ndarray, hash_bits: int) -> np.ndarray:
+    return (hashes >> (64 - hash_bits) << _CLASS_BITS) * (classes >= FREQUENT_WORDS) + classes.view(np.uint64) + 1
+
+
 def _skip_contexts(tokens: np.ndarray) -> np.ndarray:
     """Each token's skip context, which is 0 if the class model has it."""
     before = tokens["before"]
     return (before * (before > FREQUENT_WORDS))[None]
 
 
+def _trigrams(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mix(last + 1) * GOLDEN + before
+
+
 def _gram_contexts(tokens: np.ndarray) -> np.ndarray:
     """Each token's bigram context, which is 0 if the class model has it, and its trigram context."""
     last = tokens["last"]
-    return np.stack([last * (last > FREQUENT_WORDS), mix(last + 1) * GOLDEN + tokens["before"]])
+    return np.stack([last * (last > FREQUENT_WORDS), _trigrams(last, tokens["before"])])
+
 
+def _gram_keys(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Each token's bigram context if it has one, and else its trigram context."""
+    keys, frequent = last.copy(), np.flatnonzero(last <= FREQUENT_WORDS)
+    keys[frequent] = _trigrams(last[frequent], before[frequent])
+    return keys
 
-def _gram_keys(tokens: np.ndarray) -> np.ndarray:
-    bigrams, trigrams = _gram_contexts(tokens)
-    return np.where(bigrams > 0, bigrams, trigrams)
+
+def _first_slots(contexts: np.ndarray) -> np.ndarray:
+    return (mix(contexts) >> 32).astype(_SLOT)
 
 
 def _slots(tokens: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """The slots by feature, choice and token. Context 0 has slot 0, whose weights stay zero."""
-    firsts = (mix(contexts) >> 32).astype(_SLOT)
+    firsts = _first_slots(contexts)
     return np.stack([firsts, (firsts + tokens["class"] // BRANCHES + 1) * (contexts > 0)], axis=1)
 
 
-def _class_logits(model: ClassModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sorted(slots: np.ndarray) -> np.ndarray:
+    """The stable order of the slots, and the slots in it. Sorting both as one number is faster than `argsort`."""
+    keys = slots.astype("<u8")
+    keys <<= 32
+    keys |= np.arange(len(slots), dtype=_SLOT)
+    keys.sort()
+    return keys.view(_SLOT).reshape(-1, 2).T
+
+
+def _numbered(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct slots by their first use. Returns each use's number, and whether it is the first."""
+    uses, in_order = _sorted(slots)
+    starts = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+    first_uses, is_first = uses[starts].astype(np.int64), np.zeros(len(slots), bool)
+    is_first[first_uses] = True
+    numbers = np.empty(len(slots), np.int32)
+    numbers[np.flatnonzero(is_first)] = np.arange(len(starts), dtype=np.int32)
+    numbers[uses] = np.repeat(numbers.take(first_uses), np.diff(starts, append=len(slots)))
+    return numbers, is_first
+
+
+def _class_logits(model: UnpairedWeights, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The class model's logits for the choices of a batch of tokens, and their outcomes."""
     choices, outcomes = choices_of(tokens["class"])
-    last, before = ((tokens[word] & (2**_CLASS_BITS - 1)).view(np.int64) for word in ("last", "before"))
+    last, before = ((tokens[word] & _CLASS_MASK).view(np.int64) for word in ("last", "before"))
     return model.logits(last, before, choices), outcomes
 
 
+def _gains(model: UnpairedWeights, tokens: np.ndarray, features: Iterable, with_classes: bool) -> np.ndarray:
+    """What the features' logits add to the log10 probability of each token's class, or that whole probability."""
+    logits, outcomes = _class_logits(model, tokens)
+    by_classes = class_probabilities(logits, outcomes)
+    logits = reduce(iadd, features, logits)
+    gains = np.rint(np.log10(class_probabilities(logits, outcomes) / by_classes) / GAIN_UNIT) * GAIN_UNIT
+    return gains + np.rint(np.log10(by_classes) / CLASS_UNIT) * CLASS_UNIT if with_classes else gains
+
+
 def _summed(row_nos: np.ndarray, gains: np.ndarray) -> np.ndarray:
     rows = pa.array(np.ascontiguousarray(row_nos)).dictionary_encode()
     sums = np.empty(len(rows.dictionary), _GAIN)
@@ -163,36 +240,69 @@ def _summed(row_nos: np.ndarray, gains: np.ndarray) -> np.ndarray:
     return sums
 
 
+class _Descent:
+    """One pass of gradient descent over a block's training tokens, in an order that does not depend on how they came.
+
+    The rows of weights are numbered by first use. Most are used once, so most reads and writes are sequential.
+    """
+
+    def __init__(self, model: UnpairedWeights, parcels: list[dict], contexts: Callable, seed: int):
+        tokens = _records(parcels, _TOKEN)
+        training, others = np.flatnonzero(tokens["is_training"]), np.flatnonzero(tokens["is_training"] == 0)
+        by_content = np.argsort((mix(_trigrams(tokens["last"], tokens["before"])) + tokens["class"]).take(training))
+        order = np.append(np.random.default_rng(seed % 2**64).permutation(training.take(by_content)), others)
+        self._model, self._tokens = model, (tokens := tokens.take(order))
+        self._carried = None if parcels[0]["levels"] is None else _carried(parcels).take(order, axis=1)
+
+        learning = batch_slices(len(training))
+        self._batches = learning + batch_slices(len(order), start=len(training))
+        used = (_slots(tokens[batch], contexts(tokens[batch])).ravel() for batch in self._batches)
+        slots = np.concatenate([np.zeros(1, _SLOT), *used])
+        rows, is_new = _numbered(slots)
+        learned = 1 + (len(slots) - 1) // len(order) * len(training)
+        self._slots = slots[:learned].compress(is_new[:learned])
+        rows[learned:] *= rows[learned:] < len(self._slots)
+        self._rows, is_new = rows[1:].reshape(len(order), -1), is_new[1:].reshape(len(order), -1)
+
+        self._weights, visits = np.zeros((len(self._slots), BRANCHES), np.float32), np.zeros(len(self._slots))
+        for batch in learning:
+            logits, outcomes = _class_logits(model, tokens[batch])
+            logits, rows = reduce(iadd, self._features(batch), logits), self._rows_of(batch)
+            take_step(self._weights, visits, rows, logits, outcomes, is_new[batch].reshape(rows.shape))
+
+    def _rows_of(self, batch: slice) -> np.ndarray:
+        """Per feature, the row of each choice. Those of a batch lie together."""
+        return self._rows[batch].reshape(-1, 2 * (batch.stop - batch.start)).astype(np.int64)
+
+    def _features(self, batch: slice) -> Iterator[np.ndarray]:
+        """Each feature's logits in turn, in one array that stays in the processor's cache."""
+        logits = None
+        if self._carried is not None:
+            yield (logits := _to_weights(self._carried[:, batch]))
+        for rows in self._rows_of(batch):
+            yield (logits := self._weights.take(rows, axis=0, out=logits, mode="clip"))
+
+    def block(self) -> _Block:
+        """The weights as they are stored."""
+        levels = [_to_levels(self._weights[batch]) for batch in batch_slices(len(self._weights))]
+        order, slots = _sorted(self._slots)
+        return _Block(slots.copy(), np.concatenate(levels).take(order, axis=0))
+
+    def gains(self, with_classes: bool) -> np.ndarray:
+        """What `_Block.gains` gives for all the tokens, without looking their slots up again."""
+        for batch in batch_slices(len(self._weights)):
+            self._weights[batch] = _to_weights(_to_levels(self._weights[batch]))
+        gains = [_gains(self._model, self._tokens[own], self._features(own), with_classes) for own in self._batches]
+        return _summed(self._tokens["row_no"], np.concatenate(gains))
+
+
 @dataclass(frozen=True)
 class _Block:
-    """The slots in use, of which the first is 0, and the levels of their weights."""
+    """The slots in use, in rising order from 0, and the levels of their weights."""
 
     slots: np.ndarray
     levels: np.ndarray
 
-    @classmethod
-    def fit(cls, model: ClassModel, tokens: np.ndarray, contexts: np.ndarray, carried: np.ndarray, seed: int) -> _Block:
-        """One pass of gradient descent, in an order that does not depend on that in which the tokens came."""
-        used = pa.array(np.insert(_slots(tokens, contexts), 0, 0)).dictionary_encode()
-        all_rows = used.indices.to_numpy()[1:].reshape(len(contexts), 2, -1)
-        slots = used.dictionary.to_numpy()
-        weights, visits = np.zeros((len(slots), BRANCHES), np.float32), np.zeros(len(slots), np.int64)
-        order = np.random.default_rng(seed % 2**64).permutation(
-            np.argsort(mix(_gram_contexts(tokens)[1]) + tokens["class"])
-        )
-        for batch in batch_slices(len(order)):
-            rows = all_rows.take(order[batch], axis=2).reshape(len(contexts), -1).astype(np.int64)
-            logits, outcomes = _class_logits(model, tokens.take(order[batch]))
-            logits += _LEVELS.take(carried.take(order[batch], axis=1)).reshape(logits.shape)
-            for feature_rows in rows:
-                logits += weights.take(feature_rows, axis=0)
-            take_step(weights, visits, rows, logits, outcomes)
-            weights[0] = 0
-        levels = np.empty(weights.shape, np.int8)
-        for batch in batch_slices(len(weights)):
-            levels[batch] = np.rint(np.arcsinh(2 * weights[batch].clip(-MAX_LOGIT, MAX_LOGIT)) / _LEVEL_STEP)
-        return cls(slots, levels.view(np.uint8))
-
     @classmethod
     def unpack(cls, parcel: dict) -> _Block:
         return cls(_records([parcel], _SLOT), _unpacked(parcel["levels"], parcel["size"], BRANCHES))
@@ -203,35 +313,35 @@ class _Block:
     def look_up(self, tokens: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The levels by feature, choice, token and alternative; zero where training did not see the context."""
         slots = _slots(tokens, contexts)
-        rows = pc.index_in(pa.array(slots.ravel()), pa.array(self.slots)).fill_null(0).to_numpy()
-        return self.levels.take(rows.reshape(slots.shape), axis=0)
+        rows = self.slots[:-1].searchsorted(slots)
+        return self.levels.take(rows * (self.slots.take(rows) == slots), axis=0)
 
-    def gains(self, model: ClassModel, tokens: np.ndarray, carried: np.ndarray) -> np.ndarray:
+    def gains(self, model: UnpairedWeights, tokens: np.ndarray, carried: np.ndarray, with_classes: bool) -> np.ndarray:
         """Per row, what these bigrams and trigrams and the carried logits add to its tokens' log10 probability."""
-        features, ratios = [carried, *self.look_up(tokens, _gram_contexts(tokens))], []
-        for batch in batch_slices(len(tokens)):
-            logits, outcomes = _class_logits(model, tokens[batch])
-            by_classes = class_probabilities(logits, outcomes)
-            for levels in features:
-                logits += _LEVELS.take(levels[:, batch]).reshape(logits.shape)
-            ratios.append(class_probabilities(logits, outcomes) / by_classes)
-        return _summed(tokens["row_no"], np.rint(np.log10(np.concatenate(ratios)) / GAIN_UNIT) * GAIN_UNIT)
+        features = [carried, *self.look_up(tokens, _gram_contexts(tokens))]
+        gains = [
+            _gains(model, tokens[batch], (_to_weights(levels[:, batch]) for levels in features), with_classes)
+            for batch in batch_slices(len(tokens))
+        ]
+        return _summed(tokens["row_no"], np.concatenate(gains))
 
 
 def _visits(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Block, list[dict]]]:
-    """A block's weights with each load of the tokens that follow them. A block that was never trained is empty."""
-    block = _Block(np.zeros(1, _SLOT), np.zeros((1, BRANCHES), np.uint8))
-
-    def visitors() -> Iterator[dict]:
-        nonlocal block
-        for parcel in _parcels_in(batches):
-            if parcel["is_weights"]:
-                block = _Block.unpack(parcel)
+    """Each block's weights with each load of the tokens that follow them. A block that was never trained is empty."""
+    for _, parcels in _by_block(batches):
+        block = _Block(np.zeros(1, _SLOT), np.zeros((1, BRANCHES), np.uint8))
+        for is_weights, run in groupby(parcels, itemgetter("is_weights")):
+            if is_weights:
+                block = _Block.unpack(next(run))
             else:
-                yield parcel
+                yield from ((block, load) for load in _loads(run))
 
-    for load in _loads(visitors()):
-        yield block, load
+
+def _block_by_block(parcels: DataFrame, blocks: int) -> DataFrame:
+    """Deal the parcels of so many blocks to tasks, where each block's weights come right before its tokens."""
+    cores = parcels.sparkSession.sparkContext.defaultParallelism
+    tasks = min(blocks, cores * max(math.ceil(blocks / (cores * BLOCKS_PER_TASK)), TASKS_PER_CORE))
+    return parcels.repartitionById(tasks, F.col("block") % tasks).sortWithinPartitions("block", F.desc("is_weights"))
 
 
 @dataclass(frozen=True)
@@ -249,56 +359,79 @@ class ContextLayout:
         hash_bits = min(distinct_words.bit_length() + 8, 64 - _CLASS_BITS)
         return cls(model, split, max(math.ceil(tokens / BLOCK_TOKENS), 1), hash_bits)
 
-    def parcels(self, texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-        """The tokens with a word context, or the `wanted` ones, by skip block. Those without a skip go to any."""
+    @property
+    def _code_bytes(self) -> int:
+        return math.ceil((self.hash_bits + _CLASS_BITS) / 8)
+
+    def packed_codes(self, words: Words, hashes: np.ndarray, classes: np.ndarray) -> pa.Array:
+        """Per text, the `codes` of its tokens, which `parcels` takes instead of the text."""
+        data = _codes(hashes, classes, self.hash_bits).view(np.uint8).reshape(-1, 8)[:, : self._code_bytes]
+        return as_strings(data.ravel(), words.firsts * self._code_bytes).cast(pa.binary())
+
+    def parcels(self, rows: DataFrame, wanted: Callable[..., np.ndarray] | None = None) -> DataFrame:
+        """The tokens with a word context, by skip block. Those without a skip go to any.
+
+        The rows have `codes` or else a `text`. `wanted` chooses among the tokens by their two earlier words.
+        """
         word_classes, split, blocks, hash_bits = self.model.classes, self.split, self.blocks, self.hash_bits
+        is_coded, code_bytes = "codes" in rows.columns, self._code_bytes
 
-        def tokens_of(chunk: pa.RecordBatch) -> np.ndarray:
+        def codes_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            if is_coded:
+                data, bounds = as_bytes(chunk["text"])
+                overlapping = np.ndarray(len(data) // code_bytes, "<u8", np.pad(data, (0, 8)), strides=(code_bytes,))
+                return overlapping & (256**code_bytes - 1), bounds // code_bytes
             words = split(chunk)
-            hashes, places = words.hashes(), places_in(words.counts())
-            classes = word_classes.classify(words, hashes).view(np.uint64)
-            codes = (hashes >> (64 - hash_bits) << _CLASS_BITS) * (classes >= FREQUENT_WORDS) + classes + 1
-            last, before = earlier(codes, places, 1), earlier(codes, places, 2)
-            tokens = np.empty(len(codes), _TOKEN)
-            tokens["last"], tokens["before"], tokens["class"] = last, before, classes
+            hashes = words.hashes()
+            return _codes(hashes, word_classes.classify(words, hashes), hash_bits), words.firsts
+
+        def tokens_of(chunk: pa.RecordBatch) -> np.ndarray:
+            codes, firsts = codes_of(chunk)
+            last = earlier(codes, firsts)
+            before = earlier(last, firsts)
+            has_context = (last > PAIRED_WORDS) | (before > PAIRED_WORDS)
+            kept = np.flatnonzero(has_context if wanted is None else has_context & wanted(last, before))
+            tokens, counts = np.empty(len(kept), _TOKEN), np.diff(np.searchsorted(kept, firsts))
+            tokens["last"], tokens["before"] = last.take(kept), before.take(kept)
+            tokens["class"] = (codes.take(kept) & _CLASS_MASK) - 1
             for name in ("row_no", "is_training"):
-                tokens[name] = np.repeat(chunk[name].to_numpy(zero_copy_only=False), words.counts())
-            has_context = np.maximum(last, before) > PAIRED_WORDS
-            return tokens.compress(has_context if wanted is None else has_context & wanted(tokens))
+                tokens[name] = np.repeat(chunk[name].to_numpy(zero_copy_only=False), counts)
+            return tokens
 
-        def to_skip_blocks(tokens: np.ndarray) -> pa.RecordBatch:
+        def to_skip_blocks(parts: list[np.ndarray]) -> pa.RecordBatch:
+            tokens = np.concatenate([part.view(np.uint8) for part in parts]).view(_TOKEN)
             (skips,) = _skip_contexts(tokens)
-            return _dealt(np.where(skips > 0, skips, np.arange(len(tokens), dtype=np.uint64)), blocks, tokens)
+            return _dealt(skips + (skips == 0) * np.arange(len(tokens), dtype=np.uint64), blocks, tokens)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting = []
-            for tokens in map(tokens_of, text_chunks(batches)):
+            for tokens in map(tokens_of, text_chunks(batches, CACHED_BYTES)):
                 waiting.append(tokens)
                 if sum(map(len, waiting)) >= TOKENS_PER_DEAL:
-                    yield to_skip_blocks(np.concatenate(waiting))
+                    yield to_skip_blocks(waiting)
                     waiting = []
             if waiting:
-                yield to_skip_blocks(np.concatenate(waiting))
+                yield to_skip_blocks(waiting)
 
-        return texts.select("row_no", "is_training", "text").mapInArrow(deal, _PARCEL)
+        texts = rows.selectExpr("row_no", "is_training", "codes AS text" if is_coded else "text")
+        return texts.mapInArrow(deal, _PARCEL)
 
     def learned(self, parcels: DataFrame, contexts: Callable[[np.ndarray], np.ndarray], seed: int) -> DataFrame:
         """The weights of each block for the given contexts of its tokens."""
-        model = self.model
+        model = self.model.unpaired()
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if load := list(_parcels_in(batches)):
-                tokens = _records(load, _TOKEN)
-                yield _Block.fit(model, tokens, contexts(tokens), _carried(load), seed).pack(load[0]["block"])
+            for block, load in _by_block(batches):
+                yield _Descent(model, list(load), contexts, seed).block().pack(block)
 
-        return parcels.repartitionById(self.blocks, F.col("block")).mapInArrow(learn, _PARCEL)
+        return _block_by_block(parcels, self.blocks).mapInArrow(learn, _PARCEL)
 
     def visited(self, weights: DataFrame, parcels: DataFrame, visit: Callable, copies: int) -> DataFrame:
         """Run `visit` on each of the `copies` of a block's weights, followed by a share of the block's tokens."""
         copied = with_columns(weights, copy=f"explode(sequence(0, {copies - 1}))")
-        met = copied.union(with_columns(parcels, copy=f"pmod(hash(records), {copies})"))
-        dealt = met.repartitionById(self.blocks * copies, F.expr(f"block * {copies} + copy")).drop("copy")
-        return dealt.sortWithinPartitions(F.desc("is_weights")).mapInArrow(visit, _PARCEL)
+        met = copied.union(with_columns(parcels, copy=f"pmod(hash(records), {copies})" if copies > 1 else "0"))
+        numbered = met.withColumn("block", F.expr(f"block * {copies} + copy")).drop("copy")
+        return _block_by_block(numbered, self.blocks * copies).mapInArrow(visit, _PARCEL)
 
     def past_skips(self, skips: DataFrame, parcels: DataFrame, copies: int = 1) -> DataFrame:
         """The tokens with the logits of their skip feature, by the block of their bigram and trigram."""
@@ -307,9 +440,10 @@ class ContextLayout:
         def add_skips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, load in _visits(batches):
                 tokens = _records(load, _TOKEN)
-                # Equal logits compress best side by side.
-                tokens = tokens.take(np.argsort(_skip_contexts(tokens)[0], kind="stable"))
-                yield _dealt(_gram_keys(tokens), blocks, tokens, block.look_up(tokens, _skip_contexts(tokens))[0])
+                # Slots are found fastest in order, and equal logits compress best side by side.
+                tokens = tokens.take(_sorted(_first_slots(_skip_contexts(tokens)[0]))[0])
+                (levels,) = block.look_up(tokens, _skip_contexts(tokens))
+                yield _dealt(_gram_keys(tokens["last"], tokens["before"]), blocks, tokens, levels)
 
         return self.visited(skips, parcels, add_skips, copies)
 
@@ -347,7 +481,7 @@ class WordContexts:
     def fit(cls, texts: DataFrame, layout: ContextLayout, seed: int) -> WordContexts:
         """Learn from every token of every `text`. All uses of a context meet in one task, so nothing is averaged."""
         rows = with_columns(texts, row_no="0L", is_training="true")
-        skipping = layout.parcels(rows, lambda tokens: _skip_contexts(tokens)[0] > 0)
+        skipping = layout.parcels(rows, lambda _, before: before > FREQUENT_WORDS)
         skips = _stored(layout.learned(skipping, _skip_contexts, seed), "skip_weights")
         grams = layout.learned(layout.past_skips(skips, layout.parcels(rows)), _gram_contexts, seed)
         return cls(layout, skips, grams, seed)
@@ -356,45 +490,44 @@ class WordContexts:
     def _stored_grams(self) -> DataFrame:
         return _stored(self.grams, "gram_weights")
 
-    def gains(self, rows: DataFrame, token_count: int, has_training: bool = False) -> DataFrame:
+    def gains(
+        self, rows: DataFrame, token_count: int, has_training: bool = False, with_classes: bool = False
+    ) -> DataFrame:
         """Per `row_no`, the `context_gain`: what the words add to the class model's log10 probability of its `text`.
 
-        Rows whose contexts are all in the class model are left out. If the rows' `token_count` is several times
-        that of the training, each block is copied to as many tasks. `has_training` says that the rows with
-        `is_training` are exactly those of `fit`.
+        The rows may have the text's `codes` instead. Those whose contexts are all in the class model are left out.
+        If the rows' `token_count` is several times that of the training, each block is copied to as many tasks.
+        `has_training` says that the rows with `is_training` are exactly those of `fit`. `with_classes` adds the
+        class model's own log10 probability of the tokens with a word context, which is computed here anyway.
         """
-        layout, model = self.layout, self.layout.model
+        layout, model = self.layout, self.layout.model.unpaired()
         copies = max(token_count // (layout.blocks * BLOCK_TOKENS), 1)
         if has_training and copies == 1:
             waves = min(math.ceil(layout.blocks / MIN_WAVE_BLOCKS), MAX_WAVES)
-            parts = [self._gains_while_learning(rows, wave, waves) for wave in range(waves)]
+            parts = [self._gains_while_learning(rows, wave, waves, with_classes) for wave in range(waves)]
             release_shuffles(rows.sparkSession)
             return reduce(DataFrame.union, parts).groupBy("row_no").agg(*named(context_gain="sum(context_gain)"))
         tasks = layout.blocks * copies
 
         def add_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, load in _visits(batches):
-                sums = block.gains(model, _records(load, _TOKEN), _carried(load))
+                sums = block.gains(model, _records(load, _TOKEN), _carried(load), with_classes)
                 yield _dealt(sums["row_no"].astype(np.uint64), tasks, sums)
 
         arriving = layout.past_skips(self.skips, layout.parcels(with_columns(rows, is_training="false")), copies)
         return _added_up(layout.visited(self._stored_grams, arriving, add_grams, copies), tasks)
 
-    def _gains_while_learning(self, rows: DataFrame, wave: int, waves: int) -> DataFrame:
+    def _gains_while_learning(self, rows: DataFrame, wave: int, waves: int, with_classes: bool) -> DataFrame:
         """The gains in one wave's blocks of bigrams and trigrams, each learned by the task that scores with it."""
-        layout, model, blocks, seed = self.layout, self.layout.model, self.layout.blocks, self.seed
+        layout, model, blocks, seed = self.layout, self.layout.model.unpaired(), self.layout.blocks, self.seed
         tasks = math.ceil(blocks / waves)
 
         def learn_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if load := list(_parcels_in(batches)):
-                tokens, carried = _records(load, _TOKEN), _carried(load)
-                load.clear()
-                training = np.flatnonzero(tokens["is_training"])
-                known = tokens.take(training)
-                block = _Block.fit(model, known, _gram_contexts(known), carried.take(training, axis=1), seed)
-                sums = block.gains(model, tokens, carried)
+                sums = _Descent(model, load, _gram_contexts, seed).gains(with_classes)
                 yield _dealt(sums["row_no"].astype(np.uint64), tasks, sums)
 
-        parcels = layout.parcels(rows, lambda tokens: _homes(_gram_keys(tokens), blocks) % waves == wave)
+        is_in_wave = np.arange(blocks) % waves == wave
+        parcels = layout.parcels(rows, lambda last, before: is_in_wave.take(_homes(_gram_keys(last, before), blocks)))
         arriving = layout.past_skips(self.skips, parcels).repartitionById(tasks, F.expr(f"int(block div {waves})"))
         return _added_up(arriving.mapInArrow(learn_and_score, _PARCEL), tasks)
