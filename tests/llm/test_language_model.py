@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from itertools import batched, product
@@ -14,9 +15,9 @@ import pytest
 
 from tests.helpers import assert_same_rows, work_tables
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
-from txnrisk.llm import language_model, word_contexts
+from txnrisk.llm import language_model, max_entropy, word_contexts
 from txnrisk.llm.language_model import LanguageModel
-from txnrisk.llm.max_entropy import CLASSES, FREQUENT_WORDS, ClassModel, WordClasses
+from txnrisk.llm.max_entropy import BRANCHES, CLASSES, FREQUENT_WORDS, ClassModel, WordClasses
 from txnrisk.llm.words import LOWER_CASE, Words
 
 
@@ -158,3 +159,38 @@ def test_the_waves_read_word_codes_and_score_as_the_texts_do(spark, monkeypatch)
         for no, text in enumerate(texts)
     ]
     assert scores == pytest.approx(expected, abs=100 * word_contexts.GAIN_UNIT)
+
+
+def test_tokens_without_a_skip_context_carry_no_logits(spark):
+    frequent = " ".join(f"w{no}" for no in range(FREQUENT_WORDS - 1))
+    docs = documents(spark, [(0, frequent), (1, frequent), (2, "rare w1 w2")]).coalesce(1)
+    contexts = LanguageModel.fit(docs, mixing_steps=1).contexts
+    parcels = contexts.layout.parcels(docs.selectExpr("doc_id AS row_no", "true AS is_training", "text"))
+    arriving = contexts.layout.past_skips(contexts.skips, parcels).collect()
+    assert sum(parcel.size for parcel in arriving) == sum(parcel.size for parcel in parcels.collect()) > 400
+    assert sum(parcel.size for parcel in arriving if parcel.levels is not None) == 1
+
+
+def test_rows_that_are_used_once_are_never_held_in_full_precision():
+    count, model = 200_000, ClassModel(WordClasses.of(pa.array([b"a"])), np.ones(CLASSES)).unpaired()
+    tokens = np.zeros(count, word_contexts._TOKEN)
+    tokens["last"], tokens["is_training"] = 1024 * np.arange(count) + CLASSES, 1
+    parcels = [word_contexts._parcel(0, tokens, None)]
+    tracemalloc.start()
+    try:
+        (gains,) = word_contexts._Descent(model, parcels, word_contexts._gram_contexts, 0).gains(False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    rows, row_bytes = 4 * count, 4 * BRANCHES
+    assert gains["gain"] > 0 and peak < rows * row_bytes
+
+
+def test_a_sparse_step_moves_the_weights_exactly_as_a_full_one():
+    rng = np.random.default_rng(0)
+    logits, outcomes = rng.normal(size=(200, BRANCHES)).astype(np.float32), rng.integers(BRANCHES, size=200)
+    rows, start = rng.integers(300, size=(2, 200)), rng.normal(size=(300, BRANCHES)).astype(np.float32)
+    full, sparse = start.copy(), start.copy()
+    max_entropy.Gradient(logits.copy(), outcomes).take_step(full, np.arange(300.0), rows)
+    max_entropy.Gradient(logits, outcomes).take_sparse_step(sparse, np.arange(300.0), rows.ravel(), np.arange(400))
+    assert (full == sparse).all() and (full != start).any()

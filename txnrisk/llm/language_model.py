@@ -120,8 +120,8 @@ class LanguageModel:
         """Count and learn from every token of every row, in one epoch. That of the classes has `mixing_steps` parts.
 
         Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per row.
-        Shards are drawn by hash, so the model does not depend on how the rows are stored. The bigram and trigram
-        weights are learned by the first `score` that needs them, so `docs` must stay readable until then.
+        Shards are drawn by hash, so the model does not depend on how the rows are stored. The weights of the
+        earlier words are learned by the `score` that needs them, so `docs` must stay readable until then.
         """
         texts = texts_of(docs)
         vocabulary = _count_tokens(texts)
@@ -141,8 +141,8 @@ class LanguageModel:
         return cls(model, contexts, vocabulary, common.combine_chunks(), train_tokens)
 
     def _score_common_words(self, docs: DataFrame, is_training: str) -> DataFrame:
-        """Per row its `codes`, the sums with all rare words taken as unknown, and those `rare` words to look up."""
-        model, layout, common = self.model, self.contexts.layout, self.common
+        """Per row its coded text, the sums with all rare words taken as unknown, and those `rare` words."""
+        model, coded, common = self.model, self.contexts.layout.coder(), self.common
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = common["word"].combine_chunks().cast(pa.large_binary())
@@ -158,7 +158,7 @@ class LanguageModel:
                     yield pa.record_batch(
                         {
                             "doc_id": chunk["doc_id"],
-                            "codes": layout.packed_codes(words, hashes, classes),
+                            **coded(words, hashes, classes),
                             "is_training": chunk["is_training"],
                             "n_tokens": words.counts(),
                             "log_counts": np.add.reduceat(log_counts[place], words.firsts[:-1]),
@@ -169,7 +169,7 @@ class LanguageModel:
 
         found = "n_tokens BIGINT, log_counts DOUBLE, log_factors DOUBLE, rare ARRAY<BINARY>"
         texts = texts_of(docs, f"coalesce({is_training}, false) AS is_training")
-        scored = texts.mapInArrow(score, f"doc_id BIGINT, codes BINARY, is_training BOOLEAN, {found}")
+        scored = texts.mapInArrow(score, f"doc_id BIGINT, codes BINARY, waves BINARY, is_training BOOLEAN, {found}")
         # The numbers are stored before anything joins on them, so a retried task cannot change them later.
         numbered = with_columns(scored, row_no="monotonically_increasing_id()")
         release_shuffles(docs.sparkSession)
@@ -188,10 +188,10 @@ class LanguageModel:
         The scores are the same, but take a fraction of the disk, because the largest weights are never stored.
         """
         rows = self._score_common_words(docs, is_training or "false")
-        rare = rows.selectExpr("row_no", "explode(rare) AS word")
-        counted = lookup_join(rare, self.vocabulary, ["word"], ["row_no"]).where("uses IS NOT NULL")
+        rare, hashed = rows.selectExpr("row_no", "explode(rare) AS word"), self.vocabulary.has_small_partitions
+        counted = lookup_join(rare, self.vocabulary, ["word"], ["row_no"], hashed=hashed).where("uses IS NOT NULL")
         found = named(rare_known="count(*)", rare_gain=f"sum(log10(uses / {literal(SMOOTHING)} + 1))")
-        sized = with_columns(rows, n_rare="size(rare)").drop("rare", "codes")
+        sized = with_columns(rows, n_rare="size(rare)").drop("rare", "codes", "waves")
         token_count = rows.selectExpr("coalesce(sum(n_tokens), 0)").first()[0]
         gains = self.contexts.gains(rows, token_count, has_training=is_training is not None, with_classes=True)
         joined = sized.join(counted.groupBy("row_no").agg(*found), "row_no", "left").join(gains, "row_no", "left")

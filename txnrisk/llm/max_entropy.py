@@ -38,10 +38,8 @@ VISITS_TO_HALVE_STEP = 200
 MAX_LOGIT = 30
 
 _ROW_STARTS = np.arange(2 * BATCH_TOKENS) * BRANCHES
+_WHOLE_ROW = np.dtype((np.void, 4 * BRANCHES))
 
-# By class, the numbers of its two choices, and their outcomes.
-_CHOICES = np.stack([np.zeros(CLASSES, np.int64), np.arange(CLASSES) // BRANCHES + 1])
-_OUTCOMES = np.stack(np.divmod(np.arange(CLASSES), BRANCHES))
 # By first and last byte, the class of a word that has none of its own.
 _SHARED_CLASSES = FREQUENT_WORDS + (
     (mix(np.arange(2**16, dtype=np.uint64)) >> 32) * (CLASSES - FREQUENT_WORDS) >> 32
@@ -103,7 +101,10 @@ def batch_slices(stop: int, start: int = 0) -> list[slice]:
 
 def choices_of(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number and the outcome of each token's choice of a group, followed by those of its choice within it."""
-    return _CHOICES.take(classes, axis=1).ravel(), _OUTCOMES.take(classes, axis=1).ravel()
+    classes = classes.astype(np.int64, copy=False)
+    groups = classes // BRANCHES
+    choices = np.concatenate([np.zeros(len(groups), np.int64), groups + 1])
+    return choices, np.concatenate([groups, classes - groups * BRANCHES])
 
 
 def bounded(logits: np.ndarray) -> np.ndarray:
@@ -124,8 +125,10 @@ def class_probabilities(logits: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
     return chosen[0] * chosen[1]
 
 
-def _scaled(errors: np.ndarray, steps: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
-    return np.einsum("ij,i->ij", errors, steps, out=out)
+def _scaled(errors: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    changes = steps.repeat(BRANCHES).reshape(errors.shape)
+    changes *= errors
+    return changes
 
 
 def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
@@ -134,36 +137,49 @@ def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> Non
         np.add.at(column, rows, change)
 
 
-def take_step(
-    weights: np.ndarray,
-    visits: np.ndarray,
-    rows: np.ndarray,
-    logits: np.ndarray,
-    outcomes: np.ndarray,
-    is_new: np.ndarray | None = None,
-) -> None:
-    """Move each feature's `rows` of the weights down the gradient of one batch, and count their visits.
-
-    A row's step shrinks with its visits, and a row that a batch uses many times moves by their mean gradient.
-    The logits are overwritten.
-
-    Where rows are numbered by first use, `is_new` marks those uses. Such rows are written in one piece
-    instead of being scattered, and row 0, which stands for no context, is left alone.
-    """
-    errors, totals = _softmax(logits, out=logits)
-    errors.ravel()[_ROW_STARTS[: len(errors)] + outcomes] -= totals
-    before = visits.take(rows)
+def _visit(visits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count a batch's uses of the rows. Returns each row's visits before and after the batch."""
+    before = visits.take(rows, mode="wrap")
     np.add.at(visits, rows.ravel(), 1.0)
-    damping = (1 + before / VISITS_TO_HALVE_STEP) / FIRST_STEP + visits.take(rows) - before
-    for feature, steps in enumerate((-1 / (damping * totals)).astype(np.float32)):
-        if is_new is None:
-            _add_rows(weights, rows[feature], _scaled(errors, steps))
-            continue
-        new, seen = np.flatnonzero(is_new[feature]), np.flatnonzero((rows[feature] > 0) & ~is_new[feature])
-        if len(new):
-            first = rows[feature, new[0]]
-            _scaled(errors.take(new, axis=0), steps.take(new), out=weights[first : first + len(new)])
-        _add_rows(weights, rows[feature].take(seen), _scaled(errors.take(seen, axis=0), steps.take(seen)))
+    return before, visits.take(rows, mode="wrap")
+
+
+def _damping(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """A row's step shrinks with its visits, and a row that a batch uses many times moves by their mean gradient."""
+    return (1 + before / VISITS_TO_HALVE_STEP) / FIRST_STEP + after - before
+
+
+class Gradient:
+    """The gradient of one batch's choices. It overwrites their logits."""
+
+    def __init__(self, logits: np.ndarray, outcomes: np.ndarray):
+        self._errors, self._totals = _softmax(logits, out=logits)
+        self._errors.ravel()[_ROW_STARTS[: len(logits)] + outcomes] -= self._totals
+
+    def take_step(self, weights: np.ndarray, visits: np.ndarray, rows: np.ndarray) -> None:
+        """Move each feature's `rows` of the weights down the gradient, and count their visits."""
+        steps = (-1 / (_damping(*_visit(visits, rows)) * self._totals)).astype(np.float32)
+        for feature_rows, feature_steps in zip(rows, steps):
+            _add_rows(weights, feature_rows, _scaled(self._errors, feature_steps))
+
+    def _changes(self, uses: np.ndarray, damping: np.ndarray) -> np.ndarray:
+        """Uses are numbered by feature and then by choice, so they wrap around the choices."""
+        steps = (-1 / (damping * self._totals.take(uses, mode="wrap"))).astype(np.float32)
+        return _scaled(self._errors.take(uses, axis=0, mode="wrap"), steps)
+
+    def take_sparse_step(self, weights: np.ndarray, visits: np.ndarray, rows: np.ndarray, uses: np.ndarray) -> None:
+        """The same step for just some `uses`, most of which have their row to themselves within the batch."""
+        before, after = _visit(visits, rows)
+        damping, is_alone = _damping(before, after), after - before == 1
+        alone, others = np.flatnonzero(is_alone), np.flatnonzero(~is_alone)
+        own_rows, moved = rows.take(alone), self._changes(uses.take(alone), damping.take(alone))
+        moved += weights.take(own_rows, axis=0, mode="clip")
+        weights.ravel().view(_WHOLE_ROW)[own_rows] = moved.ravel().view(_WHOLE_ROW)
+        _add_rows(weights, rows.take(others), self._changes(uses.take(others), damping.take(others)))
+
+    def first_weights(self, uses: np.ndarray) -> np.ndarray:
+        """The weights of new rows after one of the `uses` each."""
+        return self._changes(uses, _damping(np.zeros(1), np.ones(1)))
 
 
 @dataclass(frozen=True)
@@ -177,9 +193,9 @@ class UnpairedWeights:
     def logits(self, last: np.ndarray, before: np.ndarray, choices: np.ndarray) -> np.ndarray:
         """The logits of the choices after two classes, which count from 1 here. 0 is the start of a text."""
         both = choices.reshape(2, -1)
-        logits = self.by_last.take((last * CHOICES + both).ravel(), axis=0)
-        logits += self.by_before.take((before * CHOICES + both).ravel(), axis=0)
-        logits += self.by_choice.take(choices, axis=0)
+        logits = self.by_last.take((last * CHOICES + both).ravel(), axis=0, mode="clip")
+        logits += self.by_before.take((before * CHOICES + both).ravel(), axis=0, mode="clip")
+        logits += self.by_choice.take(choices, axis=0, mode="clip")
         return logits
 
 
@@ -217,7 +233,7 @@ class ClassModel:
     def _logits(self, weights: np.ndarray, choices: np.ndarray, rows: np.ndarray) -> np.ndarray:
         logits = self._unigram_logits.take(choices, axis=0)
         for feature_rows in rows:
-            logits += weights.take(feature_rows, axis=0)
+            logits += weights.take(feature_rows, axis=0, mode="clip")
         return logits
 
     def unpaired(self) -> UnpairedWeights:
@@ -247,5 +263,6 @@ class ClassModel:
         for words in chunks:
             tokens = _with_earlier(self.classes.classify(words, words.hashes()), words.firsts)
             for choices, outcomes, rows in self._batches(*tokens):
-                take_step(weights, visits, rows, self._logits(weights, choices, rows), outcomes)
+                gradient = Gradient(self._logits(weights, choices, rows), outcomes)
+                gradient.take_step(weights, visits, rows)
         return weights - self.weights, visits

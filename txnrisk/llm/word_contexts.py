@@ -11,7 +11,7 @@ frequent keys out of the blocks.
 
 The bigram and trigram table is larger than the corpus. When the corpus itself is scored, the table is therefore
 not stored: a task learns its block and scores that block's tokens at once, and the blocks take turns in waves.
-The texts are split and hashed once for all waves, which read the codes of their words.
+The texts are then split and hashed once for both tables, which read the codes of their words and each token's wave.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import groupby
-from operator import iadd, itemgetter
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +37,12 @@ from txnrisk.llm.max_entropy import (
     MAX_LOGIT,
     PAIRED_WORDS,
     ClassModel,
+    Gradient,
     UnpairedWeights,
     batch_slices,
-    bounded,
     choices_of,
     class_probabilities,
     earlier,
-    take_step,
 )
 from txnrisk.llm.words import GOLDEN, Words, as_bytes, as_strings, mix, offsets_of, release_freed_memory, text_chunks
 from txnrisk.session import release_shuffles
@@ -66,11 +65,15 @@ CLASS_UNIT = 2.0**-32
 # An earlier word is coded as its class, counted from 1, below the hash that tells it from others of that class.
 _CLASS_BITS = CLASSES.bit_length()
 _CLASS_MASK = 2**_CLASS_BITS - 1
+_NO_WAVE = np.uint8(255)
 _TOKEN = np.dtype(
     [("last", "<u8"), ("before", "<u8"), ("row_no", "<i8"), ("class", "<u4"), ("is_training", "<u4")], align=True
 )
 _GAIN = np.dtype([("row_no", "<i8"), ("gain", "<f8")])
 _SLOT = np.dtype("<u4")
+# What turns the sum of a frequent word's code and that before it into their trigram context; 0 for other words.
+_FREQUENT_CODES = np.arange(FREQUENT_WORDS + 1, dtype=np.uint64)
+_TRIGRAM_OFFSETS = np.pad(mix(_FREQUENT_CODES + 1) * GOLDEN - _FREQUENT_CODES, (0, 1))
 
 # A parcel has a block's slots and their weights, or tokens and any logits that they carry, or gains.
 _PARCEL = "block INT, is_weights BOOLEAN, size INT, records BINARY, levels BINARY"
@@ -85,10 +88,11 @@ _LEVEL_PAIRS = _LEVELS[np.arange(2**16, dtype=np.uint16).view(np.uint8)].view(np
 
 
 def _to_levels(weights: np.ndarray) -> np.ndarray:
-    scaled = 2 * bounded(weights)
-    np.arcsinh(scaled, out=scaled)
-    scaled /= _LEVEL_STEP
-    return np.rint(scaled, out=scaled).astype(np.int8).view(np.uint8)
+    """The nearest level of each weight. Most are too small for any level but 0, and are passed over."""
+    levels, large = np.zeros(weights.shape, np.int8), np.flatnonzero(np.abs(weights) > _LEVEL_STEP * 0.249)
+    scaled = np.arcsinh(2 * weights.take(large, mode="wrap").clip(-MAX_LOGIT, MAX_LOGIT)) / _LEVEL_STEP
+    levels.ravel()[large] = np.rint(scaled).astype(np.int8)
+    return levels.view(np.uint8)
 
 
 def _to_weights(levels: np.ndarray) -> np.ndarray:
@@ -107,14 +111,16 @@ def _homes(keys: np.ndarray, blocks: int) -> np.ndarray:
     return ((mix(keys) & 0xFFFFFFFF) * blocks >> 32).astype(np.min_scalar_type(blocks))
 
 
-def _dealt(keys: np.ndarray, blocks: int, records: np.ndarray, levels: np.ndarray | None = None) -> pa.RecordBatch:
-    """One parcel for each block that the records' keys hash to."""
+def _dealt(
+    keys: np.ndarray, blocks: int, records: np.ndarray, levels: np.ndarray | None = None, first: int = 0
+) -> pa.RecordBatch:
+    """One parcel for each block that the records' keys hash to. The blocks are numbered from `first`."""
     homes = _homes(keys, blocks)
     order, sizes = np.argsort(homes, kind="stable"), np.bincount(homes)
     bounds, parcels = offsets_of(sizes), []
     for block in np.flatnonzero(sizes).tolist():
         own = order[bounds[block] : bounds[block + 1]]
-        parcels.append(_parcel(block, records.take(own), None if levels is None else levels.take(own, axis=1)))
+        parcels.append(_parcel(first + block, records.take(own), None if levels is None else levels.take(own, axis=1)))
     return pa.RecordBatch.from_pylist(parcels, _PARCEL_TYPES)
 
 
@@ -163,6 +169,30 @@ def _codes(hashes: np.ndarray, classes: np.ndarray, hash_bits: int) -> np.ndarra
     return (hashes >> (64 - hash_bits) << _CLASS_BITS) * (classes >= FREQUENT_WORDS) + classes.view(np.uint64) + 1
 
 
+def _two_earlier(codes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    last = earlier(codes, firsts)
+    return last, earlier(last, firsts)
+
+
+def _has_context(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return (last > PAIRED_WORDS) | (before > PAIRED_WORDS)
+
+
+def _tokens(
+    chunk: pa.RecordBatch, counts: np.ndarray, codes: np.ndarray, last: np.ndarray, before: np.ndarray
+) -> np.ndarray:
+    """The records of some tokens, of which each row of the chunk has its count."""
+    tokens = np.empty(len(codes), _TOKEN)
+    tokens["last"], tokens["before"], tokens["class"] = last, before, (codes & _CLASS_MASK) - 1
+    for name in ("row_no", "is_training"):
+        tokens[name] = np.repeat(chunk[name].to_numpy(zero_copy_only=False), counts)
+    return tokens
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(_TOKEN)
+
+
 def _skip_contexts(tokens: np.ndarray) -> np.ndarray:
     """Each token's skip context, which is 0 if the class model has it."""
     before = tokens["before"]
@@ -181,8 +211,9 @@ def _gram_contexts(tokens: np.ndarray) -> np.ndarray:
 
 def _gram_keys(last: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Each token's bigram context if it has one, and else its trigram context."""
-    keys, frequent = last.copy(), np.flatnonzero(last <= FREQUENT_WORDS)
-    keys[frequent] = _trigrams(last[frequent], before[frequent])
+    keys = _TRIGRAM_OFFSETS.take(np.minimum(last, FREQUENT_WORDS + 1).view(np.int64), mode="wrap")
+    keys += last
+    keys += before * (last <= FREQUENT_WORDS)
     return keys
 
 
@@ -205,16 +236,19 @@ def _sorted(slots: np.ndarray) -> np.ndarray:
     return keys.view(_SLOT).reshape(-1, 2).T
 
 
-def _numbered(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct slots by their first use. Returns each use's number, and whether it is the first."""
+def _numbered(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Number the slots that recur in rising order, and then the others by their use.
+
+    Returns each use's number, the slot of each number, and how many slots recur.
+    """
     uses, in_order = _sorted(slots)
-    starts = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
-    first_uses, is_first = uses[starts].astype(np.int64), np.zeros(len(slots), bool)
-    is_first[first_uses] = True
-    numbers = np.empty(len(slots), np.int32)
-    numbers[np.flatnonzero(is_first)] = np.arange(len(starts), dtype=np.int32)
-    numbers[uses] = np.repeat(numbers.take(first_uses), np.diff(starts, append=len(slots)))
-    return numbers, is_first
+    follows = np.pad(in_order[1:] == in_order[:-1], 1)
+    recurring = np.flatnonzero(follows[:-1] | follows[1:])
+    is_first, numbers = ~follows.take(recurring), np.full(len(slots), -1, np.int32)
+    numbers[uses[recurring]] = np.cumsum(is_first, dtype=np.int32) - 1
+    shared, lone = in_order[recurring.compress(is_first)], np.flatnonzero(numbers < 0)
+    numbers[lone] = np.arange(len(shared), len(shared) + len(lone), dtype=np.int32)
+    return numbers, np.concatenate([shared, slots.take(lone)]), len(shared)
 
 
 def _class_logits(model: UnpairedWeights, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,10 +259,11 @@ def _class_logits(model: UnpairedWeights, tokens: np.ndarray) -> tuple[np.ndarra
 
 
 def _gains(model: UnpairedWeights, tokens: np.ndarray, features: Iterable, with_classes: bool) -> np.ndarray:
-    """What the features' logits add to the log10 probability of each token's class, or that whole probability."""
+    """What the features' levels add to the log10 probability of each token's class, or that whole probability."""
     logits, outcomes = _class_logits(model, tokens)
     by_classes = class_probabilities(logits, outcomes)
-    logits = reduce(iadd, features, logits)
+    for levels in features:
+        logits += _to_weights(levels)
     gains = np.rint(np.log10(class_probabilities(logits, outcomes) / by_classes) / GAIN_UNIT) * GAIN_UNIT
     return gains + np.rint(np.log10(by_classes) / CLASS_UNIT) * CLASS_UNIT if with_classes else gains
 
@@ -243,7 +278,8 @@ def _summed(row_nos: np.ndarray, gains: np.ndarray) -> np.ndarray:
 class _Descent:
     """One pass of gradient descent over a block's training tokens, in an order that does not depend on how they came.
 
-    The rows of weights are numbered by first use. Most are used once, so most reads and writes are sequential.
+    Most rows of weights are used once. One step settles them, so they are written in sequence and straight as levels.
+    Only the rows that recur are kept in full precision during the pass.
     """
 
     def __init__(self, model: UnpairedWeights, parcels: list[dict], contexts: Callable, seed: int):
@@ -252,46 +288,49 @@ class _Descent:
         by_content = np.argsort((mix(_trigrams(tokens["last"], tokens["before"])) + tokens["class"]).take(training))
         order = np.append(np.random.default_rng(seed % 2**64).permutation(training.take(by_content)), others)
         self._model, self._tokens = model, (tokens := tokens.take(order))
-        self._carried = None if parcels[0]["levels"] is None else _carried(parcels).take(order, axis=1)
+        self._carried = _carried(parcels).take(order, axis=1) if any(map(itemgetter("levels"), parcels)) else None
 
         learning = batch_slices(len(training))
         self._batches = learning + batch_slices(len(order), start=len(training))
         used = (_slots(tokens[batch], contexts(tokens[batch])).ravel() for batch in self._batches)
-        slots = np.concatenate([np.zeros(1, _SLOT), *used])
-        rows, is_new = _numbered(slots)
-        learned = 1 + (len(slots) - 1) // len(order) * len(training)
-        self._slots = slots[:learned].compress(is_new[:learned])
-        rows[learned:] *= rows[learned:] < len(self._slots)
-        self._rows, is_new = rows[1:].reshape(len(order), -1), is_new[1:].reshape(len(order), -1)
-
-        self._weights, visits = np.zeros((len(self._slots), BRANCHES), np.float32), np.zeros(len(self._slots))
-        for batch in learning:
-            logits, outcomes = _class_logits(model, tokens[batch])
-            logits, rows = reduce(iadd, self._features(batch), logits), self._rows_of(batch)
-            take_step(self._weights, visits, rows, logits, outcomes, is_new[batch].reshape(rows.shape))
+        # Slot 0 is made to recur, so that it always has row 0.
+        rows, self._slots, recurring = _numbered(np.concatenate([np.zeros(2, _SLOT), *used]))
+        self._rows, self._levels = rows[2:].reshape(len(order), -1), np.zeros((len(self._slots), BRANCHES), np.uint8)
+        self._learn(learning, recurring)
+
+    def _learn(self, batches: list[slice], recurring: int) -> None:
+        # One further row stays zero and stands for all that are used once.
+        weights, visits = np.zeros((recurring + 1, BRANCHES), np.float32), np.zeros(recurring)
+        for batch in batches:
+            (logits, outcomes), rows = _class_logits(self._model, self._tokens[batch]), self._rows_of(batch)
+            if self._carried is not None:
+                logits += _to_weights(self._carried[:, batch])
+            for feature_rows in rows:
+                logits += weights.take(feature_rows, axis=0, mode="clip")
+            gradient, rows = Gradient(logits, outcomes), rows.ravel()
+            shared, lone = np.flatnonzero((rows > 0) & (rows < recurring)), np.flatnonzero(rows >= recurring)
+            gradient.take_sparse_step(weights, visits, rows.take(shared), shared)
+            if len(lone):
+                self._levels[rows[lone[0]] : rows[lone[-1]] + 1] = _to_levels(gradient.first_weights(lone))
+        for part in batch_slices(recurring):
+            self._levels[part] = _to_levels(weights[part])
 
     def _rows_of(self, batch: slice) -> np.ndarray:
         """Per feature, the row of each choice. Those of a batch lie together."""
         return self._rows[batch].reshape(-1, 2 * (batch.stop - batch.start)).astype(np.int64)
 
-    def _features(self, batch: slice) -> Iterator[np.ndarray]:
-        """Each feature's logits in turn, in one array that stays in the processor's cache."""
-        logits = None
-        if self._carried is not None:
-            yield (logits := _to_weights(self._carried[:, batch]))
-        for rows in self._rows_of(batch):
-            yield (logits := self._weights.take(rows, axis=0, out=logits, mode="clip"))
+    def _features(self, batch: slice) -> list[np.ndarray]:
+        """The levels of each feature's logits."""
+        carried = [] if self._carried is None else [self._carried[:, batch]]
+        return [*carried, *self._levels.take(self._rows_of(batch), axis=0, mode="clip")]
 
     def block(self) -> _Block:
         """The weights as they are stored."""
-        levels = [_to_levels(self._weights[batch]) for batch in batch_slices(len(self._weights))]
         order, slots = _sorted(self._slots)
-        return _Block(slots.copy(), np.concatenate(levels).take(order, axis=0))
+        return _Block(slots.copy(), self._levels.take(order, axis=0))
 
     def gains(self, with_classes: bool) -> np.ndarray:
         """What `_Block.gains` gives for all the tokens, without looking their slots up again."""
-        for batch in batch_slices(len(self._weights)):
-            self._weights[batch] = _to_weights(_to_levels(self._weights[batch]))
         gains = [_gains(self._model, self._tokens[own], self._features(own), with_classes) for own in self._batches]
         return _summed(self._tokens["row_no"], np.concatenate(gains))
 
@@ -320,7 +359,7 @@ class _Block:
         """Per row, what these bigrams and trigrams and the carried logits add to its tokens' log10 probability."""
         features = [carried, *self.look_up(tokens, _gram_contexts(tokens))]
         gains = [
-            _gains(model, tokens[batch], (_to_weights(levels[:, batch]) for levels in features), with_classes)
+            _gains(model, tokens[batch], (levels[:, batch] for levels in features), with_classes)
             for batch in batch_slices(len(tokens))
         ]
         return _summed(tokens["row_no"], np.concatenate(gains))
@@ -363,58 +402,94 @@ class ContextLayout:
     def _code_bytes(self) -> int:
         return math.ceil((self.hash_bits + _CLASS_BITS) / 8)
 
-    def packed_codes(self, words: Words, hashes: np.ndarray, classes: np.ndarray) -> pa.Array:
-        """Per text, the `codes` of its tokens, which `parcels` takes instead of the text."""
-        data = _codes(hashes, classes, self.hash_bits).view(np.uint8).reshape(-1, 8)[:, : self._code_bytes]
-        return as_strings(data.ravel(), words.firsts * self._code_bytes).cast(pa.binary())
+    @property
+    def waves(self) -> int:
+        """How many turns the blocks of bigrams and trigrams take when they are not stored."""
+        return min(math.ceil(self.blocks / MIN_WAVE_BLOCKS), MAX_WAVES)
 
-    def parcels(self, rows: DataFrame, wanted: Callable[..., np.ndarray] | None = None) -> DataFrame:
-        """The tokens with a word context, by skip block. Those without a skip go to any.
+    def coder(self) -> Callable[[Words, np.ndarray, np.ndarray], dict[str, pa.Array]]:
+        """A function from words, their hashes and their classes to the columns that `parcels` takes instead of text.
 
-        The rows have `codes` or else a `text`. `wanted` chooses among the tokens by their two earlier words.
+        They are the `codes` of a text's tokens and their `waves`, in which `_NO_WAVE` marks those without context.
+        """
+        blocks, hash_bits, code_bytes = self.blocks, self.hash_bits, self._code_bytes
+        wave_of_block = (np.arange(blocks) % self.waves).astype(np.uint8)
+
+        def coded(words: Words, hashes: np.ndarray, classes: np.ndarray) -> dict[str, pa.Array]:
+            codes = _codes(hashes, classes, hash_bits)
+            last, before = _two_earlier(codes, words.firsts)
+            waves = wave_of_block.take(_homes(_gram_keys(last, before), blocks))
+            waves |= ~_has_context(last, before) * _NO_WAVE
+            data = np.ndarray(len(codes), f"V{code_bytes}", codes, strides=(8,)).copy().view(np.uint8)
+            return {
+                "codes": as_strings(data, words.firsts * code_bytes).cast(pa.binary()),
+                "waves": as_strings(waves, words.firsts).cast(pa.binary()),
+            }
+
+        return coded
+
+    def parcels(self, rows: DataFrame, wave: int | None = None, only_skipping: bool = False) -> DataFrame:
+        """The tokens with a word context, or only those of one `wave` or with a skip context, by skip block.
+
+        Those without a skip context are dealt straight to their block of bigrams and trigrams, which is numbered
+        after the skip blocks here. The rows have the columns of `coder` or else a `text`.
         """
         word_classes, split, blocks, hash_bits = self.model.classes, self.split, self.blocks, self.hash_bits
-        is_coded, code_bytes = "codes" in rows.columns, self._code_bytes
+        is_coded, code_bytes, waves = "codes" in rows.columns, self._code_bytes, self.waves
+        is_marked, code_mask = is_coded and wave is not None, 256**code_bytes - 1
+
+        def stored_codes(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            """The codes are in the low bytes of overlapping numbers."""
+            data, bounds = as_bytes(chunk["text"])
+            padded = np.concatenate([data, np.zeros(8, np.uint8)])
+            return np.ndarray(len(data) // code_bytes, "<u8", padded, strides=(code_bytes,)), bounds // code_bytes
 
         def codes_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             if is_coded:
-                data, bounds = as_bytes(chunk["text"])
-                overlapping = np.ndarray(len(data) // code_bytes, "<u8", np.pad(data, (0, 8)), strides=(code_bytes,))
-                return overlapping & (256**code_bytes - 1), bounds // code_bytes
+                overlapping, firsts = stored_codes(chunk)
+                return overlapping & code_mask, firsts
             words = split(chunk)
             hashes = words.hashes()
             return _codes(hashes, word_classes.classify(words, hashes), hash_bits), words.firsts
 
-        def tokens_of(chunk: pa.RecordBatch) -> np.ndarray:
+        def tested_tokens(chunk: pa.RecordBatch) -> np.ndarray:
             codes, firsts = codes_of(chunk)
-            last = earlier(codes, firsts)
-            before = earlier(last, firsts)
-            has_context = (last > PAIRED_WORDS) | (before > PAIRED_WORDS)
-            kept = np.flatnonzero(has_context if wanted is None else has_context & wanted(last, before))
-            tokens, counts = np.empty(len(kept), _TOKEN), np.diff(np.searchsorted(kept, firsts))
-            tokens["last"], tokens["before"] = last.take(kept), before.take(kept)
-            tokens["class"] = (codes.take(kept) & _CLASS_MASK) - 1
-            for name in ("row_no", "is_training"):
-                tokens[name] = np.repeat(chunk[name].to_numpy(zero_copy_only=False), counts)
-            return tokens
-
-        def to_skip_blocks(parts: list[np.ndarray]) -> pa.RecordBatch:
-            tokens = np.concatenate([part.view(np.uint8) for part in parts]).view(_TOKEN)
-            (skips,) = _skip_contexts(tokens)
-            return _dealt(skips + (skips == 0) * np.arange(len(tokens), dtype=np.uint64), blocks, tokens)
+            last, before = _two_earlier(codes, firsts)
+            wanted = before > FREQUENT_WORDS if only_skipping else _has_context(last, before)
+            if wave is not None:
+                wanted &= _homes(_gram_keys(last, before), blocks) % waves == wave
+            kept = np.flatnonzero(wanted)
+            counts = np.diff(np.searchsorted(kept, firsts))
+            return _tokens(chunk, counts, codes.take(kept), last.take(kept), before.take(kept))
+
+        def marked_tokens(chunk: pa.RecordBatch) -> np.ndarray:
+            (codes, firsts), kept = stored_codes(chunk), np.flatnonzero(as_bytes(chunk["waves"])[0] == wave)
+            counts = np.diff(np.searchsorted(kept, firsts))
+            places = kept - firsts[:-1].repeat(counts)
+            trio = ((codes[np.maximum(kept - back, 0)] & code_mask) * (places >= back) for back in range(3))
+            return _tokens(chunk, counts, *trio)
+
+        def to_blocks(skipping: list[np.ndarray], others: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            if len(tokens := _joined(skipping)):
+                yield _dealt(tokens["before"], blocks, tokens)
+            if len(tokens := _joined(others)):
+                yield _dealt(_gram_keys(tokens["last"], tokens["before"]), blocks, tokens, first=blocks)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            waiting = []
-            for tokens in map(tokens_of, text_chunks(batches, CACHED_BYTES)):
-                waiting.append(tokens)
-                if sum(map(len, waiting)) >= TOKENS_PER_DEAL:
-                    yield to_skip_blocks(waiting)
-                    waiting = []
+            tokens_of, limit = (marked_tokens, CACHED_BYTES * waves) if is_marked else (tested_tokens, CACHED_BYTES)
+            skipping, others, waiting = [], [], 0
+            for tokens in map(tokens_of, text_chunks(batches, limit)):
+                has_skip = tokens["before"] > FREQUENT_WORDS
+                skipping.append(tokens if only_skipping else tokens.compress(has_skip))
+                others.append(tokens.compress(~has_skip))
+                if (waiting := waiting + len(tokens)) >= TOKENS_PER_DEAL:
+                    yield from to_blocks(skipping, others)
+                    skipping, others, waiting = [], [], 0
             if waiting:
-                yield to_skip_blocks(waiting)
+                yield from to_blocks(skipping, others)
 
-        texts = rows.selectExpr("row_no", "is_training", "codes AS text" if is_coded else "text")
-        return texts.mapInArrow(deal, _PARCEL)
+        content = ["codes AS text" if is_coded else "text", *(["waves"] if is_marked else [])]
+        return rows.selectExpr("row_no", "is_training", *content).mapInArrow(deal, _PARCEL)
 
     def learned(self, parcels: DataFrame, contexts: Callable[[np.ndarray], np.ndarray], seed: int) -> DataFrame:
         """The weights of each block for the given contexts of its tokens."""
@@ -439,6 +514,9 @@ class ContextLayout:
 
         def add_skips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, load in _visits(batches):
+                if (onward := load[0]["block"] // copies - blocks) >= 0:
+                    yield pa.RecordBatch.from_pylist([parcel | {"block": onward} for parcel in load], _PARCEL_TYPES)
+                    continue
                 tokens = _records(load, _TOKEN)
                 # Slots are found fastest in order, and equal logits compress best side by side.
                 tokens = tokens.take(_sorted(_first_slots(_skip_contexts(tokens)[0]))[0])
@@ -470,21 +548,31 @@ def _added_up(gains: DataFrame, tasks: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class WordContexts:
-    """The stored blocks of the skip feature, and those of the bigrams and trigrams, which are learned when read."""
+    """The training tokens of the skip table and of the bigram and trigram table, which are learned when needed."""
 
     layout: ContextLayout
-    skips: DataFrame
-    grams: DataFrame
+    skip_tokens: DataFrame
+    gram_tokens: DataFrame
     seed: int
 
     @classmethod
     def fit(cls, texts: DataFrame, layout: ContextLayout, seed: int) -> WordContexts:
         """Learn from every token of every `text`. All uses of a context meet in one task, so nothing is averaged."""
         rows = with_columns(texts, row_no="0L", is_training="true")
-        skipping = layout.parcels(rows, lambda _, before: before > FREQUENT_WORDS)
-        skips = _stored(layout.learned(skipping, _skip_contexts, seed), "skip_weights")
-        grams = layout.learned(layout.past_skips(skips, layout.parcels(rows)), _gram_contexts, seed)
-        return cls(layout, skips, grams, seed)
+        return cls(layout, layout.parcels(rows, only_skipping=True), layout.parcels(rows), seed)
+
+    def _learned_skips(self, tokens: DataFrame) -> DataFrame:
+        return _stored(self.layout.learned(tokens, _skip_contexts, self.seed), "skip_weights")
+
+    @cached_property
+    def skips(self) -> DataFrame:
+        """The stored blocks of the skip feature."""
+        return self._learned_skips(self.skip_tokens)
+
+    @property
+    def grams(self) -> DataFrame:
+        """The blocks of the bigrams and trigrams, which are learned when read."""
+        return self.layout.learned(self.layout.past_skips(self.skips, self.gram_tokens), _gram_contexts, self.seed)
 
     @cached_property
     def _stored_grams(self) -> DataFrame:
@@ -495,7 +583,7 @@ class WordContexts:
     ) -> DataFrame:
         """Per `row_no`, the `context_gain`: what the words add to the class model's log10 probability of its `text`.
 
-        The rows may have the text's `codes` instead. Those whose contexts are all in the class model are left out.
+        Rows may have the columns of `coder` instead. Those whose contexts are all in the class model are left out.
         If the rows' `token_count` is several times that of the training, each block is copied to as many tasks.
         `has_training` says that the rows with `is_training` are exactly those of `fit`. `with_classes` adds the
         class model's own log10 probability of the tokens with a word context, which is computed here anyway.
@@ -503,8 +591,9 @@ class WordContexts:
         layout, model = self.layout, self.layout.model.unpaired()
         copies = max(token_count // (layout.blocks * BLOCK_TOKENS), 1)
         if has_training and copies == 1:
-            waves = min(math.ceil(layout.blocks / MIN_WAVE_BLOCKS), MAX_WAVES)
-            parts = [self._gains_while_learning(rows, wave, waves, with_classes) for wave in range(waves)]
+            training = rows.where("is_training").withColumn("row_no", F.expr("0L"))
+            skips = self._learned_skips(layout.parcels(training, only_skipping=True))
+            parts = [self._gains_while_learning(rows, skips, wave, with_classes) for wave in range(layout.waves)]
             release_shuffles(rows.sparkSession)
             return reduce(DataFrame.union, parts).groupBy("row_no").agg(*named(context_gain="sum(context_gain)"))
         tasks = layout.blocks * copies
@@ -517,17 +606,17 @@ class WordContexts:
         arriving = layout.past_skips(self.skips, layout.parcels(with_columns(rows, is_training="false")), copies)
         return _added_up(layout.visited(self._stored_grams, arriving, add_grams, copies), tasks)
 
-    def _gains_while_learning(self, rows: DataFrame, wave: int, waves: int, with_classes: bool) -> DataFrame:
+    def _gains_while_learning(self, rows: DataFrame, skips: DataFrame, wave: int, with_classes: bool) -> DataFrame:
         """The gains in one wave's blocks of bigrams and trigrams, each learned by the task that scores with it."""
-        layout, model, blocks, seed = self.layout, self.layout.model.unpaired(), self.layout.blocks, self.seed
-        tasks = math.ceil(blocks / waves)
+        layout, model, waves, seed = self.layout, self.layout.model.unpaired(), self.layout.waves, self.seed
+        blocks = math.ceil(layout.blocks / waves)
+        tasks = math.ceil(blocks / BLOCKS_PER_TASK)
 
         def learn_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if load := list(_parcels_in(batches)):
                 sums = _Descent(model, load, _gram_contexts, seed).gains(with_classes)
                 yield _dealt(sums["row_no"].astype(np.uint64), tasks, sums)
 
-        is_in_wave = np.arange(blocks) % waves == wave
-        parcels = layout.parcels(rows, lambda last, before: is_in_wave.take(_homes(_gram_keys(last, before), blocks)))
-        arriving = layout.past_skips(self.skips, parcels).repartitionById(tasks, F.expr(f"int(block div {waves})"))
+        tokens = layout.past_skips(skips, layout.parcels(rows, wave))
+        arriving = tokens.repartitionById(blocks, F.expr(f"int(block div {waves})"))
         return _added_up(arriving.mapInArrow(learn_and_score, _PARCEL), tasks)

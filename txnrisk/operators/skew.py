@@ -58,6 +58,12 @@ class MeasuredTable:
         """Whether every executor can hold a copy."""
         return self.total_bytes <= BROADCAST_LIMIT_BYTES
 
+    @property
+    def has_small_partitions(self) -> bool:
+        """Whether a task can hold its share of a shuffle by distinct keys."""
+        partitions = self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        return partitions.isdigit() and self.total_bytes <= BROADCAST_LIMIT_BYTES * int(partitions)
+
     def select(self, *expressions: str) -> MeasuredTable:
         """Some of the columns, perhaps renamed. The measure stays, as an upper bound."""
         return replace(self, rows=self.rows.selectExpr(*expressions))
@@ -117,12 +123,14 @@ def lookup_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     keys: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Left-join a stored table that holds few rows per key, however often a key occurs in `rows`.
 
     A table that is measured to be small is broadcast. Otherwise the rows of each frequent key, null
     included, are spread over several tasks by the `spread_by` columns, and only those keys are copied.
     The frequent keys are found in `keys`, if that offers the same keys more cheaply than `rows` does.
+    With `hashed`, a task holds its partition of the table in memory instead of sorting both sides.
     """
     if isinstance(table, MeasuredTable):
         table, is_small = table.rows, table.is_small
@@ -131,7 +139,7 @@ def lookup_join(
     if is_small:
         return rows.join(F.broadcast(table), list(on), "left")
     rows, table, on = salt_frequent_keys(rows, table, on, spread_by, keys)
-    return rows.join(table, on, "left").drop("_salt")
+    return rows.join(table.hint("shuffle_hash") if hashed else table, on, "left").drop("_salt")
 
 
 def sparse_lookup_join(rows: DataFrame, table: MeasuredTable, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
