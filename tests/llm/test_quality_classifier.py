@@ -1,5 +1,6 @@
 """The factorisation machine against its definition, and quality scores on unseen text."""
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -37,6 +38,19 @@ def test_structure_and_metadata_both_count(spark):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_fitting_takes_only_a_few_times_the_memory_of_its_sample(spark):
+    text = "concat_ws(' ', transform(sequence(1, 500), no -> pmod(hash(id, no), 9999))) AS text"
+    docs = spark.range(3000).selectExpr("id AS doc_id", text, "int(id % 2) AS label")
+    text_bytes = docs.selectExpr("sum(length(text))").first()[0]
+    tracemalloc.start()
+    try:
+        model = QualityClassifier.fit(docs, docs.select("doc_id", "label"))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.machine is not None and peak < 6 * text_bytes
+
+
 def test_the_training_sample_keeps_its_bounds_whatever_the_layout(spark):
     docs = texts_of(documents(spark, [(no, "x" * (10 if no % 10 else 100)) for no in range(1000)]))
     known = labels(spark, [(no, int(no % 10 == 0)) for no in range(1000)])

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -56,6 +58,31 @@ def test_rare_words_neither_fill_the_memory_nor_displace_common_ones(monkeypatch
     assert encoded.count(b" common") == 1
 
 
+def test_a_worker_does_not_grow_with_the_encoders_that_it_has_dropped():
+    # A process of its own has no memory that other tests freed, in which the growth could hide.
+    worker = """
+import re
+from pathlib import Path
+
+import pyarrow as pa
+from tokenizers import Tokenizer, models, pre_tokenizers
+
+from txnrisk.llm.tokenization import BatchEncoder
+from txnrisk.llm.words import release_freed_memory
+
+tokenizer = Tokenizer(models.BPE({symbol: no for no, symbol in enumerate(pre_tokenizers.ByteLevel.alphabet())}, []))
+tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+texts = pa.array([" ".join(str(10**11 + no) for no in range(10_000))])
+for _ in range(20):
+    BatchEncoder(tokenizer.to_str()).encode(texts, 0)
+    release_freed_memory()
+    print(re.search(r"RssAnon:\\s+(\\d+)", Path("/proc/self/status").read_text())[1])
+"""
+    printed = subprocess.check_output([sys.executable, "-c", worker], cwd=Path(__file__).parents[2], timeout=300)
+    kilobytes = list(map(int, printed.split()))
+    assert kilobytes[-1] - kilobytes[4] < 20_000
+
+
 def test_a_word_too_long_to_remember_is_encoded_whole(monkeypatch):
     monkeypatch.setattr(tokenization, "MAX_REMEMBERED_BYTES", 1000)
     encoder, texts = BatchEncoder(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text()), ["abc" * 1000]

@@ -18,10 +18,22 @@ from txnrisk.functions.draws import DEFAULT_SEED
 from txnrisk.functions.sql import array_of, quote
 from txnrisk.llm.corpus import DOC_ID, TEXT, labelled_sample, texts_of
 from txnrisk.llm.factorization_machine import FactorizationMachine, SparseRows
-from txnrisk.llm.words import LOWER_CASE, Words, byte_sizes, chunk_slices, gram_hashes, offsets_of, translated
+from txnrisk.llm.words import (
+    LOWER_CASE,
+    Words,
+    byte_sizes,
+    chunk_slices,
+    gram_hashes,
+    offsets_of,
+    release_freed_memory,
+    translated,
+)
+from txnrisk.session import release_shuffles
 
 MAX_TRAINING_ROWS = 5000
 MAX_TRAINING_BYTES = 16 * 2**20
+# Describing a text takes a few dozen times its size, so the sample is described in small pieces.
+TRAINING_CHUNK_BYTES = 2**16
 RANK = 7
 EPOCHS = 3
 KEEP_THRESHOLD = 0.5
@@ -64,7 +76,8 @@ def _describe(texts: pa.Array) -> _Description:
     shares = [found / (lengths + 40) for found in by_kind]
     shares += [found / (counts + 5) for found in (counts - sizes, repeated_phrases, stutters)]
     statistics = np.column_stack([*np.sqrt(shares), np.log((lengths + 30) / (counts + 5)), np.log1p(counts)])
-    return _Description(sizes, statistics, keys & (2**WORD_BITS - 1), np.sqrt(uses / counts[keys >> WORD_BITS]))
+    buckets, values = keys & (2**WORD_BITS - 1), np.sqrt(uses / counts[keys >> WORD_BITS])
+    return _Description(sizes, statistics, buckets.astype(np.int32), values.astype(np.float32))
 
 
 def _sparse_rows(described: _Description, metadata: pa.Array, centres: np.ndarray, spreads: np.ndarray) -> SparseRows:
@@ -77,10 +90,19 @@ def _sparse_rows(described: _Description, metadata: pa.Array, centres: np.ndarra
     return SparseRows(
         offsets_of(described.sizes + features.shape[1]),
         np.insert(described.buckets, places, features.ravel()),
-        np.insert(described.values, places, values.ravel()).astype(np.float32),
+        np.insert(described.values, places, values.ravel()),
     )
 
 
+def _describe_sample(rows: pa.Table) -> _Description:
+    parts = [
+        _describe(texts[piece])
+        for texts in rows["text"].chunks
+        for piece in chunk_slices(byte_sizes(texts), TRAINING_CHUNK_BYTES)
+    ]
+    return _Description(*map(np.concatenate, zip(*parts)))
+
+
 def _metadata_buckets(docs: DataFrame, columns: Sequence[str]) -> str:
     """One hashed indicator per column: of a number's sign and power of two, or of any other value. Null has its own."""
 
@@ -127,13 +149,18 @@ class QualityClassifier:
         if is_good.all() or not is_good.any():
             return cls(None, fixed_score=(good + 1) / (good + poor + 2))
 
-        texts = sample.column("text")
-        parts = [_describe(texts[chunk]) for chunk in chunk_slices(byte_sizes(texts))]
-        described = _Description(*map(np.concatenate, zip(*parts)))
+        release_shuffles(docs.sparkSession)
+        described, tags = _describe_sample(sample.rows), sample.column("metadata")
+        # Each form of the sample is given up as soon as the next one exists.
+        del sample
+        release_freed_memory()
         centres, spreads = described.statistics.mean(axis=0), np.maximum(described.statistics.std(axis=0), MIN_SPREAD)
-        examples = _sparse_rows(described, sample.column("metadata"), centres, spreads)
+        examples = _sparse_rows(described, tags, centres, spreads)
+        del described
         width = 2**WORD_BITS + METADATA_BUCKETS + len(centres)
         machine = FactorizationMachine.fit(examples, is_good, width, rank, EPOCHS, seed)
+        del examples
+        release_freed_memory()
         # The sample evens out the classes, and this restores their true odds.
         machine.bias += math.log(good / poor * (~is_good).sum() / is_good.sum())
         return cls(machine, tuple(metadata), centres, spreads)

@@ -46,6 +46,9 @@ class BatchEncoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, models.BPE):
+            # The model's own word cache outlives it, so a reused worker would keep one for every task it has run.
+            tokenizer.model._resize_cache(0)
         splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
         self._can_cut = (
             isinstance(tokenizer.model, models.BPE)
